@@ -17,8 +17,9 @@ from changeledger.functions.columns import ColumnLike, as_column
 
 # A CSV field and record as RFC 4180 has them. Possessive quantifiers keep the match linear and
 # off the stack, however long a quoted field is.
-CSV_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
-CSV_RECORD = rf"{CSV_FIELD}(?:,{CSV_FIELD})*+"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_CSV_FIELD = rf'(?>"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+CSV_RECORD = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
 # The only spellings that a landed value may have. A cast alone would also take padded text,
 # exponents, bare dates and "yes".
@@ -54,15 +55,15 @@ def csv_records(file_text: ColumnLike) -> Column:
 
 
 def csv_fields(record: ColumnLike) -> Column:
-    """Split a record into its fields, still quoted, stopping where the quoting breaks."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({CSV_FIELD}),"))
-
-
-def unquote(field: ColumnLike) -> Column:
-    """The value of a well-formed field; an empty one, quoted or not, is null."""
-    field = as_column(field)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+    """The values in a well-formed record. An empty field, quoted or not, is null.
+
+    `from_csv` is avoided because one record that holds U+FFFF corrupts the records after it.
+    """
+    pattern = rf'\G"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(pattern))
+    return F.transform(
+        fields, lambda text: F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
+    )
 
 
 def quote(text: ColumnLike) -> Column:

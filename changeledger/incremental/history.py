@@ -36,7 +36,7 @@ def as_history_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def append_history(
-    store: Store, run: Run, feed: Feed, rows: DataFrame, full_rebuild: bool = False
+    store: Store, run: Run, rows: DataFrame, feed: Feed, full_rebuild: bool = False
 ) -> None:
     """Append the versions visible to the run that the history lacks, or start it afresh."""
 
@@ -56,10 +56,10 @@ def with_intervals(history: DataFrame, feed: Feed) -> DataFrame:
     return closed.select(*feed.record_columns, *version)
 
 
-def append_and_publish(warehouse: Warehouse, run: Run, feed: Feed, rows: DataFrame) -> DataFrame:
+def append_and_publish(warehouse: Warehouse, run: Run, rows: DataFrame, feed: Feed) -> DataFrame:
     """Append a run, and move the view `int_<entity>_intervals` on to include it."""
     store = warehouse.store(history_name(feed))
-    append_history(store, run, feed, rows)
+    append_history(store, run, rows, feed)
     intervals = with_intervals(store.read(history_name(feed)), feed)
     return warehouse.publish_view(INTERMEDIATE, f"int_{feed.entity}_intervals", intervals)
 
@@ -86,7 +86,7 @@ def run_incremental_claim_history(
     """Append every captured claim version to a stored history, run by run."""
     store, claims = Store.at(spark, output), read_feed(spark, data_dir, CLAIMS)
     for run in schedule():
-        append_history(store, run, CLAIMS, claims)
+        append_history(store, run, claims, CLAIMS)
     return store.read(history_name(CLAIMS))
 
 
@@ -96,7 +96,7 @@ def run_incremental_line_intervals(
     """Append line versions run by run, and serve their validity intervals from a view."""
     warehouse, lines = Warehouse.at(spark, output), read_feed(spark, data_dir, LINES)
     for run in schedule():
-        intervals = append_and_publish(warehouse, run, LINES, lines)
+        intervals = append_and_publish(warehouse, run, lines, LINES)
     return intervals
 
 

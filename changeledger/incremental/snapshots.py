@@ -23,7 +23,7 @@ def snapshot_name(feed: Feed) -> str:
     return f"snap_{feed.entity}"
 
 
-def snapshot_feed(store: Store, run: Run, feed: Feed, rows: DataFrame) -> None:
+def snapshot_feed(store: Store, run: Run, rows: DataFrame, feed: Feed) -> None:
     """Merge the state of a feed at the run's cutoff into its stored snapshot."""
     store.apply(lambda tables: _capture(tables, run, feed, rows), run.number)
 
@@ -58,7 +58,7 @@ def run_claim_snapshot(spark: SparkSession, data_dir: str, output: str | None =
     """Snapshot the claims over scheduled runs, closing changed rows and opening new ones."""
     store, claims = Store.at(spark, output), read_feed(spark, data_dir, CLAIMS)
     for run in schedule():
-        snapshot_feed(store, run, CLAIMS, claims)
+        snapshot_feed(store, run, claims, CLAIMS)
     return read_snapshot(store, CLAIMS)
 
 
@@ -69,7 +69,7 @@ def run_employee_snapshot_history(
     warehouse, employees = Warehouse.at(spark, output), read_feed(spark, data_dir, EMPLOYEES)
     store = warehouse.store(snapshot_name(EMPLOYEES))
     for run in schedule():
-        snapshot_feed(store, run, EMPLOYEES, employees)
+        snapshot_feed(store, run, employees, EMPLOYEES)
     history = snapshot_as_history(store, EMPLOYEES)
     return warehouse.publish_view(INTERMEDIATE, "int_employees_snapshot_history", history)
 

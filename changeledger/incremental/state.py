@@ -50,18 +50,27 @@ def merge_claim_states(tables: Tables, claims: DataFrame, *fields: str) -> DataF
     return merge_latest(tables, CLAIM_STATES, states, "claim_id", ("approved_at", "paid_at"))
 
 
-def merge_load(store: Store, load: int, feed: Feed, rows: DataFrame) -> None:
-    """Merge load number `load` into the feed's current-state table.
+def latest_versions(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The current state within a batch, as a current-state table stores it."""
+    return current(rows, feed.key).select(*current_columns(feed), LSN)
+
+
+def merge_load(
+    store: Store, run: Run, rows: DataFrame, feed: Feed, cut_by: str = EXTRACTED_AT
+) -> None:
+    """Merge the run's load, the rows between its cutoffs in `cut_by`, into a current-state table.
 
     `inserted_load` records the first load that held a key and `updated_load` the one whose row won.
     """
-    latest = (
-        current(rows, feed.key)
-        .select(*current_columns(feed), LSN)
-        .withColumns({"inserted_load": F.lit(load), "updated_load": F.lit(load)})
+    load = F.lit(run.number)
+    latest = latest_versions(run.batch(rows, cut_by), feed).withColumns(
+        {"inserted_load": load, "updated_load": load}
     )
-    name = current_name(feed)
-    store.apply(lambda tables: merge_latest(tables, name, latest, feed.key, ("inserted_load",)), load)
+
+    def work(tables: Tables) -> None:
+        merge_latest(tables, current_name(feed), latest, feed.key, earliest=("inserted_load",))
+
+    store.apply(work, run.number)
 
 
 def read_current(store: Store, feed: Feed) -> DataFrame:
@@ -121,7 +130,7 @@ def run_incremental_line_merge(
     """Upsert successive loads of line versions, cut by source time, into a current-state table."""
     store, lines = Store.at(spark, output), read_feed(spark, data_dir, LINES)
     for run in schedule():
-        merge_load(store, run.number, LINES, run.batch(lines, UPDATED_AT))
+        merge_load(store, run, lines, LINES, cut_by=UPDATED_AT)
     return read_current(store, LINES)
 
 

@@ -38,17 +38,17 @@ def with_previous(
     return along(versions, feed.key, clock.order_undated_last(rows), heavy, previous=before)
 
 
-def field_change(feed: Feed, field: str, when: Column) -> Column:
+def field_change(feed: Feed, field: str, when: Column, **extra: ColumnLike) -> Column:
     """A change that shows both values as text, if `when` holds and the values differ."""
     before, kind = f"previous.{field}", feed.fields[field]
-    change = _change(field, to_text(before, kind), to_text(field, kind))
+    change = _change(field, to_text(before, kind), to_text(field, kind), extra)
     return F.when(when & differs(field, before), change)
 
 
-def event(name: str, when: Column) -> Column:
+def event(name: str, when: Column, **extra: ColumnLike) -> Column:
     """A change without values, such as an addition or a deletion."""
     nothing = F.lit(None).cast("string")
-    return F.when(when, _change(name, nothing, nothing))
+    return F.when(when, _change(name, nothing, nothing, extra))
 
 
 def was_deleted() -> Column:
@@ -69,5 +69,7 @@ def emit(rows: DataFrame, candidates: Iterable[Column], *keep: ColumnLike) -> Da
     )
 
 
-def _change(name: str, before: Column, after: Column) -> Column:
-    return F.struct(*named(changed_field=F.lit(name), previous_value=before, current_value=after))
+def _change(name: str, before: Column, after: Column, extra: dict[str, ColumnLike]) -> Column:
+    return F.struct(
+        *named(changed_field=F.lit(name), previous_value=before, current_value=after, **extra)
+    )

@@ -12,7 +12,7 @@ from changeledger.functions.columns import ColumnLike, named
 from changeledger.operators.sequences import along, last_known, running_sum
 from changeledger.operators.skew import HeavyKeys, heavy_keys
 
-_SPANS_PER_BLOCK = 10_000
+_SPANS_PER_PAGE = 256
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -95,60 +95,62 @@ def overlay(
     key must follow each other without gaps and end open, as `versions.intervals` gives them. A
     piece before the first span gets nulls.
 
-    Spans are numbered, and each interval learns the numbers of the first and last span that it
-    touches. An equi-join on those numbers then produces exactly the pieces and nothing more.
+    Spans are numbered and packed into pages of fixed size. Each interval learns the numbers of the
+    first and last span that it touches and fetches just those pages, so no interval is compared
+    with a span that it misses, and the pieces are only produced after the last shuffle.
     """
     heavy = heavy_join_keys(key, rows, spans) if heavy is None else heavy
-    bounds = [key, "valid_from", "valid_to"]
-    added = [name for name in spans.columns if name not in bounds]
+    added = [name for name in spans.columns if name not in (key, "valid_from", "valid_to")]
     marked = stack(
         [
             rows.withColumn("_is_span", F.lit(0)),
-            spans.where(F.isnotnull(key)).withColumn("_is_span", F.lit(1)),
+            spans.where(F.isnotnull(key)).select(
+                key, "valid_from", "valid_to", *named(_is_span=F.lit(1), _added=F.struct(*added))
+            ),
         ]
     )
 
     # A span that begins with an interval counts for it; one that begins at its end does not.
-    start_order = ["valid_from", -F.col("_is_span")]
-    started = along(marked, key, start_order, heavy, _first=running_sum("_is_span"))
-    end = F.when(F.col("_is_span") == 1, F.col("valid_from")).otherwise(F.col("valid_to"))
-    ended = along(
-        started.drop(*added),
-        key,
-        [end.isNull(), end, "_is_span"],
-        heavy,
-        _last=running_sum("_is_span"),
+    is_span, begun = F.col("_is_span") == 1, running_sum("_is_span")
+    end = F.when(is_span, F.col("valid_from")).otherwise(F.col("valid_to"))
+    started = along(marked, key, ["valid_from", ~is_span], heavy, _first=begun)
+    ended = along(started.drop("_added"), key, [end.isNull(), end, is_span], heavy, _last=begun)
+
+    wanted = (
+        ended.where(~is_span)
+        .withColumn("_page", F.explode(F.sequence(_page_of("_first"), _page_of("_last"))))
+        .withColumn("_address", F.struct(key, "_page"))
     )
-    pieces = _one_row_per_span(ended.where("_is_span = 0"), spread=bool(heavy))
+    page_start = F.col("_page") * _SPANS_PER_PAGE
+    first = F.greatest("_first", page_start)
+    count = F.least(F.col("_last") - first + 1, F.lit(_SPANS_PER_PAGE))
+    touched = F.slice("_spans", (first - page_start + 1).cast("int"), count.cast("int"))
+    return (
+        lookup(wanted, _pages(started.where(is_span), key), "_address")
+        .withColumn("_span", F.explode_outer(touched))
+        .withColumn("valid_from", F.greatest("valid_from", "_span.valid_from"))
+        .withColumn("valid_to", F.least("valid_to", "_span.valid_to"))
+        .select(*rows.columns, "_span._added.*")
+    )
+
 
-    # The first span also supplies number 0, the time before it.
+def _pages(spans: DataFrame, key: str) -> DataFrame:
+    """Pack spans, numbered from 1 in `_first`, behind a span 0 for the time before them."""
     is_real = F.col("_number") > 0
     numbers = F.sequence(F.when(F.col("_first") > 1, F.col("_first")).otherwise(0), "_first")
-    numbered = (
-        started.where("_is_span = 1")
-        .withColumn("_number", F.explode(numbers))
-        .select(
-            *named(
-                _span=F.struct(key, "_number"),
-                _span_from=F.when(is_real, F.col("valid_from")),
-                _span_to=F.when(is_real, F.col("valid_to")).otherwise(F.col("valid_from")),
-                **{name: F.when(is_real, F.col(name)) for name in added},
-            )
-        )
+    span = named(
+        _number="_number",
+        valid_from=F.when(is_real, F.col("valid_from")),
+        valid_to=F.when(is_real, F.col("valid_to")).otherwise(F.col("valid_from")),
+        _added=F.when(is_real, F.col("_added")),
     )
     return (
-        lookup(pieces.withColumn("_span", F.struct(key, "_number")), numbered, "_span")
-        .withColumn("valid_from", F.greatest("valid_from", "_span_from"))
-        .withColumn("valid_to", F.least("valid_to", "_span_to"))
-        .select(*rows.columns, *added)
+        spans.withColumn("_number", F.explode(numbers))
+        .groupBy(key, _page_of("_number").alias("_page"))
+        .agg(F.sort_array(F.collect_list(F.struct(*span))).alias("_spans"))
+        .select(F.struct(key, "_page").alias("_address"), "_spans")
     )
 
 
-def _one_row_per_span(rows: DataFrame, spread: bool) -> DataFrame:
-    # One interval can touch every span of a heavy key, so long ranges are dealt out in blocks.
-    starts = F.sequence("_first", "_last", F.lit(_SPANS_PER_BLOCK).cast("long"))
-    blocks = rows.withColumn("_block", F.explode(starts))
-    if spread:
-        blocks = blocks.repartition(*blocks.columns)
-    block_end = F.least(F.col("_block") + (_SPANS_PER_BLOCK - 1), "_last")
-    return blocks.withColumn("_number", F.explode(F.sequence("_block", block_end)))
+def _page_of(number: str) -> Column:
+    return F.expr(f"{number} DIV {_SPANS_PER_PAGE}")

@@ -57,8 +57,10 @@ def along(
     plain = {name: value.within(window) for name, value in values.items()}
     if not heavy:
         return rows.withColumns(plain)
-    light = rows.where(~is_heavy(key, heavy)).withColumns(plain)
-    sliced = cut_into_slices(rows.where(is_heavy(key, heavy)), key, order)
+    in_heavy_key = is_heavy(key, heavy)
+    light = rows.where(~in_heavy_key).withColumns(plain)
+    # Repeating the filter lets the optimizer drop this branch from a following step's light one.
+    sliced = cut_into_slices(rows.where(in_heavy_key), key, order).where(in_heavy_key)
     return light.unionByName(_stitch(sliced, key, values).select(light.columns))
 
 

@@ -1,5 +1,6 @@
 """Finding keys that are too large for one task, and cutting their rows into ordered slices."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,11 @@ SLICE = "_slice"
 # so estimates, collisions and a list that has gone stale are all harmless.
 HeavyKeys = Sequence[int]
 
-_DEFAULT_HEAVY_KEY_ROWS = 50_000
+_DEFAULT_HEAVY_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HEAVY_KEY = 50
 _SLICES_PER_SMALLEST_HEAVY_KEY = 10
 _SLICES_PER_TASK = 16
-_MAX_CUTS = 2**17 - 1
+_MAX_SLICES = 50_000
 
 
 def heavy_keys(rows: DataFrame, key: Key) -> HeavyKeys:
@@ -58,28 +59,30 @@ def cut_into_slices(rows: DataFrame, key: Key, order: Sequence[ColumnLike]) -> D
     """
     spark = rows.sparkSession
     ranked = materialize(rows.withColumn(RANK, as_tuple(*order, F.rand())))
-    most_cuts = min(2 * _SLICES_PER_TASK * shuffle_partitions(spark), _MAX_CUTS)
-    fraction = min(
-        most_cuts / 2 / max(ranked.count(), 1),
-        _SLICES_PER_SMALLEST_HEAVY_KEY / _heavy_key_rows(spark),
-        1.0,
+    size = max(ranked.count(), 1)
+    slices = min(
+        math.ceil(size * _SLICES_PER_SMALLEST_HEAVY_KEY / _heavy_key_rows(spark)),
+        _SLICES_PER_TASK * shuffle_partitions(spark),
+        _MAX_SLICES,
+        size,
     )
+    steps = [2**bit for bit in reversed(range(math.ceil(1.25 * slices).bit_length()))]
     hashed = ranked.withColumn("_hash", _key_hash(key))
 
     # Any set of cuts gives the same result, so limiting them is safe and bounds the broadcast.
     cuts = materialize(
         hashed.select("_hash", RANK)
-        .sample(fraction, seed=0)
-        .limit(most_cuts)
+        .sample(slices / size, seed=0)
+        .limit(sum(steps))
         .groupBy("_hash")
         .agg(F.sort_array(F.collect_list(RANK)).alias("_cuts"))
     )
 
     # A binary search for the number of cuts at or below each rank, unrolled to stay in codegen.
     sliced = hashed.join(F.broadcast(cuts), "_hash", "left").withColumn(SLICE, F.lit(0))
-    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
-        reached = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.col(RANK)
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(reached, step).otherwise(0))
+    for step in steps:
+        advance = f"IF(get(_cuts, {SLICE} | {step - 1}) <= {RANK}, {SLICE} | {step}, {SLICE})"
+        sliced = sliced.withColumn(SLICE, F.expr(advance))
     return sliced.drop("_hash", "_cuts")
 
 

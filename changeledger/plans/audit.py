@@ -79,14 +79,13 @@ def entity_changes(
     fields = [name for name in tracked if name in feed.fields]
 
     def candidate(name: str) -> Column:
-        if name in (ADDED, ADDED_TO_CLAIM):
-            change = event(ADDED, is_first)
-        elif name == DELETED:
-            change = event(DELETED, was_deleted())
-        else:
-            change = field_change(feed, name, ~is_first)
-        owner = "claim_id" if name == ADDED_TO_CLAIM else feed.key
-        return change.withField("entity_id", F.col(owner))
+        if name == ADDED_TO_CLAIM:
+            return event(ADDED, is_first, entity_id="claim_id")
+        if name == ADDED:
+            return event(ADDED, is_first, entity_id=feed.key)
+        if name == DELETED:
+            return event(DELETED, was_deleted(), entity_id=feed.key)
+        return field_change(feed, name, ~is_first, entity_id=feed.key)
 
     return emit(
         with_previous(rows, feed, fields, clock, ["claim_id"], heavy),

@@ -18,7 +18,6 @@ from changeledger.functions.text import (
     from_text,
     matches_whole,
     quote,
-    unquote,
 )
 from changeledger.operators.joins import lookup
 
@@ -84,11 +83,8 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     # The generator keeps later filters from being pushed down, which would repeat the split for
     # every field that they mention.
     split = records.withColumn("_fields", F.explode(F.array(csv_fields("record_text"))))
-    texts = split.withColumns(
-        {_text(name): unquote(F.get("_fields", i)) for i, name in enumerate(feed.columns)}
-    )
-    typed = texts.withColumns(
-        {column.name: from_text(_text(column.name), column.dataType) for column in feed.schema}
+    typed = split.withColumns(
+        {column.name: from_text(_text(feed, column.name), column.dataType) for column in feed.schema}
     )
     return typed.select(*records.columns, *feed.columns, _first_fault(feed).alias("reason"))
 
@@ -107,18 +103,18 @@ def _first_fault(feed: Feed) -> Column:
     fault = (
         F.when(F.isnull("header"), "missing header")
         .when(F.col("header") != ",".join(feed.columns), "unexpected header")
-        .when(F.concat_ws(",", "_fields") != F.col("record_text"), "broken quoting")
+        .when(~matches_whole("record_text", CSV_RECORD), "broken quoting")
         .when(F.size("_fields") != len(feed.columns), "wrong field count")
     )
     for name in feed.identity:
-        fault = fault.when(F.isnull(_text(name)), f"missing {name}")
+        fault = fault.when(F.isnull(_text(feed, name)), f"missing {name}")
     for name in (column.name for column in feed.schema if column.dataType != TEXT):
-        fault = fault.when(F.isnotnull(_text(name)) & F.isnull(name), f"invalid {name}")
+        fault = fault.when(F.isnotnull(_text(feed, name)) & F.isnull(name), f"invalid {name}")
     return fault
 
 
-def _text(name: str) -> str:
-    return f"_text_{name}"
+def _text(feed: Feed, name: str) -> Column:
+    return F.get("_fields", feed.columns.index(name))
 
 
 def _self_contained(record: Column) -> Column:

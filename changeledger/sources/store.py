@@ -10,7 +10,7 @@ is ever deleted. A store takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,9 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def read(self, name: str, or_empty_like: DataFrame | None = None) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned rows."""
         if name not in self and or_empty_like is not None:

@@ -51,24 +51,23 @@ class Warehouse:
         """A model that was published in this session."""
         return self.spark.table(self.view_name(layer, model))
 
-    def register(self, layer: str, model: str) -> str:
-        """Point the catalog table `<layer>.<model>` at a replaced table's files; return its name.
+    def register(self, layer: str) -> None:
+        """Point the catalog tables `<layer>.<model>` at the layer's tables as they stand now.
 
-        With a shared metastore, this is how other sessions and tools find the latest build.
+        With a shared metastore, this is how other sessions and tools find the latest build. It is
+        for layers whose tables are replaced in full and so have a single folder each.
         """
-        store = self.store(layer)
-        tables = store.tables()
-        (location,) = tables.locations(model)
-        database = f"{self.prefix}{layer}"
-        name = f"{database}.{model}"
+        store, catalog = self.store(layer), self.spark.catalog
+        tables, database = store.tables(), f"{self.prefix}{layer}"
         home = _literal(f"{store.root}/_database")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.createTable(name, location, "parquet", tables.read(model).schema)
-        return name
+        for model in tables:
+            name, (location,) = f"{database}.{model}", tables.locations(model)
+            if catalog.tableExists(name):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+                catalog.refreshTable(name)
+            else:
+                catalog.createTable(name, location, "parquet", tables.read(model).schema)
 
 
 def _literal(text: str) -> str:

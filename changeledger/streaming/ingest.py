@@ -6,13 +6,12 @@ Each `run_` function replays the stored input through its job and returns the ta
 from pyspark.sql import DataFrame, SparkSession
 
 from changeledger.feeds import CLAIMS, EXTRACTED_AT, LINES, LSN, Feed
-from changeledger.incremental.history import as_history_rows
-from changeledger.incremental.state import current_name, merge_latest, read_current
+from changeledger.incremental.history import as_history_rows, history_name
+from changeledger.incremental.state import current_name, latest_versions, merge_latest, read_current
 from changeledger.operators.merges import merge_rows
-from changeledger.operators.versions import current, least_row, per_key
-from changeledger.plans.intermediate import current_columns
+from changeledger.operators.versions import least_row, per_key
 from changeledger.plans.loading import QUARANTINE
-from changeledger.runtime import cached, in_parallel, scratch_folder
+from changeledger.runtime import cached, in_parallel
 from changeledger.sources import landing
 from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import read_landed_records
@@ -35,9 +34,9 @@ def ingest_csv(store: Store, records: DataFrame, feed: Feed) -> DataFrame:
     return store.read(feed.table)
 
 
-def keep_history(root: str, stream: DataFrame, feed: Feed) -> DataFrame:
-    """Append every delivered version, repeats included, to the history under `root`."""
-    return append_stream(as_history_rows(stream, feed), root)
+def keep_history(store: Store, stream: DataFrame, feed: Feed) -> DataFrame:
+    """Append every delivered version, repeats included, to a history timed by extraction."""
+    return append_stream(store, as_history_rows(stream, feed), history_name(feed))
 
 
 def keep_first_deliveries(store: Store, stream: DataFrame, feed: Feed) -> DataFrame:
@@ -61,8 +60,7 @@ def keep_current(store: Store, stream: DataFrame, feed: Feed) -> DataFrame:
     """Keep one row per key, from its last extracted version, whatever order versions come in."""
 
     def step(tables: Tables, batch: DataFrame) -> None:
-        latest = current(batch, feed.key).select(*current_columns(feed), LSN)
-        merge_latest(tables, current_name(feed), latest, feed.key)
+        merge_latest(tables, current_name(feed), latest_versions(batch, feed), feed.key)
 
     maintain(store, stream, step)
     return read_current(store, feed)
@@ -77,7 +75,7 @@ def run_stream_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every claim version into an append-only history."""
     (claims,) = replay_feeds(spark, data_dir, CLAIMS)
-    return keep_history(scratch_folder(spark, "history"), claims, CLAIMS)
+    return keep_history(Store.at(spark), claims, CLAIMS)
 
 
 def run_stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

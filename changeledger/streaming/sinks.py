@@ -18,10 +18,13 @@ from changeledger.sources.tables import RawFeeds
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-def append_stream(stream: DataFrame, root: str) -> DataFrame:
-    """Append a stream to the Parquet table under `root` and return that table."""
-    table = f"{root}/table"
-    _run(stream.writeStream.format("parquet").option("path", table), root)
+def append_stream(store: Store, stream: DataFrame, name: str) -> DataFrame:
+    """Append a stream to the plain Parquet folder `name` in the store's folder and read it back.
+
+    Spark's file sink has a commit log of its own, which is all that a pure append needs.
+    """
+    table = f"{store.root}/{name}"
+    _run(stream.writeStream.format("parquet").option("path", table), store.root)
     return stream.sparkSession.read.schema(stream.schema).parquet(table)
 
 

@@ -1,6 +1,8 @@
 """Comparing Spark results with each other and with DuckDB SQL over the same tables."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -43,6 +45,18 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(actual, expected.fetchall())
 
 
+def initial_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The plan after adaptive execution has seen the data."""
+    frame.collect()
+    return initial_plan(frame)
+
+
 def _tally(rows) -> Counter:
     return Counter(
         tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
