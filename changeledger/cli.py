@@ -134,6 +134,12 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return tables.read(args.table)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.input)
+    store.apply(lambda tables: [tables.compact(name) for name in list(tables)])
+    print(*store.unused_folders(), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="changeledger", description=changeledger.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -144,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         sub.add_argument("--input", required=True, help=reads)
         sub.add_argument("--master", help="Spark master, if not set by spark-submit")
-        if action is not _step:
+        if action not in (_step, _compact):
             sub.add_argument("--save", help="write the result to this new Parquet folder")
             sub.add_argument("--rows", type=int, default=40, help="rows to print without --save")
         return sub
@@ -160,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("sql", _sql, "query the built marts", "warehouse folder").add_argument("statement")
     command("show", _show, "read a table of a store", "store folder").add_argument("table")
+    command("compact", _compact, "merge table parts and list the unused folders", "store folder")
 
     step = command("step", _step, "do one run of an incremental job", "folder of input tables")
     step.add_argument("job", choices=STEPS)

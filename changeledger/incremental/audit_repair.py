@@ -16,6 +16,7 @@ from changeledger.functions.columns import named
 from changeledger.incremental.runs import Run, schedule
 from changeledger.operators.joins import stack, with_key_in
 from changeledger.operators.merges import merge_rows
+from changeledger.operators.skew import heavy_keys
 from changeledger.operators.versions import narrow
 from changeledger.plans import audit
 from changeledger.plans.claims import first_approvals
@@ -26,7 +27,6 @@ from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import RawFeeds, read_feeds
 
 _APPROVALS = "first_approvals"
-_SOURCE = ["entity_type", "source_id"]
 
 
 def audited_columns(claims: DataFrame, lines: DataFrame) -> RawFeeds:
@@ -61,27 +61,32 @@ def repair_log(
     """
     approvals = first_approvals(new[CLAIMS], clock)
     moved = merge_rows(tables, _APPROVALS, approvals, "claim_id", earliest=["first_approved_at"])
+    is_first_batch = name not in tables
     causes = [*new.items(), (LINES, with_key_in(seen[LINES], moved, "claim_id"))]
-    affected = materialize(stack(_sources(feed, rows) for feed, rows in causes).distinct())
-    tracked = {CLAIMS: audit.CLAIM_CHANGES, LINES: line_changes}
+    affected = stack(_sources(feed, rows) for feed, rows in causes).distinct()
+    if not is_first_batch:
+        affected = materialize(affected)
 
     def recompute(feed: Feed, versions: DataFrame) -> DataFrame:
-        keys = affected.where(F.col("entity_type") == audit.ENTITY_TYPES[feed])
-        histories = with_key_in(versions, keys.withColumnRenamed("source_id", feed.key), feed.key)
-        return audit.entity_changes(histories, feed, tracked[feed], clock)
+        tracked = audit.CLAIM_CHANGES if feed == CLAIMS else line_changes
+        histories = versions if is_first_batch else _versions_of(affected, feed, versions)
+        return audit.entity_changes(histories, feed, tracked, clock, heavy_keys(versions, feed.key))
 
     rows = audit.flag_changes(stack(for_each_feed(seen, recompute)), tables.read(_APPROVALS))
-    tables.upsert(name, rows if keep is None else rows.where(keep), _SOURCE, remove=affected)
+    tables.replace_keys(name, rows if keep is None else rows.where(keep), affected)
 
 
 def apply_audit_batch(store: Store, run: Run, claims: DataFrame, lines: DataFrame) -> None:
-    """Apply the run's batch to the stored log. Each delivered row must be in exactly one batch."""
+    """Apply the run's batch to the stored log.
+
+    Repeated deliveries count in the log, so each delivered row must be in exactly one batch.
+    """
 
     def work(tables: Tables) -> None:
         batch = audited_columns(run.batch(claims), run.batch(lines))
         repair_log(tables, AUDIT_LOG, *remember_versions(tables, batch))
 
-    store.apply(work, run.number)
+    run.apply(store, work, may_overlap=False)
 
 
 def read_audit_log(store: Store) -> DataFrame:
@@ -100,3 +105,8 @@ def run_incremental_audit_log(
 
 def _sources(feed: Feed, rows: DataFrame) -> DataFrame:
     return rows.select(*named(entity_type=F.lit(audit.ENTITY_TYPES[feed]), source_id=feed.key))
+
+
+def _versions_of(sources: DataFrame, feed: Feed, versions: DataFrame) -> DataFrame:
+    keys = sources.where(F.col("entity_type") == audit.ENTITY_TYPES[feed])
+    return with_key_in(versions, keys.withColumnRenamed("source_id", feed.key), feed.key)

@@ -45,7 +45,7 @@ def append_history(
             tables.forget(history_name(feed))
         _append(tables, run, feed, rows)
 
-    store.apply(work, run.number)
+    run.apply(store, work)
 
 
 def with_intervals(history: DataFrame, feed: Feed) -> DataFrame:
@@ -77,7 +77,7 @@ def append_and_audit(store: Store, run: Run, claims: DataFrame, lines: DataFrame
         seen = {feed: _as_feed_rows(tables.read(history_name(feed))) for feed in raw}
         repair_log(tables, AUDIT_LOG, new, seen, EXTRACTION_CLOCK)
 
-    store.apply(work, run.number)
+    run.apply(store, work)
 
 
 def run_incremental_claim_history(
@@ -112,7 +112,8 @@ def run_incremental_history_audit(
 
 def _append(tables: Tables, run: Run, feed: Feed, rows: DataFrame) -> DataFrame:
     versions = as_history_rows(run.visible(rows), feed).withColumn("run_number", F.lit(run.number))
-    return append_unseen(tables, history_name(feed), versions, [feed.key, "valid_from", LSN])
+    identity = [feed.key, "valid_from", LSN]
+    return append_unseen(tables, history_name(feed), versions, identity, time="valid_from")
 
 
 def _as_feed_rows(history: DataFrame) -> DataFrame:

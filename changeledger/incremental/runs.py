@@ -1,6 +1,6 @@
 """Scheduled runs, and the rows that each of them works on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changeledger.feeds import EXTRACTED_AT
 from changeledger.functions.clocks import instant
+from changeledger.sources.store import Store, Tables
 
 # The cutoffs at which the `run_` functions catch up with a feed before taking in the rest of it.
 CATCH_UP_CUTOFFS = (datetime(2025, 7, 1), datetime(2025, 11, 1), datetime(2025, 11, 12))
@@ -19,7 +20,8 @@ CATCH_UP_CUTOFFS = (datetime(2025, 7, 1), datetime(2025, 11, 1), datetime(2025,
 class Run:
     """One run of a job. A store applies each `number` once, so a run can safely be repeated.
 
-    `until` is the run's cutoff, included, and `since` that of the run before; None is no bound.
+    `until` is the run's cutoff, included; None takes everything. `since` is the cutoff of the run
+    before. It spares the job the rows up to there, and so promises that all of those had landed.
     """
 
     number: int
@@ -37,6 +39,19 @@ class Run:
             return visible
         return visible.where(F.isnull(time) | (F.col(time) > instant(self.since)))
 
+    def apply(self, store: Store, work: Callable[[Tables], object], may_overlap: bool = True) -> None:
+        """Commit `work` as this run, unless its batch fails to join up with that of the last."""
+
+        def checked(tables: Tables) -> None:
+            if noted := tables.notes.get("until"):
+                last, since = datetime.fromisoformat(noted), self.since or datetime.min
+                if since > last or (since < last and not may_overlap):
+                    raise ValueError(f"run {self.number} must continue from {last}")
+            tables.notes["until"] = self.until and self.until.isoformat()
+            work(tables)
+
+        store.apply(checked, self.number)
+
 
 def schedule(cutoffs: Sequence[datetime] = CATCH_UP_CUTOFFS) -> list[Run]:
     """One run per cutoff, and a last one for everything after."""

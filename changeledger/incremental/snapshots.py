@@ -25,7 +25,7 @@ def snapshot_name(feed: Feed) -> str:
 
 def snapshot_feed(store: Store, run: Run, rows: DataFrame, feed: Feed) -> None:
     """Merge the state of a feed at the run's cutoff into its stored snapshot."""
-    store.apply(lambda tables: _capture(tables, run, feed, rows), run.number)
+    run.apply(store, lambda tables: _capture(tables, run, feed, rows))
 
 
 def snapshot_and_audit(store: Store, run: Run, claims: DataFrame, lines: DataFrame) -> None:
@@ -37,7 +37,7 @@ def snapshot_and_audit(store: Store, run: Run, claims: DataFrame, lines: DataFra
         snapshots = {feed: tables.read(snapshot_name(feed)) for feed in raw}
         repair_log(tables, AUDIT_LOG, dict(zip(raw, captured)), snapshots)
 
-    store.apply(work, run.number)
+    run.apply(store, work)
 
 
 def read_snapshot(store: Store, feed: Feed) -> DataFrame:

@@ -70,7 +70,7 @@ def merge_load(
     def work(tables: Tables) -> None:
         merge_latest(tables, current_name(feed), latest, feed.key, earliest=("inserted_load",))
 
-    store.apply(work, run.number)
+    run.apply(store, work)
 
 
 def read_current(store: Store, feed: Feed) -> DataFrame:
@@ -110,7 +110,7 @@ def apply_fact_batch(
         stamped = updates.drop("before").withColumn("changed_run", F.lit(run.number))
         tables.upsert(marts.CLAIM_FACT, stamped, "claim_id")
 
-    store.apply(work, run.number)
+    run.apply(store, work)
 
 
 def naming_any(rows: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:

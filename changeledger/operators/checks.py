@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.functions.columns import named
-from changeledger.operators.joins import stack, without_key_in
+from changeledger.operators.joins import orphans, stack
 
 Models = Mapping[str, DataFrame]
 
@@ -50,7 +50,7 @@ class Relationship:
 
     def violations(self, models: Models) -> DataFrame:
         filled = models[self.model].where(F.isnotnull(self.column))
-        return without_key_in(filled, models[self.parent], self.column)
+        return orphans(filled, models[self.parent], self.column)
 
 
 Check = NotNull | Unique | Relationship

@@ -35,14 +35,19 @@ def lookup(
     return rows.join(keyed, matches if where is None else matches & where, how).drop("_lookup_key")
 
 
-def with_key_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key occurs in `other`."""
-    return lookup(rows, other.select(key).distinct(), key, "left_semi")
+def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key occurs in `table`, which has one row per key."""
+    return lookup(rows, table.select(key), key, "left_semi")
 
 
-def without_key_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key is null or does not occur in `other`."""
-    return lookup(rows, other.select(key).distinct(), key, "left_anti")
+def without_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key is null or does not occur in `table`, which has one row per key."""
+    return lookup(rows, table.select(key), key, "left_anti")
+
+
+def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Like `without_key_in`, for `parents` in which a key may repeat any number of times."""
+    return without_key_in(rows, parents.select(key).distinct(), key)
 
 
 def heavy_join_keys(key: str, *sides: DataFrame) -> HeavyKeys:

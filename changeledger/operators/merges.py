@@ -6,10 +6,11 @@ the second time, and a following step can limit itself to the returned keys.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.feeds import TIME, UPDATED_AT
+from changeledger.functions.clocks import instant
 from changeledger.functions.columns import Key, as_tuple, differs, key_names
 from changeledger.operators.changes import emit
 from changeledger.operators.versions import current
@@ -34,7 +35,7 @@ def merge_rows(
     if name not in tables:
         return tables.upsert(name, rows, key)
 
-    def rank(columns: Sequence[str], side: str = ""):
+    def rank(columns: Sequence[str], side: str = "") -> Column:
         return as_tuple(*(side + column for column in columns))
 
     key = key_names(key)
@@ -57,15 +58,24 @@ def merge_rows(
     return tables.upsert(name, changed, key)
 
 
-def append_unseen(tables: Tables, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def append_unseen(
+    tables: Tables, name: str, rows: DataFrame, identity: list[str], time: str
+) -> DataFrame:
     """Append the rows whose `identity` is not stored yet, once each, and return them.
 
-    Rows with the same identity must be copies. Comparing identities, and not times against a high
+    Rows with the same identity must be copies. Comparing identities, and not `time` against a high
     water mark, means that no row is lost for landing late or tying with the last one stored.
+
+    A first pass over the identities alone finds how far back the new rows reach. Whole rows are
+    then read and shuffled only from there on.
     """
-    identity = list(identity)
-    stored = tables.read(name, or_empty_like=rows).select(identity)
-    return tables.append(name, rows.join(stored, identity, "left_anti").select(rows.columns).distinct())
+    if name not in tables:
+        return tables.append(name, rows.distinct())
+    stored = tables.read(name)
+    (oldest,) = rows.join(stored, identity, "left_anti").agg(F.min(time)).first()
+    is_recent = F.lit(False) if oldest is None else F.col(time) >= instant(oldest)
+    unseen = rows.where(is_recent).join(stored.where(is_recent), identity, "left_anti")
+    return tables.append(name, unseen.select(rows.columns).distinct())
 
 
 def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int) -> DataFrame:

@@ -18,7 +18,7 @@ from changeledger.functions.clocks import EXTRACTION_CLOCK, is_dated
 from changeledger.functions.columns import as_tuple, differs, named
 from changeledger.functions.money import difference, or_zero
 from changeledger.operators.changes import emit, field_change, with_previous
-from changeledger.operators.joins import lookup, stack, without_key_in
+from changeledger.operators.joins import lookup, orphans, stack
 from changeledger.operators.versions import current, greatest_row, per_key
 from changeledger.plans.intermediate import current_state
 from changeledger.plans.staging import all_versions, for_each_feed, label_feed
@@ -73,7 +73,7 @@ def unknown_parents(claims: DataFrame, employees: DataFrame, suppliers: DataFram
         rows.select(as_tuple(F.lit(key), key).alias("parent"))
         for key, rows in (("employee_id", employees), ("supplier_id", suppliers))
     )
-    return without_key_in(named_parents, known, "parent").drop("parent")
+    return orphans(named_parents, known, "parent").drop("parent")
 
 
 def lost_values(raw: RawFeeds) -> DataFrame:
@@ -92,12 +92,12 @@ def lost_values(raw: RawFeeds) -> DataFrame:
 
 def orphan_lines(lines: DataFrame, claims: DataFrame) -> DataFrame:
     """The current lines whose claim is null or occurs nowhere in the claim feed."""
-    return without_key_in(current_state(lines, LINES), claims, "claim_id")
+    return orphans(current_state(lines, LINES), claims, "claim_id")
 
 
 def claims_without_lines(claims: DataFrame, lines: DataFrame) -> DataFrame:
     """The current claims that no current line names. A deleted line still counts."""
-    return without_key_in(current_state(claims, CLAIMS), current(lines, "line_item_id"), "claim_id")
+    return orphans(current_state(claims, CLAIMS), current(lines, "line_item_id"), "claim_id")
 
 
 def unreconciled_totals(claims: DataFrame, lines: DataFrame) -> DataFrame:

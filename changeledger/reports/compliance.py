@@ -9,7 +9,7 @@ from changeledger.functions.columns import named
 from changeledger.functions.money import difference, or_zero
 from changeledger.operators.changes import emit
 from changeledger.operators.joins import heavy_join_keys, join_as_of, lookup
-from changeledger.operators.versions import current, greatest_row, least_row, per_key
+from changeledger.operators.versions import greatest_row, least_row, per_key
 from changeledger.plans import audit
 from changeledger.plans.claims import APPROVED, PAID, first_version, is_spend, lines_held_at
 from changeledger.plans.marts import TERMINATED
@@ -141,10 +141,12 @@ def approval_exceptions(claims: DataFrame, employees: DataFrame, suppliers: Data
 
 def reused_receipts(lines: DataFrame) -> DataFrame:
     """The live lines whose receipt also supports another claim, and the line that had it first."""
+    # Both uses below need the same struct, so Spark scans and shuffles the feed only once.
+    state = ["claim_id", "receipt_url", "amount", CREATED_AT, is_tombstone().alias("is_deleted")]
     supported = (
-        current(lines, "line_item_id")
+        per_key(lines, "line_item_id", latest=greatest_row(state, EXTRACTION_CLOCK.order(lines)))
+        .select("line_item_id", "latest.*")
         .where("NOT is_deleted AND claim_id IS NOT NULL AND receipt_url != ''")
-        .select("line_item_id", "claim_id", "receipt_url", "amount", CREATED_AT)
     )
     seniority = [F.isnull(CREATED_AT), CREATED_AT, "line_item_id"]
     shared = per_key(
@@ -153,7 +155,7 @@ def reused_receipts(lines: DataFrame) -> DataFrame:
         claim_count=F.count_distinct("claim_id"),
         first_line_item_id=least_row(["line_item_id"], seniority)["line_item_id"],
     ).where("claim_count > 1")
-    return lookup(supported.drop(CREATED_AT), shared, "receipt_url", "inner")
+    return lookup(supported.drop(CREATED_AT, "is_deleted"), shared, "receipt_url", "inner")
 
 
 def run_post_approval_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Recording the Python call site of every expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Runs, batches and passes repeat the same plans. These two let them reuse compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -21,9 +21,13 @@ from changeledger.functions.columns import Key, key_names
 from changeledger.runtime import scratch_folder, scratch_scope
 from changeledger.sources.folders import Folder
 
-# An upserted table is rewritten in one piece when it has more parts than this.
+# A table with a key is rewritten in one piece when it has more parts than this.
 MAX_PARTS = 16
 
+# Its rows also say whether they are data, whether they hide the rows of their key in earlier
+# parts, and which part they are in.
+_MARKS = StructType().add("_visible", "boolean").add("_supersedes", "boolean").add("_part", "integer")
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -37,13 +41,15 @@ class Tables:
 
     Every write is carried out at once and returns its rows as read back from storage, so they can
     be used again without being recomputed. Different tables may be written from different threads.
+    `notes` are committed with the tables, for whatever a job must remember about its last run.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, dict]):
+    def __init__(self, spark: SparkSession, root: str, commit: dict):
         self.spark = spark
+        self.notes: dict[str, str | None] = dict(commit["notes"])
         self.written: set[str] = set()
         self._root = root
-        self._tables = {name: _Table(**table) for name, table in tables.items()}
+        self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -59,14 +65,10 @@ class Tables:
         rows = self._scan(table, table.parts)
         if table.key and len(table.parts) > 1:
             key = F.struct(*table.key)
-            newest = (
-                self._scan(table, table.parts[1:])
-                .groupBy(*table.key)
-                .agg(F.max("_part").alias("_newest"))
-                .select(key.alias("_key"), "_newest")
-            )
-            superseded = (key == F.col("_key")) & (F.col("_part") < F.col("_newest"))
-            rows = rows.join(newest, superseded, "left_anti")
+            later = self._scan(table, table.parts[1:]).where("_supersedes")
+            keys = later.select(key.alias("_key"), F.col("_part").alias("_later_part"))
+            superseded = (key == F.col("_key")) & (F.col("_part") < F.col("_later_part"))
+            rows = rows.join(keys, superseded, "left_anti")
         return self._visible(table, rows)
 
     def locations(self, name: str) -> list[str]:
@@ -80,36 +82,38 @@ class Tables:
         """Add `rows`, leaving the stored ones untouched."""
         return self._write(name, self._table_for(name, rows, []), rows)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Key, remove: DataFrame | None = None
-    ) -> DataFrame:
-        """Put `rows` in place of all stored rows whose key occurs in `rows` or in `remove`.
+    def upsert(self, name: str, rows: DataFrame, key: Key) -> DataFrame:
+        """Put `rows`, one per key, in place of the stored rows with the same keys.
 
-        A key may have several rows, and null is an ordinary key value.
+        Null is an ordinary key value.
         """
         table = self._table_for(name, rows, key_names(key))
-        marked = rows.withColumn("_removed", F.lit(False))
-        if remove is not None and table.parts:
-            removals = remove.select(*table.key, F.lit(True).alias("_removed"))
-            marked = marked.unionByName(removals, allowMissingColumns=True)
-        written = self._write(name, table, marked)
-        if len(table.parts) >= MAX_PARTS:
-            self.compact(name)
-        return written
+        return self._write(name, table, _mark(rows, visible=True, supersedes=True))
+
+    def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Remove all stored rows of `keys`, which are distinct, and add `rows` in their place.
+
+        Each of the keys may get any number of rows, or none.
+        """
+        added = _mark(rows, visible=True, supersedes=False)
+        removals = _mark(keys, visible=False, supersedes=True)
+        marked = added.unionByName(removals, allowMissingColumns=True) if name in self else added
+        return self._write(name, self._table_for(name, rows, keys.columns), marked)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as a single part with the same rows."""
         table, rows = self._tables[name], self.read(name)
-        if table.key:
-            rows = rows.withColumn("_removed", F.lit(False))
-        self._write(name, replace(table, parts=[]), rows)
+        if len(table.parts) > 1:
+            marked = _mark(rows, visible=True, supersedes=False) if table.key else rows
+            self._write(name, replace(table, parts=[]), marked)
 
     def forget(self, name: str) -> None:
         """Leave a table out from now on. Its files stay for readers of earlier commits."""
         self._tables.pop(name, None)
 
-    def manifest(self) -> dict[str, dict]:
-        return {name: asdict(table) for name, table in self._tables.items()}
+    def manifest(self) -> dict:
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        return {"notes": self.notes, "tables": tables}
 
     def _table_for(self, name: str, rows: DataFrame, key: list[str]) -> _Table:
         table = self._tables.get(name, _Table(rows.schema.jsonValue(), key))
@@ -126,17 +130,19 @@ class Tables:
         rows.write.parquet(f"{self._root}/{part}")
         self._tables[name] = replace(table, parts=[*table.parts, part])
         self.written.add(name)
+        if table.key and len(table.parts) >= MAX_PARTS:
+            self.compact(name)
         return self._visible(table, self._scan(table, [part]))
 
     def _scan(self, table: _Table, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if table.key:
-            schema = schema.add("_removed", "boolean").add("_part", "integer")
+            schema = StructType([*schema, *_MARKS])
         return self.spark.read.schema(schema).parquet(*(f"{self._root}/{part}" for part in parts))
 
     @staticmethod
     def _visible(table: _Table, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _removed").drop("_removed", "_part") if table.key else rows
+        return rows.where("_visible").drop(*_MARKS.fieldNames()) if table.key else rows
 
 
 class Store:
@@ -158,7 +164,7 @@ class Store:
 
     def tables(self) -> Tables:
         """A consistent view of all tables as of the last commit."""
-        return Tables(self.spark, self.root, self._last_commit()["tables"])
+        return Tables(self.spark, self.root, self._last_commit())
 
     def read(self, name: str) -> DataFrame:
         return self.tables().read(name)
@@ -166,21 +172,34 @@ class Store:
     def apply(self, work: Callable[[Tables], object], run: int | None = None) -> bool:
         """Do `work` and commit its writes together; if it fails, nothing changes.
 
-        Runs count from 1. A run that is already committed is skipped, and False returned, which
-        makes it safe for a scheduler or a stream to repeat one. Work without a number always runs.
+        Runs count from 1 without gaps. One that is already committed is skipped, and False
+        returned, so a scheduler or a stream can safely repeat it. Work without a number always runs.
         """
-        if run is not None and run < 1:
-            raise ValueError(f"runs count from 1, not {run}")
         last = self._last_commit()
+        if run is not None and not 1 <= run <= last["run"] + 1:
+            raise ValueError(f"the next run of {self.root} is {last['run'] + 1}, not {run}")
         if run is not None and run <= last["run"]:
             return False
-        tables = Tables(self.spark, self.root, last["tables"])
+        tables = Tables(self.spark, self.root, last)
         with scratch_scope():
             work(tables)
-        commit = {"id": last["id"] + 1, "run": run or last["run"], "tables": tables.manifest()}
+        commit = {"id": last["id"] + 1, "run": run or last["run"], **tables.manifest()}
         self._commits.create_text(f"{commit['id']:012d}.json", json.dumps(commit))
         return True
 
+    def unused_folders(self) -> list[str]:
+        """The parts of today's tables that were replaced or never committed.
+
+        They can be cleared away once no run is under way and no reader still holds an older commit.
+        """
+        tables = self.tables()
+        return [
+            path
+            for name in tables
+            for part in Folder(self.spark, f"{self.root}/{name}").names()
+            if (path := f"{self.root}/{name}/{part}") not in tables.locations(name)
+        ]
+
     def _last_commit(self) -> dict:
         # Commits are numbered without gaps, so a few probes replace listing a long-lived store.
         newest, step = 0, 1
@@ -190,5 +209,9 @@ class Store:
             else:
                 step //= 2
         if not newest:
-            return {"id": 0, "run": 0, "tables": {}}
+            return {"id": 0, "run": 0, "notes": {}, "tables": {}}
         return json.loads(self._commits.read_text(f"{newest:012d}.json"))
+
+
+def _mark(rows: DataFrame, visible: bool, supersedes: bool) -> DataFrame:
+    return rows.withColumns({"_visible": F.lit(visible), "_supersedes": F.lit(supersedes)})

@@ -63,7 +63,7 @@ def keep_orphan_lines(
         )
         judged = lookup(affected, tables.read(_CLAIM_SIGHTINGS), "claim_id")
         findings = judged.withColumn("outcome", outcome).where(F.isnotnull("outcome"))
-        tables.upsert(ORPHAN_LINES, findings, pair, remove=affected)
+        tables.replace_keys(ORPHAN_LINES, findings, affected.select(pair))
 
     streams = {
         LINES: lines.where(F.isnotnull("claim_id")).select(*pair, EXTRACTED_AT),

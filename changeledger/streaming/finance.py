@@ -36,7 +36,7 @@ def keep_payment_queue(store: Store, claims: DataFrame) -> DataFrame:
         changed = merge_claim_states(tables, batch, *fields)
         waiting = changed.where(is_awaiting_payment())
         rows = waiting.select("claim_id", *fields, "approved_at", "is_deleted")
-        tables.upsert(PAYMENT_QUEUE, rows, "claim_id", remove=changed)
+        tables.replace_keys(PAYMENT_QUEUE, rows, changed.select("claim_id"))
 
     maintain(store, narrow(claims, "claim_id", "status", *fields), step)
     return store.read(PAYMENT_QUEUE)

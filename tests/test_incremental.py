@@ -111,3 +111,13 @@ def test_a_snapshot_misses_versions_between_runs_and_ignores_older_ones(spark, s
         snapshots.read_snapshot(store, CLAIMS).select("status", "valid_to", "run_number"),
         [("draft", day(4), 1), ("paid", None, 2)],
     )
+
+
+def test_batches_may_leave_no_gap_and_audit_batches_may_not_overlap(spark, store):
+    feeds = feed_frame(spark, CLAIMS, []), feed_frame(spark, LINES, [])
+    Run(1, until=day(5)).apply(store, lambda tables: None)
+    with pytest.raises(ValueError, match="must continue from"):
+        snapshots.snapshot_and_audit(store, Run(2, since=day(6)), *feeds)
+    with pytest.raises(ValueError, match="must continue from"):
+        audit_repair.apply_audit_batch(store, Run(2), *feeds)
+    assert store.last_run == 1

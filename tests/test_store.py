@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from changeledger import runtime
+from changeledger import cli, runtime
 from changeledger.sources import store as store_module
 from changeledger.sources.store import Store
 from tests.comparison import assert_same_rows
@@ -15,14 +15,21 @@ def frame(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "key string, value int").coalesce(1)
 
 
-def test_upsert_replaces_all_rows_of_a_key_and_removes_keys(store, frame):
-    first = frame(("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4))
-    store.apply(lambda tables: tables.upsert("t", first, "key"))
-    gone = frame(("a", 0), ("b", 0))
-    store.apply(lambda tables: tables.upsert("t", frame(("a", 5), (None, 6)), "key", remove=gone))
-    assert_same_rows(store.read("t"), [("a", 5), (None, 6), ("c", 4)])
+def test_upsert_replaces_rows_by_key_and_null_is_a_key(store, frame):
+    for rows in (frame(("a", 1), ("b", 2), (None, 3)), frame(("a", 4), (None, 5)), frame(("a", 6))):
+        store.apply(lambda tables: tables.upsert("t", rows, "key"))
+    assert_same_rows(store.read("t"), [("a", 6), ("b", 2), (None, 5)])
+
+
+def test_a_replaced_key_can_get_many_rows_or_none(store, frame):
+    def replace(keys, *rows):
+        listed = frame(*((key, 0) for key in keys)).select("key")
+        store.apply(lambda tables: tables.replace_keys("t", frame(*rows), listed))
 
-    store.apply(lambda tables: tables.upsert("t", frame(("b", 7), ("b", 7)), "key"))
+    replace(["a", "b", "c", None], ("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4))
+    replace(["a", "b", None], ("a", 5), (None, 6))
+    assert_same_rows(store.read("t"), [("a", 5), (None, 6), ("c", 4)])
+    replace(["b"], ("b", 7), ("b", 7))
     assert_same_rows(store.read("t"), [("a", 5), (None, 6), ("c", 4), ("b", 7), ("b", 7)])
 
 
@@ -66,12 +73,30 @@ def test_the_slower_of_two_writers_fails(store, frame):
 def test_parts_are_compacted_without_changing_rows(store, frame, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     for i in range(6):
-        rows, gone = frame((f"k{i}", i), ("always", i)), frame((f"k{i - 2}", 0))
-        store.apply(lambda tables: tables.upsert("t", rows, "key", remove=gone))
+        rows = frame((f"k{i}", i), ("always", i))
+        keys = rows.union(frame((f"k{i - 2}", 0))).select("key")
+        store.apply(lambda tables: tables.replace_keys("t", rows, keys))
         assert len(store.tables().locations("t")) <= 2
     assert_same_rows(store.read("t"), [("k4", 4), ("k5", 5), ("always", 5)])
 
 
+def test_compacting_a_store_lists_the_old_folders_and_leaves_them_be(store, frame, capsys):
+    for run in (1, 2):
+        store.apply(lambda tables: tables.append("t", frame(("a", run))), run)
+    old = store.tables().locations("t")
+    cli.main(["compact", "--input", store.root])
+    assert capsys.readouterr().out.split() == old
+    assert store.last_run == 2
+    assert_same_rows(store.read("t"), store.spark.read.parquet(*old))
+
+
+@pytest.mark.parametrize("run", [0, 3])
+def test_runs_cannot_be_skipped(store, run):
+    store.apply(lambda tables: None, 1)
+    with pytest.raises(ValueError, match="next run .* is 2"):
+        store.apply(lambda tables: None, run)
+
+
 def test_the_newest_of_many_commits_is_found(store):
     for run in range(1, 40):
         store.apply(lambda tables: None, run)
