@@ -39,7 +39,9 @@ class Run:
             return visible
         return visible.where(F.isnull(time) | (F.col(time) > instant(self.since)))
 
-    def apply(self, store: Store, work: Callable[[Tables], object], may_overlap: bool = True) -> None:
+    def apply(
+        self, store: Store, work: Callable[[Tables], object], may_overlap: bool = True
+    ) -> None:
         """Commit `work` as this run, unless its batch fails to join up with that of the last."""
 
         def checked(tables: Tables) -> None:

@@ -7,10 +7,12 @@ carries every change, `incremental.history` keeps them all.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeledger.feeds import CLAIMS, EMPLOYEES, LINES, Feed
+from changeledger.feeds import CLAIMS, EMPLOYEES, EXTRACTED_AT, LINES, LSN, UPDATED_AT, Feed
+from changeledger.functions.clocks import is_tombstone
 from changeledger.incremental.audit_repair import read_audit_log, repair_log
 from changeledger.incremental.runs import Run, schedule
 from changeledger.operators.merges import take_snapshot
+from changeledger.operators.versions import first_deliveries
 from changeledger.plans.intermediate import history_columns
 from changeledger.plans.marts import AUDIT_LOG
 from changeledger.plans.staging import for_each_feed
@@ -54,6 +56,17 @@ def snapshot_as_history(store: Store, feed: Feed) -> DataFrame:
     return numbered.select(history_columns(feed))
 
 
+def missed_changes(store: Store, rows: DataFrame, feed: Feed) -> DataFrame:
+    """The source changes in `rows` that the stored snapshot never captured, once each.
+
+    This is the price of the schedule, and tells whether it is frequent enough for an audit.
+    """
+    captured = store.read(snapshot_name(feed))
+    missed = first_deliveries(rows, feed.key).join(captured, [feed.key, LSN], "left_anti")
+    version = [UPDATED_AT, EXTRACTED_AT, LSN, is_tombstone().alias("is_deleted")]
+    return missed.select(*feed.record_columns, *version)
+
+
 def run_claim_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Snapshot the claims over scheduled runs, closing changed rows and opening new ones."""
     store, claims = Store.at(spark, output), read_feed(spark, data_dir, CLAIMS)
@@ -62,6 +75,13 @@ def run_claim_snapshot(spark: SparkSession, data_dir: str, output: str | None =
     return read_snapshot(store, CLAIMS)
 
 
+def run_missed_claim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the claims over scheduled runs and list the changes that this loses."""
+    store = Store.at(spark)
+    run_claim_snapshot(spark, data_dir, store.root)
+    return missed_changes(store, read_feed(spark, data_dir, CLAIMS), CLAIMS)
+
+
 def run_employee_snapshot_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -37,6 +37,11 @@ CLAIM_SNAPSHOT = f"""
            {DELETED} AS is_deleted, run_number
     FROM ({_captured(CLAIMS)})"""
 
+MISSED_CLAIM_CHANGES = f"""
+    SELECT DISTINCT ON (claim_id, _sdc_lsn) * EXCLUDE (_sdc_deleted_at), {DELETED} AS is_deleted
+    FROM raw_expense_claims ANTI JOIN ({_captured(CLAIMS)}) USING (claim_id, _sdc_lsn)
+    ORDER BY claim_id, _sdc_lsn, _sdc_extracted_at"""
+
 EMPLOYEE_SNAPSHOT_HISTORY = f"""
     SELECT {", ".join(EMPLOYEES.record_columns)}, updated_at AS valid_from, valid_to,
            _sdc_extracted_at,
@@ -70,7 +75,8 @@ MERGED_LINES = f"""
     FROM ({LINES_CURRENT}) c"""
 
 _FACT_AFTER_EACH_RUN = union(
-    f"SELECT f AS fact, {run} AS run FROM ({claim_fact(f'(FROM {{}} WHERE {_run_of()} <= {run})')}) f"
+    f"""SELECT f AS fact, {run} AS run
+        FROM ({claim_fact(f"(FROM {{}} WHERE {_run_of()} <= {run})")}) f"""
     for run in range(1, 5)
 )
 

@@ -44,7 +44,7 @@ def merge_latest(
 
 
 def merge_claim_states(tables: Tables, claims: DataFrame, *fields: str) -> DataFrame:
-    """Fold claim versions into each claim's stored state and milestones; return those that moved."""
+    """Fold versions into each claim's stored state and milestones; return the changed claims."""
     columns = dict.fromkeys([*fields, *EXTRACTION_CLOCK.order(claims)])
     states = claim_states(claims, *columns).drop("is_awaiting_payment")
     return merge_latest(tables, CLAIM_STATES, states, "claim_id", ("approved_at", "paid_at"))
@@ -95,9 +95,8 @@ def apply_fact_batch(
             lambda: merge_latest(tables, marts.DIM_EMPLOYEES, people, "employee_id"),
             lambda: merge_latest(tables, marts.DIM_SUPPLIERS, firms, "supplier_id"),
         )
-        affected = naming_any(
-            tables.read(CLAIM_STATES), dict(zip(["claim_id", "employee_id", "supplier_id"], changed))
-        )
+        keys = ["claim_id", "employee_id", "supplier_id"]
+        affected = naming_any(tables.read(CLAIM_STATES), dict(zip(keys, changed)))
         rebuilt = marts.claim_fact(
             affected.withColumn("is_awaiting_payment", is_awaiting_payment()),
             tables.read(marts.DIM_EMPLOYEES),

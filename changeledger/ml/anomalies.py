@@ -71,7 +71,8 @@ def claim_evidence(claims: DataFrame, lines: DataFrame, employees: DataFrame) ->
     )
     reuse = reused_receipts(lines).groupBy("claim_id").agg(F.count("*").alias("reused_lines"))
     evidence = claim_states(claims, "employee_id", "currency", "total_amount")
-    for facts in (edits.select("claim_id", "change_count", "amount_drift"), contents, reuse, journeys):
+    edits = edits.select("claim_id", "change_count", "amount_drift")
+    for facts in (edits, contents, reuse, journeys):
         evidence = evidence.join(facts, "claim_id", "left")
     return with_employee(evidence, employee_dimension(employees))
 
@@ -79,7 +80,8 @@ def claim_evidence(claims: DataFrame, lines: DataFrame, employees: DataFrame) ->
 def rank_anomalies(claims: DataFrame, lines: DataFrame, employees: DataFrame) -> DataFrame:
     """Every claim with its `anomaly_rank`, 1 being the most unusual, and the reasons for it."""
     levels = {name: F.floor(value / STEP) for name, value in signals().items()}
-    measured = materialize(claim_evidence(claims, lines, employees).select(*_DESCRIPTION, *named(**levels)))
+    evidence = claim_evidence(claims, lines, employees)
+    measured = materialize(evidence.select(*_DESCRIPTION, *named(**levels)))
     readings = measured.unpivot(_DESCRIPTION, list(levels), "signal", "level")
     cell = F.struct("currency", "employee_department", "signal", "level").alias("cell")
     surprises = _surprises(readings).select(cell, "surprise")

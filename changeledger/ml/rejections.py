@@ -26,7 +26,8 @@ def submissions(claims: DataFrame, lines: DataFrame) -> DataFrame:
     """Each claim's first submission, its lines at that instant, and the decision that followed."""
     order = SOURCE_CLOCK.order(claims)
     dated = claims.where(is_dated())
-    details = ["total_amount", "currency", *named(submitted_time=UPDATED_AT, place=F.struct(*order))]
+    moment = named(submitted_time=UPDATED_AT, place=F.struct(*order))
+    details = ["total_amount", "currency", *moment]
     submitted = materialize(
         per_key(
             dated.where(F.col("status") == SUBMITTED), "claim_id", first=least_row(details, order)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeledger.feeds import DELETED_AT, UPDATED_AT
+from changeledger.feeds import DELETED_AT, EXTRACTED_AT, LSN, UPDATED_AT
 from changeledger.functions.clocks import EXTRACTION_CLOCK, SOURCE_CLOCK, is_dated, is_tombstone
 from changeledger.functions.columns import ColumnLike, Key, differs, key_names, named
 from changeledger.operators.sequences import along, final, following, position, previous
@@ -49,6 +49,13 @@ def current(rows: DataFrame, key: Key) -> DataFrame:
     )
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Keep each source change once, as it was first extracted, dropping repeats and resends."""
+    others = [name for name in rows.columns if name not in (key, LSN)]
+    firsts = per_key(rows, [key, LSN], first=least_row(others, [EXTRACTED_AT]))
+    return firsts.select(key, LSN, "first.*").select(rows.columns)
+
+
 def history(rows: DataFrame, key: str, heavy: HeavyKeys | None = None) -> DataFrame:
     """Keep every version and add its place on both clocks.
 

@@ -17,11 +17,23 @@ from changeledger.operators.versions import greatest_row, intervals, least_row,
 from changeledger.sources.tables import read_feed
 
 # Status is free text in the source. Only these exact spellings have a meaning.
+DRAFT = "draft"
 SUBMITTED = "submitted"
+ON_HOLD = "on_hold"
 APPROVED = "approved"
 REJECTED = "rejected"
 PAID = "paid"
 
+# The statuses that a claim normally moves on to from each status.
+LIFE_CYCLE = {
+    DRAFT: (SUBMITTED,),
+    SUBMITTED: (APPROVED, REJECTED, ON_HOLD),
+    ON_HOLD: (SUBMITTED, APPROVED, REJECTED),
+    REJECTED: (DRAFT, SUBMITTED),
+    APPROVED: (PAID,),
+    PAID: (),
+}
+
 
 def is_spend(status: str = "latest_status") -> Column:
     """Whether the company has committed to paying a claim with this status."""
@@ -87,9 +99,10 @@ def lines_held_at(lines: DataFrame, moments: DataFrame, moment: str) -> DataFram
     """
     state = ["claim_id", "amount", "has_receipt"]
     flagged = lines.withColumn("has_receipt", F.isnotnull("receipt_url"))
-    live = intervals(narrow(flagged, "line_item_id", *state), "line_item_id").where("NOT is_deleted")
+    spans = intervals(narrow(flagged, "line_item_id", *state), "line_item_id")
     holds = F.expr(f"valid_from <= {moment} AND (valid_to IS NULL OR {moment} < valid_to)")
-    return lookup(live, moments.select("claim_id", moment), "claim_id", "inner", holds).select(state)
+    times = moments.select("claim_id", moment)
+    return lookup(spans.where("NOT is_deleted"), times, "claim_id", "inner", holds).select(state)
 
 
 def run_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

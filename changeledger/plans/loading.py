@@ -25,7 +25,7 @@ _AMOUNT_COLUMNS = {CLAIMS: "total_amount", LINES: "amount"}
 
 
 def load_files(store: Store, records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Replace the raw tables of `feeds` with the valid records, and the quarantine with the rest."""
+    """Replace the raw tables of `feeds` with the valid records, and quarantine the rest."""
     store.apply(lambda tables: _load(records, feeds, tables.replace))
 
 
@@ -120,7 +120,9 @@ def run_raw_claims_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(
     records: DataFrame, feeds: Sequence[Feed], write: Callable[[str, DataFrame], object]
 ) -> None:
-    parsed = {feed: landing.parse_records(landing.data_records(records, feed), feed) for feed in feeds}
+    parsed = {
+        feed: landing.parse_records(landing.data_records(records, feed), feed) for feed in feeds
+    }
     with cached(*parsed.values()):
         outputs = {
             **{feed.table: landing.accepted(rows, feed) for feed, rows in parsed.items()},

@@ -155,7 +155,9 @@ def write_claim_marts(tables: Tables, raw: RawFeeds) -> None:
     tables.replace(CLAIM_FACT, claim_fact(claim_states(raw[CLAIMS], *FACT_FIELDS), *dimensions))
 
 
-def publish_checked(warehouse: Warehouse, model: str, write: Callable[[Tables], object]) -> DataFrame:
+def publish_checked(
+    warehouse: Warehouse, model: str, write: Callable[[Tables], object]
+) -> DataFrame:
     """Write marts, check the written files, and only then let readers see them.
 
     The results of the checks are stored beside the mart, as `<model>_checks`.

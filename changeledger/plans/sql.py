@@ -178,7 +178,8 @@ COMPACT_SUPPLIER_HISTORY = f"""
         FROM raw_suppliers WHERE updated_at IS NOT NULL ORDER BY supplier_id, {LAST_WRITTEN_FIRST}),
     starts AS (
         FROM instants
-        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY supplier_id ORDER BY updated_at))
+        QUALIFY state IS DISTINCT FROM
+                lag(state) OVER (PARTITION BY supplier_id ORDER BY updated_at))
     SELECT supplier_id, supplier_name, category, country, is_active, vat_number,
            updated_at AS valid_from, lead(updated_at) OVER life AS valid_to,
            row_number() OVER life AS version_number, is_deleted
@@ -347,7 +348,8 @@ PUBLISHED_MODELS = _WITH_MODELS + union(
 
 _FAILURES = {
     "not_null": "SELECT count(*) - count({column}) FROM {model}",
-    "unique": "SELECT count(*) FROM (SELECT 1 FROM {model} GROUP BY {column} HAVING count({column}) > 1)",
+    "unique": """SELECT count(*)
+                 FROM (SELECT 1 FROM {model} GROUP BY {column} HAVING count({column}) > 1)""",
     "relationships": "SELECT count({column}) FROM {model} ANTI JOIN dim_{parent}s USING ({column})",
 }
 _CHECKS = [

@@ -17,10 +17,13 @@ from changeledger.feeds import (
 from changeledger.functions.clocks import EXTRACTION_CLOCK, is_dated
 from changeledger.functions.columns import as_tuple, differs, named
 from changeledger.functions.money import difference, or_zero
+from changeledger.functions.text import fold_identifier
 from changeledger.operators.changes import emit, field_change, with_previous
 from changeledger.operators.joins import lookup, orphans, stack
 from changeledger.operators.versions import current, greatest_row, per_key
+from changeledger.plans.claims import LIFE_CYCLE
 from changeledger.plans.intermediate import current_state
+from changeledger.plans.marts import TERMINATED
 from changeledger.plans.staging import all_versions, for_each_feed, label_feed
 from changeledger.sources.tables import RawFeeds, read_feeds, read_raw
 
@@ -31,6 +34,12 @@ REQUIRED_COLUMNS = {
     EMPLOYEES: (UPDATED_AT,),
 }
 
+# The free-text column of each feed that the models compare exactly, and its accepted values.
+ACCEPTED_VALUES = {
+    CLAIMS: ("status", tuple(LIFE_CYCLE)),
+    EMPLOYEES: ("employment_status", ("active", "on_leave", TERMINATED)),
+}
+
 
 def missing_values(raw: RawFeeds) -> DataFrame:
     """One row per feed row and required column that is null in it."""
@@ -47,6 +56,27 @@ def missing_values(raw: RawFeeds) -> DataFrame:
     return stack(map(of_feed, REQUIRED_COLUMNS))
 
 
+def unaccepted_values(raw: RawFeeds) -> DataFrame:
+    """The current records whose status is spelled in a way that the models do not recognise.
+
+    A claim that is 'Approved' silently drops out of every spend report. `probably_meant` is the
+    accepted value that differs only in case and spaces, if there is one.
+    """
+
+    def of_feed(feed: Feed) -> DataFrame:
+        column, accepted = ACCEPTED_VALUES[feed]
+        folded = fold_identifier(column)
+        finding = named(
+            column_name=F.lit(column),
+            value=column,
+            probably_meant=F.when(folded.isin(*accepted), folded),
+        )
+        offending = current(raw[feed], feed.key).where(~F.col(column).isin(*accepted))
+        return label_feed(offending.select(feed.key, *finding, "is_deleted"), feed)
+
+    return stack(map(of_feed, ACCEPTED_VALUES))
+
+
 def shared_instants(raw: RawFeeds) -> DataFrame:
     """The source times at which a key has several rows.
 
@@ -149,6 +179,11 @@ def run_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_values(read_raw(spark, data_dir, tuple(REQUIRED_COLUMNS)))
 
 
+def run_unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claims and employees whose current status is not an accepted value."""
+    return unaccepted_values(read_raw(spark, data_dir, tuple(ACCEPTED_VALUES)))
+
+
 def run_shared_instants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys with several rows at one source time, and tell repeats from real ties."""
     return shared_instants(read_raw(spark, data_dir, FEEDS_WITH_HISTORY))

@@ -1,9 +1,10 @@
-"""What the exact checks compute, stated in plain DuckDB SQL over the input tables, for the tests."""
+"""What the exact checks find, stated in plain DuckDB SQL over the input tables, for the tests."""
 
 from changeledger.feeds import CLAIMS, EMPLOYEES, LINES
 from changeledger.plans.sql import (
     ALL_VERSIONS,
     CLAIMS_CURRENT,
+    EMPLOYEES_CURRENT,
     FIELD_STEPS,
     LAST_EXTRACTED_FIRST,
     LINES_CURRENT,
@@ -23,6 +24,19 @@ MISSING_VALUES = union(
     ]
 )
 
+UNACCEPTED_VALUES = union(
+    f"""SELECT '{feed.table}' AS feed, {feed.key} AS entity_id, '{column}' AS column_name,
+               {column} AS value,
+               [x FOR x IN {accepted.split()} IF x = lower(replace({column}, ' ', ''))][1]
+                   AS probably_meant,
+               is_deleted
+        FROM ({rows}) WHERE NOT list_contains({accepted.split()}, {column})"""
+    for feed, rows, column, accepted in [
+        (CLAIMS, CLAIMS_CURRENT, "status", "draft submitted on_hold rejected approved paid"),
+        (EMPLOYEES, EMPLOYEES_CURRENT, "employment_status", "active on_leave terminated"),
+    ]
+)
+
 SHARED_INSTANTS = f"""
     SELECT feed, entity_id, updated_at AS valid_from, count(*) AS row_count,
            count(DISTINCT _sdc_lsn) AS change_count

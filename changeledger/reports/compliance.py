@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from changeledger.feeds import CLAIMS, CREATED_AT, EMPLOYEES, LINES, SUPPLIERS, UPDATED_AT
 from changeledger.functions.clocks import EXTRACTION_CLOCK, is_dated, is_tombstone
-from changeledger.functions.columns import named
+from changeledger.functions.columns import differs, named
 from changeledger.functions.money import difference, or_zero
-from changeledger.operators.changes import emit
+from changeledger.operators.changes import emit, with_previous
 from changeledger.operators.joins import heavy_join_keys, join_as_of, lookup
 from changeledger.operators.versions import greatest_row, least_row, per_key
 from changeledger.plans import audit
-from changeledger.plans.claims import APPROVED, PAID, first_version, is_spend, lines_held_at
+from changeledger.plans.claims import (
+    APPROVED,
+    PAID,
+    first_approvals,
+    first_version,
+    is_spend,
+    lines_held_at,
+)
 from changeledger.plans.marts import TERMINATED
 from changeledger.runtime import in_parallel
 from changeledger.sources.tables import read_feed, read_feeds
@@ -158,6 +165,29 @@ def reused_receipts(lines: DataFrame) -> DataFrame:
     return lookup(supported.drop(CREATED_AT, "is_deleted"), shared, "receipt_url", "inner")
 
 
+def line_moves(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every move of a line from one claim to another, and whether either was approved by then.
+
+    A move changes what an approver signed, yet leaves no row in the standard audit log.
+    """
+    moves = (
+        with_previous(lines.where(is_dated()), LINES, ["claim_id"], carry=["amount"])
+        .where(F.isnotnull("previous") & differs("claim_id", "previous.claim_id"))
+        .select(
+            "line_item_id",
+            F.col("valid_from").alias("moved_at"),
+            *named(from_claim_id="previous.claim_id", to_claim_id="claim_id"),
+            "amount",
+        )
+    )
+    was_approved = F.coalesce(F.col("first_approved_at") < F.col("moved_at"), F.lit(False))
+    for side in ("from_claim", "to_claim"):
+        approvals = first_approvals(claims).withColumnRenamed("claim_id", f"{side}_id")
+        moves = lookup(moves, approvals, f"{side}_id")
+        moves = moves.withColumn(f"{side}_approved", was_approved).drop("first_approved_at")
+    return moves
+
+
 def run_post_approval_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what changed on claims after their first approval."""
     return post_approval_changes(audit.audit_log(*read_feeds(spark, data_dir, CLAIMS, LINES)))
@@ -181,3 +211,8 @@ def run_approval_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reused_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find receipts that support more than one claim."""
     return reused_receipts(read_feed(spark, data_dir, LINES))
+
+
+def run_line_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the line items that were moved between claims, flagging moves after approval."""
+    return line_moves(*read_feeds(spark, data_dir, CLAIMS, LINES))

@@ -11,13 +11,13 @@ from changeledger.functions.clocks import (
     is_tombstone,
     seconds_between,
 )
-from changeledger.functions.columns import named
+from changeledger.functions.columns import as_tuple, named
 from changeledger.functions.money import difference
 from changeledger.operators.sequences import along, following, key_total, position, previous
 from changeledger.operators.skew import heavy_keys
 from changeledger.operators.versions import narrow, run_starts
 from changeledger.plans.audit import entity_changes
-from changeledger.plans.claims import APPROVED
+from changeledger.plans.claims import APPROVED, LIFE_CYCLE
 from changeledger.sources.tables import read_feed
 
 COMPANY_CARD_CLAIM = "EC-000000000"
@@ -57,6 +57,27 @@ def status_timelines(claims: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(claims: DataFrame) -> DataFrame:
+    """How often claims take each step between two statuses, and whether that step is a normal one.
+
+    `mean_hours` is the time spent in the status that the step leaves.
+    """
+    normal = [as_tuple(F.lit(old), F.lit(new)) for old in LIFE_CYCLE for new in LIFE_CYCLE[old]]
+    return (
+        status_timelines(claims)
+        .where(F.isnotnull("left_at"))
+        .groupBy(*named(from_status="status", to_status="next_status"))
+        .agg(
+            *named(
+                step_count=F.count("*"),
+                claim_count=F.count_distinct("claim_id"),
+                mean_hours=F.avg("hours_in_status"),
+            )
+        )
+        .withColumn("is_expected", as_tuple("from_status", "to_status").isin(normal))
+    )
+
+
 def approval_cycles(claims: DataFrame) -> DataFrame:
     """Every approval of the claims approved more than once, and how the amount moved each time."""
     order, heavy = SOURCE_CLOCK.order(claims), heavy_keys(claims, "claim_id")
@@ -96,6 +117,11 @@ def run_status_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_timelines(read_feed(spark, data_dir, CLAIMS))
 
 
+def run_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the steps between statuses, and flag those outside the normal life cycle."""
+    return status_transitions(read_feed(spark, data_dir, CLAIMS))
+
+
 def run_approval_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the approvals of claims that were approved more than once."""
     return approval_cycles(read_feed(spark, data_dir, CLAIMS))

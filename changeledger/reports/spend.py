@@ -99,7 +99,7 @@ def monthly_spend_rollup(
     Later transfers, recategorisations and rates do not move it. `group_level` counts the columns
     that a row is grouped by, from 0 for the grand total to 3, which tells subtotals from nulls.
     """
-    heavy_employees, heavy_suppliers = in_parallel(
+    heavy_staff, heavy_firms = in_parallel(
         claims.sparkSession,
         lambda: heavy_join_keys("employee_id", claims, employees),
         lambda: heavy_join_keys("supplier_id", claims, suppliers),
@@ -111,10 +111,10 @@ def monthly_spend_rollup(
         .select(*fields, "approved_at")
     )
     spend = join_as_of(
-        spend, employees, "employee_id", "approved_at", heavy_employees, department="department"
+        spend, employees, "employee_id", "approved_at", heavy_staff, department="department"
     )
     spend = join_as_of(
-        spend, suppliers, "supplier_id", "approved_at", heavy_suppliers, supplier_category="category"
+        spend, suppliers, "supplier_id", "approved_at", heavy_firms, supplier_category="category"
     )
     dated = spend.withColumns(
         {"approved_on": F.to_date("approved_at"), "spend_month": month_of("approved_at")}
@@ -146,8 +146,9 @@ def month_end_restatement(claims: DataFrame, employees: DataFrame) -> DataFrame:
     Instead of rerunning the report for every month, each version is given the month ends at which
     it was the one known. A claim's version is reported if its own month ended among them.
     """
+    fields = ["employee_id", "status", "total_amount", UPDATED_AT]
     spend = (
-        _known_at_month_ends(claims, "claim_id", "employee_id", "status", "total_amount", UPDATED_AT)
+        _known_at_month_ends(claims, "claim_id", *fields)
         .withColumn("report_month", month_of(UPDATED_AT))
         .where(is_spend("status") & F.isnotnull("report_month"))
     )

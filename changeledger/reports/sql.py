@@ -4,6 +4,7 @@ from changeledger.plans.sql import (
     AS_WRITTEN,
     AUDIT_LOG,
     CLAIM_FACT,
+    CLAIM_MILESTONES,
     CLAIMS_CURRENT,
     CLAIMS_IN_POUNDS,
     DELETED,
@@ -57,7 +58,8 @@ DEPARTMENT_AT_APPROVAL = f"""
     FROM ({CLAIM_FACT}) f"""
 
 MONTHLY_SPEND_ROLLUP = f"""
-    SELECT (3 - bit_count(grouping(spend_month, department, supplier_category)))::INT AS group_level,
+    SELECT (3 - bit_count(grouping(spend_month, department, supplier_category)))::INT
+               AS group_level,
            spend_month, department, supplier_category, count(*) AS claim_count,
            count(*) - count(amount_gbp) AS unconverted_claims,
            sum(amount_gbp)::DECIMAL(30,2) AS spend_gbp
@@ -161,7 +163,8 @@ RECONCILIATION_AT_APPROVAL = f"""
            count(line_item_id) - count(receipt_url) AS lines_without_receipt,
            coalesce(sum(amount), 0)::DECIMAL(30,2) AS line_total,
            (total_amount - line_total)::DECIMAL(30,2) AS difference
-    FROM signed LEFT JOIN (FROM states WHERE claim_id = signed_id AND NOT {DELETED}) USING (signed_id)
+    FROM signed
+    LEFT JOIN (FROM states WHERE claim_id = signed_id AND NOT {DELETED}) USING (signed_id)
     GROUP BY signed_id, approved_at, total_amount"""
 
 _HAS_LEFT = "p._sdc_deleted_at IS NOT NULL OR employment_status = 'terminated'"
@@ -190,6 +193,18 @@ REUSED_RECEIPTS = f"""
     FROM ({LINES_CURRENT}) WHERE NOT is_deleted AND claim_id IS NOT NULL AND receipt_url <> ''
     QUALIFY claim_count >= 2"""
 
+LINE_MOVES = f"""
+    SELECT line_item_id, moved_at, from_claim_id, to_claim_id, amount,
+           (giver.approved_at < moved_at) IS TRUE AS from_claim_approved,
+           (taker.approved_at < moved_at) IS TRUE AS to_claim_approved
+    FROM (SELECT line_item_id, updated_at AS moved_at, lag(claim_id) OVER life AS from_claim_id,
+                 claim_id AS to_claim_id, amount, row_number() OVER life AS n
+          FROM raw_expense_line_items WHERE updated_at IS NOT NULL
+          WINDOW life AS (PARTITION BY line_item_id ORDER BY {AS_WRITTEN}))
+    LEFT JOIN ({CLAIM_MILESTONES}) giver ON giver.claim_id = from_claim_id
+    LEFT JOIN ({CLAIM_MILESTONES}) taker ON taker.claim_id = to_claim_id
+    WHERE n > 1 AND from_claim_id IS DISTINCT FROM to_claim_id"""
+
 STATUS_HISTORY = f"""
     SELECT claim_id, changed_field, current_value, valid_from FROM ({AUDIT_LOG})
     WHERE entity_id = 'EC-000000000' AND changed_field = 'status'
@@ -204,12 +219,22 @@ STATUS_TIMELINES = f"""
                   lag([status]) OVER (PARTITION BY claim_id ORDER BY {AS_WRITTEN}))
     WINDOW life AS (PARTITION BY claim_id ORDER BY {AS_WRITTEN})"""
 
+STATUS_TRANSITIONS = f"""
+    SELECT status AS from_status, next_status AS to_status, count(*) AS step_count,
+           count(DISTINCT claim_id) AS claim_count, avg(hours_in_status) AS mean_hours,
+           (status || '>' || next_status IN (
+               'draft>submitted', 'submitted>approved', 'submitted>rejected', 'submitted>on_hold',
+               'on_hold>submitted', 'on_hold>approved', 'on_hold>rejected', 'rejected>draft',
+               'rejected>submitted', 'approved>paid')) IS TRUE AS is_expected
+    FROM ({STATUS_TIMELINES}) WHERE left_at IS NOT NULL GROUP BY status, next_status"""
+
 APPROVAL_CYCLES = f"""
     SELECT claim_id, row_number() OVER life AS cycle_number,
            count(*) OVER (PARTITION BY claim_id) AS cycle_count, updated_at AS approved_at,
            total_amount AS approved_amount, previous_status,
            (total_amount - lag(total_amount) OVER life)::DECIMAL(30,2) AS amount_change
-    FROM (SELECT *, lag(status) OVER (PARTITION BY claim_id ORDER BY {AS_WRITTEN}) AS previous_status
+    FROM (SELECT *, lag(status) OVER (PARTITION BY claim_id ORDER BY {AS_WRITTEN})
+                        AS previous_status
           FROM raw_expense_claims WHERE updated_at IS NOT NULL AND NOT {DELETED})
     WHERE status = 'approved' AND previous_status IS DISTINCT FROM 'approved'
     WINDOW life AS (PARTITION BY claim_id ORDER BY {AS_WRITTEN}) QUALIFY cycle_count >= 2"""

@@ -1,7 +1,6 @@
 """Session set-up, shared scratch space and concurrent actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager

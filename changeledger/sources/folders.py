@@ -48,7 +48,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A folder with a random name that is made here, and so is the only kind that may be removed."""
+    """A folder that is made here, under a random name. No other kind can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")

@@ -84,7 +84,7 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     # every field that they mention.
     split = records.withColumn("_fields", F.explode(F.array(csv_fields("record_text"))))
     typed = split.withColumns(
-        {column.name: from_text(_text(feed, column.name), column.dataType) for column in feed.schema}
+        {field.name: from_text(_text(feed, field.name), field.dataType) for field in feed.schema}
     )
     return typed.select(*records.columns, *feed.columns, _first_fault(feed).alias("reason"))
 

@@ -26,7 +26,9 @@ MAX_PARTS = 16
 
 # Its rows also say whether they are data, whether they hide the rows of their key in earlier
 # parts, and which part they are in.
-_MARKS = StructType().add("_visible", "boolean").add("_supersedes", "boolean").add("_part", "integer")
+_MARKS = (
+    StructType().add("_visible", "boolean").add("_supersedes", "boolean").add("_part", "integer")
+)
 
 
 @dataclass(frozen=True)
@@ -173,7 +175,7 @@ class Store:
         """Do `work` and commit its writes together; if it fails, nothing changes.
 
         Runs count from 1 without gaps. One that is already committed is skipped, and False
-        returned, so a scheduler or a stream can safely repeat it. Work without a number always runs.
+        returned, so a scheduler or a stream can safely repeat it. Unnumbered work always runs.
         """
         last = self._last_commit()
         if run is not None and not 1 <= run <= last["run"] + 1:

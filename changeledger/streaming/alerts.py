@@ -92,7 +92,11 @@ def keep_status_activity(store: Store, claims: DataFrame) -> DataFrame:
             )
         )
     )
-    maintain(store, counts, lambda tables, rows: tables.upsert(STATUS_ACTIVITY, rows, group), "update")
+
+    def step(tables: Tables, updated: DataFrame) -> None:
+        tables.upsert(STATUS_ACTIVITY, updated, group)
+
+    maintain(store, counts, step, output_mode="update")
     return store.read(STATUS_ACTIVITY)
 
 

@@ -9,7 +9,7 @@ from changeledger.feeds import CLAIMS, EXTRACTED_AT, LINES, LSN, Feed
 from changeledger.incremental.history import as_history_rows, history_name
 from changeledger.incremental.state import current_name, latest_versions, merge_latest, read_current
 from changeledger.operators.merges import merge_rows
-from changeledger.operators.versions import least_row, per_key
+from changeledger.operators.versions import first_deliveries
 from changeledger.plans.loading import QUARANTINE
 from changeledger.runtime import cached, in_parallel
 from changeledger.sources import landing
@@ -44,13 +44,11 @@ def keep_first_deliveries(store: Store, stream: DataFrame, feed: Feed) -> DataFr
 
     `dropDuplicates` would keep whichever delivery reaches the stream first, which may be a resend.
     """
-    name, change = f"{feed.entity}_changes", [feed.key, LSN]
-    others = [column for column in feed.columns if column not in change]
+    name = f"{feed.entity}_changes"
 
     def step(tables: Tables, batch: DataFrame) -> None:
-        firsts = per_key(batch, change, first=least_row(others, [EXTRACTED_AT]))
-        rows = firsts.select(*change, "first.*").select(feed.columns)
-        merge_rows(tables, name, rows, change, least=[EXTRACTED_AT])
+        firsts = first_deliveries(batch, feed.key)
+        merge_rows(tables, name, firsts, [feed.key, LSN], least=[EXTRACTED_AT])
 
     maintain(store, stream, step)
     return store.read(name)

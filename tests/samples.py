@@ -66,7 +66,7 @@ DELAYS = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 1, 24, 25, -2, 2_000)
 AMOUNTS = [Decimal(text) for text in ("0.00", "12.50", "12.50", "-7.05", "999999999999999999.99")]
 CURRENCIES = ["GBP", "GBP", "EUR", "EUR", "USD", "gbp", ""]
 STATUSES = ["draft", "submitted", "approved", "approved", "approved", "paid", "rejected", "Paid"]
-TEXTS = ["", " ", "Taxi", 'Tea, "green"', "two\nlines", "back\\slash", "café", "café", "🧾"]
+TEXTS = ["", " ", "Taxi", 'Tea, "green"', "two\nlines", "a\\b", "caf\u00e9", "cafe\u0301", "🧾"]
 
 _KEYS = {CLAIMS: ("EC", 70), LINES: ("EL", 110), EMPLOYEES: ("EM", 25), SUPPLIERS: ("SU", 20)}
 _VERSIONS = {CLAIMS: 330, LINES: 300, EMPLOYEES: 140, SUPPLIERS: 120}

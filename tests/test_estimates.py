@@ -11,7 +11,8 @@ from tests.comparison import connect, rows_of
 
 @pytest.fixture(params=["large", "hostile", "empty"])
 def data_dir(request, data_root, hostile_dir, empty_dir) -> str:
-    return {"large": f"{data_root}/sf0.1", "hostile": hostile_dir, "empty": empty_dir}[request.param]
+    folders = {"large": f"{data_root}/sf0.1", "hostile": hostile_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def exactly(data_dir: str, sql: str) -> list[tuple]:

@@ -53,7 +53,8 @@ def test_a_late_first_version_moves_the_addition_and_rewrites_only_its_line(spar
     first = [version(LINES, "moved", 2, claim_id="b"), version(LINES, "still", 2, claim_id="b")]
     late = [version(LINES, "moved", 1, seen=9, claim_id="a")]
     for number, lines in enumerate([first, late], start=1):
-        audit_repair.apply_audit_batch(store, Run(number), no_claims, feed_frame(spark, LINES, lines))
+        batch = feed_frame(spark, LINES, lines)
+        audit_repair.apply_audit_batch(store, Run(number), no_claims, batch)
     assert_same_rows(
         audit_repair.read_audit_log(store).select("claim_id", "entity_id"),
         [("a", "a"), ("a", "moved"), ("b", "b"), ("b", "still")],
@@ -91,7 +92,8 @@ def test_history_keeps_rows_that_land_late_or_tie_and_the_view_follows(spark, tm
 
 
 def test_a_full_rebuild_starts_the_history_afresh(spark, store):
-    history.append_history(store, Run(1), feed_frame(spark, CLAIMS, [version(CLAIMS, "x", 0)]), CLAIMS)
+    faulty = feed_frame(spark, CLAIMS, [version(CLAIMS, "x", 0)])
+    history.append_history(store, Run(1), faulty, CLAIMS)
     corrected = feed_frame(spark, CLAIMS, [version(CLAIMS, "c", 0)])
     history.append_history(store, Run(2), corrected, CLAIMS, full_rebuild=True)
     stored = store.read(history.history_name(CLAIMS))

@@ -80,17 +80,20 @@ STATEMENTS = {
     compliance.run_post_approval_changes: report_sql.POST_APPROVAL_CHANGES,
     journeys.run_status_history: report_sql.STATUS_HISTORY,
     journeys.run_status_timelines: report_sql.STATUS_TIMELINES,
+    journeys.run_status_transitions: report_sql.STATUS_TRANSITIONS,
     journeys.run_approval_cycles: report_sql.APPROVAL_CYCLES,
     compliance.run_post_approval_summary: report_sql.POST_APPROVAL_SUMMARY,
     compliance.run_reconciliation_at_approval: report_sql.RECONCILIATION_AT_APPROVAL,
     compliance.run_approval_exceptions: report_sql.APPROVAL_EXCEPTIONS,
     compliance.run_reused_receipts: report_sql.REUSED_RECEIPTS,
+    compliance.run_line_moves: report_sql.LINE_MOVES,
     networks.run_manager_chains: report_sql.MANAGER_CHAINS,
     networks.run_team_spend: report_sql.TEAM_SPEND,
     networks.run_linked_claim_groups: report_sql.LINKED_CLAIM_GROUPS,
     networks.run_supplier_identity_groups: report_sql.SUPPLIER_IDENTITY_GROUPS,
     build.run_check_suite: model_sql.CHECK_REPORT,
     findings.run_missing_values: quality_sql.MISSING_VALUES,
+    findings.run_unaccepted_values: quality_sql.UNACCEPTED_VALUES,
     findings.run_shared_instants: quality_sql.SHARED_INSTANTS,
     findings.run_unknown_parents: quality_sql.UNKNOWN_PARENTS,
     findings.run_lost_values: quality_sql.LOST_VALUES,
@@ -102,6 +105,7 @@ STATEMENTS = {
     snapshots.run_claim_snapshot: incremental_sql.CLAIM_SNAPSHOT,
     snapshots.run_employee_snapshot_history: incremental_sql.EMPLOYEE_SNAPSHOT_HISTORY,
     snapshots.run_snapshot_audit_log: incremental_sql.SNAPSHOT_AUDIT_LOG,
+    snapshots.run_missed_claim_changes: incremental_sql.MISSED_CLAIM_CHANGES,
     audit_repair.run_incremental_audit_log: model_sql.AUDIT_LOG,
     history.run_incremental_claim_history: incremental_sql.APPENDED_CLAIM_HISTORY,
     history.run_incremental_line_intervals: incremental_sql.LINE_INTERVALS,

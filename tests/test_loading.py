@@ -59,7 +59,7 @@ def test_each_fault_is_named(spark, tmp_path):
 
 def test_values_are_kept_exactly(spark, tmp_path):
     long_text = 'a "b",\n' * 20_000
-    texts = [" padded ", "a,b", '"', "x\r\ny", "back\\", "￿", "#1", long_text]
+    texts = [" padded ", "a,b", '"', "x\r\ny", "back\\", "\uffff", "#1", long_text]
     records = [line(description='"' + text.replace('"', '""') + '"') for text in texts]
     assert parse(spark, tmp_path, records, "description") == [(text,) for text in texts]
 

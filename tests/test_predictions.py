@@ -65,13 +65,17 @@ def test_every_row_of_hostile_tables_gets_one_finite_score(spark, hostile_dir, e
 
 
 def test_one_example_is_enough_and_none_gives_nulls(spark):
-    statuses = {"old": (0, ["submitted", "approved", "paid"]), "new": (20, ["submitted", "approved"])}
+    steps = ["submitted", "approved", "paid"]
+    statuses = {"old": (0, steps), "new": (20, steps[:2])}
     claims = [
         version(CLAIMS, key, start + step, status=status)
         for key, (start, journey) in statuses.items()
         for step, status in enumerate(journey)
     ]
-    lines = [version(LINES, "old", 0, category="taxi", created_at=day(0)), version(LINES, "new", 20)]
+    lines = [
+        version(LINES, "old", 0, category="taxi", created_at=day(0)),
+        version(LINES, "new", 20),
+    ]
     claims, lines = feed_frame(spark, CLAIMS, claims), feed_frame(spark, LINES, lines)
     nobody = feed_frame(spark, EMPLOYEES, [])
 

@@ -68,7 +68,8 @@ def test_a_flood_of_identical_rows_is_divided_and_still_numbered_without_gaps(sp
     session.conf.set(HEAVY_KEY_ROWS, "1000")
     copies = session.range(20_000).selectExpr("'hot' AS key", "7 AS t")
 
-    sizes = [size for _, size in rows_of(cut_into_slices(copies, "key", ["t"]).groupBy(SLICE).count())]
+    sliced = cut_into_slices(copies, "key", ["t"])
+    sizes = [size for _, size in rows_of(sliced.groupBy(SLICE).count())]
     assert sum(sizes) == 20_000
     assert max(sizes) < 20_000 / 4
 

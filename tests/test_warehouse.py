@@ -18,10 +18,8 @@ from tests.samples import csv_record, day, version, write_table
 
 
 def test_checks_count_planted_faults(spark):
-    models = {
-        "child": spark.createDataFrame([("a",), ("a",), ("",), (None,), (None,), ("b",)], "k string"),
-        "parent": spark.createDataFrame([("b",), (None,)], "k string"),
-    }
+    keys = {"child": ["a", "a", "", None, None, "b"], "parent": ["b", None]}
+    models = {name: spark.createDataFrame(list(zip(keys[name])), "k string") for name in keys}
     checks = [
         NotNull("child", "k"),
         Unique("child", "k"),
