@@ -1,6 +1,8 @@
 """Helpers for functions that take columns either by name or as expressions."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +32,13 @@ def as_tuple(*columns: ColumnLike) -> Column:
 def differs(left: ColumnLike, right: ColumnLike) -> Column:
     """Compare with null as an ordinary value, so the result is never null."""
     return ~as_column(left).eqNullSafe(as_column(right))
+
+
+def same_key(key: Key, prefix: str) -> Column:
+    """A join condition: each key column equals its namesake under `prefix`, null included."""
+    matches = (F.col(name).eqNullSafe(F.col(prefix + name)) for name in key_names(key))
+    return reduce(operator.and_, matches)
+
+
+def prefixed(key: Key, prefix: str) -> list[Column]:
+    return [F.col(name).alias(prefix + name) for name in key_names(key)]

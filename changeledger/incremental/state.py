@@ -14,17 +14,16 @@ from changeledger.feeds import (
     Feed,
 )
 from changeledger.functions.clocks import EXTRACTION_CLOCK
-from changeledger.functions.columns import differs
 from changeledger.incremental.runs import Run, schedule
-from changeledger.operators.joins import lookup, with_key_in
+from changeledger.operators.joins import stack, with_key_in
 from changeledger.operators.merges import merge_rows
 from changeledger.operators.versions import current
 from changeledger.plans import marts
 from changeledger.plans.claims import claim_states, is_awaiting_payment
 from changeledger.plans.intermediate import current_columns
-from changeledger.runtime import in_parallel
+from changeledger.runtime import in_parallel, materialize
 from changeledger.sources.store import Store, Tables
-from changeledger.sources.tables import read_feed, read_feeds
+from changeledger.sources.tables import RawFeeds, read_feed, read_feeds
 
 CLAIM_STATES = "claim_states"
 
@@ -95,32 +94,32 @@ def apply_fact_batch(
             lambda: merge_latest(tables, marts.DIM_EMPLOYEES, people, "employee_id"),
             lambda: merge_latest(tables, marts.DIM_SUPPLIERS, firms, "supplier_id"),
         )
-        keys = ["claim_id", "employee_id", "supplier_id"]
-        affected = naming_any(tables.read(CLAIM_STATES), dict(zip(keys, changed)))
-        rebuilt = marts.claim_fact(
-            affected.withColumn("is_awaiting_payment", is_awaiting_payment()),
-            tables.read(marts.DIM_EMPLOYEES),
-            tables.read(marts.DIM_SUPPLIERS),
-        )
-        row = F.struct(*marts.FACT_COLUMNS)
-        stored = tables.read(marts.CLAIM_FACT, or_empty_like=rebuilt)
-        before = with_key_in(stored, affected, "claim_id").select("claim_id", row.alias("before"))
-        updates = rebuilt.join(before, "claim_id", "left").where(differs(row, "before"))
-        stamped = updates.drop("before").withColumn("changed_run", F.lit(run.number))
+        states = tables.read(CLAIM_STATES).withColumn("is_awaiting_payment", is_awaiting_payment())
+        dimensions = tables.read(marts.DIM_EMPLOYEES), tables.read(marts.DIM_SUPPLIERS)
+        if marts.CLAIM_FACT in tables:
+            affected = affected_claims(states, dict(zip((CLAIMS, EMPLOYEES, SUPPLIERS), changed)))
+            rebuilt = marts.claim_fact(with_key_in(states, affected, "claim_id"), *dimensions)
+            before = with_key_in(tables.read(marts.CLAIM_FACT), affected, "claim_id")
+            updates = rebuilt.subtract(before.drop("changed_run"))
+        else:
+            updates = marts.claim_fact(states, *dimensions)
+        stamped = updates.withColumn("changed_run", F.lit(run.number))
         tables.upsert(marts.CLAIM_FACT, stamped, "claim_id")
 
     run.apply(store, work)
 
 
-def naming_any(rows: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
-    """The rows that name a changed key in any column, found in a single pass over `rows`.
+def affected_claims(claims: DataFrame, changed: RawFeeds) -> DataFrame:
+    """The ids of the stored `claims` that changed or name a changed employee or supplier.
 
-    `changed` maps each key column to a table with one row per changed key.
+    `changed` has one row per changed key of each feed. Only key columns are read, and the ids are
+    written out, so that Spark knows how few they are when it joins them to a large table.
     """
-    marked = rows
-    for key, table in changed.items():
-        marked = lookup(marked, table.select(key, F.lit(True).alias(f"_changed_{key}")), key)
-    return marked.where(" OR ".join(f"_changed_{key}" for key in changed)).select(rows.columns)
+    through_parents = (
+        with_key_in(claims, rows, feed.key) for feed, rows in changed.items() if feed != CLAIMS
+    )
+    ids = stack(rows.select("claim_id") for rows in (changed[CLAIMS], *through_parents))
+    return materialize(ids.distinct())
 
 
 def run_incremental_line_merge(

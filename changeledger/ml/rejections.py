@@ -34,8 +34,9 @@ def submissions(claims: DataFrame, lines: DataFrame) -> DataFrame:
         ).select("claim_id", "first.*")
     )
 
+    verdicts = dated.where(F.col("status").isin(APPROVED, REJECTED))
     later_decisions = lookup(
-        dated.where(F.col("status").isin(APPROVED, REJECTED)),
+        verdicts.select("claim_id", "status", *order).distinct(),
         submitted.select("claim_id", "place"),
         "claim_id",
         "inner",

@@ -31,9 +31,7 @@ def linked_groups(rows: DataFrame, member: str, shared: str) -> DataFrame:
 
 def _links_to_smallest(rows: DataFrame, member: str, shared: str) -> DataFrame:
     # Linking to one holder of each value connects the same members as all pairs would.
-    holders = rows.select(*named(high=member, value=shared)).where(
-        F.isnotnull("high") & F.isnotnull("value")
-    )
+    holders = rows.select(*named(high=member, value=shared)).dropna().distinct()
     contested = (
         holders.groupBy("value")
         .agg(*named(low=F.min("high"), highest=F.max("high")))

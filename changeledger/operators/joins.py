@@ -27,12 +27,16 @@ def lookup(
 
     Spark broadcasts the table if it measures it as small, and otherwise splits the oversized
     partitions of `rows`. It can only split them when both sides are shuffled for the join itself,
-    not when the table still lies as its own aggregation left it. A null-safe condition gives the
-    join keys of its own and so guarantees that.
+    not when one still lies as an earlier aggregation or join left it. Joining on the key's hash as
+    well rules that out, and makes the join's sort cheaper.
     """
-    keyed = table.where(F.isnotnull(key)).withColumnRenamed(key, "_lookup_key")
-    matches = F.col(key).eqNullSafe(F.col("_lookup_key"))
-    return rows.join(keyed, matches if where is None else matches & where, how).drop("_lookup_key")
+    keyed = table.withColumn("_table_hash", F.xxhash64(key)).withColumnRenamed(key, "_table_key")
+    matches = F.expr(f"_row_hash = _table_hash AND `{key}` = _table_key")
+    return (
+        rows.withColumn("_row_hash", F.xxhash64(key))
+        .join(keyed, matches if where is None else matches & where, how)
+        .drop("_row_hash", "_table_hash", "_table_key")
+    )
 
 
 def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

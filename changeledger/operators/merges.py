@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeledger.feeds import TIME, UPDATED_AT
 from changeledger.functions.clocks import instant
-from changeledger.functions.columns import Key, as_tuple, differs, key_names
+from changeledger.functions.columns import Key, as_tuple, differs, key_names, prefixed, same_key
 from changeledger.operators.changes import emit
 from changeledger.operators.versions import current
 from changeledger.sources.store import Tables
@@ -72,10 +72,12 @@ def append_unseen(
     if name not in tables:
         return tables.append(name, rows.distinct())
     stored = tables.read(name)
-    (oldest,) = rows.join(stored, identity, "left_anti").agg(F.min(time)).first()
+    missing = rows.select(identity).distinct().join(stored, identity, "left_anti")
+    (oldest,) = missing.agg(F.min(time)).first()
     is_recent = F.lit(False) if oldest is None else F.col(time) >= instant(oldest)
-    unseen = rows.where(is_recent).join(stored.where(is_recent), identity, "left_anti")
-    return tables.append(name, unseen.select(rows.columns).distinct())
+    recent = rows.where(is_recent).dropDuplicates(identity)
+    unseen = recent.join(stored.where(is_recent), identity, "left_anti")
+    return tables.append(name, unseen.select(rows.columns))
 
 
 def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int) -> DataFrame:
@@ -106,6 +108,8 @@ def _beside_stored(
     rows: DataFrame, stored: DataFrame, key: list[str], columns: Sequence[str]
 ) -> DataFrame:
     # An outer join cannot broadcast its batch side. The semi-join can, when Spark finds the batch
-    # small, and then only the stored rows that the batch touches are shuffled.
-    touched = stored.join(rows.select(key), key, "left_semi")
-    return rows.join(touched.select(*key, F.struct(*columns).alias("_stored")), key, "left")
+    # small, and then only the stored rows that the batch touches are shuffled. Otherwise both joins
+    # and the store's own share one shuffle, because they compare keys in the same way.
+    touched = stored.join(rows.select(prefixed(key, "_new")), same_key(key, "_new"), "left_semi")
+    found = touched.select(*prefixed(key, "_old"), F.struct(*columns).alias("_stored"))
+    return rows.join(found, same_key(key, "_old"), "left").select(*rows.columns, "_stored")

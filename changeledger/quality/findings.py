@@ -151,7 +151,7 @@ def unreconciled_totals(claims: DataFrame, lines: DataFrame) -> DataFrame:
 def stale_records(raw: RawFeeds) -> DataFrame:
     """The keys whose current state is out of date because an old version was extracted last."""
     key = ["feed", "entity_id"]
-    versions = all_versions(raw)
+    versions = all_versions(raw).select(*key, UPDATED_AT, EXTRACTED_AT, LSN).distinct()
     ends = per_key(
         versions,
         key,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeledger.functions.columns import Key, key_names
+from changeledger.functions.columns import Key, key_names, prefixed, same_key
 from changeledger.runtime import scratch_folder, scratch_scope
 from changeledger.sources.folders import Folder
 
@@ -66,10 +66,9 @@ class Tables:
         table = self._tables[name]
         rows = self._scan(table, table.parts)
         if table.key and len(table.parts) > 1:
-            key = F.struct(*table.key)
             later = self._scan(table, table.parts[1:]).where("_supersedes")
-            keys = later.select(key.alias("_key"), F.col("_part").alias("_later_part"))
-            superseded = (key == F.col("_key")) & (F.col("_part") < F.col("_later_part"))
+            keys = later.select(prefixed([*table.key, "_part"], "_later"))
+            superseded = same_key(table.key, "_later") & (F.col("_part") < F.col("_later_part"))
             rows = rows.join(keys, superseded, "left_anti")
         return self._visible(table, rows)
 

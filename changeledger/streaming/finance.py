@@ -8,12 +8,12 @@ from changeledger.functions.clocks import month_of
 from changeledger.functions.columns import named
 from changeledger.functions.money import or_zero
 from changeledger.incremental.state import (
+    affected_claims,
     current_name,
     merge_claim_states,
     merge_latest,
-    naming_any,
 )
-from changeledger.operators.joins import lookup, stack
+from changeledger.operators.joins import lookup, stack, with_key_in
 from changeledger.operators.versions import current, narrow
 from changeledger.plans.claims import APPROVED, PAID, is_awaiting_payment, is_spend
 from changeledger.plans.staging import for_each_feed
@@ -59,8 +59,9 @@ def keep_department_spend(store: Store, claims: DataFrame, employees: DataFrame)
         merged = for_each_feed(
             latest, lambda feed, rows: merge_latest(tables, current_name(feed), rows, feed.key)
         )
-        changed = {feed.key: rows for feed, rows in zip(latest, merged)}
-        movements = [_contributions(before, changed, -1), _contributions(states(), changed, 1)]
+        after = states()
+        affected = affected_claims(after[CLAIMS], dict(zip(latest, merged)))
+        movements = [_contributions(before, affected, -1), _contributions(after, affected, 1)]
         stored = tables.read(DEPARTMENT_SPEND, or_empty_like=movements[0])
         tables.replace(DEPARTMENT_SPEND, _add_up(stack([stored, *movements])))
 
@@ -90,9 +91,9 @@ def run_stream_department_spend(spark: SparkSession, data_dir: str) -> DataFrame
     return keep_department_spend(Store.at(spark), *streams)
 
 
-def _contributions(states: RawFeeds, changed: dict[str, DataFrame], sign: int) -> DataFrame:
+def _contributions(states: RawFeeds, affected: DataFrame, sign: int) -> DataFrame:
     """What the affected claims add to the totals. Counting values tells a sum of 0 from none."""
-    claims = naming_any(states[CLAIMS].where(is_spend("status")), changed)
+    claims = with_key_in(states[CLAIMS].where(is_spend("status")), affected, "claim_id")
     departments = states[EMPLOYEES].select("employee_id", "department")
     measures = {"claim_count": F.lit(sign)}
     for status in (APPROVED, PAID):

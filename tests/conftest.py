@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        # Test jobs are over before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving time exposes any result that depends on the zone.
         "spark.sql.session.timeZone": "Europe/London",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changeledger.feeds import EMPLOYEES
 from changeledger.operators.joins import join_as_of, lookup, overlay, with_key_in, without_key_in
+from changeledger.sources.store import Store
 from tests.comparison import assert_same_rows, executed_plan
 from tests.samples import day, feed_frame, version
 
@@ -19,17 +20,26 @@ def test_null_keys_match_nothing(spark):
     assert_same_rows(without_key_in(rows, table, "key"), [(None,), ("",)])
 
 
-def test_a_lookup_in_an_aggregate_that_is_too_big_to_broadcast_splits_the_heavy_key(spark):
+@pytest.mark.parametrize("source", ["aggregate", "store"])
+def test_lookups_in_a_table_too_big_to_broadcast_split_the_heavy_key(spark, tmp_path, source):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(90_000, numPartitions=8).selectExpr(
-        "CAST(IF(id % 3 = 0, 0, id) AS STRING) AS key", "xxhash64(id) AS payload"
+    rows = session.range(60_000, numPartitions=8).selectExpr(
+        "CAST(IF(id % 3 = 0, 0, id) AS STRING) AS key", "sha2(CAST(id AS STRING), 256) AS payload"
     )
-    joined = lookup(rows, rows.groupBy("key").count(), "key").agg(F.max("payload"), F.max("count"))
-    assert "skew=true" in executed_plan(joined)
+    table = rows.groupBy("key").count()
+    if source == "store":
+        store = Store(session, str(tmp_path))
+        for _ in range(2):
+            store.apply(lambda tables: tables.upsert("t", table, "key"))
+        table = store.read("t")
+
+    twice = lookup(lookup(rows, table, "key"), table.withColumnRenamed("count", "again"), "key")
+    plan = executed_plan(twice.agg(*map(F.max, twice.columns)))
+    assert plan.count("SortMergeJoin(skew=true)") == 2
 
 
 def test_as_of_takes_the_last_version_at_or_before_the_instant(spark):
