@@ -10,8 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.feeds import TIME, UPDATED_AT
-from changeledger.functions.clocks import instant
-from changeledger.functions.columns import Key, as_tuple, differs, key_names, prefixed, same_key
+from changeledger.functions.clocks import day_of
+from changeledger.functions.columns import (
+    Key,
+    as_tuple,
+    differs,
+    key_names,
+    named,
+    prefixed,
+    same_key,
+)
 from changeledger.operators.changes import emit
 from changeledger.operators.versions import current
 from changeledger.sources.store import Tables
@@ -66,17 +74,20 @@ def append_unseen(
     Rows with the same identity must be copies. Comparing identities, and not `time` against a high
     water mark, means that no row is lost for landing late or tying with the last one stored.
 
-    A first pass over the identities alone finds how far back the new rows reach. Whole rows are
-    then read and shuffled only from there on.
+    Comparing all of them on every run would shuffle the whole feed. So each run notes a count and a
+    checksum per day, and the next compares rows only from the first day for which these differ.
     """
-    if name not in tables:
+    checksum = F.sum(F.xxhash64(*identity).cast("decimal(28,0)"))
+    days = rows.groupBy(day_of(time).alias("day")).agg(*named(size=F.count("*"), checksum=checksum))
+    compared_before = tables.read(f"{name}_days") if name in tables else None
+    days = tables.replace(f"{name}_days", days)
+    if compared_before is None:
         return tables.append(name, rows.distinct())
-    stored = tables.read(name)
-    missing = rows.select(identity).distinct().join(stored, identity, "left_anti")
-    (oldest,) = missing.agg(F.min(time)).first()
-    is_recent = F.lit(False) if oldest is None else F.col(time) >= instant(oldest)
+
+    (first_day,) = days.subtract(compared_before).agg(F.min("day").cast("string")).first()
+    is_recent = F.col(time) >= F.lit(first_day).cast(TIME)
     recent = rows.where(is_recent).dropDuplicates(identity)
-    unseen = recent.join(stored.where(is_recent), identity, "left_anti")
+    unseen = recent.join(tables.read(name).where(is_recent), identity, "left_anti")
     return tables.append(name, unseen.select(rows.columns))
 
 

@@ -49,6 +49,12 @@ def current(rows: DataFrame, key: Key) -> DataFrame:
     )
 
 
+def beside_current(rows: DataFrame, key: Key) -> DataFrame:
+    """Keep every version and add `current`: both times of its key's current version."""
+    times = [EXTRACTED_AT, UPDATED_AT]
+    return along(rows, key, times, current=final(F.struct(*times)))
+
+
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     """Keep each source change once, as it was first extracted, dropping repeats and resends."""
     others = [name for name in rows.columns if name not in (key, LSN)]

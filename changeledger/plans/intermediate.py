@@ -57,19 +57,16 @@ def tiebreaks(raw: RawFeeds) -> DataFrame:
     `tied_versions` above 1 marks the keys whose state is decided by the log position alone.
     """
     key = ["feed", "entity_id"]
-    deliveries = all_versions(raw).select(
-        *key, EXTRACTED_AT, UPDATED_AT, LSN, is_tombstone().alias("is_deleted")
-    )
-    instants = (
-        deliveries.distinct()
-        .groupBy(*key, EXTRACTED_AT, UPDATED_AT)
+    times = [EXTRACTED_AT, UPDATED_AT]
+    linked = versions.beside_current(all_versions(raw), key)
+    return (
+        linked.where(F.struct(*times) == F.col("current"))
+        .groupBy(*key, *times)
         .agg(
             F.max(LSN).alias(LSN),
-            *named(is_deleted=F.max_by("is_deleted", LSN), tied_versions=F.count("*")),
+            *named(is_deleted=F.max_by(is_tombstone(), LSN), tied_versions=F.count_distinct(LSN)),
         )
     )
-    winner = versions.greatest_row(instants.columns[len(key) :], [EXTRACTED_AT, UPDATED_AT])
-    return versions.per_key(instants, key, winner=winner).select(*key, "winner.*")
 
 
 def claims_as_of(claims: DataFrame, moment: datetime) -> DataFrame:

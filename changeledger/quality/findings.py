@@ -14,13 +14,13 @@ from changeledger.feeds import (
     UPDATED_AT,
     Feed,
 )
-from changeledger.functions.clocks import EXTRACTION_CLOCK, is_dated
+from changeledger.functions.clocks import is_dated
 from changeledger.functions.columns import as_tuple, differs, named
 from changeledger.functions.money import difference, or_zero
 from changeledger.functions.text import fold_identifier
 from changeledger.operators.changes import emit, field_change, with_previous
-from changeledger.operators.joins import lookup, orphans, stack
-from changeledger.operators.versions import current, greatest_row, per_key
+from changeledger.operators.joins import orphans, stack
+from changeledger.operators.versions import beside_current, current
 from changeledger.plans.claims import LIFE_CYCLE
 from changeledger.plans.intermediate import current_state
 from changeledger.plans.marts import TERMINATED
@@ -151,26 +151,14 @@ def unreconciled_totals(claims: DataFrame, lines: DataFrame) -> DataFrame:
 def stale_records(raw: RawFeeds) -> DataFrame:
     """The keys whose current state is out of date because an old version was extracted last."""
     key = ["feed", "entity_id"]
-    versions = all_versions(raw).select(*key, UPDATED_AT, EXTRACTED_AT, LSN).distinct()
-    ends = per_key(
-        versions,
-        key,
-        latest=greatest_row([UPDATED_AT, EXTRACTED_AT], EXTRACTION_CLOCK.order(versions)),
-        newest_updated_at=F.max(UPDATED_AT),
+    times = named(
+        current_updated_at=f"current.{UPDATED_AT}", current_extracted_at=f"current.{EXTRACTED_AT}"
     )
-    times = {
-        "current_updated_at": f"latest.{UPDATED_AT}",
-        "current_extracted_at": f"latest.{EXTRACTED_AT}",
-        "newest_updated_at": "newest_updated_at",
-    }
-    stale = ends.select(F.struct(*key).alias("record"), *named(**times)).where(
-        differs("current_updated_at", "newest_updated_at")
-    )
-    is_newer = as_tuple(UPDATED_AT) > as_tuple("current_updated_at")
     return (
-        lookup(versions.withColumn("record", F.struct(*key)), stale, "record", "inner", is_newer)
+        beside_current(all_versions(raw), key)
+        .where(as_tuple(UPDATED_AT) > as_tuple(f"current.{UPDATED_AT}"))
         .groupBy(*key, *times)
-        .agg(F.count_distinct(LSN).alias("newer_versions"))
+        .agg(*named(newest_updated_at=F.max(UPDATED_AT), newer_versions=F.count_distinct(LSN)))
     )
 
 
