@@ -14,10 +14,10 @@ import changeledger
 from changeledger.feeds import CLAIMS, EMPLOYEES, FEEDS, LINES, SUPPLIERS, Feed
 from changeledger.incremental import audit_repair, history, snapshots, state
 from changeledger.incremental.runs import Run
-from changeledger.plans.build import build_models, check_models
+from changeledger.plans.build import build_models, check_models, publish_views
 from changeledger.runtime import build_session
 from changeledger.sources.store import Store
-from changeledger.sources.tables import read_csv_feed, read_feeds, read_verified_raw
+from changeledger.sources.tables import RawFeeds, read_csv_feed, read_feeds, read_verified_raw
 from changeledger.sources.warehouse import MARTS, Warehouse
 from changeledger.streaming import alerts, files, finance, ingest
 
@@ -89,19 +89,24 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.input, **options)
 
 
+def _read_raw(spark: SparkSession, folder: str, csv: bool) -> RawFeeds:
+    if csv:
+        return {feed: read_csv_feed(spark, f"{folder}/{feed.table}.csv", feed) for feed in FEEDS}
+    return read_verified_raw(spark, folder)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.csv:
-        raw = {feed: read_csv_feed(spark, f"{args.input}/{feed.table}.csv", feed) for feed in FEEDS}
-    else:
-        raw = read_verified_raw(spark, args.input)
     warehouse = Warehouse(spark, args.output)
-    build_models(warehouse, raw)
+    build_models(warehouse, _read_raw(spark, args.input, args.csv))
     warehouse.register(MARTS)
     return check_models(warehouse).orderBy("passed", "model", "column_name")
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    Warehouse(spark, args.input).register(MARTS)
+    warehouse = Warehouse(spark, args.input)
+    warehouse.register(MARTS)
+    if args.feeds:
+        publish_views(warehouse, _read_raw(spark, args.feeds, args.csv))
     return spark.sql(args.statement)
 
 
@@ -162,9 +167,13 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("build", _build, "rebuild and check the warehouse", "folder of input tables")
     build.add_argument("--output", required=True, help="warehouse folder")
-    build.add_argument("--csv", action="store_true", help="read raw_*.csv and not raw_*.parquet")
 
-    command("sql", _sql, "query the built marts", "warehouse folder").add_argument("statement")
+    sql = command("sql", _sql, "query the built marts", "warehouse folder")
+    sql.add_argument("statement")
+    sql.add_argument("--feeds", help="folder of input tables, to offer the views over them too")
+    for reader in (build, sql):
+        reader.add_argument("--csv", action="store_true", help="read raw_*.csv, not raw_*.parquet")
+
     command("show", _show, "read a table of a store", "store folder").add_argument("table")
     command("compact", _compact, "merge table parts and list the unused folders", "store folder")
 

@@ -105,7 +105,8 @@ def rank_anomalies(claims: DataFrame, lines: DataFrame, employees: DataFrame) ->
         [-F.col("anomaly_score"), "claim_id"],
         anomaly_rank=position(),
     )
-    return ranked.select("anomaly_rank", *_DESCRIPTION, "anomaly_score", "main_reason", *parts)
+    columns = ["anomaly_rank", *_DESCRIPTION, "anomaly_score", "main_reason", *parts]
+    return ranked.select(columns).orderBy("anomaly_rank")
 
 
 def run_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def predict_categories(lines: DataFrame, cutoff: datetime = TRAINING_CUTOFF) ->
         "label", F.array_position(F.lit(categories), F.col("category")) - 1
     ).where("label >= 0")
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.1)]).fit(labelled)
+    model = Pipeline(stages=[hashing, NaiveBayes()]).fit(labelled)
     return _suggestions(
         model.transform(others),
         F.get(F.lit(categories), F.col("prediction").cast("int")),

@@ -14,7 +14,7 @@ from changeledger.plans import marts
 from changeledger.plans.audit import DELETED, audit_log
 from changeledger.plans.declared_checks import DECLARED_CHECKS, announce_failures
 from changeledger.plans.intermediate import current_state, version_history
-from changeledger.plans.staging import for_each_feed, stage
+from changeledger.plans.staging import conform, for_each_feed, stage
 from changeledger.runtime import in_parallel
 from changeledger.sources.store import Tables
 from changeledger.sources.tables import RawFeeds, read_verified_raw
@@ -48,10 +48,11 @@ MODELS = (
 )
 
 
-def build_models(warehouse: Warehouse, raw: RawFeeds) -> None:
-    """Publish all of `MODELS`. The four marts replace their predecessors in a single commit."""
+def publish_views(warehouse: Warehouse, raw: RawFeeds) -> None:
+    """Publish the staging and intermediate models, which are computed whenever they are read."""
 
-    def publish_views(feed: Feed, rows: DataFrame) -> DataFrame:
+    def publish(feed: Feed, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, feed)
         current = current_state(rows, feed)
         warehouse.publish_view(INTERMEDIATE, f"int_{feed.entity}_current", current)
         if feed in FEEDS_WITH_HISTORY:
@@ -59,6 +60,13 @@ def build_models(warehouse: Warehouse, raw: RawFeeds) -> None:
             warehouse.publish_view(INTERMEDIATE, f"int_{feed.entity}_history", history)
         return warehouse.publish_view(STAGING, f"stg_{feed.entity}", stage(rows, feed))
 
+    for_each_feed(raw, publish)
+
+
+def build_models(warehouse: Warehouse, raw: RawFeeds) -> None:
+    """Publish all of `MODELS`. The four marts replace their predecessors in a single commit."""
+    raw = {feed: conform(rows, feed) for feed, rows in raw.items()}
+
     def write_marts(tables: Tables) -> None:
         in_parallel(
             warehouse.spark,
@@ -66,9 +74,10 @@ def build_models(warehouse: Warehouse, raw: RawFeeds) -> None:
             lambda: tables.replace(marts.AUDIT_LOG, audit_log(raw[CLAIMS], raw[LINES])),
         )
 
-    for_each_feed(raw, publish_views)
     store = warehouse.store(MARTS)
-    store.apply(write_marts)
+    in_parallel(
+        warehouse.spark, lambda: publish_views(warehouse, raw), lambda: store.apply(write_marts)
+    )
     committed = store.tables()
     for name in marts.CORE_MARTS:
         warehouse.publish_view(MARTS, name, committed.read(name))

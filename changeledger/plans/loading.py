@@ -97,7 +97,7 @@ def run_stage_claim_files(
 ) -> DataFrame:
     """Publish the valid records of the landed claim files as a staging view."""
     warehouse = Warehouse.at(spark, output)
-    store = warehouse.store(STAGING)
+    store = warehouse.store("landed_claims")
     records = read_landed_records(spark, data_dir).where(F.col("feed") == CLAIMS.table)
     load_files(store, records, [CLAIMS])
     rows = store.read(CLAIMS.table).select("file_name", *CLAIMS.columns)

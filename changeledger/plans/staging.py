@@ -15,11 +15,16 @@ from changeledger.sources.tables import RawFeeds, read_csv_feed, read_feed, writ
 from changeledger.sources.warehouse import STAGING, Warehouse
 
 
+def conform(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Cast the feed's columns to their declared types, so that money has exactly two decimals."""
+    found = {column.name: column.dataType for column in rows.schema}
+    strays = [column for column in feed.schema if found.get(column.name) != column.dataType]
+    return rows.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in strays})
+
+
 def stage(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's columns in their declared order and types, so money has exactly two decimals."""
-    return rows.selectExpr(
-        *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in feed.schema)
-    )
+    """Exactly the feed's columns, in their declared order and types."""
+    return conform(rows, feed).select(feed.columns)
 
 
 def label_feed(rows: DataFrame, feed: Feed) -> DataFrame:

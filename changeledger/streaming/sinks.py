@@ -50,7 +50,9 @@ def maintain(
 
     _run(stream.writeStream.outputMode(output_mode).foreachBatch(commit), store.root)
     if not store.last_run:
-        nothing = store.spark.createDataFrame([], stream.schema)
+        # No file has landed yet. Readers should find empty tables and not missing ones.
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
+        nothing = store.spark.range(0).select(*columns)
         store.apply(lambda tables: step(tables, nothing))
 
 
