@@ -63,18 +63,32 @@ def primary_key(model: str, column: str) -> list[Check]:
 def run_checks(models: Models, checks: Iterable[Check]) -> DataFrame:
     """One row per check, with its number of violations. A failure never stops the others.
 
-    All null checks on a model share one pass over it.
+    Null checks share one pass over their model. If the column is also checked for uniqueness, they
+    need no pass of their own, which matters for a view that is computed on every read.
     """
-    results, null_checks = [], defaultdict(list)
+    checks = list(checks)
+    results, null_counts = [], defaultdict(list)
     for check in checks:
-        if isinstance(check, NotNull):
-            null_checks[check.model].append(_result(check, F.count_if(F.isnull(check.column))))
-        else:
+        if isinstance(check, Relationship):
             results.append(_evaluate(check.violations(models), [_result(check, F.count("*"))]))
-    results += [_evaluate(models[model], counts) for model, counts in null_checks.items()]
+        elif isinstance(check, Unique):
+            results.append(_check_key(models[check.model], check, checks))
+        elif Unique(check.model, check.column) not in checks:
+            null_counts[check.model].append(_result(check, F.count_if(F.isnull(check.column))))
+    results += [_evaluate(models[model], counts) for model, counts in null_counts.items()]
     return stack(results).withColumn("passed", F.col("failures") == 0)
 
 
+def _check_key(rows: DataFrame, unique: Unique, wanted: list[Check]) -> DataFrame:
+    is_null, size = F.isnull(unique.column), F.col("count")
+    failures = {
+        unique: F.count_if(~is_null & (size > 1)),
+        NotNull(unique.model, unique.column): F.coalesce(F.sum(F.when(is_null, size)), F.lit(0)),
+    }
+    results = [_result(check, count) for check, count in failures.items() if check in wanted]
+    return _evaluate(rows.groupBy(unique.column).count(), results)
+
+
 def _result(check: Check, failures: Column) -> Column:
     return F.struct(
         *named(

@@ -152,9 +152,9 @@ STAGED_EMPLOYEES = "SELECT * FROM raw_employees"
 STAGED_SUPPLIERS = "SELECT * FROM raw_suppliers"
 
 LINES_THROUGH_CSV = """
-    SELECT * REPLACE (nullif(claim_id, '') AS claim_id, nullif(description, '') AS description,
-                      nullif(currency, '') AS currency, nullif(category, '') AS category,
-                      nullif(receipt_url, '') AS receipt_url)
+    SELECT * REPLACE (nullif(line_item_id, '') AS line_item_id, nullif(claim_id, '') AS claim_id,
+                      nullif(description, '') AS description, nullif(currency, '') AS currency,
+                      nullif(category, '') AS category, nullif(receipt_url, '') AS receipt_url)
     FROM raw_expense_line_items"""
 
 CLAIMS_CURRENT = current(CLAIMS)

@@ -49,6 +49,7 @@ def daily_deliveries(raw: RawFeeds) -> DataFrame:
         .groupBy("feed", "day")
         .agg(F.count("*").alias("first_deliveries"))
     )
+    # The window below sees one row per day of a feed, so it stays small.
     busy_days = (
         versions.groupBy("feed", "day")
         .agg(*named(**counts))

@@ -92,6 +92,7 @@ def daily_payable_balance(claims: DataFrame, first_day: date, last_day: date) ->
             )
         )
     )
+    # A currency has one movement per day at most, so this window stays small.
     so_far = Window.partitionBy("currency").orderBy("day")
     balances = movements.select(
         "currency",

@@ -37,7 +37,7 @@ class Warehouse:
         return f"{self.prefix}{layer}_{model}"
 
     def publish_view(self, layer: str, model: str, rows: DataFrame) -> DataFrame:
-        """Name `rows` for this session. Nothing is stored: they are recomputed on every read."""
+        """Name `rows` for this session, without storing them."""
         rows.createOrReplaceTempView(self.view_name(layer, model))
         return self.read(layer, model)
 

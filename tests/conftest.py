@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +9,38 @@ from changeledger.runtime import build_session
 from changeledger.sources.store import Store
 from tests.samples import hostile_tables, write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def _is_concurrent(item) -> bool:
+    return item.get_closest_marker("concurrent") is not None
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_is_concurrent)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_concurrent_tests(request):
+    """Run the tests marked `concurrent` beside the others, as one Spark test leaves cores idle."""
+    pool = ThreadPoolExecutor(3)
+    for item in filter(_is_concurrent, request.session.items):
+        given = item.callspec.params
+        arguments = {
+            name: given[name] if name in given else request.getfixturevalue(name)
+            for name in inspect.signature(item.function).parameters
+        }
+        item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -52,6 +86,16 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def inputs(spark, slicing_spark, data_root, hostile_dir, empty_dir):
+    """Each kind of input tables, with the session to run on them."""
+    return {
+        "sample": (spark, f"{data_root}/sf0.001"),
+        "hostile": (slicing_spark, hostile_dir),
+        "empty": (spark, empty_dir),
+    }
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -3,8 +3,6 @@
 Each is run on the sample tables, on hostile tables with heavy keys being sliced, and on empty ones.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from changeledger.incremental import audit_repair, history, snapshots, state
@@ -124,26 +122,9 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, slicing_spark, data_root, hostile_dir, empty_dir):
-    """The selected comparisons, started a few at a time, since one alone leaves most cores idle."""
-    inputs = {
-        "sample": (spark, f"{data_root}/sf0.001"),
-        "hostile": (slicing_spark, hostile_dir),
-        "empty": (spark, empty_dir),
-    }
-
-    def compare(job, tables):
-        session, data_dir = inputs[tables]
-        assert_matches_sql(job(session, data_dir), STATEMENTS[job], data_dir)
-
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.concurrent
 @pytest.mark.parametrize("tables", ["sample", "hostile", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__.removeprefix("run_"))
-def test_job_matches_its_statement(request, comparisons, job, tables):
-    comparisons[request.node.name].result()
+def test_job_matches_its_statement(inputs, job, tables):
+    session, data_dir = inputs[tables]
+    assert_matches_sql(job(session, data_dir), STATEMENTS[job], data_dir)

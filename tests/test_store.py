@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from changeledger import cli, runtime
-from changeledger.sources import store as store_module
-from changeledger.sources.store import Store
+from changeledger.sources.store import MAX_PARTS, Store
 from tests.comparison import assert_same_rows
 
 
@@ -70,14 +69,13 @@ def test_the_slower_of_two_writers_fails(store, frame):
     assert_same_rows(store.read("t"), [("fast", 1)])
 
 
-def test_parts_are_compacted_without_changing_rows(store, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
-    for i in range(6):
-        rows = frame((f"k{i}", i), ("always", i))
-        keys = rows.union(frame((f"k{i - 2}", 0))).select("key")
+def test_parts_are_compacted_without_changing_rows(spark, store):
+    for i in range(MAX_PARTS + 2):
+        rows = spark.sql(f"VALUES ('k{i}', {i}), ('always', {i}) AS t(key, value)")
+        keys = spark.sql(f"VALUES 'k{i}', 'always', 'k{i - 2}' AS t(key)")
         store.apply(lambda tables: tables.replace_keys("t", rows, keys))
-        assert len(store.tables().locations("t")) <= 2
-    assert_same_rows(store.read("t"), [("k4", 4), ("k5", 5), ("always", 5)])
+        assert len(store.tables().locations("t")) <= MAX_PARTS
+    assert_same_rows(store.read("t"), [(f"k{i - 1}", i - 1), (f"k{i}", i), ("always", i)])
 
 
 def test_compacting_a_store_lists_the_old_folders_and_leaves_them_be(store, frame, capsys):

@@ -7,8 +7,8 @@ from changeledger.cli import STREAMS
 from changeledger.feeds import CLAIMS, LINES
 from changeledger.plans import sql as model_sql
 from changeledger.plans.loading import QUARANTINE
-from changeledger.sources.store import Store
-from changeledger.streaming import files, ingest
+from changeledger.sources.store import MAX_PARTS, Store
+from changeledger.streaming import files, finance, ingest
 from changeledger.streaming import sql as stream_sql
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import csv_record, version, write_table
@@ -78,3 +78,10 @@ def test_csv_files_are_ingested_once_each_as_they_land(spark, store, tmp_path):
 def test_a_replay_takes_several_batches(spark, store, hostile_dir):
     ingest.keep_current(store, *files.replay_feeds(spark, hostile_dir, CLAIMS), CLAIMS)
     assert store.last_run == files.REPLAY_BATCHES
+
+
+def test_a_long_stream_stays_right_through_compaction(spark, store, hostile_dir):
+    (claims,) = files.replay_feeds(spark, hostile_dir, CLAIMS, batches=MAX_PARTS + 3)
+    queue = finance.keep_payment_queue(store, claims)
+    assert len(store.tables().locations(finance.PAYMENT_QUEUE)) < MAX_PARTS < store.last_run
+    assert_matches_sql(queue, stream_sql.PAYMENT_QUEUE, hostile_dir)

@@ -3,18 +3,20 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeledger import cli
-from changeledger.feeds import CLAIMS, EMPLOYEES, FEEDS, LSN
+from changeledger.feeds import CLAIMS, EMPLOYEES, FEEDS, LINES, LSN
 from changeledger.operators.checks import NotNull, Relationship, Unique, run_checks
 from changeledger.plans import build, marts
 from changeledger.plans import sql as model_sql
 from changeledger.plans.declared_checks import CheckFailed
+from changeledger.plans.staging import stage
 from changeledger.reports import sql as report_sql
 from changeledger.sources.tables import read_raw
 from changeledger.sources.warehouse import MARTS, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import csv_record, day, version, write_table
+from tests.samples import csv_record, day, feed_frame, version, write_table
 
 
 def test_checks_count_planted_faults(spark):
@@ -35,6 +37,18 @@ def test_checks_count_planted_faults(spark):
             ("child", "k", "relationships", 3, False),
         ],
     )
+    offenders = [[(None,), (None,)], [("a", 2)], [], [("a",), ("a",), ("",)]]
+    for check, expected in zip(checks, offenders):
+        assert_same_rows(check.violations(models), expected)
+
+
+def test_staging_fixes_money_at_two_decimals_and_drops_other_columns(spark):
+    loose = feed_frame(spark, CLAIMS, [version(CLAIMS, "c", 0)]).withColumns(
+        {"total_amount": F.lit("7.505"), "remark": F.lit("unwanted")}
+    )
+    staged = stage(loose, CLAIMS)
+    assert staged.schema.simpleString() == CLAIMS.schema.simpleString()
+    assert_same_rows(staged.select("total_amount"), [(Decimal("7.51"),)])
 
 
 def test_a_dimension_with_a_repeated_key_is_not_published(spark, tmp_path):
@@ -58,19 +72,14 @@ def test_unknown_parents_are_reported_and_their_claims_kept(spark, hostile_dir,
     assert "relationships check on fct_expense_claims.supplier_id" in caplog.text
 
 
-def test_a_stopped_build_publishes_no_mart_and_a_rerun_completes(
-    spark, hostile_dir, tmp_path, monkeypatch
-):
-    def stop(*_):
-        raise InterruptedError
-
-    warehouse = Warehouse(spark, str(tmp_path), prefix="rerun_")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(build, "audit_log", stop)
-        build.build_models(warehouse, read_raw(spark, hostile_dir))
+def test_a_stopped_build_publishes_no_mart_and_a_rerun_completes(spark, hostile_dir, tmp_path):
+    warehouse, raw = Warehouse(spark, str(tmp_path), prefix="rerun_"), read_raw(spark, hostile_dir)
+    unreadable = raw[LINES].withColumn("description", F.raise_error("stopped on purpose"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        build.build_models(warehouse, raw | {LINES: unreadable})
     assert list(warehouse.store(MARTS).tables()) == []
 
-    build.build_models(warehouse, read_raw(spark, hostile_dir))
+    build.build_models(warehouse, raw)
     assert sorted(warehouse.store(MARTS).tables()) == sorted(marts.CORE_MARTS)
     view = spark.sql("SELECT * FROM rerun_intermediate_int_employees_history")
     assert_matches_sql(view, model_sql.EMPLOYEES_HISTORY, hostile_dir)
