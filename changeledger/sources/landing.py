@@ -79,14 +79,18 @@ def write_files(records: DataFrame, feed: Feed, path: str) -> None:
 
 
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's typed columns to data records, and `reason`, which is null on valid ones."""
+    """Add the feed's typed columns to data records, and `reason`, which is null on valid ones.
+
+    Only invalid records keep their text.
+    """
     # The generator keeps later filters from being pushed down, which would repeat the split for
     # every field that they mention.
     split = records.withColumn("_fields", F.explode(F.array(csv_fields("record_text"))))
     typed = split.withColumns(
         {field.name: from_text(_text(feed, field.name), field.dataType) for field in feed.schema}
     )
-    return typed.select(*records.columns, *feed.columns, _first_fault(feed).alias("reason"))
+    judged = typed.withColumn("reason", _first_fault(feed)).drop("_fields", "header")
+    return judged.withColumn("record_text", F.when(F.isnotnull("reason"), F.col("record_text")))
 
 
 def accepted(parsed: DataFrame, feed: Feed) -> DataFrame:

@@ -29,8 +29,12 @@ class SchemaMismatch(ValueError):
     """A feed lacks a declared column or stores it with another type."""
 
 
+def feed_path(data_dir: str, feed: Feed) -> str:
+    return f"{data_dir}/{feed.table}.parquet"
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return spark.read.schema(feed.schema).parquet(f"{data_dir}/{feed.table}.parquet")
+    return spark.read.schema(feed.schema).parquet(feed_path(data_dir, feed))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
@@ -47,7 +51,7 @@ def read_verified_raw(spark: SparkSession, data_dir: str) -> RawFeeds:
     Without the comparison, a column that went missing upstream would silently read as null.
     """
     for feed in FEEDS:
-        verify_schema(spark.read.parquet(f"{data_dir}/{feed.table}.parquet"), feed)
+        verify_schema(spark.read.parquet(feed_path(data_dir, feed)), feed)
     return read_raw(spark, data_dir)
 
 

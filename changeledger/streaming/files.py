@@ -1,7 +1,8 @@
 """File streams over landing folders, and replays of stored tables through them.
 
-A replay lays a table out as files in a scratch folder and streams these in several batches. It is
-how a streaming job is backfilled from the raw layer, or rehearsed before it goes live.
+A replay streams the files of a table in several batches; a table with too few files for that is
+first laid out anew in a scratch folder. It is how a streaming job is backfilled from the raw layer,
+or rehearsed before it goes live.
 """
 
 import math
@@ -12,7 +13,7 @@ from changeledger.feeds import Feed
 from changeledger.plans.staging import for_each_feed
 from changeledger.runtime import scratch_folder
 from changeledger.sources import landing
-from changeledger.sources.tables import read_raw
+from changeledger.sources.tables import feed_path, read_raw
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
@@ -40,9 +41,11 @@ def replay_feeds(
     """One stream per feed that delivers all its stored rows, unchanged, in about `batches`."""
 
     def replay(feed: Feed, rows: DataFrame) -> DataFrame:
-        folder = f"{scratch_folder(spark, 'replay')}/{feed.table}"
-        rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(folder)
-        files = spark.read.schema(feed.schema).parquet(folder).inputFiles()
+        folder, files = feed_path(data_dir, feed), rows.inputFiles()
+        if len(files) < max(batches, 2):
+            folder = f"{scratch_folder(spark, 'replay')}/{feed.table}"
+            rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(folder)
+            files = spark.read.schema(feed.schema).parquet(folder).inputFiles()
         return watch_feed(spark, folder, feed, _share(len(files), batches))
 
     return for_each_feed(read_raw(spark, data_dir, feeds), replay)

@@ -10,7 +10,7 @@ from changeledger.plans.loading import QUARANTINE
 from changeledger.sources.store import MAX_PARTS, Store
 from changeledger.streaming import files, finance, ingest
 from changeledger.streaming import sql as stream_sql
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, initial_plan
 from tests.samples import csv_record, version, write_table
 
 OUTCOMES = {
@@ -80,6 +80,17 @@ def test_a_replay_takes_several_batches(spark, store, hostile_dir):
     assert store.last_run == files.REPLAY_BATCHES
 
 
+def test_a_feed_of_many_files_is_replayed_in_place(spark, store, hostile, hostile_dir, tmp_path):
+    folder = tmp_path / f"{CLAIMS.table}.parquet"
+    for i in range(6):
+        write_table(folder / f"{i}.parquet", CLAIMS.table, hostile[CLAIMS.table][i::6])
+    (stream,) = files.replay_feeds(spark, str(tmp_path), CLAIMS)
+    assert str(folder) in initial_plan(stream)
+    found = ingest.keep_current(store, stream, CLAIMS)
+    assert store.last_run == files.REPLAY_BATCHES
+    assert_matches_sql(found, model_sql.CLAIMS_CURRENT, hostile_dir)
+
+
 def test_a_long_stream_stays_right_through_compaction(spark, store, hostile_dir):
     (claims,) = files.replay_feeds(spark, hostile_dir, CLAIMS, batches=MAX_PARTS + 3)
     queue = finance.keep_payment_queue(store, claims)

@@ -1,6 +1,8 @@
 """Publishing marts, checking them, and using the warehouse from the command line."""
 
+import re
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +145,6 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     listed = dict(entry.split(maxsplit=1) for entry in capsys.readouterr().out.splitlines())
     assert listed.keys() == cli.jobs().keys()
     assert listed["awaiting_payment"] == "List the claims that await payment."
+
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", catalogue, re.MULTILINE)) == listed
