@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changeledger.functions.columns import ColumnLike, Key, key_names
+from changeledger.functions.columns import ColumnLike, Key, as_tuple, key_names, named
 from changeledger.operators.skew import (
-    RANK,
     SLICE,
+    TIE,
     HeavyKeys,
     cut_into_slices,
     heavy_keys,
@@ -31,8 +31,8 @@ class Sequential:
 
     within: Callable[[WindowSpec], Column]
     """Its value over the rows of one key or one slice."""
-    summary: Callable[[], Column]
-    """The aggregate of a slice that other slices need."""
+    summary: Callable[[Column], Column]
+    """The aggregate of a slice that other slices need, given each row's rank in the order."""
     across: Callable[[Column, WindowSpec], Column]
     """What a slice inherits, given the summaries of its key in order."""
     merge: Callable[[Column, Column], Column]
@@ -59,9 +59,10 @@ def along(
         return rows.withColumns(plain)
     in_heavy_key = is_heavy(key, heavy)
     light = rows.where(~in_heavy_key).withColumns(plain)
+    sliced = cut_into_slices(rows.where(in_heavy_key), key, order)
+    stitched = _stitch(sliced, key, [*order, TIE], values).select(light.columns)
     # Repeating the filter lets the optimizer drop this branch from a following step's light one.
-    sliced = cut_into_slices(rows.where(in_heavy_key), key, order).where(in_heavy_key)
-    return light.unionByName(_stitch(sliced, key, values).select(light.columns))
+    return light.unionByName(stitched.where(in_heavy_key))
 
 
 def previous(*columns: ColumnLike) -> Sequential:
@@ -69,7 +70,7 @@ def previous(*columns: ColumnLike) -> Sequential:
     row = F.struct(*columns)
     return Sequential(
         within=lambda window: F.lag(row).over(window),
-        summary=lambda: F.max_by(row, RANK),
+        summary=lambda rank: F.max_by(row, rank),
         across=lambda last_row, slices: F.lag(last_row).over(slices),
         merge=F.coalesce,
     )
@@ -80,7 +81,7 @@ def following(*columns: ColumnLike) -> Sequential:
     row = F.struct(*columns)
     return Sequential(
         within=lambda window: F.lead(row).over(window),
-        summary=lambda: F.min_by(row, RANK),
+        summary=lambda rank: F.min_by(row, rank),
         across=lambda first_row, slices: F.lead(first_row).over(slices),
         merge=F.coalesce,
     )
@@ -90,7 +91,7 @@ def position() -> Sequential:
     """The row's number within its key, from 1, as a bigint."""
     return Sequential(
         within=lambda window: F.row_number().over(window).cast("long"),
-        summary=lambda: F.count("*"),
+        summary=lambda _: F.count("*"),
         across=_sum_before,
         merge=_add,
     )
@@ -100,7 +101,7 @@ def running_sum(column: ColumnLike) -> Sequential:
     """The sum of `column` up to and including this row."""
     return Sequential(
         within=lambda window: F.sum(column).over(window.rowsBetween(_START, _HERE)),
-        summary=lambda: F.sum(column),
+        summary=lambda _: F.sum(column),
         across=_sum_before,
         merge=_add,
     )
@@ -110,7 +111,7 @@ def last_known(column: ColumnLike) -> Sequential:
     """The latest non-null value of `column` up to and including this row."""
     return Sequential(
         within=lambda window: F.last(column, True).over(window.rowsBetween(_START, _HERE)),
-        summary=lambda: F.max_by(column, F.when(F.isnotnull(column), F.col(RANK))),
+        summary=lambda rank: F.max_by(column, F.when(F.isnotnull(column), rank)),
         across=lambda known, slices: F.last(known, True).over(slices.rowsBetween(_START, -1)),
         merge=F.coalesce,
     )
@@ -120,7 +121,7 @@ def key_total(column: ColumnLike) -> Sequential:
     """The sum of `column` over all rows of the key."""
     return Sequential(
         within=lambda window: F.sum(column).over(window.rowsBetween(_START, _END)),
-        summary=lambda: F.sum(column),
+        summary=lambda _: F.sum(column),
         across=lambda subtotal, slices: F.sum(subtotal).over(slices.rowsBetween(_START, _END)),
         merge=_inherited,
     )
@@ -130,35 +131,30 @@ def final(column: ColumnLike) -> Sequential:
     """The value of `column` on the key's last row."""
     return Sequential(
         within=lambda window: F.last(column).over(window.rowsBetween(_START, _END)),
-        summary=lambda: F.max_by(column, RANK),
+        summary=lambda rank: F.max_by(column, rank),
         across=lambda last, slices: F.last(last).over(slices.rowsBetween(_START, _END)),
         merge=_inherited,
     )
 
 
-def _stitch(sliced: DataFrame, key: list[str], values: dict[str, Sequential]) -> DataFrame:
-    # One struct names the slice, so null keys match and the join reuses the window's shuffle.
-    sliced = sliced.withColumn("_piece", F.struct(*key, SLICE))
-    slices = Window.partitionBy(*(f"_piece.{name}" for name in key)).orderBy(f"_piece.{SLICE}")
-    inherited = (
-        sliced.groupBy("_piece")
-        .agg(*(value.summary().alias(name) for name, value in values.items()))
-        .select(
-            "_piece",
-            *(
-                value.across(F.col(name), slices).alias(f"_inherited_{name}")
-                for name, value in values.items()
-            ),
-        )
-    )
-    window = Window.partitionBy("_piece").orderBy(RANK)
-    local = sliced.withColumns({name: value.within(window) for name, value in values.items()})
-    return local.join(inherited, "_piece").withColumns(
-        {
-            name: value.merge(F.col(name), F.col(f"_inherited_{name}"))
-            for name, value in values.items()
-        }
-    )
+def _stitch(
+    sliced: DataFrame, key: list[str], order: list[ColumnLike], values: dict[str, Sequential]
+) -> DataFrame:
+    # As a struct, a null key matches itself, and the join can reuse the window's shuffle.
+    sliced, piece = sliced.withColumn("_key", F.struct(*key)), [SLICE, "_key"]
+    rows = Window.partitionBy(piece).orderBy(*order)
+    slices = Window.partitionBy("_key").orderBy(SLICE)
+
+    local, summaries, inherited, merged = {}, {}, {}, {}
+    for name, value in values.items():
+        carried = f"_inherited_{name}"
+        local[name] = value.within(rows)
+        summaries[carried] = value.summary(as_tuple(*order))
+        inherited[carried] = value.across(F.col(carried), slices)
+        merged[name] = value.merge(F.col(name), F.col(carried))
+
+    per_slice = sliced.groupBy(piece).agg(*named(**summaries)).withColumns(inherited)
+    return sliced.withColumns(local).join(per_slice, piece).withColumns(merged)
 
 
 def _sum_before(subtotal: Column, slices: WindowSpec) -> Column:

@@ -10,7 +10,7 @@ from changeledger.functions.columns import ColumnLike, Key, as_tuple, key_names
 from changeledger.runtime import materialize, shuffle_partitions
 
 HEAVY_KEY_ROWS = "spark.changeledger.heavyKeyRows"
-RANK = "_rank"
+TIE = "_tie_breaker"
 SLICE = "_slice"
 
 # The hashes of heavy keys. They only choose how a row is processed and never change a result,
@@ -20,7 +20,7 @@ HeavyKeys = Sequence[int]
 _DEFAULT_HEAVY_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HEAVY_KEY = 50
 _SLICES_PER_SMALLEST_HEAVY_KEY = 10
-_SLICES_PER_TASK = 16
+_SLICES_PER_TASK = 12
 _MAX_SLICES = 50_000
 
 
@@ -52,38 +52,38 @@ def is_heavy(key: Key, heavy: HeavyKeys) -> Column:
 
 
 def cut_into_slices(rows: DataFrame, key: Key, order: Sequence[ColumnLike]) -> DataFrame:
-    """Add `RANK`, a total order on each key's rows, and `SLICE`, a number that rises with it.
+    """Add `TIE`, a random last term for `order`, and `SLICE`, a number that rises along it.
 
-    The rank ends in a random number, so even a flood of identical rows is divided. The rows are
-    written out with it first: every later reader and every retried task sees the same ranks.
+    With the random term even a flood of identical rows is divided. The rows are written out with
+    it first, so that every later reader and every retried task sees the same order.
     """
-    spark = rows.sparkSession
-    ranked = materialize(rows.withColumn(RANK, as_tuple(*order, F.rand())))
-    size = max(ranked.count(), 1)
-    slices = min(
-        math.ceil(size * _SLICES_PER_SMALLEST_HEAVY_KEY / _heavy_key_rows(spark)),
-        _SLICES_PER_TASK * shuffle_partitions(spark),
-        _MAX_SLICES,
-        size,
-    )
+    settled = materialize(rows.withColumn(TIE, F.rand()))
+    size = max(settled.count(), 1)
+    slices = _slice_count(rows.sparkSession, size)
     steps = [2**bit for bit in reversed(range(math.ceil(1.25 * slices).bit_length()))]
-    hashed = ranked.withColumn("_hash", _key_hash(key))
+    ranked = settled.withColumns({"_hash": _key_hash(key), "_rank": as_tuple(*order, TIE)})
 
     # Any set of cuts gives the same result, so limiting them is safe and bounds the broadcast.
     cuts = materialize(
-        hashed.select("_hash", RANK)
+        ranked.select("_hash", "_rank")
         .sample(slices / size, seed=0)
         .limit(sum(steps))
         .groupBy("_hash")
-        .agg(F.sort_array(F.collect_list(RANK)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_rank")).alias("_cuts"))
     )
 
     # A binary search for the number of cuts at or below each rank, unrolled to stay in codegen.
-    sliced = hashed.join(F.broadcast(cuts), "_hash", "left").withColumn(SLICE, F.lit(0))
+    sliced = ranked.join(F.broadcast(cuts), "_hash", "left").withColumn(SLICE, F.lit(0))
     for step in steps:
-        advance = f"IF(get(_cuts, {SLICE} | {step - 1}) <= {RANK}, {SLICE} | {step}, {SLICE})"
+        advance = f"IF(get(_cuts, {SLICE} | {step - 1}) <= _rank, {SLICE} | {step}, {SLICE})"
         sliced = sliced.withColumn(SLICE, F.expr(advance))
-    return sliced.drop("_hash", "_cuts")
+    return sliced.drop("_hash", "_rank", "_cuts")
+
+
+def _slice_count(spark: SparkSession, rows: int) -> int:
+    """Many slices per task, because cuts from a sample leave slices of uneven size."""
+    worthwhile = math.ceil(rows * _SLICES_PER_SMALLEST_HEAVY_KEY / _heavy_key_rows(spark))
+    return min(worthwhile, _SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES, rows)
 
 
 def _key_hash(key: Key) -> Column:
