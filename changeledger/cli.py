@@ -15,7 +15,9 @@ from changeledger.feeds import CLAIMS, EMPLOYEES, FEEDS, LINES, SUPPLIERS, Feed
 from changeledger.incremental import audit_repair, history, snapshots, state
 from changeledger.incremental.runs import Run
 from changeledger.plans.build import build_models, check_models, publish_views
+from changeledger.plans.loading import refresh
 from changeledger.runtime import build_session
+from changeledger.sources.landing import read_files
 from changeledger.sources.store import Store
 from changeledger.sources.tables import RawFeeds, read_csv_feed, read_feeds, read_verified_raw
 from changeledger.sources.warehouse import MARTS, Warehouse
@@ -97,9 +99,14 @@ def _read_raw(spark: SparkSession, folder: str, csv: bool) -> RawFeeds:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.output)
-    build_models(warehouse, _read_raw(spark, args.input, args.csv))
+    raw = _read_raw(spark, args.input, args.csv)
+    if args.landing:
+        report = refresh(warehouse, raw, read_files(spark, args.landing))
+    else:
+        build_models(warehouse, raw)
+        report = check_models(warehouse)
     warehouse.register(MARTS)
-    return check_models(warehouse).orderBy("passed", "model", "column_name")
+    return report.orderBy("passed", "model", "column_name")
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -167,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("build", _build, "rebuild and check the warehouse", "folder of input tables")
     build.add_argument("--output", required=True, help="warehouse folder")
+    build.add_argument("--landing", help="first load the new CSV files in its raw_* folders")
 
     sql = command("sql", _sql, "query the built marts", "warehouse folder")
     sql.add_argument("statement")

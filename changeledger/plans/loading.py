@@ -37,8 +37,10 @@ def load_new_files(store: Store, records: DataFrame) -> None:
     """
 
     def append(tables: Tables) -> None:
-        done = tables.read(LOADED_FILES, or_empty_like=records)
-        _load(without_key_in(records, done, "file_name"), FEEDS, tables.append)
+        file = F.struct("feed", "file_name").alias("file")
+        done = tables.read(LOADED_FILES, or_empty_like=records).select(file)
+        new = without_key_in(records.select("*", file), done, "file").drop("file")
+        _load(new, FEEDS, tables.append)
 
     store.apply(append)
 
@@ -72,8 +74,8 @@ def load_report(store: Store) -> DataFrame:
     )
 
 
-def refresh(warehouse: Warehouse, base: RawFeeds, records: DataFrame) -> None:
-    """Load new files, rebuild every model from `base` plus all loaded rows, and run the checks.
+def refresh(warehouse: Warehouse, base: RawFeeds, records: DataFrame) -> DataFrame:
+    """Load new files, rebuild all models from `base` plus the loaded rows, and return the checks.
 
     `base` is only read. The loaded rows live in the warehouse's own raw tables, and they win over
     base rows that they tie with.
@@ -82,7 +84,7 @@ def refresh(warehouse: Warehouse, base: RawFeeds, records: DataFrame) -> None:
     load_new_files(store, records)
     loaded = store.tables()
     build_models(warehouse, {feed: stack([base[feed], loaded.read(feed.table)]) for feed in FEEDS})
-    check_models(warehouse)
+    return check_models(warehouse)
 
 
 def run_load_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

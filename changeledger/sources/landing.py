@@ -6,7 +6,7 @@ skips empty records and fails the whole job on one wrong header. Here each recor
 exactly or given the reason why it is not.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeledger.feeds import FEEDS, RECORD_ID, TEXT, Feed
@@ -19,9 +19,11 @@ from changeledger.functions.text import (
     matches_whole,
     quote,
 )
-from changeledger.operators.joins import lookup
+from changeledger.operators.joins import lookup, stack
+from changeledger.sources.folders import Folder
 
 QUARANTINE_COLUMNS = ["feed", "file_name", "record_no", "record_text", "reason"]
+WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 _RECORDS_PER_PART = 10_000
 
@@ -29,8 +31,11 @@ _RECORDS_PER_PART = 10_000
 def data_records(records: DataFrame, feed: Feed) -> DataFrame:
     """The records of a feed's files after the first, each with its file's `header` or null."""
     own = records.where(F.col("feed") == feed.table)
+    data = own.where("record_no > 1")
+    if "header" in records.columns:
+        return data
     headers = own.where("record_no = 1").select("file_name", F.col("record_text").alias("header"))
-    return lookup(own.where("record_no > 1"), headers, "file_name")
+    return lookup(data, headers, "file_name")
 
 
 def unknown_feed_records(records: DataFrame) -> DataFrame:
@@ -55,6 +60,22 @@ def split_files(files: DataFrame, feed: Feed) -> DataFrame:
     return numbered.withColumn("record_no", F.col("record_no") + 1)
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the files in `folder`, which has a subfolder named after each landed table.
+
+    Their `record_id` rises with the file's name and the position in it.
+    """
+    present = Folder(spark, folder).names()
+    found = [
+        split_files(spark.read.text(f"{folder}/{feed.table}", **WHOLE_FILES), feed)
+        for feed in FEEDS
+        if feed.table in present
+    ]
+    if not found:
+        raise FileNotFoundError(f"{folder} has no subfolder for any feed")
+    return stack(found).withColumn(RECORD_ID, F.struct("file_name", "record_no"))
+
+
 def write_files(records: DataFrame, feed: Feed, path: str) -> None:
     """Write a feed's records to a new folder, as the deliveries that `split_files` reads.
 
@@ -126,7 +147,9 @@ def _self_contained(record: Column) -> Column:
 
 
 def _delivery_name() -> Column:
-    folder = F.regexp_extract("_metadata.file_path", r"/delivery=([^/]+)/[^/]+$", 1)
-    # The path is a URI, Spark escapes partition values, and the value is URL-encoded itself.
-    name = F.url_decode(F.url_decode(F.url_decode(folder)))
-    return F.when(folder != "", name).otherwise(F.col("_metadata.file_name"))
+    # The path is a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(path, r"/delivery=([^/]+)/[^/]+$", 1)
+    # A delivery's name is URL-encoded, and Spark escapes partition values once more.
+    name = F.url_decode(F.url_decode(folder))
+    return F.when(folder != "", name).otherwise(F.substring_index(path, "/", -1))

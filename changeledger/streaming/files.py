@@ -32,7 +32,7 @@ def watch_csv(
 ) -> DataFrame:
     """Stream the records of the CSV files that land in `folder`, not yet validated."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return landing.split_files(reader.text(folder, wholetext=True, recursiveFileLookup=True), feed)
+    return landing.split_files(reader.text(folder, **landing.WHOLE_FILES), feed)
 
 
 def replay_feeds(
@@ -56,7 +56,7 @@ def replay_csv(records: DataFrame, feed: Feed, batches: int = REPLAY_BATCHES) ->
     spark = records.sparkSession
     folder = f"{scratch_folder(spark, 'replay')}/{feed.table}"
     landing.write_files(records, feed, folder)
-    files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    files = spark.read.text(folder, **landing.WHOLE_FILES).inputFiles()
     return watch_csv(spark, folder, feed, _share(len(files), batches))
 
 

@@ -13,10 +13,12 @@ from changeledger.operators.checks import NotNull, Relationship, Unique, run_che
 from changeledger.plans import build, marts
 from changeledger.plans import sql as model_sql
 from changeledger.plans.declared_checks import CheckFailed
+from changeledger.plans.loading import load_new_files, load_report
 from changeledger.plans.staging import stage
 from changeledger.reports import sql as report_sql
+from changeledger.sources.landing import read_files
 from changeledger.sources.tables import read_raw
-from changeledger.sources.warehouse import MARTS, Warehouse
+from changeledger.sources.warehouse import MARTS, RAW, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import csv_record, day, feed_frame, version, write_table
 
@@ -115,6 +117,30 @@ def test_csv_exports_without_a_log_position_are_built_and_queried(spark, tmp_pat
     assert_same_rows(spark.read.parquet(answer), [("Legal, Risk", Decimal("4.50"), day(1))])
 
 
+def test_a_build_takes_in_each_landed_file_once(spark, empty_dir, tmp_path):
+    def land(feed, name: str, **values):
+        path = tmp_path / "landing" / feed.table / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        record = csv_record(version(feed, "x", 0, **values).values())
+        # The last record is cut short on purpose.
+        path.write_text(f"{','.join(feed.columns)}\n{record}\nx,y\n")
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    folders = ["--landing", str(tmp_path / "landing"), "--output", warehouse.root]
+    land(CLAIMS, "day 2+.csv", status="wins the tie", employee_id="x")
+    load_new_files(warehouse.store(RAW), read_files(spark, str(tmp_path / "landing")))
+    land(EMPLOYEES, "day 2+.csv", department="Legal")
+    for part in ("a", "b"):
+        land(CLAIMS, f"delivery=day+1/{part}.csv", status="loses the tie")
+    cli.main(["build", "--input", empty_dir, *folders])
+
+    fact = warehouse.store(MARTS).read(marts.CLAIM_FACT)
+    found = fact.select("latest_status", "employee_department")
+    assert_same_rows(found, [("wins the tie", "Legal")])
+    report = load_report(warehouse.store(RAW)).select("file_name", "loaded", "rejected")
+    assert_same_rows(report, [("day 2+.csv", 1, 1), ("day 2+.csv", 1, 1), ("day 1", 2, 2)])
+
+
 def test_a_job_takes_its_options_from_the_command_line(spark, hostile_dir, tmp_path):
     job = ["run", "department_spend_in_month", "--input", hostile_dir]
     cli.main([*job, "--set", "as_of=2025-07-31", "--save", str(tmp_path / "july")])
