@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ FEEDS_BY_ENTITY = {feed.entity: feed for feed in FEEDS}
 STEPS: dict[str, tuple[Callable, tuple[Feed, ...]]] = {
     "snapshot": (snapshots.snapshot_feed, ()),
     "history": (history.append_history, ()),
+    "history_rebuild": (partial(history.append_history, full_rebuild=True), ()),
     "current": (state.merge_load, ()),
     "claim_fact": (state.apply_fact_batch, (CLAIMS, EMPLOYEES, SUPPLIERS)),
     "audit_log": (audit_repair.apply_audit_batch, (CLAIMS, LINES)),

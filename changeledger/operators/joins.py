@@ -30,6 +30,9 @@ def lookup(
     not when one still lies as an earlier aggregation or join left it. Joining on the key's hash as
     well rules that out, and makes the join's sort cheaper.
     """
+    types = {side.schema[key].dataType.simpleString() for side in (rows, table)}
+    if len(types) > 1:
+        raise TypeError(f"{key} needs one type on both sides to hash alike, not {sorted(types)}")
     keyed = table.withColumn("_table_hash", F.xxhash64(key)).withColumnRenamed(key, "_table_key")
     matches = F.expr(f"_row_hash = _table_hash AND `{key}` = _table_key")
     return (
@@ -55,7 +58,7 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 
 def heavy_join_keys(key: str, *sides: DataFrame) -> HeavyKeys:
-    """The keys that are heavy in all `sides` together.
+    """The keys that are heavy when the rows of all `sides` are counted together.
 
     Raw feeds are cheap stand-ins for what is derived from them: sampling them shuffles nothing.
     """

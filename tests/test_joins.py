@@ -20,6 +20,11 @@ def test_null_keys_match_nothing(spark):
     assert_same_rows(without_key_in(rows, table, "key"), [(None,), ("",)])
 
 
+def test_keys_of_different_types_are_refused_and_not_silently_unmatched(spark):
+    with pytest.raises(TypeError, match="one type on both sides"):
+        lookup(spark.range(3), spark.sql("SELECT 1 AS id"), "id")
+
+
 @pytest.mark.parametrize("source", ["aggregate", "store"])
 def test_lookups_in_a_table_too_big_to_broadcast_split_the_heavy_key(spark, tmp_path, source):
     session = spark.newSession()
