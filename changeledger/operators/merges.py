@@ -47,23 +47,25 @@ def merge_rows(
         return as_tuple(*(side + column for column in columns))
 
     key = key_names(key)
-    values = [column for column in rows.columns if column not in key]
     wins = F.isnull("_stored")
     if greatest:
         wins |= rank(greatest) > rank(greatest, "_stored.")
     if least:
         wins |= rank(least) < rank(least, "_stored.")
 
-    merged = F.when(wins, F.struct(*values)).otherwise(F.col("_stored"))
+    if not earliest:
+        # Nothing of a beaten row survives, so its rank is all that has to be read.
+        compared = _beside_stored(rows, tables.read(name), key, [*greatest, *least])
+        return tables.upsert(name, compared.where(wins).drop("_stored"), key)
+
+    values = [column for column in rows.columns if column not in key]
+    merged = {c: F.when(wins, F.col(c)).otherwise(F.col(f"_stored.{c}")) for c in values}
+    changes = wins
     for column in earliest:
-        merged = merged.withField(column, F.least(column, f"_stored.{column}"))
-    changed = (
-        _beside_stored(rows, tables.read(name), key, values)
-        .withColumn("_merged", merged)
-        .where(differs("_merged", "_stored"))
-        .select(*(column if column in key else f"_merged.{column}" for column in rows.columns))
-    )
-    return tables.upsert(name, changed, key)
+        merged[column] = F.least(column, f"_stored.{column}")
+        changes = changes | differs(merged[column], f"_stored.{column}")
+    changed = _beside_stored(rows, tables.read(name), key, values).where(changes)
+    return tables.upsert(name, changed.withColumns(merged).drop("_stored"), key)
 
 
 def append_unseen(
