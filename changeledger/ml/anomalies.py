@@ -84,7 +84,8 @@ def rank_anomalies(claims: DataFrame, lines: DataFrame, employees: DataFrame) ->
     measured = materialize(evidence.select(*_DESCRIPTION, *named(**levels)))
     readings = measured.unpivot(_DESCRIPTION, list(levels), "signal", "level")
     cell = F.struct("currency", "employee_department", "signal", "level").alias("cell")
-    surprises = _surprises(readings).select(cell, "surprise")
+    # Written out so that Spark sees how small it is and leaves the readings where they are.
+    surprises = materialize(_surprises(readings).select(cell, "surprise"))
 
     parts = {
         f"{name}_surprise": F.max(F.when(F.col("signal") == name, F.col("surprise")))
@@ -122,7 +123,7 @@ def _journey_rarity(claims: DataFrame) -> DataFrame:
         .select("claim_id", F.struct("status", "next_status").alias("step"))
     )
     rarity = F.log(steps.agg(F.count("*")).scalar() / F.col("count"))
-    rarities = steps.groupBy("step").count().withColumn("rarity", rarity)
+    rarities = materialize(steps.groupBy("step").count().withColumn("rarity", rarity))
     rarest = F.max("rarity").alias("journey_rarity")
     return lookup(steps, rarities, "step").groupBy("claim_id").agg(rarest)
 

@@ -122,8 +122,9 @@ def run_raw_claims_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(
     records: DataFrame, feeds: Sequence[Feed], write: Callable[[str, DataFrame], object]
 ) -> None:
+    headed = landing.with_headers(records)
     parsed = {
-        feed: landing.parse_records(landing.data_records(records, feed), feed) for feed in feeds
+        feed: landing.parse_records(landing.data_records(headed, feed), feed) for feed in feeds
     }
     with cached(*parsed.values()):
         outputs = {

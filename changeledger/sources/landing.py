@@ -20,6 +20,7 @@ from changeledger.functions.text import (
     quote,
 )
 from changeledger.operators.joins import lookup, stack
+from changeledger.runtime import materialize
 from changeledger.sources.folders import Folder
 
 QUARANTINE_COLUMNS = ["feed", "file_name", "record_no", "record_text", "reason"]
@@ -28,14 +29,19 @@ WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 _RECORDS_PER_PART = 10_000
 
 
-def data_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The records of a feed's files after the first, each with its file's `header` or null."""
-    own = records.where(F.col("feed") == feed.table)
-    data = own.where("record_no > 1")
+def with_headers(records: DataFrame) -> DataFrame:
+    """Give every record its file's `header`, null if there is none, unless it has it already."""
     if "header" in records.columns:
-        return data
-    headers = own.where("record_no = 1").select("file_name", F.col("record_text").alias("header"))
-    return lookup(data, headers, "file_name")
+        return records
+    file = F.struct("feed", "file_name").alias("_file")
+    headers = records.where("record_no = 1").select(file, F.col("record_text").alias("header"))
+    # Once written out, the headers are seen to be few, and the records need not be shuffled.
+    return lookup(records.select("*", file), materialize(headers), "_file").drop("_file")
+
+
+def data_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """The records of a feed's files after the first, each with its file's `header`."""
+    return with_headers(records.where(F.col("feed") == feed.table)).where("record_no > 1")
 
 
 def unknown_feed_records(records: DataFrame) -> DataFrame:
