@@ -49,16 +49,17 @@ STREAMS: dict[str, tuple[Callable, tuple[Feed, ...]]] = {
     "status_activity": (alerts.keep_status_activity, (CLAIMS,)),
 }
 
+_JOB_PACKAGES = ("incremental", "ml", "plans", "quality", "reports", "streaming")
 _OPTION_TYPES = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every `run_<name>` function of the package, by name."""
-    modules = pkgutil.walk_packages(changeledger.__path__, "changeledger.")
+    """Every `run_<name>` function of the warehouse's packages, by name."""
+    packages = [import_module(f"changeledger.{name}") for name in _JOB_PACKAGES]
     return {
         name.removeprefix("run_"): function
-        for module in modules
-        if not module.name.endswith("__main__")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if name.startswith("run_") and "data_dir" in inspect.signature(function).parameters
     }

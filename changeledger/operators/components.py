@@ -19,16 +19,24 @@ def linked_groups(rows: DataFrame, member: str, shared: str) -> DataFrame:
     Returns `member`, `group_id` (the group's smallest member) and `group_size`, for members that
     are linked to at least one other. Nulls link nothing.
     """
-    links = materialize(_links_to_smallest(rows, member, shared))
-    while not links.where("moved").isEmpty():
-        links = materialize(_small_star(_large_star(links)))
-
-    followers = links.select(*named(**{member: "high"}, group_id="low"))
+    stars = contract(_links_to_smallest(rows, member, shared))
+    followers = stars.select(*named(**{member: "high"}, group_id="low"))
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.withColumn(member, F.col("group_id"))
     return lookup(followers, sizes, "group_id").unionByName(leaders)
 
 
+def contract(links: DataFrame) -> DataFrame:
+    """Turn links between a `high` and a smaller `low` into one star per connected group.
+
+    Returns every member but a group's smallest once as `high`, with that smallest as `low`.
+    """
+    links = materialize(links.select("high", "low", F.lit(True).alias("moved")).distinct())
+    while not links.where("moved").isEmpty():
+        links = materialize(_small_star(_large_star(links)))
+    return links.select("high", "low")
+
+
 def _links_to_smallest(rows: DataFrame, member: str, shared: str) -> DataFrame:
     # Linking to one holder of each value connects the same members as all pairs would.
     holders = rows.select(*named(high=member, value=shared)).dropna().distinct()
@@ -37,8 +45,7 @@ def _links_to_smallest(rows: DataFrame, member: str, shared: str) -> DataFrame:
         .agg(*named(low=F.min("high"), highest=F.max("high")))
         .where("low < highest")
     )
-    links = lookup(holders, contested, "value", "inner").where("high > low")
-    return links.select("high", "low", F.lit(True).alias("moved")).distinct()
+    return lookup(holders, contested, "value", "inner").where("high > low")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

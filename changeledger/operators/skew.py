@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeledger.functions.columns import ColumnLike, Key, as_tuple, key_names
-from changeledger.runtime import materialize, shuffle_partitions
+from changeledger.runtime import materialize, shared_root, shuffle_partitions
 
 HEAVY_KEY_ROWS = "spark.changeledger.heavyKeyRows"
 TIE = "_tie_breaker"
@@ -32,6 +32,8 @@ def heavy_keys(rows: DataFrame, key: Key) -> HeavyKeys:
     can be, so the size of the answer does not depend on the size of the data.
     """
     spark = rows.sparkSession
+    # Slicing needs the shared folder. Its absence must show on small inputs too.
+    shared_root(spark)
     floor, most = _heavy_key_rows(spark), 2 * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / floor)
     counts = dict(

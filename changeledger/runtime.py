@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,9 @@ from changeledger.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Small row groups let the next step read an intermediate table with more tasks than wrote it.
+_ROW_GROUP_BYTES = 16 << 20
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -40,7 +45,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It is removed at the end of the enclosing `scratch_scope`, or else of the application.
     """
-    folder = TemporaryFolder(spark, _shared_root(spark), f"changeledger-{label}")
+    folder = TemporaryFolder(spark, shared_root(spark), f"changeledger-{label}")
     if scope := _scope.get():
         scope.callback(folder.remove)
     return folder.path
@@ -54,14 +59,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage, in a way that survives the loss of executors.
 
     A written table also tells the optimizer its true size and lets readers prune columns.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -89,12 +94,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session can do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="changeledger-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="changeledger-")).as_uri()
