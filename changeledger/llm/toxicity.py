@@ -34,7 +34,7 @@ from changeledger.runtime import scratch_scope
 
 THRESHOLD = 0.5
 FOLDS = 3
-LEARNING = Ftrl(alpha=1.0, beta=2.0, l1=0.2, l2=0.1, passes=2, min_evidence=1.0)
+LEARNING = Ftrl(alpha=2.0, beta=0.5, l1=0.02, l2=0.01, passes=2, min_evidence=0.8)
 
 # Words that place an example in a category once people have labelled it toxic. They are only used
 # to label examples, never to score a text.

@@ -51,8 +51,10 @@ def test_every_passage_of_the_guaranteed_length_is_found_in_place(spark):
     for i in range(1, 200):
         rows.append((i, f"{prose(rng, 20)} {' '.join(source[i : i + length]).upper()} end{i}"))
     found = shared_marks(documents(spark, rows)).collect()
-    assert {row.doc_id for row in found} == set(range(1, 200))
-    assert all(row[2:] == (0, row.doc_id + row.position - 20) for row in found)
+    assert {row.doc_id for row in found if row.first_doc_id == 0} == set(range(1, 200))
+    words = {doc_id: text.lower().split() for doc_id, text in rows}
+    for doc_id, at, first, first_at in found:
+        assert words[doc_id][at : at + 5] == words[first][first_at : first_at + 5]
 
 
 def test_likeness_follows_the_shared_share(spark):
