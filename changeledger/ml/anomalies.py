@@ -23,9 +23,9 @@ from changeledger.reports.journeys import status_timelines
 from changeledger.runtime import in_parallel, materialize
 from changeledger.sources.tables import read_feeds
 
-# Peers share a department and a currency. Where there are fewer than this, a claim is compared
-# with all claims in its currency.
-MIN_PEERS = 30
+# Peers share a department and a currency. All claims in that currency count as this many more, so
+# a small group leans on them and a large one hardly does.
+BORROWED_PEERS = 30
 
 # Signals are compared in steps of this size on their logarithmic scales, so a peer group of any
 # size is summed up by a few hundred counts.
@@ -85,7 +85,7 @@ def rank_anomalies(claims: DataFrame, lines: DataFrame, employees: DataFrame) ->
     readings = measured.unpivot(_DESCRIPTION, list(levels), "signal", "level")
     cell = F.struct("currency", "employee_department", "signal", "level").alias("cell")
     # Written out so that Spark sees how small it is and leaves the readings where they are.
-    surprises = materialize(_surprises(readings).select(cell, "surprise"))
+    surprises = materialize(_surprises(readings).select(cell, "peer_count", "surprise"))
 
     parts = {
         f"{name}_surprise": F.max(F.when(F.col("signal") == name, F.col("surprise")))
@@ -94,7 +94,7 @@ def rank_anomalies(claims: DataFrame, lines: DataFrame, employees: DataFrame) ->
     strongest = F.greatest(*(as_tuple(part, F.lit(name)) for part, name in zip(parts, levels)))
     scored = materialize(
         lookup(readings.select("*", cell), surprises, "cell")
-        .groupBy(_DESCRIPTION)
+        .groupBy(*_DESCRIPTION, "peer_count")
         .agg(*named(**parts))
         .withColumn("anomaly_score", sum(map(F.col, parts)))
         .withColumn("main_reason", F.when(strongest["f0"] > 0, strongest["f1"]))
@@ -106,7 +106,7 @@ def rank_anomalies(claims: DataFrame, lines: DataFrame, employees: DataFrame) ->
         [-F.col("anomaly_score"), "claim_id"],
         anomaly_rank=position(),
     )
-    columns = ["anomaly_rank", *_DESCRIPTION, "anomaly_score", "main_reason", *parts]
+    columns = ["anomaly_rank", *_DESCRIPTION, "anomaly_score", "main_reason", "peer_count", *parts]
     return ranked.select(columns).orderBy("anomaly_rank")
 
 
@@ -131,18 +131,17 @@ def _journey_rarity(claims: DataFrame) -> DataFrame:
 def _surprises(readings: DataFrame) -> DataFrame:
     """The surprise of every level that occurs, per currency, department and signal."""
 
-    def tail_shares(counts: DataFrame, *peers: str) -> DataFrame:
+    def tails(counts: DataFrame, *peers: str) -> DataFrame:
         group = Window.partitionBy(*peers, "signal")
         at_least = F.sum("count").over(group.orderBy(F.desc("level")))
         size = F.sum("count").over(group)
-        return counts.withColumns({"peers": size, "surprise": F.log(size / at_least)})
+        return counts.withColumns({"peer_count": size, "at_least": at_least})
 
     narrow = readings.groupBy("currency", "employee_department", "signal", "level").count()
     wide = narrow.groupBy("currency", "signal", "level").agg(F.sum("count").alias("count"))
     wide_cell = F.struct("currency", "signal", "level").alias("wide_cell")
-    fallback = tail_shares(wide, "currency").select(wide_cell, F.col("surprise").alias("fallback"))
-    own = tail_shares(narrow, "currency", "employee_department").select("*", wide_cell)
-    return lookup(own, fallback, "wide_cell").withColumn(
-        "surprise",
-        F.when(F.col("peers") >= MIN_PEERS, F.col("surprise")).otherwise(F.col("fallback")),
-    )
+    borrowed = (BORROWED_PEERS * F.col("at_least") / F.col("peer_count")).alias("borrowed")
+    own = tails(narrow, "currency", "employee_department").select("*", wide_cell)
+    share = (F.col("at_least") + F.col("borrowed")) / (F.col("peer_count") + BORROWED_PEERS)
+    blended = lookup(own, tails(wide, "currency").select(wide_cell, borrowed), "wide_cell")
+    return blended.withColumn("surprise", F.log(1 / share))

@@ -2,11 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeledger.feeds import CREATED_AT, LINES
@@ -14,20 +10,21 @@ from changeledger.functions.clocks import instant
 from changeledger.functions.columns import named
 from changeledger.functions.money import magnitude
 from changeledger.ml.training import TRAINING_CUTOFF
+from changeledger.operators.joins import lookup
 from changeledger.operators.versions import current
 from changeledger.runtime import materialize
 from changeledger.sources.tables import read_feed
 
-# Categories are typed by hand. One with less than this share of the lines is a slip, not a kind of
-# expense, and is never suggested. With hashed terms, this bounds the model whatever the data.
-MIN_CATEGORY_SHARE = 0.002
-HASHED_TERMS = 2**15
+# Every term counts as seen this much more often in every category.
+SMOOTHING = 0.2
 
 
 def predict_categories(lines: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Suggest a category for every live line that is new since `cutoff` or has none.
 
-    A naive Bayes model learns from the labelled lines created before `cutoff`, in one pass. A
+    A naive Bayes model learns from all labelled lines created before `cutoff`. It is a table of
+    counts by term and category, so it holds any number of either, however rare. A line is weighed
+    against the categories that share a term with it; without any, it gets the commonest one. A
     confident suggestion that differs from a line's own category points to miscoding.
     """
     is_example = (F.col("category") != "") & (F.col(CREATED_AT) < instant(cutoff))
@@ -41,19 +38,24 @@ def predict_categories(lines: DataFrame, cutoff: datetime = TRAINING_CUTOFF) ->
         )
     )
     examples, others = live.where("is_example"), live.where("NOT is_example")
-    categories = _common_categories(examples)
-    if not categories:
-        return _suggestions(others, F.lit(None).cast("string"), F.lit(None).cast("double"))
+    labels = materialize(
+        examples.groupBy(F.col("category").alias("label")).agg(
+            *named(lines=F.count("*"), label_terms=F.sum(F.size("terms")))
+        )
+    )
+    counts = materialize(
+        examples.select(*named(term=F.explode("terms"), label="category"))
+        .groupBy("term", "label")
+        .count()
+    )
 
-    labelled = examples.withColumn(
-        "label", F.array_position(F.lit(categories), F.col("category")) - 1
-    ).where("label >= 0")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
-    model = Pipeline(stages=[hashing, NaiveBayes()]).fit(labelled)
-    return _suggestions(
-        model.transform(others),
-        F.get(F.lit(categories), F.col("prediction").cast("int")),
-        F.array_max(vector_to_array(F.col("probability"))),
+    commonest = labels.agg(F.min_by("label", F.struct(-F.col("lines"), "label"))).scalar()
+    its_share = labels.agg(F.max("lines") / F.sum("lines")).scalar()
+    return others.join(_likeliest(others, counts, labels), "line_item_id", "left").select(
+        "line_item_id",
+        "category",
+        F.coalesce("label", commonest).alias("predicted_category"),
+        F.coalesce("confidence", its_share).alias("confidence"),
     )
 
 
@@ -69,17 +71,30 @@ def _terms() -> Column:
     return F.array_append(words, F.concat_ws(" ", F.lit("#"), "currency", magnitude("amount")))
 
 
-def _common_categories(examples: DataFrame) -> list[str]:
-    """The categories worth suggesting; the most frequent one always is."""
-    counts = examples.groupBy("category").count()
-    leaders = (
-        counts.withColumn("needed", counts.agg(F.sum("count")).scalar() * MIN_CATEGORY_SHARE)
-        .orderBy(F.desc("count"), "category")
-        .take(int(1 / MIN_CATEGORY_SHARE))
-    )
-    return [name for i, (name, count, needed) in enumerate(leaders) if i == 0 or count >= needed]
-
+def _likeliest(lines: DataFrame, counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per line that has a known term, the likeliest `label` and its `confidence`.
 
-def _suggestions(lines: DataFrame, category: Column, confidence: Column) -> DataFrame:
-    suggestion = named(predicted_category=category, confidence=confidence)
-    return lines.select("line_item_id", "category", *suggestion)
+    All terms start out as unseen in a label, and only those that it has seen are corrected.
+    """
+    vocabulary = materialize(counts.select("term").distinct())
+    terms = lines.select("line_item_id", F.explode("terms").alias("term"))
+    known = lookup(terms, vocabulary, "term", "left_semi")
+    sized = known.withColumn("terms", F.count("*").over(Window.partitionBy("line_item_id")))
+    evidence = (
+        lookup(sized, counts, "term", "inner")
+        .groupBy("line_item_id", "terms", "label")
+        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
+    )
+    unseen = -F.log(F.col("label_terms") / SMOOTHING + vocabulary.count())
+    score = F.round(F.log("lines") + F.col("terms") * unseen + F.col("evidence"), 9)
+    best = F.max("score").over(Window.partitionBy("line_item_id"))
+    return (
+        lookup(evidence, labels, "label", "inner")
+        .withColumn("score", score)
+        .withColumn("odds", F.exp(F.col("score") - best))
+        .groupBy("line_item_id")
+        .agg(
+            F.min_by("label", F.struct(-F.col("score"), "label")).alias("label"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
+    )

@@ -1,6 +1,7 @@
 """Predictions are accurate on held-out rows, use nothing from the future, and survive odd input."""
 
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -26,6 +27,34 @@ def test_most_new_lines_get_their_own_category(spark, data_root):
     assert np.mean([own == suggested for _, own, suggested, _ in rows_of(found)]) >= 0.7
 
 
+def test_rare_categories_and_any_number_of_them_are_learned(spark):
+    names = ["".join(letters) for letters in product("abcdefgh", repeat=3)][:501]
+    for sizes in ({"taxi": 30_000, "visa": 50}, dict.fromkeys(names, 2)):
+        old = [
+            version(LINES, f"{name}{i}", 0, description=name, category=name, created_at=day(0))
+            for name, size in sizes.items()
+            for i in range(size)
+        ]
+        new = [version(LINES, name, 0, description=name) for name in sizes]
+        found = categories.predict_categories(feed_frame(spark, LINES, old + new))
+        assert_same_rows(found.select("line_item_id", "predicted_category"), zip(sizes, sizes))
+
+
+def test_scores_move_smoothly_as_a_peer_group_grows(spark):
+    sizes = {"28": 28, "29": 29, "30": 30, "31": 31, "modest": 400}
+    claims = [
+        version(CLAIMS, f"{team} {i}", 0, employee_id=team, total_amount=Decimal(9 if n > 99 else 900))
+        for team, n in sizes.items()
+        for i in range(n)
+    ]
+    staff = [version(EMPLOYEES, team, 0, department=team) for team in sizes]
+    feeds = {CLAIMS: claims, LINES: [], EMPLOYEES: staff}
+    ranked = anomalies.rank_anomalies(*(feed_frame(spark, *feed) for feed in feeds.items()))
+    scores = dict(rows_of(ranked.select("peer_count", "anomaly_score")))
+    steps = np.diff([scores[peers] for peers in (28, 29, 30, 31)])
+    assert (steps < 0).all() and steps == pytest.approx(steps[0], rel=0.1)
+
+
 def test_rejected_claims_score_higher_than_approved_ones(spark, data_root):
     found = rows_of(rejections.run_rejection_prediction(spark, f"{data_root}/sf0.01"))
     rejected = np.array([risk for _, _, outcome, risk in found if outcome is True])
