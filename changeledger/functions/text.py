@@ -21,6 +21,11 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CSV_FIELD = rf'(?>"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 CSV_RECORD = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
+# The lines of a record that has line breaks in quoted fields: its first, a middle one and its last.
+CSV_FIRST_LINE = rf'(?:{_CSV_FIELD},)*+"{_QUOTED_TEXT}'
+CSV_MIDDLE_LINE = rf'{_QUOTED_TEXT}(?:",{CSV_FIRST_LINE})?'
+CSV_LAST_LINE = rf'{_QUOTED_TEXT}"(?:,{_CSV_FIELD})*+\r?'
+
 # The only spellings that a landed value may have. A cast alone would also take padded text,
 # exponents, bare dates and "yes".
 _SPELLINGS = {
@@ -48,12 +53,6 @@ def from_text(text: ColumnLike, kind: DataType) -> Column:
     return F.when(matches_whole(text, _SPELLINGS[type(kind)]), as_column(text).try_cast(kind))
 
 
-def csv_records(file_text: ColumnLike) -> Column:
-    """Split a file into records. Broken quoting spoils its own line, not the rest of the file."""
-    pattern = rf"\G(?!\z)({CSV_RECORD}|[^\n]*?)(?:\r?\n|\z)"
-    return F.regexp_extract_all(file_text, F.lit(pattern))
-
-
 def csv_fields(record: ColumnLike) -> Column:
     """The values in a well-formed record. An empty field, quoted or not, is null.
 
@@ -66,8 +65,13 @@ def csv_fields(record: ColumnLike) -> Column:
     )
 
 
-def quote(text: ColumnLike) -> Column:
-    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+def sql_literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def sql_name(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def fold_identifier(text: ColumnLike) -> Column:

@@ -11,22 +11,14 @@ from pyspark.sql import functions as F
 
 from changeledger.feeds import FEEDS, RECORD_ID, TEXT, Feed
 from changeledger.functions.columns import named
-from changeledger.functions.text import (
-    CSV_RECORD,
-    csv_fields,
-    csv_records,
-    from_text,
-    matches_whole,
-    quote,
-)
+from changeledger.functions.text import CSV_RECORD, csv_fields, from_text, matches_whole
 from changeledger.operators.joins import lookup, stack
 from changeledger.runtime import materialize
+from changeledger.sources.csv_records import LINE_END, read_lines, split_records
 from changeledger.sources.folders import Folder
 
 QUARANTINE_COLUMNS = ["feed", "file_name", "record_no", "record_text", "reason"]
-WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
-
-_RECORDS_PER_PART = 10_000
+RECORDS_PER_PART = 500_000
 
 
 def with_headers(records: DataFrame) -> DataFrame:
@@ -51,19 +43,20 @@ def unknown_feed_records(records: DataFrame) -> DataFrame:
     return stray.withColumn("reason", F.lit("unknown feed")).select(QUARANTINE_COLUMNS)
 
 
-def split_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """Turn whole text files, in a batch or a stream, into records that carry their `header`.
+def split_files(lines: DataFrame, feed: Feed, record_end: str = LINE_END) -> DataFrame:
+    """Turn a batch of `csv_records.read_lines` into records that carry their `header`.
 
-    A delivery is one file, or a folder `delivery=<URL-encoded name>` of files that each repeat
-    the header. Each file is held in memory, so a large delivery should come as such a folder.
+    A delivery is one file, or a folder `delivery=<URL-encoded name>` of files that each repeat the
+    header. In its subfolder `first=<n>`, the records after the header are numbered from n.
     """
-    split = files.select(
-        *named(feed=F.lit(feed.table), file_name=_delivery_name(), records=csv_records("value"))
-    )
-    numbered = split.withColumn("header", F.get("records", 0)).select(
-        "feed", "file_name", "header", F.posexplode("records").alias("record_no", "record_text")
+    records = split_records(lines, record_end).withColumn("feed", F.lit(feed.table))
+    headed = with_headers(records.withColumn("file_name", F.col("path")))
+    first = F.regexp_extract("path", r"/first=(\d+)/[^/]+$", 1).try_cast("int")
+    skipped = F.when(F.col("record_no") > 1, first - 2)
+    number = (F.col("record_no") + F.coalesce(skipped, F.lit(0))).cast("int")
+    return headed.select(
+        "feed", *named(file_name=_delivery_name(), record_no=number), "record_text", "header"
     )
-    return numbered.withColumn("record_no", F.col("record_no") + 1)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +66,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     present = Folder(spark, folder).names()
     found = [
-        split_files(spark.read.text(f"{folder}/{feed.table}", **WHOLE_FILES), feed)
+        split_files(read_lines(spark.read, f"{folder}/{feed.table}"), feed)
         for feed in FEEDS
         if feed.table in present
     ]
@@ -82,26 +75,33 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return stack(found).withColumn(RECORD_ID, F.struct("file_name", "record_no"))
 
 
-def write_files(records: DataFrame, feed: Feed, path: str) -> None:
-    """Write a feed's records to a new folder, as the deliveries that `split_files` reads.
+def write_files(
+    records: DataFrame,
+    feed: Feed,
+    path: str,
+    record_end: str = LINE_END,
+    records_per_part: int = RECORDS_PER_PART,
+) -> None:
+    """Write a feed's records, unchanged, to a new folder of deliveries that `split_files` reads.
 
-    A record with broken quoting is written as one quoted field. It stays invalid, but cannot run
-    into the records around it.
+    A large file is written in parts, by several tasks, and its records keep their numbers.
     """
-    lines = F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"]
+    part = F.floor((F.col("record_no") - 2) / records_per_part)
+    data = data_records(records, feed).withColumns(
+        {"delivery": F.url_encode("file_name"), "first": part * records_per_part + 2}
+    )
+    headers = (
+        data.select("delivery", "first", F.coalesce("header", F.lit("")).alias("record_text"))
+        .distinct()
+        .withColumn("record_no", F.lit(1))
+    )
     (
-        data_records(records, feed)
-        .withColumn("record_text", _self_contained(F.col("record_text")))
-        .groupBy("file_name", "header", F.floor(F.col("record_no") / _RECORDS_PER_PART))
-        .agg(lines.alias("lines"))
-        .select(
-            *named(
-                value=F.concat_ws("\n", _self_contained(F.coalesce("header", F.lit(""))), "lines"),
-                delivery=F.url_encode("file_name"),
-            )
-        )
-        .write.partitionBy("delivery")
-        .text(path)
+        headers.unionByName(data.select(headers.columns))
+        .repartition("delivery", "first")
+        .sortWithinPartitions("delivery", "first", "record_no")
+        .drop("record_no")
+        .write.partitionBy("delivery", "first")
+        .text(path, lineSep=record_end)
     )
 
 
@@ -132,7 +132,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def _first_fault(feed: Feed) -> Column:
     fault = (
-        F.when(F.isnull("header"), "missing header")
+        F.when(F.isnull("header") | (F.col("header") == ""), "missing header")
         .when(F.col("header") != ",".join(feed.columns), "unexpected header")
         .when(~matches_whole("record_text", CSV_RECORD), "broken quoting")
         .when(F.size("_fields") != len(feed.columns), "wrong field count")
@@ -148,14 +148,10 @@ def _text(feed: Feed, name: str) -> Column:
     return F.get("_fields", feed.columns.index(name))
 
 
-def _self_contained(record: Column) -> Column:
-    return F.when(matches_whole(record, CSV_RECORD), record).otherwise(quote(record))
-
-
 def _delivery_name() -> Column:
     # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    folder = F.regexp_extract(path, r"/delivery=([^/]+)/[^/]+$", 1)
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(path, r"/delivery=([^/]+)(/first=\d+)?/[^/]+$", 1)
     # A delivery's name is URL-encoded, and Spark escapes partition values once more.
     name = F.url_decode(F.url_decode(folder))
     return F.when(folder != "", name).otherwise(F.substring_index(path, "/", -1))

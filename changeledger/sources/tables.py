@@ -1,10 +1,12 @@
 """Reading the input tables with their declared schemas. Nothing is ever inferred."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from changeledger.feeds import EXTRACTED_AT, FEEDS, LSN, Feed
+from changeledger.functions.text import CSV_RECORD, csv_fields, matches_whole
+from changeledger.sources.csv_records import read_lines, split_records
 
 RawFeeds = dict[Feed, DataFrame]
 
@@ -75,19 +77,26 @@ def read_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FX_RATES_SCHEMA).parquet(f"{data_dir}/fx_rates.parquet")
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read a trusted CSV export of any size. A wrong header or a bad value fails the job.
+def read_csv_feed(
+    spark: SparkSession,
+    path: str,
+    feed: Feed,
+    has_log_position: bool = True,
+    has_line_breaks: bool = True,
+) -> DataFrame:
+    """Read a trusted CSV export, with many tasks per file. A wrong header or value fails the job.
 
-    An empty cell is null. An export without the log position gets a hash of each version's
-    content in its place, which settles ties in the same way on every run.
+    An empty cell is null. If no field has line breaks, saying so spares the shuffle that finds the
+    records. If the export has no log position, a hash of each version's content takes its place,
+    which settles ties alike on every run, but not as the log would.
     """
-    header = spark.read.text(path).head()
-    has_lsn = header is None or LSN in header.value
-    schema = StructType([column for column in feed.schema if has_lsn or column.name != LSN])
-    rows = spark.read.options(**_CSV_OPTIONS).csv(
-        path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
-    if has_lsn:
+    schema = StructType([c for c in feed.schema if has_log_position or c.name != LSN])
+    if has_line_breaks:
+        rows = _typed_records(split_records(read_lines(spark.read, path)), schema)
+    else:
+        reader = spark.read.options(**_CSV_OPTIONS)
+        rows = reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
+    if has_log_position:
         return rows
     content = F.struct(*(name for name in rows.columns if name != EXTRACTED_AT))
     return rows.withColumn(LSN, F.xxhash64(F.to_json(content)))
@@ -96,3 +105,26 @@ def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 def write_csv_feed(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder, in the dialect that `read_csv_feed` reads."""
     rows.write.options(**_CSV_OPTIONS).csv(path)
+
+
+def _typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+    def failure(fault: str) -> Column:
+        return F.raise_error(F.format_string(f"{fault}: record %d of %s", "record_no", "path"))
+
+    text, fields = F.col("record_text"), F.col("fields")
+    is_header, header = F.col("record_no") == 1, F.lit(schema.fieldNames())
+    is_whole = matches_whole(text, CSV_RECORD) & (F.size(fields) == len(schema))
+    checked = (
+        F.when(is_header, F.when(fields != header, failure("unexpected header")))
+        .when(is_whole, F.array(fields))
+        .when(text != "", failure("MALFORMED_RECORD"))
+    )
+    # The generator drops headers and blank lines, and keeps the split from being done per column.
+    values = records.withColumn("fields", csv_fields(text)).select(F.explode(checked).alias("row"))
+
+    def typed(value: Column, column: StructField) -> Column:
+        unfit = F.raise_error(F.concat(F.lit(f"MALFORMED_VALUE in {column.name}: "), value))
+        converted = F.coalesce(value.try_cast(column.dataType), F.when(value.isNotNull(), unfit))
+        return converted.alias(column.name)
+
+    return values.select(*(typed(F.col("row")[i], column) for i, column in enumerate(schema)))

@@ -6,6 +6,7 @@ or rehearsed before it goes live.
 """
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from changeledger.feeds import Feed
 from changeledger.plans.staging import for_each_feed
 from changeledger.runtime import scratch_folder
 from changeledger.sources import landing
+from changeledger.sources.csv_records import LINE_END, read_lines
 from changeledger.sources.tables import feed_path, read_raw
 
 FILES_PER_BATCH = 1_000
@@ -28,17 +30,20 @@ def watch_feed(
 
 
 def watch_csv(
-    spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    record_end: str = LINE_END,
 ) -> DataFrame:
-    """Stream the records of the CSV files that land in `folder`, not yet validated."""
+    """Stream the lines of the CSV files that land in `folder`, for `ingest.ingest_csv`."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return landing.split_files(reader.text(folder, **landing.WHOLE_FILES), feed)
+    return read_lines(reader, folder, record_end)
 
 
 def replay_feeds(
     spark: SparkSession, data_dir: str, *feeds: Feed, batches: int = REPLAY_BATCHES
 ) -> list[DataFrame]:
-    """One stream per feed that delivers all its stored rows, unchanged, in about `batches`."""
+    """One stream per feed that delivers all its stored rows, unchanged, in `batches` or more."""
 
     def replay(feed: Feed, rows: DataFrame) -> DataFrame:
         folder, files = feed_path(data_dir, feed), rows.inputFiles()
@@ -46,18 +51,27 @@ def replay_feeds(
             folder = f"{scratch_folder(spark, 'replay')}/{feed.table}"
             rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(folder)
             files = spark.read.schema(feed.schema).parquet(folder).inputFiles()
-        return watch_feed(spark, folder, feed, _share(len(files), batches))
+        return watch_feed(spark, folder, feed, _files_per_batch(len(files), batches))
 
     return for_each_feed(read_raw(spark, data_dir, feeds), replay)
 
 
-def replay_csv(records: DataFrame, feed: Feed, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream that delivers a feed's landed records as CSV files, in about `batches`."""
-    spark = records.sparkSession
+def replay_csv(
+    records: DataFrame, feed: Feed, batches: int = REPLAY_BATCHES
+) -> tuple[DataFrame, str]:
+    """A stream that delivers a feed's landed records as CSV files, and what ends each record.
+
+    A line feed would not do, as a record that is cut off within quotes may itself hold some.
+    """
+    spark, record_end = records.sparkSession, f"\x1e{uuid.uuid4().hex[:12]}\n"
     folder = f"{scratch_folder(spark, 'replay')}/{feed.table}"
-    landing.write_files(records, feed, folder)
-    files = spark.read.text(folder, **landing.WHOLE_FILES).inputFiles()
-    return watch_csv(spark, folder, feed, _share(len(files), batches))
+    landing.write_files(records, feed, folder, record_end)
+    files = read_lines(spark.read, folder).inputFiles()
+    return watch_csv(spark, folder, _files_per_batch(len(files), batches), record_end), record_end
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    return min(_share(files, batches), FILES_PER_BATCH)
 
 
 def _share(total: int, batches: int) -> int:

@@ -11,26 +11,28 @@ from changeledger.incremental.state import current_name, latest_versions, merge_
 from changeledger.operators.merges import merge_rows
 from changeledger.operators.versions import first_deliveries
 from changeledger.plans.loading import QUARANTINE
-from changeledger.runtime import cached, in_parallel
+from changeledger.runtime import in_parallel, materialize
 from changeledger.sources import landing
+from changeledger.sources.csv_records import LINE_END
 from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import read_landed_records
 from changeledger.streaming.files import replay_csv, replay_feeds
 from changeledger.streaming.sinks import append_stream, maintain
 
 
-def ingest_csv(store: Store, records: DataFrame, feed: Feed) -> DataFrame:
+def ingest_csv(store: Store, lines: DataFrame, feed: Feed, record_end: str = LINE_END) -> DataFrame:
     """Append the valid records of `files.watch_csv` to a raw table and quarantine the others."""
 
     def step(tables: Tables, batch: DataFrame) -> None:
-        with cached(batch):
-            in_parallel(
-                tables.spark,
-                lambda: tables.append(feed.table, landing.accepted(batch, feed)),
-                lambda: tables.append(QUARANTINE, landing.rejected(batch)),
-            )
-
-    maintain(store, landing.parse_records(records.where("record_no > 1"), feed), step)
+        records = landing.split_files(batch, feed, record_end).where("record_no > 1")
+        parsed = materialize(landing.parse_records(records, feed))
+        in_parallel(
+            tables.spark,
+            lambda: tables.append(feed.table, landing.accepted(parsed, feed)),
+            lambda: tables.append(QUARANTINE, landing.rejected(parsed)),
+        )
+
+    maintain(store, lines, step)
     return store.read(feed.table)
 
 
@@ -64,10 +66,15 @@ def keep_current(store: Store, stream: DataFrame, feed: Feed) -> DataFrame:
     return read_current(store, feed)
 
 
-def run_stream_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_line_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Ingest line item CSV files as a stream, setting bad records aside."""
-    records = replay_csv(read_landed_records(spark, data_dir), LINES)
-    return ingest_csv(Store.at(spark), records, LINES)
+    store = Store.at(spark, output)
+    if store.last_run:
+        raise FileExistsError(f"{store.root} holds an earlier replay")
+    lines, record_end = replay_csv(read_landed_records(spark, data_dir), LINES)
+    return ingest_csv(store, lines, LINES, record_end)
 
 
 def run_stream_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,20 @@
 """Reading and validating feed files. The corrupted records are made up for these tests."""
 
+import random
+import re
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from changeledger.feeds import CLAIMS, EMPLOYEES, LINES, SUPPLIERS
+from changeledger.functions.text import CSV_RECORD
+from changeledger.operators.skew import HEAVY_KEY_ROWS
 from changeledger.plans import loading
 from changeledger.plans import sql as model_sql
 from changeledger.sources import landing
+from changeledger.sources.csv_records import read_lines, split_records
 from changeledger.sources.tables import (
     SchemaMismatch,
     read_csv_feed,
@@ -76,13 +82,27 @@ def test_amounts_are_rounded_half_away_from_zero(spark, tmp_path):
 def test_a_broken_record_does_not_spoil_the_rest_of_its_file(spark, tmp_path):
     records = [HEADER, 'L,C,"cut off', line(description='"two\r\nlines"'), "", line()]
     (tmp_path / "in.csv").write_bytes("\r\n".join(records).encode())
-    split = landing.split_files(spark.read.text(str(tmp_path), wholetext=True), LINES)
+    split = landing.split_files(read_lines(spark.read, str(tmp_path)), LINES)
     assert_same_rows(
         split.select("file_name", "record_no", "record_text"),
         [("in.csv", number, text) for number, text in enumerate(records, start=1)],
     )
 
 
+def test_a_large_file_is_split_by_many_tasks_as_one_reader_would(spark, tmp_path):
+    rng, session = random.Random(0), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    session.conf.set(HEAVY_KEY_ROWS, "30")
+    text = "".join(rng.choices(["a", ",", '"', '""', ',"', '",', "\n", "\n", "\r\n"], k=30_000))
+    (tmp_path / "in.csv").write_bytes(text.encode())
+    lines = read_lines(session.read, str(tmp_path))
+    assert lines.rdd.getNumPartitions() > 8
+
+    in_sequence = re.findall(rf"(?!\Z)({CSV_RECORD}|[^\n]*?)(?:\r?\n|\Z)", text)
+    assert sum("\n" in record for record in in_sequence) > 100
+    assert_same_rows(split_records(lines).drop("path"), list(enumerate(in_sequence, start=1)))
+
+
 def test_loading_again_doubles_nothing(spark, hostile_dir, tmp_path):
     for _ in range(2):
         report = loading.run_load_feed_files(spark, hostile_dir, str(tmp_path))
@@ -108,12 +128,14 @@ def test_a_refresh_after_a_stop_loads_each_file_once(spark, hostile_dir, tmp_pat
     [
         (",".join(reversed(SUPPLIERS.columns)), "S,,,,,,,,2025-01-01 00:00:00,,1", "header"),
         (",".join(SUPPLIERS.columns), "S,,,,maybe,,,,2025-01-01 00:00:00,,1", "MALFORMED"),
+        (",".join(SUPPLIERS.columns[:-1]), "", "header"),
     ],
 )
-def test_a_trusted_export_fails_loudly(spark, tmp_path, header, record, complaint):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_trusted_export_fails_loudly(spark, tmp_path, header, record, complaint, line_breaks):
     (tmp_path / "in.csv").write_text(f"{header}\n{record}\n")
     with pytest.raises(Exception, match=complaint):
-        read_csv_feed(spark, str(tmp_path), SUPPLIERS).collect()
+        read_csv_feed(spark, str(tmp_path), SUPPLIERS, has_line_breaks=line_breaks).collect()
 
 
 def test_a_changed_schema_is_reported_by_column(spark):
@@ -123,3 +145,10 @@ def test_a_changed_schema_is_reported_by_column(spark):
         verify_schema(claims.withColumn("total_amount", claims.total_amount.cast("double")), CLAIMS)
     with pytest.raises(SchemaMismatch, match="email should be string but is missing"):
         verify_schema(claims, EMPLOYEES)
+
+
+def test_a_refresh_refuses_a_feed_that_lost_a_column(spark, tmp_path):
+    path = f"{write_tables(tmp_path, {})}/{CLAIMS.table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("status"), path)
+    with pytest.raises(SchemaMismatch, match="status should be string but is missing"):
+        loading.run_refresh(spark, str(tmp_path))

@@ -1,17 +1,22 @@
 """Streams lose and double nothing when they are stopped and files land in between."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from changeledger.cli import STREAMS
 from changeledger.feeds import CLAIMS, LINES
 from changeledger.plans import sql as model_sql
-from changeledger.plans.loading import QUARANTINE
+from changeledger.plans.loading import QUARANTINE, load_files
+from changeledger.sources.landing import write_files
 from changeledger.sources.store import MAX_PARTS, Store
+from changeledger.sources.tables import read_landed_records
 from changeledger.streaming import files, finance, ingest
 from changeledger.streaming import sql as stream_sql
 from tests.comparison import assert_matches_sql, assert_same_rows, initial_plan
-from tests.samples import csv_record, version, write_table
+from tests.samples import csv_record, landed, version, write_table, write_tables
 
 OUTCOMES = {
     "history": (CLAIMS, stream_sql.DELIVERED_CLAIM_HISTORY),
@@ -64,7 +69,7 @@ def test_csv_files_are_ingested_once_each_as_they_land(spark, store, tmp_path):
         record = csv_record(version(LINES, name, 0, description="two\nlines").values())
         # The last record is cut short on purpose.
         (folder / f"{name}.csv").write_text(f"{','.join(LINES.columns)}\n{record}\nL,C\n")
-        table = ingest.ingest_csv(store, files.watch_csv(spark, str(folder), LINES), LINES)
+        table = ingest.ingest_csv(store, files.watch_csv(spark, str(folder)), LINES)
     assert_same_rows(
         table.select("file_name", "description"),
         [("first.csv", "two\nlines"), ("second.csv", "two\nlines")],
@@ -75,6 +80,49 @@ def test_csv_files_are_ingested_once_each_as_they_land(spark, store, tmp_path):
     )
 
 
+def test_a_history_stream_that_fails_within_a_batch_doubles_nothing(
+    spark, store, hostile, hostile_dir, tmp_path
+):
+    rows, folder = hostile[CLAIMS.table], tmp_path / CLAIMS.table
+    for i in range(4):
+        write_table(folder / f"{i}.parquet", CLAIMS.table, rows[i::4])
+        os.utime(folder / f"{i}.parquet", (i, i))
+    stream = files.watch_feed(spark, str(folder), CLAIMS, files_per_batch=2)
+    stop = F.when(F.col("_metadata.file_name") == "3.parquet", F.raise_error(F.lit("stopped")))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        ingest.keep_history(store, stream.withColumn("status", F.coalesce(stop, "status")), CLAIMS)
+    assert spark.read.parquet(f"{store.root}/expense_claims_history").count() == len(
+        rows[0::4] + rows[1::4]
+    )
+    restarted = ingest.keep_history(store, stream, CLAIMS)
+    assert_matches_sql(restarted, stream_sql.DELIVERED_CLAIM_HISTORY, hostile_dir)
+
+
+def test_a_large_file_gives_the_same_quarantine_by_stream_as_by_batch(spark, store, tmp_path):
+    records = [csv_record(version(LINES, f"l{n}", 0).values()) for n in range(25_000)]
+    records[0] = ",".join(LINES.columns)
+    # These records are corrupted on purpose.
+    broken = ['L,C,5" nail', 'L,C,"cut\noff', "", "L,C", '"', "bare\r\nbreak"]
+    for place, text in zip((1, 9_999, 10_000, 10_001, 10_012, 24_999), broken):
+        records[place] = text
+    deliveries = {(LINES.table, "big.csv"): records, (LINES.table, "headless.csv"): [None, "L"]}
+    stored = read_landed_records(spark, write_tables(tmp_path, {"landed_records": landed(deliveries)}))
+    load_files(store, stored, [LINES])
+    assert store.read(QUARANTINE).count() == len(broken) + 1
+
+    whole, parted = Store(spark, f"{tmp_path}/whole"), Store(spark, f"{tmp_path}/parted")
+    ingest.run_stream_line_files(spark, str(tmp_path), whole.root)
+    write_files(stored, LINES, f"{tmp_path}/parts", "\x1e", records_per_part=10_000)
+    ingest.ingest_csv(parted, files.watch_csv(spark, f"{tmp_path}/parts", 2, "\x1e"), LINES, "\x1e")
+    for streamed in (whole, parted):
+        assert_same_rows(streamed.read(QUARANTINE), store.read(QUARANTINE))
+        assert streamed.read(LINES.table).count() == 24_999 - len(broken)
+
+
+def test_a_replay_of_very_many_files_keeps_its_batches_bounded():
+    assert files._files_per_batch(10**6, files.REPLAY_BATCHES) == files.FILES_PER_BATCH
+
+
 def test_a_replay_takes_several_batches(spark, store, hostile_dir):
     ingest.keep_current(store, *files.replay_feeds(spark, hostile_dir, CLAIMS), CLAIMS)
     assert store.last_run == files.REPLAY_BATCHES
