@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 import changeledger
 from changeledger.feeds import CLAIMS, EMPLOYEES, FEEDS, LINES, SUPPLIERS, Feed
-from changeledger.incremental import audit_repair, history, snapshots, state
+from changeledger.incremental import audit_repair, checked, history, snapshots, state, warehouses
 from changeledger.incremental.runs import Run
 from changeledger.plans.build import build_models, check_models, publish_views
+from changeledger.plans.catalog import describe_catalog, publish_layers
 from changeledger.plans.loading import refresh
 from changeledger.runtime import build_session
 from changeledger.sources.landing import read_files
@@ -36,6 +37,10 @@ STEPS: dict[str, tuple[Callable, tuple[Feed, ...]]] = {
     "audit_log": (audit_repair.apply_audit_batch, (CLAIMS, LINES)),
     "snapshot_audit_log": (snapshots.snapshot_and_audit, (CLAIMS, LINES)),
     "history_audit_log": (history.append_and_audit, (CLAIMS, LINES)),
+    "checked_marts": (checked.apply_checked_batch, FEEDS),
+    "log_warehouse": (warehouses.apply_log_run, FEEDS),
+    "log_warehouse_rebuild": (partial(warehouses.apply_log_run, full_rebuild=True), FEEDS),
+    "snapshot_warehouse": (warehouses.apply_snapshot_run, FEEDS),
 }
 STREAMS: dict[str, tuple[Callable, tuple[Feed, ...]]] = {
     "csv": (ingest.ingest_csv, ()),
@@ -50,7 +55,20 @@ STREAMS: dict[str, tuple[Callable, tuple[Feed, ...]]] = {
 }
 
 _JOB_PACKAGES = ("incremental", "ml", "plans", "quality", "reports", "streaming")
-_OPTION_TYPES = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
+
+
+def _boolean(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise SystemExit(f"expected true or false, not {text!r}")
+    return text.lower() == "true"
+
+
+_OPTION_TYPES = {
+    bool: _boolean,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int: int,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -94,15 +112,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.input, **options)
 
 
-def _read_raw(spark: SparkSession, folder: str, csv: bool) -> RawFeeds:
-    if csv:
-        return {feed: read_csv_feed(spark, f"{folder}/{feed.table}.csv", feed) for feed in FEEDS}
-    return read_verified_raw(spark, folder)
+def _read_raw(spark: SparkSession, folder: str, args: argparse.Namespace) -> RawFeeds:
+    if not args.csv:
+        return read_verified_raw(spark, folder)
+    layout = not args.no_log_position, not args.no_line_breaks
+    return {f: read_csv_feed(spark, f"{folder}/{f.table}.csv", f, *layout) for f in FEEDS}
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.output)
-    raw = _read_raw(spark, args.input, args.csv)
+    raw = _read_raw(spark, args.input, args)
     if args.landing:
         report = refresh(warehouse, raw, read_files(spark, args.landing))
     else:
@@ -112,33 +131,47 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.orderBy("passed", "model", "column_name")
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.output, args.prefix)
+    publish_layers(warehouse, _read_raw(spark, args.input, args))
+    return describe_catalog(warehouse)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, args.input)
-    warehouse.register(MARTS)
+    warehouse, store = Warehouse(spark, args.input, args.prefix), Store(spark, args.input)
+    if store.last_run:
+        warehouses.publish_models(warehouse, store)
+    else:
+        warehouse.register(MARTS)
     if args.feeds:
-        publish_views(warehouse, _read_raw(spark, args.feeds, args.csv))
+        publish_views(warehouse, _read_raw(spark, args.feeds, args))
     return spark.sql(args.statement)
 
 
 def _step(spark: SparkSession, args: argparse.Namespace) -> None:
     step, feeds = STEPS[args.job]
-    store, run = Store(spark, args.output), Run(args.run, args.until, args.since)
+    store, run = Store(spark, args.output), Run(args.run, args.until)
     if feeds:
         step(store, run, *read_feeds(spark, args.input, *feeds))
     else:
         feed = FEEDS_BY_ENTITY[args.feed]
         step(store, run, *read_feeds(spark, args.input, feed), feed)
+    if args.publish:
+        warehouses.publish_models(Warehouse(spark, args.output, args.prefix), store)
     print(f"{store.root} is at run {store.last_run}")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job, feeds = STREAMS[args.job]
-    watch = files.watch_csv if args.job == "csv" else files.watch_feed
+
+    def watch(feed: Feed) -> DataFrame:
+        folder = f"{args.input}/{feed.table}"
+        if args.job == "csv":
+            return files.watch_csv(spark, folder, args.files_per_batch)
+        return files.watch_feed(spark, folder, feed, args.files_per_batch)
+
     chosen = () if feeds else (FEEDS_BY_ENTITY[args.feed],)
-    streams = [
-        watch(spark, f"{args.input}/{feed.table}", feed, args.files_per_batch)
-        for feed in feeds or chosen
-    ]
+    streams = map(watch, feeds or chosen)
     return job(Store(spark, args.output), *streams, *chosen)
 
 
@@ -179,11 +212,16 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--output", required=True, help="warehouse folder")
     build.add_argument("--landing", help="first load the new CSV files in its raw_* folders")
 
-    sql = command("sql", _sql, "query the built marts", "warehouse folder")
+    publish = command("publish", _publish, "put all layers in the catalog", "folder of input tables")
+    publish.add_argument("--output", required=True, help="warehouse folder")
+
+    sql = command("sql", _sql, "query the built or kept marts", "warehouse or store folder")
     sql.add_argument("statement")
     sql.add_argument("--feeds", help="folder of input tables, to offer the views over them too")
-    for reader in (build, sql):
+    for reader in (build, publish, sql):
         reader.add_argument("--csv", action="store_true", help="read raw_*.csv, not raw_*.parquet")
+        reader.add_argument("--no-log-position", action="store_true", help="the CSV lacks _sdc_lsn")
+        reader.add_argument("--no-line-breaks", action="store_true", help="no CSV field holds any")
 
     command("show", _show, "read a table of a store", "store folder").add_argument("table")
     command("compact", _compact, "merge table parts and list the unused folders", "store folder")
@@ -192,7 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     step.add_argument("job", choices=STEPS)
     step.add_argument("--run", type=int, required=True, help="number of this run, from 1")
     step.add_argument("--until", type=datetime.fromisoformat, help="this run's cutoff")
-    step.add_argument("--since", type=datetime.fromisoformat, help="the previous run's cutoff")
+    step.add_argument("--publish", action="store_true", help="name its models in the catalog")
+    for naming in (publish, sql, step):
+        naming.add_argument("--prefix", default="", help="put before the layers' database names")
 
     stream = command("stream", _stream, "take in landed files", "parent of the raw_* folders")
     stream.add_argument("job", choices=STREAMS)

@@ -5,7 +5,8 @@ a late approval changes the flags on every row of its claim. So rows are stored
 line that they came from, and a batch replaces the rows of exactly the records that it affects.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,80 +14,111 @@ from pyspark.sql import functions as F
 from changeledger.feeds import CLAIMS, LINES, Feed
 from changeledger.functions.clocks import SOURCE_CLOCK, Clock
 from changeledger.functions.columns import named
-from changeledger.incremental.runs import Run, schedule
-from changeledger.operators.joins import stack, with_key_in
+from changeledger.incremental.runs import Arrivals, Run, schedule
+from changeledger.operators.joins import stack
 from changeledger.operators.merges import merge_rows
-from changeledger.operators.skew import heavy_keys
 from changeledger.operators.versions import narrow
 from changeledger.plans import audit
 from changeledger.plans.claims import first_approvals
 from changeledger.plans.marts import AUDIT_LOG
 from changeledger.plans.staging import for_each_feed
 from changeledger.runtime import materialize
+from changeledger.sources.keys import Keys
 from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import RawFeeds, read_feeds
 
 _APPROVALS = "first_approvals"
+_AUDITED = {
+    CLAIMS: ("claim_id", *audit.CLAIM_FIELDS),
+    LINES: ("line_item_id", "claim_id", *audit.LINE_FIELDS),
+}
 
 
-def audited_columns(claims: DataFrame, lines: DataFrame) -> RawFeeds:
-    """Both feeds, reduced to what the audit log is computed from."""
-    return {
-        CLAIMS: narrow(claims, "claim_id", *audit.CLAIM_FIELDS),
-        LINES: narrow(lines, "line_item_id", "claim_id", *audit.LINE_FIELDS),
-    }
+@dataclass(frozen=True)
+class StoredVersions:
+    """Where a job keeps the versions that it audits, and how they read as rows of their feed."""
 
+    table: Callable[[Feed], str]
+    as_feed_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    clock: Clock = SOURCE_CLOCK
 
-def remember_versions(tables: Tables, batch: RawFeeds) -> tuple[RawFeeds, RawFeeds]:
-    """Store a batch; return it as stored, and all versions seen so far."""
-    names = {feed: f"seen_{feed.entity}" for feed in batch}
-    new = for_each_feed(batch, lambda feed, rows: tables.append(names[feed], rows))
-    return dict(zip(batch, new)), {feed: tables.read(name) for feed, name in names.items()}
+
+SEEN_VERSIONS = StoredVersions(lambda feed: f"seen_{feed.entity}")
+
+
+def audited_columns(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The claim or line feed, reduced to what the audit log is computed from."""
+    return narrow(rows, *_AUDITED[feed])
+
+
+def remember_versions(tables: Tables, batch: RawFeeds) -> RawFeeds:
+    """Add a batch to `SEEN_VERSIONS` and return it as stored."""
+    stored = for_each_feed(
+        batch, lambda feed, rows: tables.append(SEEN_VERSIONS.table(feed), rows, feed.key)
+    )
+    return dict(zip(batch, stored))
 
 
 def repair_log(
     tables: Tables,
     name: str,
     new: RawFeeds,
-    seen: RawFeeds,
-    clock: Clock = SOURCE_CLOCK,
+    stored: StoredVersions = SEEN_VERSIONS,
     line_changes: Collection[str] = audit.LINE_CHANGES,
     keep: Column | None = None,
 ) -> None:
-    """Bring the log `name` in line with `seen`, of which only the versions in `new` are new to it.
+    """Bring the log `name` in line with the `stored` versions, of which `new` were just added.
 
     A line is recomputed if it has a new version or ever belonged to a claim whose first approval
     moved. A claim with very many lines is therefore not redone whenever one of them changes.
     `keep` restricts the log to some of its rows.
     """
-    approvals = first_approvals(new[CLAIMS], clock)
+    approvals = first_approvals(stored.as_feed_rows(new[CLAIMS]), stored.clock)
     moved = merge_rows(tables, _APPROVALS, approvals, "claim_id", earliest=["first_approved_at"])
-    is_first_batch = name not in tables
-    causes = [*new.items(), (LINES, with_key_in(seen[LINES], moved, "claim_id"))]
-    affected = stack(_sources(feed, rows) for feed, rows in causes).distinct()
-    if not is_first_batch:
-        affected = materialize(affected)
 
-    def recompute(feed: Feed, versions: DataFrame) -> DataFrame:
+    def affected_versions(feed: Feed, rows: DataFrame) -> DataFrame:
+        if feed == LINES and not (claims := Keys(moved, "claim_id", distinct=True)).is_empty:
+            carried = tables.mentions(stored.table(LINES), claims)
+            rows = materialize(stack([rows, carried]).select(feed.key).distinct())
+            keys = Keys(rows, feed.key, distinct=True)
+        else:
+            keys = Keys(rows, feed.key)
+        return materialize(tables.read(stored.table(feed), keys=keys))
+
+    def changes(feed: Feed, versions: DataFrame) -> DataFrame:
         tracked = audit.CLAIM_CHANGES if feed == CLAIMS else line_changes
-        histories = versions if is_first_batch else _versions_of(affected, feed, versions)
-        return audit.entity_changes(histories, feed, tracked, clock, heavy_keys(versions, feed.key))
+        return audit.entity_changes(stored.as_feed_rows(versions), feed, tracked, stored.clock)
+
+    histories, approvals = {feed: new[feed] for feed in _AUDITED}, moved
+    if name in tables:
+        histories = dict(zip(histories, for_each_feed(histories, affected_versions)))
+        named_claims = stack(rows.select("claim_id") for rows in histories.values())
+        approvals = tables.read(_APPROVALS, keys=Keys(named_claims, "claim_id"))
 
-    rows = audit.flag_changes(stack(for_each_feed(seen, recompute)), tables.read(_APPROVALS))
+    rows = audit.flag_changes(stack(for_each_feed(histories, changes)), approvals)
+    affected = stack(_sources(feed, rows) for feed, rows in histories.items()).distinct()
     tables.replace_keys(name, rows if keep is None else rows.where(keep), affected)
 
 
-def apply_audit_batch(store: Store, run: Run, claims: DataFrame, lines: DataFrame) -> None:
-    """Apply the run's batch to the stored log.
+def audit_arrivals(tables: Tables, arrivals: dict[Feed, Arrivals]) -> None:
+    """Apply the deliveries that the stored log has not seen. Each repeat of a row is one."""
 
-    Repeated deliveries count in the log, so each delivered row must be in exactly one batch.
-    """
+    def unseen(feed: Feed, found: Arrivals) -> DataFrame:
+        fresh = audited_columns(found.fresh, feed)
+        if not found.reopened_days:
+            return fresh
+        delivered = audited_columns(found.reopened(found.visible), feed)
+        seen = found.reopened(tables.read(SEEN_VERSIONS.table(feed), or_empty_like=fresh))
+        return fresh.unionByName(delivered.exceptAll(seen))
+
+    batch = {feed: unseen(feed, arrivals[feed]) for feed in _AUDITED}
+    repair_log(tables, AUDIT_LOG, remember_versions(tables, batch))
 
-    def work(tables: Tables) -> None:
-        batch = audited_columns(run.batch(claims), run.batch(lines))
-        repair_log(tables, AUDIT_LOG, *remember_versions(tables, batch))
 
-    run.apply(store, work, may_overlap=False)
+def apply_audit_batch(store: Store, run: Run, claims: DataFrame, lines: DataFrame) -> None:
+    """Apply what is new in the feeds, up to the run's cutoff, to the stored log."""
+    raw = {CLAIMS: claims, LINES: lines}
+    store.apply(lambda tables: audit_arrivals(tables, run.take_in_all(tables, raw)), run.number)
 
 
 def read_audit_log(store: Store) -> DataFrame:
@@ -105,8 +137,3 @@ def run_incremental_audit_log(
 
 def _sources(feed: Feed, rows: DataFrame) -> DataFrame:
     return rows.select(*named(entity_type=F.lit(audit.ENTITY_TYPES[feed]), source_id=feed.key))
-
-
-def _versions_of(sources: DataFrame, feed: Feed, versions: DataFrame) -> DataFrame:
-    keys = sources.where(F.col("entity_type") == audit.ENTITY_TYPES[feed])
-    return with_key_in(versions, keys.withColumnRenamed("source_id", feed.key), feed.key)

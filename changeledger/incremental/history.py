@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from changeledger.feeds import CLAIMS, DELETED_AT, EXTRACTED_AT, LINES, LSN, UPDATED_AT, Feed
 from changeledger.functions.clocks import EXTRACTION_CLOCK, is_tombstone
-from changeledger.incremental.audit_repair import read_audit_log, repair_log
-from changeledger.incremental.runs import Run, schedule
-from changeledger.operators.merges import append_unseen
-from changeledger.operators.versions import close_intervals
+from changeledger.incremental.audit_repair import StoredVersions, read_audit_log, repair_log
+from changeledger.incremental.runs import Arrivals, Run, schedule
+from changeledger.plans import views
 from changeledger.plans.marts import AUDIT_LOG
 from changeledger.plans.staging import for_each_feed
 from changeledger.sources.store import Store, Tables
-from changeledger.sources.tables import read_feed, read_feeds
+from changeledger.sources.tables import RawFeeds, read_feed, read_feeds
 from changeledger.sources.warehouse import INTERMEDIATE, Warehouse
 
 
@@ -35,6 +34,27 @@ def as_history_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def append_versions(tables: Tables, run: Run, feed: Feed, arrivals: Arrivals) -> DataFrame:
+    """Append the versions that the stored history lacks, once each, and return them."""
+    name, versions = history_name(feed), as_history_rows(arrivals.batch, feed).distinct()
+    if arrivals.reopened_days:
+        stored = arrivals.reopened(tables.read(name, or_empty_like=versions), "valid_from")
+        unseen = versions.join(stored, [feed.key, "valid_from", LSN], "left_anti")
+        versions = unseen.select(versions.columns)
+    return tables.append(name, versions.withColumn("run_number", F.lit(run.number)), feed.key)
+
+
+def append_all_and_audit(tables: Tables, run: Run, arrivals: dict[Feed, Arrivals]) -> None:
+    """Append to the history of each feed, and bring the log of claims and lines up to date.
+
+    The log is timed by extraction, so an old version that arrives late shows as a change back.
+    """
+    raw: RawFeeds = {feed: found.visible for feed, found in arrivals.items()}
+    new = for_each_feed(raw, lambda feed, _: append_versions(tables, run, feed, arrivals[feed]))
+    stored = StoredVersions(history_name, _as_feed_rows, EXTRACTION_CLOCK)
+    repair_log(tables, AUDIT_LOG, dict(zip(raw, new)), stored)
+
+
 def append_history(
     store: Store, run: Run, rows: DataFrame, feed: Feed, full_rebuild: bool = False
 ) -> None:
@@ -43,41 +63,28 @@ def append_history(
     def work(tables: Tables) -> None:
         if full_rebuild:
             tables.forget(history_name(feed))
-        _append(tables, run, feed, rows)
-
-    run.apply(store, work)
+            run.forget(tables, feed)
+        append_versions(tables, run, feed, run.take_in(tables, feed, rows))
 
+    store.apply(work, run.number)
 
-def with_intervals(history: DataFrame, feed: Feed) -> DataFrame:
-    """A stored history with `valid_to` and `version_number`. The open row is the current state."""
-    order = ["valid_from", UPDATED_AT, LSN]
-    version = [UPDATED_AT, "valid_from", "valid_to", LSN, "version_number", "is_deleted"]
-    closed = close_intervals(history, feed.key, order, number_as="version_number")
-    return closed.select(*feed.record_columns, *version)
 
+def publish_intervals(warehouse: Warehouse, store: Store, feed: Feed, model: str) -> str:
+    """Publish a lasting view of a stored history with `valid_to` and `version_number`.
 
-def append_and_publish(warehouse: Warehouse, run: Run, rows: DataFrame, feed: Feed) -> DataFrame:
-    """Append a run, and move the view `int_<entity>_intervals` on to include it."""
-    store = warehouse.store(history_name(feed))
-    append_history(store, run, rows, feed)
-    intervals = with_intervals(store.read(history_name(feed)), feed)
-    return warehouse.publish_view(INTERMEDIATE, f"int_{feed.entity}_intervals", intervals)
+    It shows every later append by itself, and its open rows are the current state.
+    """
+    (history,) = warehouse.follow(store, history_name(feed))
+    return warehouse.define_view(INTERMEDIATE, model, views.extraction_intervals(history, feed))
 
 
 def append_and_audit(store: Store, run: Run, claims: DataFrame, lines: DataFrame) -> None:
-    """Append to both histories and bring their audit log up to date, in one commit.
-
-    The log is timed by extraction, so an old version that arrives late shows as a change back.
-    """
-    raw = {CLAIMS: claims, LINES: lines}
+    """Append to both histories and bring their audit log up to date, in one commit."""
 
     def work(tables: Tables) -> None:
-        appended = for_each_feed(raw, lambda feed, rows: _append(tables, run, feed, rows))
-        new = {feed: _as_feed_rows(rows) for feed, rows in zip(raw, appended)}
-        seen = {feed: _as_feed_rows(tables.read(history_name(feed))) for feed in raw}
-        repair_log(tables, AUDIT_LOG, new, seen, EXTRACTION_CLOCK)
+        append_all_and_audit(tables, run, run.take_in_all(tables, {CLAIMS: claims, LINES: lines}))
 
-    run.apply(store, work)
+    store.apply(work, run.number)
 
 
 def run_incremental_claim_history(
@@ -95,9 +102,12 @@ def run_incremental_line_intervals(
 ) -> DataFrame:
     """Append line versions run by run, and serve their validity intervals from a view."""
     warehouse, lines = Warehouse.at(spark, output), read_feed(spark, data_dir, LINES)
-    for run in schedule():
-        intervals = append_and_publish(warehouse, run, lines, LINES)
-    return intervals
+    store, (first, *later) = warehouse.store(history_name(LINES)), schedule()
+    append_history(store, first, lines, LINES)
+    view = publish_intervals(warehouse, store, LINES, f"int_{LINES.entity}_intervals")
+    for run in later:
+        append_history(store, run, lines, LINES)
+    return spark.table(view)
 
 
 def run_incremental_history_audit(
@@ -110,12 +120,6 @@ def run_incremental_history_audit(
     return read_audit_log(store)
 
 
-def _append(tables: Tables, run: Run, feed: Feed, rows: DataFrame) -> DataFrame:
-    versions = as_history_rows(run.visible(rows), feed).withColumn("run_number", F.lit(run.number))
-    identity = [feed.key, "valid_from", LSN]
-    return append_unseen(tables, history_name(feed), versions, identity, time="valid_from")
-
-
 def _as_feed_rows(history: DataFrame) -> DataFrame:
     extracted_at = F.col("valid_from")
     return history.withColumns(

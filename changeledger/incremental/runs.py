@@ -1,61 +1,115 @@
-"""Scheduled runs, and the rows that each of them works on."""
+"""Scheduled runs, and the rows that each of them works on.
 
-from collections.abc import Callable, Sequence
+The store decides what is new to a run, not the caller. It remembers the latest time that it has
+seen of each feed, and a count and a checksum per day. So no row is skipped for landing late or
+tying with a cutoff, and none is applied twice because a run was started again or left open-ended.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeledger.feeds import EXTRACTED_AT
-from changeledger.functions.clocks import instant
-from changeledger.sources.store import Store, Tables
+from changeledger.feeds import EXTRACTED_AT, TIME, Feed
+from changeledger.functions.clocks import day_of, instant
+from changeledger.plans.staging import for_each_feed
+from changeledger.sources.store import Tables
+from changeledger.sources.tables import RawFeeds
 
 # The cutoffs at which the `run_` functions catch up with a feed before taking in the rest of it.
 CATCH_UP_CUTOFFS = (datetime(2025, 7, 1), datetime(2025, 11, 1), datetime(2025, 11, 12))
 
+_UNDATED = "undated"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """What a run finds in a feed, given `seen_until`, the latest `time` that earlier runs saw."""
+
+    visible: DataFrame
+    time: str
+    seen_until: str | None
+    reopened_days: Sequence[str]
+    """The days whose rows up to `seen_until` are no longer the ones that the last run saw."""
+
+    @property
+    def fresh(self) -> DataFrame:
+        """The rows that are certainly new."""
+        if self.seen_until is None:
+            return self.visible.where(F.isnotnull(self.time))
+        return self.visible.where(F.col(self.time) > F.lit(self.seen_until).cast(TIME))
+
+    @property
+    def batch(self) -> DataFrame:
+        """All new rows and perhaps some known ones, for merges that are unharmed by repeats."""
+        if not self.reopened_days:
+            return self.fresh
+        return self.fresh.unionByName(self.reopened(self.visible))
+
+    def reopened(self, rows: DataFrame, time: str | None = None) -> DataFrame:
+        """Those of `rows` that lie on the reopened days and are not fresh."""
+        time = F.col(time or self.time)
+        wanted = time.isNull() if _UNDATED in self.reopened_days else F.lit(False)
+        if days := sorted(set(self.reopened_days) - {_UNDATED}):
+            last = min(self.seen_until, f"{days[-1]} 23:59:59.999999")
+            # The range adds nothing to the list of days, except that scans can skip files by it.
+            in_range = time.between(F.lit(days[0]).cast(TIME), F.lit(last).cast(TIME))
+            wanted |= in_range & day_of(time).cast("string").isin(days)
+        return rows.where(wanted)
+
 
 @dataclass(frozen=True)
 class Run:
     """One run of a job. A store applies each `number` once, so a run can safely be repeated.
 
-    `until` is the run's cutoff, included; None takes everything. `since` is the cutoff of the run
-    before. It spares the job the rows up to there, and so promises that all of those had landed.
+    `until` is the run's cutoff, included; None takes everything.
     """
 
     number: int
     until: datetime | None = None
-    since: datetime | None = None
 
     def visible(self, rows: DataFrame, time: str = EXTRACTED_AT) -> DataFrame:
         """All rows up to the cutoff. Rows without a time wait for a run that has no cutoff."""
         return rows if self.until is None else rows.where(F.col(time) <= instant(self.until))
 
-    def batch(self, rows: DataFrame, time: str = EXTRACTED_AT) -> DataFrame:
-        """The visible rows that the run before could not see."""
+    def take_in(
+        self, tables: Tables, feed: Feed, rows: DataFrame, time: str = EXTRACTED_AT
+    ) -> Arrivals:
+        """Compare the feed as it stands with the store's record of it, and bring that up to date.
+
+        This reads three columns of the feed and shuffles one row per day and task. Old days may be
+        left out of `rows` to save even that; whatever is left out counts as not landed yet.
+        """
         visible = self.visible(rows, time)
-        if self.since is None:
-            return visible
-        return visible.where(F.isnull(time) | (F.col(time) > instant(self.since)))
+        seen = tables.notes.get(feed.table, {"until": None, "days": {}})
+        day = F.coalesce(day_of(time).cast("string"), F.lit(_UNDATED))
+        is_known = F.isnull(time) | (F.col(time) <= F.lit(seen["until"]).cast(TIME))
+        checksum = F.sum(F.xxhash64(*feed.identity).cast("decimal(28,0)"))
+        tallies = visible.groupBy(day, is_known).agg(
+            F.count("*"), checksum, F.max(time).cast("string")
+        )
 
-    def apply(
-        self, store: Store, work: Callable[[Tables], object], may_overlap: bool = True
-    ) -> None:
-        """Commit `work` as this run, unless its batch fails to join up with that of the last."""
+        days, reopened, latest = {}, [], seen["until"]
+        for name, known, count, total, last in tallies.collect():
+            if known and seen["days"].get(name) != [count, int(total)]:
+                reopened.append(name)
+            so_far = days.get(name, [0, 0])
+            days[name] = [so_far[0] + count, so_far[1] + int(total)]
+            latest = max(filter(None, [latest, last]), default=None)
+        tables.notes[feed.table] = {"until": latest, "days": days}
+        return Arrivals(visible, time, seen["until"], reopened)
 
-        def checked(tables: Tables) -> None:
-            if noted := tables.notes.get("until"):
-                last, since = datetime.fromisoformat(noted), self.since or datetime.min
-                if since > last or (since < last and not may_overlap):
-                    raise ValueError(f"run {self.number} must continue from {last}")
-            tables.notes["until"] = self.until and self.until.isoformat()
-            work(tables)
+    def take_in_all(self, tables: Tables, raw: RawFeeds) -> dict[Feed, Arrivals]:
+        found = for_each_feed(raw, lambda feed, rows: self.take_in(tables, feed, rows))
+        return dict(zip(raw, found))
 
-        store.apply(checked, self.number)
+    def forget(self, tables: Tables, feed: Feed) -> None:
+        """Make the whole feed new to this run, for a rebuild."""
+        tables.notes.pop(feed.table, None)
 
 
 def schedule(cutoffs: Sequence[datetime] = CATCH_UP_CUTOFFS) -> list[Run]:
     """One run per cutoff, and a last one for everything after."""
-    bounds = pairwise([None, *cutoffs, None])
-    return [Run(number, until, since) for number, (since, until) in enumerate(bounds, start=1)]
+    return [Run(number, until) for number, until in enumerate([*cutoffs, None], start=1)]

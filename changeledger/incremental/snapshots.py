@@ -4,20 +4,20 @@ A run captures one version per key, so whatever happened between two runs is los
 carries every change, `incremental.history` keeps them all.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from changeledger.feeds import CLAIMS, EMPLOYEES, EXTRACTED_AT, LINES, LSN, UPDATED_AT, Feed
 from changeledger.functions.clocks import is_tombstone
-from changeledger.incremental.audit_repair import read_audit_log, repair_log
-from changeledger.incremental.runs import Run, schedule
+from changeledger.incremental.audit_repair import StoredVersions, read_audit_log, repair_log
+from changeledger.incremental.runs import Arrivals, Run, schedule
 from changeledger.operators.merges import take_snapshot
 from changeledger.operators.versions import first_deliveries
-from changeledger.plans.intermediate import history_columns
+from changeledger.plans import views
 from changeledger.plans.marts import AUDIT_LOG
 from changeledger.plans.staging import for_each_feed
+from changeledger.sources.keys import Keys
 from changeledger.sources.store import Store, Tables
-from changeledger.sources.tables import read_feed, read_feeds
+from changeledger.sources.tables import RawFeeds, read_feed, read_feeds
 from changeledger.sources.warehouse import INTERMEDIATE, Warehouse
 
 
@@ -25,21 +25,41 @@ def snapshot_name(feed: Feed) -> str:
     return f"snap_{feed.entity}"
 
 
+def capture(tables: Tables, run: Run, feed: Feed, arrivals: Arrivals) -> DataFrame:
+    """Merge the current version of every key that has new rows; return the rows opened."""
+    rows = arrivals.fresh
+    if arrivals.reopened_days:
+        # Whether a row that landed late is the current one depends on the key's other rows.
+        late = Keys(arrivals.reopened(arrivals.visible), feed.key)
+        rows = rows.unionByName(late.select(arrivals.visible))
+    return take_snapshot(tables, snapshot_name(feed), rows, feed.key, run.number)
+
+
+def capture_all_and_audit(tables: Tables, run: Run, arrivals: dict[Feed, Arrivals]) -> RawFeeds:
+    """Snapshot each feed, extend the log of claims and lines, and return the rows opened."""
+    raw = {feed: found.visible for feed, found in arrivals.items()}
+    opened = for_each_feed(raw, lambda feed, _: capture(tables, run, feed, arrivals[feed]))
+    captured = dict(zip(raw, opened))
+    repair_log(tables, AUDIT_LOG, captured, StoredVersions(snapshot_name))
+    return captured
+
+
 def snapshot_feed(store: Store, run: Run, rows: DataFrame, feed: Feed) -> None:
     """Merge the state of a feed at the run's cutoff into its stored snapshot."""
-    run.apply(store, lambda tables: _capture(tables, run, feed, rows))
+
+    def work(tables: Tables) -> None:
+        capture(tables, run, feed, run.take_in(tables, feed, rows))
+
+    store.apply(work, run.number)
 
 
 def snapshot_and_audit(store: Store, run: Run, claims: DataFrame, lines: DataFrame) -> None:
     """Snapshot claims and lines, and extend the audit log by what was captured, in one commit."""
-    raw = {CLAIMS: claims, LINES: lines}
 
     def work(tables: Tables) -> None:
-        captured = for_each_feed(raw, lambda feed, rows: _capture(tables, run, feed, rows))
-        snapshots = {feed: tables.read(snapshot_name(feed)) for feed in raw}
-        repair_log(tables, AUDIT_LOG, dict(zip(raw, captured)), snapshots)
+        capture_all_and_audit(tables, run, run.take_in_all(tables, {CLAIMS: claims, LINES: lines}))
 
-    run.apply(store, work)
+    store.apply(work, run.number)
 
 
 def read_snapshot(store: Store, feed: Feed) -> DataFrame:
@@ -48,12 +68,10 @@ def read_snapshot(store: Store, feed: Feed) -> DataFrame:
     )
 
 
-def snapshot_as_history(store: Store, feed: Feed) -> DataFrame:
-    """A stored snapshot in the shape of the history models."""
-    # A key has at most one row per run, however busy it is, so this window stays small.
-    number = F.row_number().over(Window.partitionBy(feed.key).orderBy("run_number"))
-    numbered = store.read(snapshot_name(feed)).withColumn("version_number", number.cast("long"))
-    return numbered.select(history_columns(feed))
+def publish_history(warehouse: Warehouse, store: Store, feed: Feed, model: str) -> str:
+    """Publish a lasting view of a stored snapshot in the shape of the history models."""
+    (snapshot,) = warehouse.follow(store, snapshot_name(feed))
+    return warehouse.define_view(INTERMEDIATE, model, views.snapshot_history(snapshot, feed))
 
 
 def missed_changes(store: Store, rows: DataFrame, feed: Feed) -> DataFrame:
@@ -90,8 +108,8 @@ def run_employee_snapshot_history(
     store = warehouse.store(snapshot_name(EMPLOYEES))
     for run in schedule():
         snapshot_feed(store, run, employees, EMPLOYEES)
-    history = snapshot_as_history(store, EMPLOYEES)
-    return warehouse.publish_view(INTERMEDIATE, "int_employees_snapshot_history", history)
+    view = publish_history(warehouse, store, EMPLOYEES, "int_employees_snapshot_history")
+    return spark.table(view)
 
 
 def run_snapshot_audit_log(
@@ -102,8 +120,3 @@ def run_snapshot_audit_log(
     for run in schedule():
         snapshot_and_audit(store, run, *feeds)
     return read_audit_log(store)
-
-
-def _capture(tables: Tables, run: Run, feed: Feed, rows: DataFrame) -> DataFrame:
-    # A key with no row since the last cutoff still has the current version that it had then.
-    return take_snapshot(tables, snapshot_name(feed), run.batch(rows), feed.key, run.number)

@@ -6,11 +6,17 @@ No statement keeps any state: each derives the final table from the whole feed a
 from changeledger.feeds import CLAIMS, EMPLOYEES, LINES, Feed
 from changeledger.plans.sql import (
     AS_EXTRACTED,
+    AUDIT_LOG,
+    CHECKS,
+    CLAIM_FACT,
     DELETED,
+    DIM_EMPLOYEES,
+    DIM_SUPPLIERS,
     LAST_EXTRACTED_FIRST,
     LINES_CURRENT,
     audit_log,
     claim_fact,
+    extracted_by,
     union,
 )
 
@@ -85,3 +91,69 @@ MAINTAINED_CLAIM_FACT = f"""
     FROM (FROM ({_FACT_AFTER_EACH_RUN})
           QUALIFY fact IS DISTINCT FROM lag(fact) OVER (PARTITION BY fact.claim_id ORDER BY run))
     GROUP BY fact.claim_id"""
+
+
+def _overview(versions: dict[Feed, str], log: str, time: str) -> str:
+    """The claim fact with milestones from the kept `versions`, and counts of these and of `log`."""
+    kept = ", ".join(f"kept_{feed.table} AS ({rows})" for feed, rows in versions.items())
+
+    def count(table: str, key: str = "claim_id", only: str = "true") -> str:
+        return f"(SELECT count(*) FROM {table} t WHERE t.{key} = f.{key} AND {only})"
+
+    return f"""
+        WITH {kept}, log AS ({log})
+        SELECT *, {count(f"kept_{CLAIMS.table}")} AS claim_versions,
+               {count(f"kept_{LINES.table}")} AS line_versions,
+               {count(f"kept_{EMPLOYEES.table}", "employee_id")} AS employee_versions,
+               {count("log")} AS audit_rows,
+               {count("log", only="changed_after_first_approval AND NOT is_approved_to_paid")}
+                   AS post_approval_changes
+        FROM ({claim_fact(milestones="kept_{}", time=time)}) f"""
+
+
+LOG_WAREHOUSE = _overview(
+    {feed: f"SELECT DISTINCT * FROM {feed.table}" for feed in (CLAIMS, LINES, EMPLOYEES)},
+    AUDIT_LOG_BY_EXTRACTION,
+    "_sdc_extracted_at",
+)
+SNAPSHOT_WAREHOUSE = _overview(
+    {feed: _captured(feed) for feed in (CLAIMS, LINES, EMPLOYEES)}, SNAPSHOT_AUDIT_LOG, "updated_at"
+)
+
+# Each mart with its statement and what names an offender in it.
+_MARTS = {
+    "dim_employees": (DIM_EMPLOYEES, "[employee_id]"),
+    "dim_suppliers": (DIM_SUPPLIERS, "[supplier_id]"),
+    "fct_expense_claims": (CLAIM_FACT, "[claim_id]"),
+    "fct_expense_claim_audit_log": (AUDIT_LOG, "[entity_type, entity_id]"),
+}
+_FAILS = {
+    "not_null": "{column} IS NULL",
+    "unique": "{column} IN (SELECT {column} FROM {model} GROUP BY ALL HAVING count(*) > 1)",
+    "relationships": "{column} NOT IN (SELECT {column} FROM dim_{parent}s) AND {column} NOT NULL",
+}
+_MART_FAILURES = (
+    "WITH "
+    + ", ".join(f"{name} AS MATERIALIZED ({rows})" for name, (rows, _) in _MARTS.items())
+    + union(
+        f"""SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name,
+                   count(*) AS failures,
+                   coalesce(list(DISTINCT to_json({_MARTS[model][1]})::VARCHAR), []) AS offenders
+            FROM {model}
+            WHERE {_FAILS[check].format(model=model, column=column, parent=column[:-3])}"""
+        for model, column, check in CHECKS
+        if model in _MARTS
+    )
+)
+_FAILURES_BY_RUN = union(
+    f"SELECT {run} AS run_number, * FROM ({extracted_by(cutoff, _MART_FAILURES)})"
+    for run, cutoff in enumerate(["2025-07-01", "2025-11-01", "2025-11-12", "infinity"], start=1)
+)
+
+CHECKS_BY_RUN = f"""
+    SELECT run_number, model, column_name, check_name, failures, failures = 0 AS passed,
+           len(offenders) - len(list_intersect(offenders, earlier)) AS new_offenders,
+           len(earlier) - len(list_intersect(offenders, earlier)) AS cleared_offenders
+    FROM (SELECT *, lag(offenders, 1, []) OVER (
+              PARTITION BY model, column_name, check_name ORDER BY run_number) AS earlier
+          FROM ({_FAILURES_BY_RUN}))"""

@@ -13,15 +13,16 @@ from changeledger.feeds import (
     UPDATED_AT,
     Feed,
 )
-from changeledger.functions.clocks import EXTRACTION_CLOCK
+from changeledger.functions.clocks import EXTRACTION_CLOCK, SOURCE_CLOCK, Clock
 from changeledger.incremental.runs import Run, schedule
-from changeledger.operators.joins import stack, with_key_in
+from changeledger.operators.joins import stack
 from changeledger.operators.merges import merge_rows
 from changeledger.operators.versions import current
 from changeledger.plans import marts
 from changeledger.plans.claims import claim_states, is_awaiting_payment
 from changeledger.plans.intermediate import current_columns
 from changeledger.runtime import in_parallel, materialize
+from changeledger.sources.keys import Keys
 from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import RawFeeds, read_feed, read_feeds
 
@@ -42,10 +43,14 @@ def merge_latest(
     return merge_rows(tables, name, rows, key, EXTRACTION_CLOCK.order(rows), earliest=earliest)
 
 
-def merge_claim_states(tables: Tables, claims: DataFrame, *fields: str) -> DataFrame:
-    """Fold versions into each claim's stored state and milestones; return the changed claims."""
+def batch_states(claims: DataFrame, *fields: str, clock: Clock = SOURCE_CLOCK) -> DataFrame:
+    """The state and the milestones of each claim within a batch, as they are stored."""
     columns = dict.fromkeys([*fields, *EXTRACTION_CLOCK.order(claims)])
-    states = claim_states(claims, *columns).drop("is_awaiting_payment")
+    return claim_states(claims, *columns, clock=clock).drop("is_awaiting_payment")
+
+
+def merge_claim_states(tables: Tables, states: DataFrame) -> DataFrame:
+    """Fold `batch_states` into the stored states and milestones; return the changed claims."""
     return merge_latest(tables, CLAIM_STATES, states, "claim_id", ("approved_at", "paid_at"))
 
 
@@ -57,69 +62,87 @@ def latest_versions(rows: DataFrame, feed: Feed) -> DataFrame:
 def merge_load(
     store: Store, run: Run, rows: DataFrame, feed: Feed, cut_by: str = EXTRACTED_AT
 ) -> None:
-    """Merge the run's load, the rows between its cutoffs in `cut_by`, into a current-state table.
+    """Merge the run's load, what is new up to its cutoff in `cut_by`, into a current-state table.
 
     `inserted_load` records the first load that held a key and `updated_load` the one whose row won.
     """
-    load = F.lit(run.number)
-    latest = latest_versions(run.batch(rows, cut_by), feed).withColumns(
-        {"inserted_load": load, "updated_load": load}
-    )
+    loads = dict.fromkeys(["inserted_load", "updated_load"], F.lit(run.number))
 
     def work(tables: Tables) -> None:
+        batch = run.take_in(tables, feed, rows, cut_by).batch
+        latest = latest_versions(batch, feed).withColumns(loads)
         merge_latest(tables, current_name(feed), latest, feed.key, earliest=("inserted_load",))
 
-    run.apply(store, work)
+    store.apply(work, run.number)
 
 
 def read_current(store: Store, feed: Feed) -> DataFrame:
     return store.read(current_name(feed)).drop(LSN)
 
 
-def apply_fact_batch(
-    store: Store, run: Run, claims: DataFrame, employees: DataFrame, suppliers: DataFrame
+def update_fact(
+    tables: Tables, run: Run, states: DataFrame, employees: DataFrame, suppliers: DataFrame
 ) -> None:
-    """Apply the run's batch of three feeds to both dimensions and the claim fact, in one commit.
+    """Apply `batch_states` and new employee and supplier versions to the dimensions and the fact.
 
     A fact row is rebuilt only if its claim, employee or supplier changed, and written, with the
     run's number as `changed_run`, only if that made a difference to it.
     """
-    people = marts.employee_dimension(run.batch(employees), *_RANKING)
-    firms = marts.supplier_dimension(run.batch(suppliers), *_RANKING)
+    people = marts.employee_dimension(employees, *_RANKING)
+    firms = marts.supplier_dimension(suppliers, *_RANKING)
+    changed = in_parallel(
+        tables.spark,
+        lambda: merge_claim_states(tables, states),
+        lambda: merge_latest(tables, marts.DIM_EMPLOYEES, people, "employee_id"),
+        lambda: merge_latest(tables, marts.DIM_SUPPLIERS, firms, "supplier_id"),
+    )
 
-    def work(tables: Tables) -> None:
-        changed = in_parallel(
+    def fact(claims: DataFrame, *dimensions: DataFrame) -> DataFrame:
+        flagged = claims.withColumn("is_awaiting_payment", is_awaiting_payment())
+        return marts.claim_fact(flagged, *dimensions)
+
+    if marts.CLAIM_FACT in tables:
+        by_feed = dict(zip((CLAIMS, EMPLOYEES, SUPPLIERS), changed))
+        affected = affected_claims(tables, CLAIM_STATES, by_feed)
+        claims = materialize(tables.read(CLAIM_STATES, keys=affected))
+        dimensions = in_parallel(
             tables.spark,
-            lambda: merge_claim_states(tables, run.batch(claims), *marts.FACT_FIELDS),
-            lambda: merge_latest(tables, marts.DIM_EMPLOYEES, people, "employee_id"),
-            lambda: merge_latest(tables, marts.DIM_SUPPLIERS, firms, "supplier_id"),
+            lambda: tables.read(marts.DIM_EMPLOYEES, keys=Keys(claims, "employee_id")),
+            lambda: tables.read(marts.DIM_SUPPLIERS, keys=Keys(claims, "supplier_id")),
         )
-        states = tables.read(CLAIM_STATES).withColumn("is_awaiting_payment", is_awaiting_payment())
-        dimensions = tables.read(marts.DIM_EMPLOYEES), tables.read(marts.DIM_SUPPLIERS)
-        if marts.CLAIM_FACT in tables:
-            affected = affected_claims(states, dict(zip((CLAIMS, EMPLOYEES, SUPPLIERS), changed)))
-            rebuilt = marts.claim_fact(with_key_in(states, affected, "claim_id"), *dimensions)
-            before = with_key_in(tables.read(marts.CLAIM_FACT), affected, "claim_id")
-            updates = rebuilt.subtract(before.drop("changed_run"))
-        else:
-            updates = marts.claim_fact(states, *dimensions)
-        stamped = updates.withColumn("changed_run", F.lit(run.number))
-        tables.upsert(marts.CLAIM_FACT, stamped, "claim_id")
-
-    run.apply(store, work)
-
-
-def affected_claims(claims: DataFrame, changed: RawFeeds) -> DataFrame:
-    """The ids of the stored `claims` that changed or name a changed employee or supplier.
-
-    `changed` has one row per changed key of each feed. Only key columns are read, and the ids are
-    written out, so that Spark knows how few they are when it joins them to a large table.
+        before = tables.read(marts.CLAIM_FACT, keys=affected).drop("changed_run")
+        updates = fact(claims, *dimensions).subtract(before)
+    else:
+        updates = fact(*changed)
+    stamped = updates.withColumn("changed_run", F.lit(run.number))
+    tables.upsert(marts.CLAIM_FACT, stamped, "claim_id")
+
+
+def apply_fact_batch(
+    store: Store, run: Run, claims: DataFrame, employees: DataFrame, suppliers: DataFrame
+) -> None:
+    """Apply what is new in three feeds to both dimensions and the claim fact, in one commit."""
+
+    def work(tables: Tables) -> None:
+        new = run.take_in_all(tables, {CLAIMS: claims, EMPLOYEES: employees, SUPPLIERS: suppliers})
+        states = batch_states(new[CLAIMS].batch, *marts.FACT_FIELDS)
+        update_fact(tables, run, states, new[EMPLOYEES].batch, new[SUPPLIERS].batch)
+
+    store.apply(work, run.number)
+
+
+def affected_claims(tables: Tables, claims: str, changed: RawFeeds) -> Keys:
+    """The claims of the stored table `claims` that changed or name a changed employee or supplier.
+
+    `changed` has one row per changed key of each feed. Only key columns are read.
     """
     through_parents = (
-        with_key_in(claims, rows, feed.key) for feed, rows in changed.items() if feed != CLAIMS
+        tables.mentions(claims, Keys(rows, feed.key, distinct=True))
+        for feed, rows in changed.items()
+        if feed != CLAIMS
     )
     ids = stack(rows.select("claim_id") for rows in (changed[CLAIMS], *through_parents))
-    return materialize(ids.distinct())
+    return Keys(materialize(ids.distinct()), "claim_id", distinct=True)
 
 
 def run_incremental_line_merge(

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.feeds import TIME, UPDATED_AT
-from changeledger.functions.clocks import day_of
 from changeledger.functions.columns import (
     Key,
     as_tuple,
@@ -22,6 +21,8 @@ from changeledger.functions.columns import (
 )
 from changeledger.operators.changes import emit
 from changeledger.operators.versions import current
+from changeledger.runtime import materialize
+from changeledger.sources.keys import Keys
 from changeledger.sources.store import Tables
 
 
@@ -46,7 +47,8 @@ def merge_rows(
     def rank(columns: Sequence[str], side: str = "") -> Column:
         return as_tuple(*(side + column for column in columns))
 
-    key = key_names(key)
+    key, rows = key_names(key), materialize(rows)
+    stored = tables.read(name, keys=Keys(rows, key[0], distinct=len(key) == 1))
     wins = F.isnull("_stored")
     if greatest:
         wins |= rank(greatest) > rank(greatest, "_stored.")
@@ -55,7 +57,7 @@ def merge_rows(
 
     if not earliest:
         # Nothing of a beaten row survives, so its rank is all that has to be read.
-        compared = _beside_stored(rows, tables.read(name), key, [*greatest, *least])
+        compared = _beside_stored(rows, stored, key, [*greatest, *least])
         return tables.upsert(name, compared.where(wins).drop("_stored"), key)
 
     values = [column for column in rows.columns if column not in key]
@@ -64,35 +66,10 @@ def merge_rows(
     for column in earliest:
         merged[column] = F.least(column, f"_stored.{column}")
         changes = changes | differs(merged[column], f"_stored.{column}")
-    changed = _beside_stored(rows, tables.read(name), key, values).where(changes)
+    changed = _beside_stored(rows, stored, key, values).where(changes)
     return tables.upsert(name, changed.withColumns(merged).drop("_stored"), key)
 
 
-def append_unseen(
-    tables: Tables, name: str, rows: DataFrame, identity: list[str], time: str
-) -> DataFrame:
-    """Append the rows whose `identity` is not stored yet, once each, and return them.
-
-    Rows with the same identity must be copies. Comparing identities, and not `time` against a high
-    water mark, means that no row is lost for landing late or tying with the last one stored.
-
-    Comparing all of them on every run would shuffle the whole feed. So each run notes a count and a
-    checksum per day, and the next compares rows only from the first day for which these differ.
-    """
-    checksum = F.sum(F.xxhash64(*identity).cast("decimal(28,0)"))
-    days = rows.groupBy(day_of(time).alias("day")).agg(*named(size=F.count("*"), checksum=checksum))
-    compared_before = tables.read(f"{name}_days") if name in tables else None
-    days = tables.replace(f"{name}_days", days)
-    if compared_before is None:
-        return tables.append(name, rows.distinct())
-
-    (first_day,) = days.subtract(compared_before).agg(F.min("day").cast("string")).first()
-    is_recent = F.col(time) >= F.lit(first_day).cast(TIME)
-    recent = rows.where(is_recent).dropDuplicates(identity)
-    unseen = recent.join(tables.read(name).where(is_recent), identity, "left_anti")
-    return tables.append(name, unseen.select(rows.columns))
-
-
 def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int) -> DataFrame:
     """Merge the current version of each key in `rows` into a snapshot; return the rows opened.
 
@@ -107,7 +84,11 @@ def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int
             "run_number": F.lit(run),
         }
     )
-    open_rows = tables.read(name, or_empty_like=taken).where(F.isnull("valid_to"))
+    if name not in tables:
+        return tables.upsert(name, taken, [key, "run_number"])
+
+    taken = materialize(taken)
+    open_rows = tables.read(name, keys=Keys(taken, key, distinct=True)).where(F.isnull("valid_to"))
     is_later = as_tuple("valid_from") > as_tuple("_stored.valid_from")
     captured = _beside_stored(taken, open_rows, [key], taken.columns).where(
         F.isnull("_stored") | is_later
@@ -120,9 +101,5 @@ def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int
 def _beside_stored(
     rows: DataFrame, stored: DataFrame, key: list[str], columns: Sequence[str]
 ) -> DataFrame:
-    # An outer join cannot broadcast its batch side. The semi-join can, when Spark finds the batch
-    # small, and then only the stored rows that the batch touches are shuffled. Otherwise both joins
-    # and the store's own share one shuffle, because they compare keys in the same way.
-    touched = stored.join(rows.select(prefixed(key, "_new")), same_key(key, "_new"), "left_semi")
-    found = touched.select(*prefixed(key, "_old"), F.struct(*columns).alias("_stored"))
+    found = stored.select(*prefixed(key, "_old"), F.struct(*columns).alias("_stored"))
     return rows.join(found, same_key(key, "_old"), "left").select(*rows.columns, "_stored")

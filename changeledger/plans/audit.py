@@ -29,7 +29,7 @@ from changeledger.operators.changes import (
 from changeledger.operators.joins import lookup, stack
 from changeledger.operators.skew import HeavyKeys
 from changeledger.plans.claims import APPROVED, PAID, first_approvals
-from changeledger.plans.staging import for_each_feed, label_feed
+from changeledger.plans.staging import UNSAMPLED, HeavyByFeed, for_each_feed, label_feed
 from changeledger.runtime import in_parallel
 from changeledger.sources.tables import RawFeeds, read_feed, read_raw
 
@@ -101,12 +101,13 @@ def claim_and_line_changes(
     lines: DataFrame,
     clock: Clock = SOURCE_CLOCK,
     line_changes: Collection[str] = LINE_CHANGES,
+    heavy: HeavyByFeed = UNSAMPLED,
 ) -> DataFrame:
     return stack(
         in_parallel(
             claims.sparkSession,
-            partial(entity_changes, claims, CLAIMS, CLAIM_CHANGES, clock),
-            partial(entity_changes, lines, LINES, line_changes, clock),
+            partial(entity_changes, claims, CLAIMS, CLAIM_CHANGES, clock, heavy.get(CLAIMS)),
+            partial(entity_changes, lines, LINES, line_changes, clock, heavy.get(LINES)),
         )
     )
 
@@ -139,12 +140,13 @@ def audit_log(
     lines: DataFrame,
     clock: Clock = SOURCE_CLOCK,
     line_changes: Collection[str] = LINE_CHANGES,
+    heavy: HeavyByFeed = UNSAMPLED,
 ) -> DataFrame:
     """One row per changed field, added line or deletion, also for lines without a known claim.
 
     Pass `OWN_LINE_CHANGES` to log a new line once instead of twice.
     """
-    changes = claim_and_line_changes(claims, lines, clock, line_changes)
+    changes = claim_and_line_changes(claims, lines, clock, line_changes, heavy)
     return flag_changes(changes, first_approvals(claims, clock)).select(LOG_COLUMNS)
 
 

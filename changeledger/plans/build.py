@@ -10,11 +10,12 @@ from changeledger.feeds import CLAIMS, DELETED_AT, FEEDS, FEEDS_WITH_HISTORY, LI
 from changeledger.functions.columns import named
 from changeledger.operators.checks import Check, run_checks
 from changeledger.operators.joins import stack
+from changeledger.operators.skew import heavy_keys
 from changeledger.plans import marts
 from changeledger.plans.audit import DELETED, audit_log
 from changeledger.plans.declared_checks import DECLARED_CHECKS, announce_failures
 from changeledger.plans.intermediate import current_state, version_history
-from changeledger.plans.staging import conform, for_each_feed, stage
+from changeledger.plans.staging import UNSAMPLED, HeavyByFeed, conform, for_each_feed, stage
 from changeledger.runtime import in_parallel
 from changeledger.sources.store import Tables
 from changeledger.sources.tables import RawFeeds, read_verified_raw
@@ -22,6 +23,8 @@ from changeledger.sources.warehouse import INTERMEDIATE, MARTS, QUALITY, STAGING
 
 CHECK_REPORT = "check_report"
 
+_KINDS = {STAGING: "view", INTERMEDIATE: "view", MARTS: "table"}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -32,9 +35,18 @@ class Model:
     key: str
     deleted: str = "is_deleted"
 
-    @property
-    def kind(self) -> str:
-        return "table" if self.layer == MARTS else "view"
+    def describe(self, rows: DataFrame, kind: str) -> DataFrame:
+        """One row that counts the model's `rows`, their keys and their deletions."""
+        return rows.agg(
+            *named(
+                layer=F.lit(self.layer),
+                model=F.lit(self.name),
+                kind=F.lit(kind),
+                row_count=F.count("*"),
+                key_count=F.count_distinct(self.key),
+                deleted_count=F.count_if(F.expr(self.deleted)),
+            )
+        )
 
 
 MODELS = (
@@ -48,7 +60,7 @@ MODELS = (
 )
 
 
-def publish_views(warehouse: Warehouse, raw: RawFeeds) -> None:
+def publish_views(warehouse: Warehouse, raw: RawFeeds, heavy: HeavyByFeed = UNSAMPLED) -> None:
     """Publish the staging and intermediate models, which are computed whenever they are read."""
 
     def publish(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -56,27 +68,32 @@ def publish_views(warehouse: Warehouse, raw: RawFeeds) -> None:
         current = current_state(rows, feed)
         warehouse.publish_view(INTERMEDIATE, f"int_{feed.entity}_current", current)
         if feed in FEEDS_WITH_HISTORY:
-            history = version_history(rows, feed)
+            history = version_history(rows, feed, heavy.get(feed))
             warehouse.publish_view(INTERMEDIATE, f"int_{feed.entity}_history", history)
         return warehouse.publish_view(STAGING, f"stg_{feed.entity}", stage(rows, feed))
 
     for_each_feed(raw, publish)
 
 
+def write_marts(tables: Tables, raw: RawFeeds, heavy: HeavyByFeed = UNSAMPLED) -> None:
+    """Replace the four marts."""
+    in_parallel(
+        tables.spark,
+        lambda: marts.write_claim_marts(tables, raw),
+        lambda: tables.replace(marts.AUDIT_LOG, audit_log(raw[CLAIMS], raw[LINES], heavy=heavy)),
+    )
+
+
 def build_models(warehouse: Warehouse, raw: RawFeeds) -> None:
     """Publish all of `MODELS`. The four marts replace their predecessors in a single commit."""
     raw = {feed: conform(rows, feed) for feed, rows in raw.items()}
-
-    def write_marts(tables: Tables) -> None:
-        in_parallel(
-            warehouse.spark,
-            lambda: marts.write_claim_marts(tables, raw),
-            lambda: tables.replace(marts.AUDIT_LOG, audit_log(raw[CLAIMS], raw[LINES])),
-        )
-
-    store = warehouse.store(MARTS)
+    ordered = {feed: raw[feed] for feed in FEEDS_WITH_HISTORY}
+    sampled = for_each_feed(ordered, lambda feed, rows: heavy_keys(rows, feed.key))
+    store, heavy = warehouse.store(MARTS), dict(zip(ordered, sampled))
     in_parallel(
-        warehouse.spark, lambda: publish_views(warehouse, raw), lambda: store.apply(write_marts)
+        warehouse.spark,
+        lambda: publish_views(warehouse, raw, heavy),
+        lambda: store.apply(lambda tables: write_marts(tables, raw, heavy)),
     )
     committed = store.tables()
     for name in marts.CORE_MARTS:
@@ -86,16 +103,7 @@ def build_models(warehouse: Warehouse, raw: RawFeeds) -> None:
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """Count the rows, keys and deletions of every published model."""
     return stack(
-        warehouse.read(model.layer, model.name).agg(
-            *named(
-                layer=F.lit(model.layer),
-                model=F.lit(model.name),
-                kind=F.lit(model.kind),
-                row_count=F.count("*"),
-                key_count=F.count_distinct(model.key),
-                deleted_count=F.count_if(F.expr(model.deleted)),
-            )
-        )
+        model.describe(warehouse.read(model.layer, model.name), _KINDS[model.layer])
         for model in MODELS
     )
 

@@ -56,8 +56,8 @@ def first_version(claims: DataFrame, status: str, *columns: str) -> Column:
     return least_row([*order, *columns], order, reaches(status) & is_dated())
 
 
-def milestone_times() -> dict[str, Column]:
-    return {"approved_at": first_time(APPROVED), "paid_at": first_time(PAID)}
+def milestone_times(clock: Clock = SOURCE_CLOCK) -> dict[str, Column]:
+    return {"approved_at": first_time(APPROVED, clock), "paid_at": first_time(PAID, clock)}
 
 
 def milestones(claims: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def is_awaiting_payment() -> Column:
     return (F.col("latest_status") == APPROVED) & F.isnull("paid_at")
 
 
-def claim_states(claims: DataFrame, *columns: str) -> DataFrame:
-    """One row per claim: `columns` of its current version, its status and its milestones.
+def claim_states(claims: DataFrame, *columns: str, clock: Clock = SOURCE_CLOCK) -> DataFrame:
+    """One row per claim: `columns` of its current version, its status and milestones on `clock`.
 
     The current version and the milestones come out of the same aggregation, so the feed is
     scanned once, reduced before the shuffle and never joined to itself.
@@ -85,7 +85,7 @@ def claim_states(claims: DataFrame, *columns: str) -> DataFrame:
     state = [*columns, *named(latest_status="status", is_deleted=is_tombstone())]
     latest = greatest_row(state, EXTRACTION_CLOCK.order(claims))
     return (
-        per_key(claims, "claim_id", latest=latest, **milestone_times())
+        per_key(claims, "claim_id", latest=latest, **milestone_times(clock))
         .select("claim_id", "latest.*", "approved_at", "paid_at")
         .withColumn("is_awaiting_payment", is_awaiting_payment())
     )

@@ -56,7 +56,8 @@ def announce_failures(report: DataFrame, blocking: Sequence[Check] = ()) -> None
     """Log each failed check in `report`, and raise if any of them is among `blocking`."""
     must_pass = {(check.model, check.column, check.name) for check in blocking}
     blocked = []
-    for model, column, check, failures, _ in report.where("NOT passed").collect():
+    failed = report.where("NOT passed").select("model", "column_name", "check_name", "failures")
+    for model, column, check, failures in failed.collect():
         message = f"{check} check on {model}.{column} found {failures} violations"
         log.warning(message)
         if (model, column, check) in must_pass:

@@ -19,10 +19,11 @@ from changeledger.functions.clocks import EXTRACTION_CLOCK, SOURCE_CLOCK, instan
 from changeledger.functions.columns import differs, named
 from changeledger.operators import versions
 from changeledger.operators.joins import heavy_join_keys, overlay
+from changeledger.operators.skew import HeavyKeys
 from changeledger.plans.staging import all_versions
 from changeledger.runtime import in_parallel
 from changeledger.sources.tables import RawFeeds, read_feed, read_feeds, read_raw
-from changeledger.sources.warehouse import INTERMEDIATE, Warehouse
+from changeledger.sources.warehouse import INTERMEDIATE, through_view
 
 HALF_YEAR_CLOSE = datetime(2025, 6, 30, 18)
 
@@ -41,9 +42,9 @@ def current_state(rows: DataFrame, feed: Feed) -> DataFrame:
     return versions.current(rows, feed.key).select(current_columns(feed))
 
 
-def version_history(rows: DataFrame, feed: Feed) -> DataFrame:
+def version_history(rows: DataFrame, feed: Feed, heavy: HeavyKeys | None = None) -> DataFrame:
     """Every version, with its interval in source time and its number in extraction order."""
-    return versions.history(rows, feed.key).select(history_columns(feed))
+    return versions.history(rows, feed.key, heavy).select(history_columns(feed))
 
 
 def history_with_deletions(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -130,7 +131,7 @@ def run_claims_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current claims as an intermediate view and read them back by name."""
     model = f"int_{CLAIMS.entity}_current"
     rows = run_claims_current(spark, data_dir)
-    return Warehouse.at(spark).publish_view(INTERMEDIATE, model, rows)
+    return through_view(INTERMEDIATE, model, rows)
 
 
 def run_claims_history(spark: SparkSession, data_dir: str) -> DataFrame:

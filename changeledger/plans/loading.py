@@ -15,8 +15,8 @@ from changeledger.plans.marts import CLAIM_FACT
 from changeledger.runtime import cached, in_parallel
 from changeledger.sources import landing
 from changeledger.sources.store import Store, Tables
-from changeledger.sources.tables import RawFeeds, read_feed, read_landed_records, read_raw
-from changeledger.sources.warehouse import MARTS, RAW, STAGING, Warehouse
+from changeledger.sources.tables import RawFeeds, read_feed, read_landed_records, read_verified_raw
+from changeledger.sources.warehouse import MARTS, RAW, STAGING, Warehouse, through_view
 
 QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
@@ -109,14 +109,14 @@ def run_stage_claim_files(
 def run_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from newly landed files to rebuilt, checked marts, and return the claim fact."""
     warehouse = Warehouse.at(spark, output)
-    refresh(warehouse, read_raw(spark, data_dir), read_landed_records(spark, data_dir))
+    refresh(warehouse, read_verified_raw(spark, data_dir), read_landed_records(spark, data_dir))
     return warehouse.read(MARTS, CLAIM_FACT)
 
 
 def run_raw_claims_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the claim feed to the raw layer where it lies, and read it by name."""
     claims = read_feed(spark, data_dir, CLAIMS)
-    return Warehouse.at(spark).publish_view(RAW, CLAIMS.table, claims)
+    return through_view(RAW, CLAIMS.table, claims)
 
 
 def _load(

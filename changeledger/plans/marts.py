@@ -6,17 +6,29 @@ table as read back.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.feeds import CLAIMS, CREATED_AT, EMPLOYEES, LINES, SUPPLIERS, UPDATED_AT
-from changeledger.functions.clocks import day_of
-from changeledger.functions.columns import named
+from changeledger.feeds import (
+    CLAIMS,
+    CREATED_AT,
+    EMPLOYEES,
+    EXTRACTED_AT,
+    LINES,
+    LSN,
+    MONEY,
+    SUPPLIERS,
+    UPDATED_AT,
+)
+from changeledger.functions.clocks import EXTRACTION_CLOCK, day_of, is_tombstone
+from changeledger.functions.columns import differs, named
+from changeledger.operators.changes import emit
 from changeledger.operators.checks import run_checks
 from changeledger.operators.joins import lookup
+from changeledger.operators.sequences import along, previous
 from changeledger.operators.versions import current
 from changeledger.plans.audit import audit_log
-from changeledger.plans.claims import claim_states, milestones
+from changeledger.plans.claims import claim_states, is_spend, milestones
 from changeledger.plans.currency import daily_rates
 from changeledger.plans.declared_checks import DECLARED_CHECKS, MART_KEY_CHECKS, announce_failures
 from changeledger.runtime import in_parallel
@@ -128,6 +140,34 @@ def line_fact(raw: RawFeeds) -> DataFrame:
     return lookup(lines, parents, "claim_id")
 
 
+def spend_movements(claims: DataFrame) -> DataFrame:
+    """Signed postings and reversals, dated by extraction, so that no closed period is restated.
+
+    A live, approved or paid version with a total is a booking. Whenever the booking changes, the
+    old one is reversed and the new one posted, so a claim's movements add up to what is booked.
+    """
+    fields = ["employee_id", "supplier_id", "currency", "status"]
+    is_booked = is_spend("status") & F.isnotnull("total_amount") & ~is_tombstone()
+    booking = F.when(is_booked, F.struct(*fields, "total_amount")).alias("booking")
+    order = EXTRACTION_CLOCK.order(claims)
+    booked = claims.select("claim_id", *order, booking)
+    linked = along(booked, "claim_id", order, before=previous("booking"))
+
+    def movement(name: str, source: str, sign: int) -> Column:
+        amount = (F.col(f"{source}.total_amount") * sign).cast(MONEY)
+        values = {field: f"{source}.{field}" for field in fields}
+        entry = F.struct(*named(movement=F.lit(name), **values, amount=amount))
+        return F.when(F.isnotnull(source), entry)
+
+    return emit(
+        linked.where(differs("booking", "before.booking")),
+        [movement("reversal", "before.booking", -1), movement("posting", "booking", 1)],
+        "claim_id",
+        F.col(EXTRACTED_AT).alias("posted_at"),
+        LSN,
+    )
+
+
 def date_dimension(claims: DataFrame) -> DataFrame:
     """One row per day from the first to the last claim update. Weeks start on Monday, day 1."""
     days = F.sequence(day_of(F.min(UPDATED_AT)), day_of(F.max(UPDATED_AT)))
@@ -205,6 +245,12 @@ def run_line_fact(spark: SparkSession, data_dir: str, output: str | None = None)
     return _publish(line_fact(read_raw(spark, data_dir)), "fct_expense_line_items", output)
 
 
+def run_spend_movements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build and store the postings and reversals of claim spend for the books."""
+    rows = spend_movements(read_feed(spark, data_dir, CLAIMS))
+    return _publish(rows, "fct_spend_movements", output)
+
+
 def run_milestone_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each claim's first approval and first payment as a mart of their own."""
     return _publish(milestones(read_feed(spark, data_dir, CLAIMS)), "fct_claim_milestones", output)

@@ -54,15 +54,17 @@ def first_time(status: str, claims: str = CLAIMS.table, time: str = "updated_at"
                 AND v.status = '{status}' AND v._sdc_deleted_at IS NULL)"""
 
 
-def claim_fact(source: str = "{}", tiebreak: str = "") -> str:
-    claims = source.format(CLAIMS.table)
+def claim_fact(
+    source: str = "{}", tiebreak: str = "", milestones: str = "", time: str = "updated_at"
+) -> str:
+    claims = (milestones or source).format(CLAIMS.table)
     return f"""
         SELECT claim_id, c.employee_id, full_name AS employee_name,
                department AS employee_department, c.supplier_id, supplier_name,
                category AS supplier_category, total_amount, currency, status AS latest_status,
-               submitted_at, c.updated_at, {first_time("approved", claims)} AS approved_at,
-               {first_time("paid", claims)} AS paid_at,
-               if({first_time("paid", claims)} IS NULL, status = 'approved', false)
+               submitted_at, c.updated_at, {first_time("approved", claims, time)} AS approved_at,
+               {first_time("paid", claims, time)} AS paid_at,
+               if({first_time("paid", claims, time)} IS NULL, status = 'approved', false)
                    AS is_awaiting_payment,
                c.is_deleted
         FROM ({current(CLAIMS, source, tiebreak)}) c
@@ -338,13 +340,50 @@ _MODELS = [
 ]
 _WITH_MODELS = "WITH " + ", ".join(f"{name} AS ({rows})" for _, name, rows, _, _ in _MODELS)
 
-PUBLISHED_MODELS = _WITH_MODELS + union(
-    f"""SELECT '{layer}' AS layer, '{name}' AS model,
-               '{"table" if layer == "marts" else "view"}' AS kind, count(*) AS row_count,
-               count(DISTINCT {key}) AS key_count, count(*) FILTER ({deleted}) AS deleted_count
-        FROM {name}"""
-    for layer, name, _, key, deleted in _MODELS
-)
+_RAW_TABLES = [("raw", f.table, None, f.key, DELETED) for f in FEEDS]
+
+
+def _described(models: list[tuple]) -> str:
+    return _WITH_MODELS + union(
+        f"""SELECT '{layer}' AS layer, '{name}' AS model,
+                   '{"table" if layer in ("raw", "marts") else "view"}' AS kind,
+                   count(*) AS row_count, count(DISTINCT {key}) AS key_count,
+                   count(*) FILTER ({deleted}) AS deleted_count
+            FROM {name}"""
+        for layer, name, _, key, deleted in models
+    )
+
+
+def extracted_by(cutoff: str, statement: str) -> str:
+    """`statement` over the rows that were extracted up to `cutoff`."""
+    feeds = (f"{f.table} AS (FROM main.{f.table} WHERE _sdc_extracted_at <= '{cutoff}')" for f in FEEDS)
+    return f"WITH {', '.join(feeds)} FROM ({statement})"
+
+
+PUBLISHED_MODELS = _described(_MODELS)
+
+_CATALOG = _described([*_RAW_TABLES, *_MODELS])
+CATALOG_BY_PHASE = f"""
+    WITH built AS ({extracted_by("2025-11-12", _CATALOG)})
+    SELECT 'built' AS phase, * FROM built
+    UNION ALL SELECT 'loaded', * FROM built WHERE layer = 'marts'
+    UNION ALL SELECT 'loaded', * FROM ({_CATALOG}) WHERE layer <> 'marts'"""
+
+SPEND_MOVEMENTS = f"""
+    WITH booked AS (
+        SELECT *, if(status IN ('approved', 'paid') AND total_amount IS NOT NULL AND NOT {DELETED},
+                     struct_pack(employee_id, supplier_id, currency, status, total_amount),
+                     NULL) AS booking
+        FROM raw_expense_claims),
+    changed AS (
+        SELECT *, lag(booking) OVER (PARTITION BY claim_id ORDER BY {AS_EXTRACTED}) AS earlier
+        FROM booked QUALIFY booking IS DISTINCT FROM earlier)
+    SELECT claim_id, _sdc_extracted_at AS posted_at, _sdc_lsn, movement, moved.employee_id,
+           moved.supplier_id, moved.currency, moved.status,
+           (sign * moved.total_amount)::DECIMAL(20,2) AS amount
+    FROM (SELECT *, 'posting' AS movement, booking AS moved, 1 AS sign FROM changed
+          UNION ALL SELECT *, 'reversal', earlier, -1 FROM changed)
+    WHERE moved IS NOT NULL"""
 
 _FAILURES = {
     "not_null": "SELECT count(*) - count({column}) FROM {model}",
@@ -352,7 +391,7 @@ _FAILURES = {
                  FROM (SELECT 1 FROM {model} GROUP BY {column} HAVING count({column}) > 1)""",
     "relationships": "SELECT count({column}) FROM {model} ANTI JOIN dim_{parent}s USING ({column})",
 }
-_CHECKS = [
+CHECKS = [
     *((name, key, "not_null") for _, name, _, key, _ in _MODELS),
     *((f"stg_{f.entity}", "_sdc_extracted_at", "not_null") for f in FEEDS),
     *((f"int_{f.entity}_history", "valid_from", "not_null") for f in FEEDS_WITH_HISTORY),
@@ -373,7 +412,7 @@ CHECK_REPORT = _WITH_MODELS + union(
                failures, failures = 0 AS passed
         FROM ({_FAILURES[check].format(model=model, column=column, parent=column[:-3])})
              AS counted(failures)"""
-    for model, column, check in _CHECKS
+    for model, column, check in CHECKS
 )
 
 STAGED_CLAIM_FILES = f"SELECT * EXCLUDE (record_id) FROM ({valid_records(CLAIMS)})"

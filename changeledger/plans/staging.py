@@ -1,7 +1,8 @@
 """Staging: every version of every feed, typed, with nothing filtered or deduplicated."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,15 @@ from pyspark.sql import functions as F
 from changeledger.feeds import CLAIMS, EMPLOYEES, LINES, SUPPLIERS, Feed
 from changeledger.functions.columns import named
 from changeledger.operators.joins import stack
+from changeledger.operators.skew import HeavyKeys
 from changeledger.operators.versions import narrow
 from changeledger.runtime import in_parallel, scratch_folder
 from changeledger.sources.tables import RawFeeds, read_csv_feed, read_feed, write_csv_feed
-from changeledger.sources.warehouse import STAGING, Warehouse
+from changeledger.sources.warehouse import STAGING, through_view
+
+# The heavy keys of the feeds that were sampled already. Any other feed is sampled when needed.
+HeavyByFeed = Mapping[Feed, HeavyKeys]
+UNSAMPLED: HeavyByFeed = MappingProxyType({})
 
 
 def conform(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -33,7 +39,7 @@ def label_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.select(*named(feed=F.lit(feed.table), entity_id=feed.key), *others)
 
 
-def for_each_feed(raw: RawFeeds, build: Callable[[Feed, DataFrame], DataFrame]) -> list[DataFrame]:
+def for_each_feed[T](raw: RawFeeds, build: Callable[[Feed, DataFrame], T]) -> list[T]:
     """Build one result per feed, concurrently, as building may sample a feed for heavy keys."""
     spark = next(iter(raw.values())).sparkSession
     return in_parallel(spark, *(partial(build, feed, rows) for feed, rows in raw.items()))
@@ -73,4 +79,4 @@ def run_line_csv_export(spark: SparkSession, data_dir: str, output: str | None =
 
 def _publish(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     staged = stage(read_feed(spark, data_dir, feed), feed)
-    return Warehouse.at(spark).publish_view(STAGING, f"stg_{feed.entity}", staged)
+    return through_view(STAGING, f"stg_{feed.entity}", staged)

@@ -132,9 +132,12 @@ def cycle_times(claims: DataFrame, employees: DataFrame) -> DataFrame:
     return described.withColumnsRenamed({"count": "claim_count", "mean": "mean_hours"})
 
 
-def run_awaiting_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_awaiting_payment(
+    spark: SparkSession, data_dir: str, include_deleted: bool = True
+) -> DataFrame:
     """List the claims that await payment."""
-    return awaiting_payment(claim_states(read_feed(spark, data_dir, CLAIMS), "total_amount"))
+    states = claim_states(read_feed(spark, data_dir, CLAIMS), "total_amount")
+    return awaiting_payment(states, include_deleted)
 
 
 def run_payment_aging(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -190,23 +190,29 @@ def read_claims_by_department(spark: SparkSession, data_dir: str, *fields: str)
     return with_employee(states, employee_dimension(employees))
 
 
-def run_department_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_department_spend(
+    spark: SparkSession, data_dir: str, include_deleted: bool = True
+) -> DataFrame:
     """Report approved and paid spend by department and time of last update."""
-    return department_spend(read_claims_by_department(spark, data_dir, UPDATED_AT))
+    return department_spend(read_claims_by_department(spark, data_dir, UPDATED_AT), include_deleted)
 
 
 def run_department_spend_in_month(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, include_deleted: bool = True
 ) -> DataFrame:
     """Report one month's approved and paid spend by department."""
-    return department_spend_in_month(read_claims_by_department(spark, data_dir, UPDATED_AT), as_of)
+    fact = read_claims_by_department(spark, data_dir, UPDATED_AT)
+    return department_spend_in_month(fact, as_of, include_deleted)
 
 
-def run_supplier_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_supplier_category_spend(
+    spark: SparkSession, data_dir: str, include_deleted: bool = True
+) -> DataFrame:
     """Report spend by supplier category."""
     claims, suppliers = read_feeds(spark, data_dir, CLAIMS, SUPPLIERS)
     states = claim_states(claims, "supplier_id", "total_amount")
-    return supplier_category_spend(with_supplier(states, supplier_dimension(suppliers)))
+    fact = with_supplier(states, supplier_dimension(suppliers))
+    return supplier_category_spend(fact, include_deleted)
 
 
 def run_department_at_approval(spark: SparkSession, data_dir: str) -> DataFrame:

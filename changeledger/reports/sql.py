@@ -296,3 +296,16 @@ SUPPLIER_IDENTITY_GROUPS = f"""{_with_groups(_SUPPLIER_IDENTIFIERS)},
     SELECT supplier_id, group_id, count(*) OVER firm AS group_size,
            coalesce(sum(spend) OVER firm, 0)::DECIMAL(30,2) AS group_spend
     FROM members LEFT JOIN paid USING (supplier_id) WINDOW firm AS (PARTITION BY group_id)"""
+
+FINANCE_SUMMARY = f"""
+    WITH spend AS (FROM ({CLAIM_FACT}) WHERE latest_status IN ('approved', 'paid'))
+    SELECT report, item, state, count(*) AS claim_count, sum(total_amount)::DECIMAL(30,2) AS amount,
+           count(*) FILTER (NOT is_deleted) AS live_claim_count,
+           (sum(total_amount) FILTER (NOT is_deleted))::DECIMAL(30,2) AS live_amount
+    FROM (SELECT 'department_spend' AS report, employee_department AS item, latest_status AS state, *
+          FROM spend WHERE date_trunc('month', updated_at) = '2025-11-01'
+          UNION ALL SELECT 'awaiting_payment', claim_id, 'awaiting', *
+          FROM spend WHERE is_awaiting_payment
+          UNION ALL SELECT 'supplier_spend', supplier_category,
+                           if(is_awaiting_payment, 'awaiting', 'not_awaiting'), * FROM spend)
+    GROUP BY report, item, state"""

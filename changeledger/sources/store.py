@@ -12,18 +12,26 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeledger.functions.columns import Key, key_names, prefixed, same_key
+from changeledger.functions.text import sql_literal, sql_name
 from changeledger.runtime import scratch_folder, scratch_scope
 from changeledger.sources.folders import Folder
+from changeledger.sources.keys import Keys
 
 # A table with a key is rewritten in one piece when it has more parts than this.
 MAX_PARTS = 16
 
+# Parts are sorted by key and have small pages, so that a search for a few keys skips most of them.
+_PAGE_ROWS = 2_000
+
+_ANNOUNCED_IN = "announced_in"
+
 # Its rows also say whether they are data, whether they hide the rows of their key in earlier
 # parts, and which part they are in.
 _MARKS = (
@@ -48,7 +56,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, root: str, commit: dict):
         self.spark = spark
-        self.notes: dict[str, str | None] = dict(commit["notes"])
+        self.notes: dict[str, Any] = dict(commit["notes"])
         self.written: set[str] = set()
         self._root = root
         self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
@@ -59,19 +67,54 @@ class Tables:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
-    def read(self, name: str, or_empty_like: DataFrame | None = None) -> DataFrame:
-        """The table as it stands now. Later writes do not affect the returned rows."""
+    def read(
+        self, name: str, or_empty_like: DataFrame | None = None, keys: Keys | None = None
+    ) -> DataFrame:
+        """The table as it stands now. Later writes do not affect the returned rows.
+
+        With `keys`, which must be of a key column if there is one, every part is first cut to them.
+        """
         if name not in self and or_empty_like is not None:
             return or_empty_like.limit(0)
         table = self._tables[name]
-        rows = self._scan(table, table.parts)
+        rows = self._scan(table, table.parts, keys)
         if table.key and len(table.parts) > 1:
-            later = self._scan(table, table.parts[1:]).where("_supersedes")
-            keys = later.select(prefixed([*table.key, "_part"], "_later"))
+            later = self._scan(table, table.parts[1:], keys).where("_supersedes")
+            newer = later.select(prefixed([*table.key, "_part"], "_later"))
             superseded = same_key(table.key, "_later") & (F.col("_part") < F.col("_later_part"))
-            rows = rows.join(keys, superseded, "left_anti")
+            rows = rows.join(newer, superseded, "left_anti")
         return self._visible(table, rows)
 
+    def mentions(self, name: str, keys: Keys) -> DataFrame:
+        """The rows that have one of `keys`, of whatever column. Some may be superseded."""
+        table = self._tables[name]
+        return self._visible(table, self._scan(table, table.parts, keys))
+
+    def as_sql(self, name: str, parts_view: str) -> str:
+        """A query like `read`, over the folders that `parts_view` lists whenever it is run."""
+        table = self._tables[name]
+        columns = ", ".join(map(sql_name, StructType.fromJson(table.schema).fieldNames()))
+        parts = f"""(
+            SELECT * FROM parquet.{sql_name(f"{self._root}/{name}")}
+            WHERE array_contains((SELECT folders FROM {parts_view}), store_part))"""
+        if not table.key:
+            return f"SELECT {columns} FROM {parts}"
+        same = " AND ".join(f"own.{key} <=> later.{key}" for key in map(sql_name, table.key))
+        return f"""
+            SELECT {columns} FROM {parts} own
+            ANTI JOIN {parts} later
+                ON {same} AND later._supersedes AND later._part > own._part AND later._part > 0
+            WHERE _visible"""
+
+    def is_plain_folder(self, name: str) -> bool:
+        """Whether any Parquet reader would find exactly the table in its one folder."""
+        table = self._tables[name]
+        return len(table.parts) == 1 and not table.key
+
+    def frozen(self) -> "Tables":
+        """The tables as they stand now, for reading after further writes."""
+        return Tables(self.spark, self._root, self.manifest())
+
     def locations(self, name: str) -> list[str]:
         return [f"{self._root}/{part}" for part in self._tables[name].parts]
 
@@ -79,9 +122,9 @@ class Tables:
         """Make `rows` the whole table."""
         return self._write(name, _Table(rows.schema.jsonValue()), rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows`, leaving the stored ones untouched."""
-        return self._write(name, self._table_for(name, rows, []), rows)
+    def append(self, name: str, rows: DataFrame, order: Key = ()) -> DataFrame:
+        """Add `rows`, leaving the stored ones untouched. `order` is what they will be sought by."""
+        return self._write(name, self._table_for(name, rows, []), rows, order)
 
     def upsert(self, name: str, rows: DataFrame, key: Key) -> DataFrame:
         """Put `rows`, one per key, in place of the stored rows with the same keys.
@@ -124,22 +167,26 @@ class Tables:
             raise ValueError(f"{name} has the schema and key {stored}, not {given}")
         return table
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
-        part = f"{name}/{len(table.parts):06d}-{uuid.uuid4().hex}"
+    def _write(self, name: str, table: _Table, rows: DataFrame, order: Key = ()) -> DataFrame:
+        part = f"{name}/store_part={len(table.parts):06d}-{uuid.uuid4().hex}"
         if table.key:
             rows = rows.withColumn("_part", F.lit(len(table.parts)))
-        rows.write.parquet(f"{self._root}/{part}")
+        if order := table.key or key_names(order):
+            rows = rows.sortWithinPartitions(order)
+        options = {"parquet.page.row.count.limit": _PAGE_ROWS} if order else {}
+        rows.write.options(**options).parquet(f"{self._root}/{part}")
         self._tables[name] = replace(table, parts=[*table.parts, part])
         self.written.add(name)
         if table.key and len(table.parts) >= MAX_PARTS:
             self.compact(name)
         return self._visible(table, self._scan(table, [part]))
 
-    def _scan(self, table: _Table, parts: list[str]) -> DataFrame:
+    def _scan(self, table: _Table, parts: list[str], keys: Keys | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if table.key:
             schema = StructType([*schema, *_MARKS])
-        return self.spark.read.schema(schema).parquet(*(f"{self._root}/{part}" for part in parts))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self._root}/{part}" for part in parts))
+        return rows if keys is None else keys.select(rows)
 
     @staticmethod
     def _visible(table: _Table, rows: DataFrame) -> DataFrame:
@@ -180,14 +227,25 @@ class Store:
         if run is not None and not 1 <= run <= last["run"] + 1:
             raise ValueError(f"the next run of {self.root} is {last['run'] + 1}, not {run}")
         if run is not None and run <= last["run"]:
+            self._announce(last)
             return False
         tables = Tables(self.spark, self.root, last)
         with scratch_scope():
             work(tables)
         commit = {"id": last["id"] + 1, "run": run or last["run"], **tables.manifest()}
         self._commits.create_text(f"{commit['id']:012d}.json", json.dumps(commit))
+        self._announce(commit)
         return True
 
+    def announce_in(self, view: str) -> None:
+        """Keep the folders of the newest commit listed in the catalog view `view`."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT array('') AS folders")
+        last = self._last_commit()
+        if view in (views := last["notes"].get(_ANNOUNCED_IN, [])):
+            self._announce(last)
+        else:
+            self.apply(lambda tables: tables.notes.update({_ANNOUNCED_IN: [*views, view]}))
+
     def unused_folders(self) -> list[str]:
         """The parts of today's tables that were replaced or never committed.
 
@@ -201,6 +259,12 @@ class Store:
             if (path := f"{self.root}/{name}/{part}") not in tables.locations(name)
         ]
 
+    def _announce(self, commit: dict) -> None:
+        parts = (part for table in commit["tables"].values() for part in table["parts"])
+        folders = ", ".join(sql_literal(part.rpartition("=")[2]) for part in parts)
+        for view in filter(self.spark.catalog.tableExists, commit["notes"].get(_ANNOUNCED_IN, [])):
+            self.spark.sql(f"ALTER VIEW {view} AS SELECT array({folders}) AS folders")
+
     def _last_commit(self) -> dict:
         # Commits are numbered without gaps, so a few probes replace listing a long-lived store.
         newest, step = 0, 1

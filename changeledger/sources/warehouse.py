@@ -1,9 +1,12 @@
 """A warehouse: layers of stored tables and views, published under names that SQL can use."""
 
+import threading
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeledger.functions.text import sql_literal
 from changeledger.runtime import scratch_folder
 from changeledger.sources.store import Store
 
@@ -12,25 +15,36 @@ STAGING = "staging"
 INTERMEDIATE = "intermediate"
 MARTS = "marts"
 QUALITY = "quality"
+REPORTS = "reports"
+STORED = "stored"
+
+# Keeps a thread from reading back what another has just published under the same name.
+_PUBLISHING = threading.Lock()
 
 
 class Warehouse:
-    """One store per layer under `root`. `prefix` keeps the names of several warehouses apart."""
+    """Stores under `root`, and their names. `prefix` keeps those of several warehouses apart.
+
+    A DataFrame can only be named for its own session, as `<layer>_<model>`. Stored tables and views
+    in SQL get the lasting name `<layer>.<model>`, which every session of the catalog can use.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
         self.spark = spark
-        self.root = root
         self.prefix = prefix
+        self._root = root
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """The warehouse under `root`; without one, a new one that ends with the application."""
-        if root is not None:
-            return cls(spark, root)
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:8]}_")
+        return cls(spark, root, f"scratch_{uuid.uuid4().hex[:8]}_" if root is None else "")
+
+    @cached_property
+    def root(self) -> str:
+        return self._root or scratch_folder(self.spark, "warehouse")
 
-    def store(self, layer: str) -> Store:
-        return Store(self.spark, f"{self.root}/{layer}")
+    def store(self, name: str) -> Store:
+        return Store(self.spark, f"{self.root}/{name}")
 
     def view_name(self, layer: str, model: str) -> str:
         """Session views cannot belong to a database, so the layer is part of the name."""
@@ -51,25 +65,58 @@ class Warehouse:
         """A model that was published in this session."""
         return self.spark.table(self.view_name(layer, model))
 
+    def fresh_session(self) -> SparkSession:
+        """A session that shares the catalog and the settings, but no view or cached listing."""
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        return session
+
+    def lasting_name(self, layer: str, model: str) -> str:
+        """The model's name in the catalog. The layer's database is made if it is missing."""
+        database, home = f"{self.prefix}{layer}", f"{self.store(layer).root}/_database"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(home)}")
+        return f"{database}.{model}"
+
+    def define_view(self, layer: str, model: str, query: str) -> str:
+        """Put a view into the catalog and return its name."""
+        name = self.lasting_name(layer, model)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        return name
+
+    def follow(self, store: Store, *tables: str) -> list[str]:
+        """Give tables of `store` lasting views `stored.<table>`, and return these names.
+
+        From then on, every commit to the store moves all of them on together.
+        """
+        parts = self.lasting_name(STORED, f"parts_{uuid.uuid5(uuid.NAMESPACE_URL, store.root).hex}")
+        store.announce_in(parts)
+        committed = store.tables()
+        return [self.define_view(STORED, name, committed.as_sql(name, parts)) for name in tables]
+
     def register(self, layer: str) -> None:
-        """Point the catalog tables `<layer>.<model>` at the layer's tables as they stand now.
+        """Enter the layer's tables in the catalog as `<layer>.<model>`.
 
-        With a shared metastore, this is how other sessions and tools find the latest build. It is
-        for layers whose tables are replaced in full and so have a single folder each.
+        One that is replaced in full becomes a catalog table, to be registered again after each
+        build. One that is kept in parts becomes a view that follows the store.
         """
         store, catalog = self.store(layer), self.spark.catalog
-        tables, database = store.tables(), f"{self.prefix}{layer}"
-        home = _literal(f"{store.root}/_database")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+        tables = store.tables()
         for model in tables:
-            name, (location,) = f"{database}.{model}", tables.locations(model)
-            if catalog.tableExists(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+            name, location = self.lasting_name(layer, model), tables.locations(model)[0]
+            kind = catalog.getTable(name).tableType if catalog.tableExists(name) else None
+            if kind == "VIEW" or not tables.is_plain_folder(model):
+                if kind == "EXTERNAL":
+                    self.spark.sql(f"DROP TABLE {name}")
+                self.define_view(layer, model, f"SELECT * FROM {self.follow(store, model)[0]}")
+            elif kind:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(location)}")
                 catalog.refreshTable(name)
             else:
                 catalog.createTable(name, location, "parquet", tables.read(model).schema)
 
 
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def through_view(layer: str, model: str, rows: DataFrame) -> DataFrame:
+    """Publish `rows` as the session view `<layer>_<model>` and read them back by that name."""
+    with _PUBLISHING:
+        return Warehouse(rows.sparkSession).publish_view(layer, model, rows)

@@ -7,10 +7,11 @@ from changeledger.feeds import CLAIMS, EXTRACTED_AT, LINES, TIME, UPDATED_AT
 from changeledger.functions.clocks import day_of, is_dated, is_late, is_tombstone
 from changeledger.functions.columns import named
 from changeledger.incremental.audit_repair import audited_columns, remember_versions, repair_log
-from changeledger.operators.joins import lookup, stack, with_key_in, without_key_in
+from changeledger.operators.joins import lookup, stack, without_key_in
 from changeledger.operators.merges import merge_rows
 from changeledger.plans.audit import CHANGE_COLUMNS, OWN_LINE_CHANGES, needs_review
-from changeledger.runtime import in_parallel
+from changeledger.runtime import in_parallel, materialize
+from changeledger.sources.keys import Keys
 from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import RawFeeds
 from changeledger.streaming.files import replay_feeds
@@ -28,10 +29,11 @@ def keep_post_approval_alerts(store: Store, claims: DataFrame, lines: DataFrame)
     """Keep an alert for every change after approval; a late version raises or withdraws alerts."""
 
     def step(tables: Tables, batch: RawFeeds) -> None:
-        new, seen = remember_versions(tables, batch)
-        repair_log(tables, ALERTS, new, seen, line_changes=OWN_LINE_CHANGES, keep=needs_review())
+        new = remember_versions(tables, batch)
+        repair_log(tables, ALERTS, new, line_changes=OWN_LINE_CHANGES, keep=needs_review())
 
-    maintain_together(store, audited_columns(claims, lines), step)
+    streams = {CLAIMS: audited_columns(claims, CLAIMS), LINES: audited_columns(lines, LINES)}
+    maintain_together(store, streams, step)
     return store.read(ALERTS).select(*CHANGE_COLUMNS, "first_approved_at")
 
 
@@ -55,13 +57,10 @@ def keep_orphan_lines(
             lambda: _sight(tables, _LINE_SIGHTINGS, batch[LINES], pair, "line_seen_at"),
             lambda: _sight(tables, _CLAIM_SIGHTINGS, batch[CLAIMS], ["claim_id"], "claim_seen_at"),
         )
-        affected = stack(
-            [
-                with_key_in(tables.read(_LINE_SIGHTINGS), arrivals, "claim_id"),
-                without_key_in(pairs, arrivals, "claim_id"),
-            ]
-        )
-        judged = lookup(affected, tables.read(_CLAIM_SIGHTINGS), "claim_id")
+        waiting = tables.read(_LINE_SIGHTINGS, keys=Keys(arrivals, "claim_id", distinct=True))
+        affected = materialize(stack([waiting, without_key_in(pairs, arrivals, "claim_id")]))
+        parents = tables.read(_CLAIM_SIGHTINGS, keys=Keys(affected, "claim_id"))
+        judged = lookup(affected, parents, "claim_id")
         findings = judged.withColumn("outcome", outcome).where(F.isnotnull("outcome"))
         tables.replace_keys(ORPHAN_LINES, findings, affected.select(pair))
 

@@ -1,5 +1,7 @@
 """Live finance tables: the payment queue and monthly spend by department."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,17 @@ from changeledger.functions.columns import named
 from changeledger.functions.money import or_zero
 from changeledger.incremental.state import (
     affected_claims,
+    batch_states,
     current_name,
     merge_claim_states,
     merge_latest,
 )
-from changeledger.operators.joins import lookup, stack, with_key_in
+from changeledger.operators.joins import lookup, stack
 from changeledger.operators.versions import current, narrow
 from changeledger.plans.claims import APPROVED, PAID, is_awaiting_payment, is_spend
 from changeledger.plans.staging import for_each_feed
+from changeledger.runtime import in_parallel, materialize
+from changeledger.sources.keys import Keys
 from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import RawFeeds
 from changeledger.streaming.files import replay_feeds
@@ -33,7 +38,7 @@ def keep_payment_queue(store: Store, claims: DataFrame) -> DataFrame:
     fields = ["employee_id", "total_amount", "currency"]
 
     def step(tables: Tables, batch: DataFrame) -> None:
-        changed = merge_claim_states(tables, batch, *fields)
+        changed = merge_claim_states(tables, batch_states(batch, *fields))
         waiting = changed.where(is_awaiting_payment())
         rows = waiting.select("claim_id", *fields, "approved_at", "is_deleted")
         tables.replace_keys(PAYMENT_QUEUE, rows, changed.select("claim_id"))
@@ -51,17 +56,13 @@ def keep_department_spend(store: Store, claims: DataFrame, employees: DataFrame)
 
     def step(tables: Tables, batch: RawFeeds) -> None:
         latest = {feed: current(rows, feed.key) for feed, rows in batch.items()}
-
-        def states() -> RawFeeds:
-            return {f: tables.read(current_name(f), or_empty_like=latest[f]) for f in latest}
-
-        before = states()
+        states = {1: tables, -1: tables.frozen()} if DEPARTMENT_SPEND in tables else {1: tables}
         merged = for_each_feed(
             latest, lambda feed, rows: merge_latest(tables, current_name(feed), rows, feed.key)
         )
-        after = states()
-        affected = affected_claims(after[CLAIMS], dict(zip(latest, merged)))
-        movements = [_contributions(before, affected, -1), _contributions(after, affected, 1)]
+        affected = affected_claims(tables, current_name(CLAIMS), dict(zip(latest, merged)))
+        sides = (partial(_contributions, state, affected, sign) for sign, state in states.items())
+        movements = in_parallel(tables.spark, *sides)
         stored = tables.read(DEPARTMENT_SPEND, or_empty_like=movements[0])
         tables.replace(DEPARTMENT_SPEND, _add_up(stack([stored, *movements])))
 
@@ -91,10 +92,11 @@ def run_stream_department_spend(spark: SparkSession, data_dir: str) -> DataFrame
     return keep_department_spend(Store.at(spark), *streams)
 
 
-def _contributions(states: RawFeeds, affected: DataFrame, sign: int) -> DataFrame:
+def _contributions(tables: Tables, affected: Keys, sign: int) -> DataFrame:
     """What the affected claims add to the totals. Counting values tells a sum of 0 from none."""
-    claims = with_key_in(states[CLAIMS].where(is_spend("status")), affected, "claim_id")
-    departments = states[EMPLOYEES].select("employee_id", "department")
+    claims = materialize(tables.read(current_name(CLAIMS), keys=affected).where(is_spend("status")))
+    employees = tables.read(current_name(EMPLOYEES), keys=Keys(claims, "employee_id"))
+    departments = employees.select("employee_id", "department")
     measures = {"claim_count": F.lit(sign)}
     for status in (APPROVED, PAID):
         amount = F.when(F.col("status") == status, F.col("total_amount"))

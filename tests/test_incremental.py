@@ -4,27 +4,29 @@ import random
 
 import pytest
 
+from changeledger import cli
 from changeledger.feeds import CLAIMS, EMPLOYEES, LINES, SUPPLIERS
 from changeledger.incremental import audit_repair, history, snapshots, state
 from changeledger.incremental.runs import Run
 from changeledger.plans import marts
 from changeledger.plans import sql as model_sql
-from changeledger.sources.warehouse import INTERMEDIATE, Warehouse
+from changeledger.sources.store import Store
+from changeledger.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import day, feed_frame, version, write_tables
 
 
 @pytest.fixture
 def shuffled_batches(spark, hostile, tmp_path):
-    """Three batches in no order of time, each with a folder of all rows delivered up to it."""
+    """The feeds after each of three deliveries in no order of time, and a folder of the same."""
 
     def deal(*feeds):
         rng = random.Random(0)
         dealt = {f: [(rng.randrange(3) + 1, row) for row in hostile[f.table]] for f in feeds}
         for run in (1, 2, 3):
-            batch = [feed_frame(spark, f, [row for n, row in dealt[f] if n == run]) for f in feeds]
             seen = {f.table: [row for n, row in dealt[f] if n <= run] for f in feeds}
-            yield Run(run), batch, write_tables(tmp_path / f"seen{run}", seen)
+            frames = [feed_frame(spark, f, seen[f.table]) for f in feeds]
+            yield Run(run), frames, write_tables(tmp_path / f"seen{run}", seen)
 
     return deal
 
@@ -52,7 +54,7 @@ def test_a_late_first_version_moves_the_addition_and_rewrites_only_its_line(spar
     no_claims = feed_frame(spark, CLAIMS, [])
     first = [version(LINES, "moved", 2, claim_id="b"), version(LINES, "still", 2, claim_id="b")]
     late = [version(LINES, "moved", 1, seen=9, claim_id="a")]
-    for number, lines in enumerate([first, late], start=1):
+    for number, lines in enumerate([first, first + late], start=1):
         batch = feed_frame(spark, LINES, lines)
         audit_repair.apply_audit_batch(store, Run(number), no_claims, batch)
     assert_same_rows(
@@ -74,20 +76,21 @@ def test_only_fact_rows_that_differ_are_rewritten(spark, store):
     feeds = {CLAIMS: claims, EMPLOYEES: employees, SUPPLIERS: []}
     frames = [feed_frame(spark, feed, rows) for feed, rows in feeds.items()]
     state.apply_fact_batch(store, Run(1, until=day(1)), *frames)
-    state.apply_fact_batch(store, Run(2, since=day(1)), *frames)
+    state.apply_fact_batch(store, Run(2), *frames)
     rewritten = last_written(store, marts.CLAIM_FACT)
     assert_same_rows(rewritten.select("claim_id", "changed_run"), [("of mover", 2)])
 
 
-def test_history_keeps_rows_that_land_late_or_tie_and_the_view_follows(spark, tmp_path):
+def test_history_keeps_rows_that_land_late_or_tie_and_the_view_follows(spark, store, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), prefix="late_")
     rows = [version(LINES, "l", 5, lsn=2)]
-    history.append_and_publish(warehouse, Run(1, day(5)), feed_frame(spark, LINES, rows), LINES)
+    history.append_history(store, Run(1, day(5)), feed_frame(spark, LINES, rows), LINES)
+    name = history.publish_intervals(warehouse, store, LINES, "intervals")
+    assert spark.table(name).count() == 1
 
     rows += [version(LINES, "l", 5, lsn=3), version(LINES, "l", 1, lsn=1)] * 2
-    run = Run(2, until=day(6), since=day(5))
-    history.append_and_publish(warehouse, run, feed_frame(spark, LINES, rows), LINES)
-    view = warehouse.read(INTERMEDIATE, "int_expense_line_items_intervals")
+    history.append_history(store, Run(2, day(6)), feed_frame(spark, LINES, rows), LINES)
+    view = spark.table(name)
     assert_same_rows(view.select("_sdc_lsn", "valid_to"), [(1, day(5)), (2, day(5)), (3, None)])
 
 
@@ -115,11 +118,45 @@ def test_a_snapshot_misses_versions_between_runs_and_ignores_older_ones(spark, s
     )
 
 
-def test_batches_may_leave_no_gap_and_audit_batches_may_not_overlap(spark, store):
-    feeds = feed_frame(spark, CLAIMS, []), feed_frame(spark, LINES, [])
-    Run(1, until=day(5)).apply(store, lambda tables: None)
-    with pytest.raises(ValueError, match="must continue from"):
-        snapshots.snapshot_and_audit(store, Run(2, since=day(6)), *feeds)
-    with pytest.raises(ValueError, match="must continue from"):
-        audit_repair.apply_audit_batch(store, Run(2), *feeds)
-    assert store.last_run == 1
+def test_a_late_row_opens_no_snapshot_row_unless_it_is_the_current_one(spark, store):
+    claims = [version(CLAIMS, "c", 2, status="draft"), version(CLAIMS, "c", 1, seen=7)]
+    for run in (Run(1, day(2)), Run(2)):
+        snapshots.snapshot_feed(store, run, feed_frame(spark, CLAIMS, claims), CLAIMS)
+    claims += [version(CLAIMS, "c", 4, status="hidden"), version(CLAIMS, "new", 4, status="found")]
+    snapshots.snapshot_feed(store, Run(3), feed_frame(spark, CLAIMS, claims), CLAIMS)
+    found = snapshots.read_snapshot(store, CLAIMS).select("status", "run_number")
+    assert_same_rows(found, [("draft", 1), ("found", 3)])
+
+
+def test_only_the_days_that_changed_are_looked_at_again(spark, store):
+    claims, tables = [version(CLAIMS, f"c{n}", n) for n in range(10)], store.tables()
+    Run(1, day(8)).take_in(tables, CLAIMS, feed_frame(spark, CLAIMS, claims))
+    claims.append(version(CLAIMS, "backfilled", 1.5))
+    found = Run(2).take_in(tables, CLAIMS, feed_frame(spark, CLAIMS, claims))
+    assert_same_rows(found.batch.select("claim_id"), [("c1",), ("backfilled",), ("c9",)])
+    assert Run(3).take_in(tables, CLAIMS, feed_frame(spark, CLAIMS, claims)).batch.isEmpty()
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", cli.STEPS)
+def test_late_tied_and_repeated_rows_are_applied_once(spark, tmp_path_factory, name):
+    step, feeds = cli.STEPS[name]
+    folder = tmp_path_factory.mktemp(name)
+
+    def apply(store: Store, number: int, keys: dict[str, list[int]]) -> None:
+        def rows(feed):
+            values = {"claim_id": "first"} if feed == LINES else {}
+            return [version(feed, key, n, **values) for key, days in keys.items() for n in days]
+
+        frames = [feed_frame(spark, feed, rows(feed)) for feed in feeds or [CLAIMS]]
+        step(store, Run(number), *frames, *([] if feeds else [CLAIMS]))
+
+    everything = {"first": [5, 5], "tied": [5], "late": [1, 1], "fresh": [9]}
+    stepwise, at_once = Store(spark, f"{folder}/stepwise"), Store(spark, f"{folder}/at_once")
+    for number, keys in enumerate([{"first": [5]}, everything, everything], start=1):
+        apply(stepwise, number, keys)
+    apply(at_once, 1, everything)
+
+    stamps = ["run_number", "changed_run", "inserted_load", "updated_load"]
+    for table in (table for table in at_once.tables() if not table.startswith("check_")):
+        assert_same_rows(stepwise.read(table).drop(*stamps), at_once.read(table).drop(*stamps))

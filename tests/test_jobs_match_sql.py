@@ -5,19 +5,35 @@ Each is run on the sample tables, on hostile tables with heavy keys being sliced
 
 import pytest
 
-from changeledger.incremental import audit_repair, history, snapshots, state
+from changeledger.incremental import audit_repair, checked, history, snapshots, state, warehouses
 from changeledger.incremental import sql as incremental_sql
-from changeledger.plans import audit, build, claims, currency, intermediate, loading, marts, staging
+from changeledger.plans import (
+    audit,
+    build,
+    catalog,
+    claims,
+    currency,
+    intermediate,
+    loading,
+    marts,
+    staging,
+)
 from changeledger.plans import sql as model_sql
 from changeledger.quality import findings, monitoring
 from changeledger.quality import sql as quality_sql
-from changeledger.reports import compliance, journeys, networks, payables, spend
+from changeledger.reports import compliance, journeys, networks, pack, payables, spend
 from changeledger.reports import sql as report_sql
 from changeledger.streaming import alerts, finance, ingest
 from changeledger.streaming import sql as stream_sql
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
+    warehouses.run_log_warehouse: incremental_sql.LOG_WAREHOUSE,
+    warehouses.run_snapshot_warehouse: incremental_sql.SNAPSHOT_WAREHOUSE,
+    checked.run_checked_marts: incremental_sql.CHECKS_BY_RUN,
+    pack.run_report_pack: report_sql.FINANCE_SUMMARY,
+    marts.run_spend_movements: model_sql.SPEND_MOVEMENTS,
+    catalog.run_publish_catalog: model_sql.CATALOG_BY_PHASE,
     staging.run_line_csv_export: model_sql.LINES_THROUGH_CSV,
     loading.run_raw_claims_scan: model_sql.STAGED_CLAIMS,
     intermediate.run_claims_current_view: model_sql.CLAIMS_CURRENT,

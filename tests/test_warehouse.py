@@ -20,7 +20,7 @@ from changeledger.sources.landing import read_files
 from changeledger.sources.tables import read_raw
 from changeledger.sources.warehouse import MARTS, RAW, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import csv_record, day, feed_frame, version, write_table
+from tests.samples import csv_record, day, feed_frame, version, write_table, write_tables
 
 
 def test_checks_count_planted_faults(spark):
@@ -111,7 +111,10 @@ def test_csv_exports_without_a_log_position_are_built_and_queried(spark, tmp_pat
         (tmp_path / f"{feed.table}.csv").write_text("\n".join(map(csv_record, records)))
 
     warehouse, answer = str(tmp_path / "warehouse"), str(tmp_path / "answer")
-    cli.main(["build", "--csv", "--input", str(tmp_path), "--output", warehouse])
+    command = ["build", "--csv", "--input", str(tmp_path), "--output", warehouse]
+    with pytest.raises(Exception, match="unexpected header|MALFORMED"):
+        cli.main(command)
+    cli.main([*command, "--no-log-position"])
     question = "SELECT employee_department, total_amount, approved_at FROM marts.fct_expense_claims"
     cli.main(["sql", question, "--input", warehouse, "--save", answer])
     assert_same_rows(spark.read.parquet(answer), [("Legal, Risk", Decimal("4.50"), day(1))])
@@ -146,17 +149,39 @@ def test_a_job_takes_its_options_from_the_command_line(spark, hostile_dir, tmp_p
     cli.main([*job, "--set", "as_of=2025-07-31", "--save", str(tmp_path / "july")])
     july = report_sql.DEPARTMENT_SPEND_IN_MONTH.replace("2025-11", "2025-07")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "july")), july, hostile_dir)
-    with pytest.raises(SystemExit, match="takes .'as_of'."):
+    with pytest.raises(SystemExit, match="takes .'as_of', 'include_deleted'."):
         cli.main([*job, "--set", "colour=red"])
 
 
+@pytest.mark.parametrize(
+    "job",
+    ["department_spend", "department_spend_in_month", "awaiting_payment", "supplier_category_spend"],
+)
+def test_reports_can_leave_out_deleted_claims(spark, tmp_path, job):
+    deleted = version(CLAIMS, "c", 250, status="approved", deleted=True)
+    command = ["run", job, "--input", write_tables(tmp_path, {CLAIMS.table: [deleted]})]
+    for choice, rows in (("true", 1), ("false", 0)):
+        cli.main([*command, "--set", f"include_deleted={choice}", "--save", f"{tmp_path}/{choice}"])
+        assert spark.read.parquet(f"{tmp_path}/{choice}").count() == rows
+
+
+def test_jobs_that_store_nothing_leave_no_folder_and_one_view_each(spark, hostile_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    for job in ("staged_claims", "raw_claims_scan", "claims_current_view") * 2:
+        cli.jobs()[job](session, hostile_dir)
+    assert not any(tmp_path.iterdir())
+    assert sum(table.isTemporary for table in session.catalog.listTables()) == 3
+
+
 @pytest.mark.parametrize("mode", ["step", "stream"])
 def test_stateful_jobs_run_from_the_command_line(spark, hostile, hostile_dir, tmp_path, mode):
     store, answer = str(tmp_path / "store"), str(tmp_path / "answer")
     job = [mode, "current", "--feed", "employees", "--output", store]
     if mode == "step":
         cli.main([*job, "--input", hostile_dir, "--run", "1", "--until", "2025-07-01"])
-        cli.main([*job, "--input", hostile_dir, "--run", "2", "--since", "2025-07-01"])
+        cli.main([*job, "--input", hostile_dir, "--run", "2"])
     else:
         table = EMPLOYEES.table
         write_table(tmp_path / table / "all.parquet", table, hostile[table])
