@@ -83,7 +83,7 @@ def _with_keepers(docs: DataFrame, minhash: MinHash, block_nodes: int) -> DataFr
     members = materialize(_shared_buckets(nodes))
     candidates = materialize(_blocks(nodes, members, block_nodes))
     labelled = materialize(_resolve_blocks(_distinct_rows(texts, candidates, "inner"), minhash))
-    meetings = _meetings(members, labelled, minhash, 2 * block_nodes)
+    meetings = _meetings(members, labelled, minhash, block_nodes)
     roots = contract(_links_between_blocks(meetings, labelled, minhash)).toDF("label", "root")
 
     rooted = lookup(labelled.select("digest", "identity", "label"), roots, "label")
@@ -159,7 +159,7 @@ def _blocks(nodes: DataFrame, members: DataFrame, block_nodes: int) -> DataFrame
     families = kin.groupBy("family").agg(
         *named(slices=F.ceil(needed), centre=F.max_by("node", F.struct("collisions", "node")))
     )
-    own = _slice_of("slices")
+    own = _slice_of("node", "slices")
     joined = F.when(F.col("node") == F.col("centre"), _all_of("slices")).otherwise(F.array(own))
     return lookup(kin, families, "family", "inner").select(
         "node",
@@ -208,8 +208,9 @@ def _meetings(members: DataFrame, labelled: DataFrame, minhash: MinHash, tile: i
     members = lookup(members, unsettled.where("is_spread AND asking_slices > 0"), "bucket", "inner")
 
     # A tile sets a slice of the nodes outside the commonest label against a slice of all nodes.
-    row = F.when(F.col("label") != F.col("commonest"), _slice_of("asking_slices"))
-    column, width = _slice_of("asked_slices"), F.col("asked_slices")
+    # Slices follow the blocks, so a tile calls few meetings however large its bucket is.
+    row = F.when(F.col("label") != F.col("commonest"), _slice_of("home", "asking_slices"))
+    column, width = _slice_of("home", "asked_slices"), F.col("asked_slices")
     tiles = F.array_union(
         F.array_compact(F.transform(_all_of("asked_slices"), lambda other: row * width + other)),
         F.transform(_all_of("asking_slices"), lambda other: other * width + column),
@@ -222,8 +223,10 @@ def _meetings(members: DataFrame, labelled: DataFrame, minhash: MinHash, tile: i
         .select("bucket", "tile", *state.columns, *roles)
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile")
-        .mapInArrow(partial(_sift_tiles, minhash=minhash), "node long, meeting long")
-        .distinct()
+        .mapInArrow(partial(_sift_tiles, minhash=minhash), "meeting long, nodes array<long>")
+        .groupBy("meeting")
+        .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+        .select("meeting", F.explode("nodes").alias("node"))
     )
 
 
@@ -242,8 +245,10 @@ def _sift_tiles(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator
             meetings, number = np.unique(home[left[i]] ^ home[right[j]], return_inverse=True)
             rows = np.concatenate([left[i], right[j]])
             number, rows = np.divmod(np.unique(np.tile(number, 2) * len(batch) + rows), len(batch))
-            found.append((node[rows], meetings[number]))
-        yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["node", "meeting"])
+            found.append((meetings, np.bincount(number), node[rows]))
+        meetings, sizes, nodes = map(np.concatenate, zip(*found))
+        called = pa.ListArray.from_arrays(offsets_of(sizes), nodes)
+        yield pa.record_batch({"meeting": meetings, "nodes": called})
 
 
 def _links_between_blocks(meetings: DataFrame, labelled: DataFrame, minhash: MinHash) -> DataFrame:
@@ -299,8 +304,8 @@ def _signatures(batch: pa.RecordBatch) -> np.ndarray:
     return from_binary(batch["signature"], np.uint64)[0].reshape(len(batch), -1)
 
 
-def _slice_of(slices: str) -> Column:
-    return F.pmod(F.xxhash64("node"), slices)
+def _slice_of(column: str, slices: str) -> Column:
+    return F.pmod(F.xxhash64(column), slices)
 
 
 def _all_of(slices: str) -> Column:
