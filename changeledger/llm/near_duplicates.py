@@ -111,10 +111,10 @@ def _distinct_rows(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
 
     Spark drops repeats before the shuffle as well as after it, and the join shares that shuffle.
     """
-    rest = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    first = F.row_number().over(Window.partitionBy("identity").orderBy(rest))
-    rows = boxed(docs, _identity()).withColumn("repeat", first).where("repeat = 1")
-    return rows.join(table, "identity", how)
+    key, rest = F.col("identity").cast("string"), F.to_json(F.col("row").dropFields("text"))
+    first = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(rest)))
+    rows = boxed(docs, _identity()).select("row", key.alias("key")).withColumn("repeat", first)
+    return rows.where("repeat = 1").join(table.withColumn("key", key), "key", how)
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
