@@ -99,17 +99,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=40)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = jobs()[args.job]
+def call_job(job: Callable, spark: SparkSession, data_dir: str, settings: list[str]) -> DataFrame:
+    """Call a `run_` function with options given as `NAME=VALUE`, typed as it declares them."""
     accepted = dict(list(inspect.signature(job).parameters.items())[2:])
-    options = dict(option.partition("=")[::2] for option in args.set)
-    if args.output:
-        options["output"] = args.output
+    options = dict(setting.partition("=")[::2] for setting in settings)
     if unknown := options.keys() - accepted.keys():
-        raise SystemExit(f"{args.job} takes {sorted(accepted)}, not {sorted(unknown)}")
+        raise SystemExit(f"the job takes {sorted(accepted)}, not {sorted(unknown)}")
     for name, text in options.items():
         options[name] = _OPTION_TYPES.get(accepted[name].annotation, str)(text)
-    return job(spark, args.input, **options)
+    return job(spark, data_dir, **options)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    output = [f"output={args.output}"] if args.output else []
+    return call_job(jobs()[args.job], spark, args.input, [*args.set, *output])
 
 
 def _read_raw(spark: SparkSession, folder: str, args: argparse.Namespace) -> RawFeeds:
@@ -212,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--output", required=True, help="warehouse folder")
     build.add_argument("--landing", help="first load the new CSV files in its raw_* folders")
 
-    publish = command("publish", _publish, "put all layers in the catalog", "folder of input tables")
+    publish = command("publish", _publish, "catalogue all four layers", "folder of input tables")
     publish.add_argument("--output", required=True, help="warehouse folder")
 
     sql = command("sql", _sql, "query the built or kept marts", "warehouse or store folder")

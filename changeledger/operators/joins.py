@@ -11,6 +11,7 @@ from changeledger.functions.clocks import SOURCE_CLOCK, is_dated
 from changeledger.functions.columns import ColumnLike, named
 from changeledger.operators.sequences import along, last_known, running_sum
 from changeledger.operators.skew import HeavyKeys, heavy_keys
+from changeledger.runtime import materialize
 
 _SPANS_PER_PAGE = 256
 
@@ -88,13 +89,10 @@ def join_as_of(
         ),
     )
     questions = rows.select("*", *named(_at=at, _asks=F.lit(True)))
-    answered = along(
-        stack([questions, states]),
-        key,
-        ["_at", "_asks", "_tie"],
-        heavy,
-        _answer=last_known("_state"),
-    )
+    merged = stack([questions, states])
+    heavy = heavy_keys(merged, key) if heavy is None else heavy
+    order = ["_at", "_asks", "_tie"]
+    answered = along(_stored_if(heavy, merged), key, order, heavy, _answer=last_known("_state"))
     return answered.where("_asks").select(*rows.columns, "_answer.*")
 
 
@@ -125,7 +123,8 @@ def overlay(
     # A span that begins with an interval counts for it; one that begins at its end does not.
     is_span, begun = F.col("_is_span") == 1, running_sum("_is_span")
     end = F.when(is_span, F.col("valid_from")).otherwise(F.col("valid_to"))
-    started = along(marked, key, ["valid_from", ~is_span], heavy, _first=begun)
+    started = along(_stored_if(heavy, marked), key, ["valid_from", ~is_span], heavy, _first=begun)
+    started = _stored_if(heavy, started)
     ended = along(started.drop("_added"), key, [end.isNull(), end, is_span], heavy, _last=begun)
 
     wanted = (
@@ -146,6 +145,11 @@ def overlay(
     )
 
 
+def _stored_if(heavy: HeavyKeys, rows: DataFrame) -> DataFrame:
+    """Heavy and light keys take different routes, and each would compute derived `rows` anew."""
+    return materialize(rows) if heavy else rows
+
+
 def _pages(spans: DataFrame, key: str) -> DataFrame:
     """Pack spans, numbered from 1 in `_first`, behind a span 0 for the time before them."""
     is_real = F.col("_number") > 0

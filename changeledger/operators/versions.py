@@ -32,13 +32,15 @@ def least_row(
     return F.min_by(F.struct(*columns), _rank(order, where))
 
 
-def current(rows: DataFrame, key: Key) -> DataFrame:
+def current(rows: DataFrame, key: Key, joined_by_key: bool = False) -> DataFrame:
     """Keep each key's most recently extracted version, whole, and add `is_deleted`.
 
     Spark plans this as a top-1 limit on both sides of the shuffle, so each input task sends at
     most one row per key, and it reads only the columns that the caller goes on to use.
+    `joined_by_key` gives up a faster sort so that a following join on the key needs no shuffle.
     """
-    newest_first = Window.partitionBy(_sort_prefix(key), *key_names(key)).orderBy(
+    prefix = [] if joined_by_key else [_sort_prefix(key)]
+    newest_first = Window.partitionBy(*prefix, *key_names(key)).orderBy(
         *map(F.desc, EXTRACTION_CLOCK.order(rows))
     )
     return (

@@ -1,6 +1,6 @@
 """The full build: eleven views and four marts out of the four raw feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +35,6 @@ class Model:
     key: str
     deleted: str = "is_deleted"
 
-    def describe(self, rows: DataFrame, kind: str) -> DataFrame:
-        """One row that counts the model's `rows`, their keys and their deletions."""
-        return rows.agg(
-            *named(
-                layer=F.lit(self.layer),
-                model=F.lit(self.name),
-                kind=F.lit(kind),
-                row_count=F.count("*"),
-                key_count=F.count_distinct(self.key),
-                deleted_count=F.count_if(F.expr(self.deleted)),
-            )
-        )
-
 
 MODELS = (
     *(Model(STAGING, f"stg_{f.entity}", f.key, f"{DELETED_AT} IS NOT NULL") for f in FEEDS),
@@ -100,12 +87,28 @@ def build_models(warehouse: Warehouse, raw: RawFeeds) -> None:
         warehouse.publish_view(MARTS, name, committed.read(name))
 
 
-def describe_models(warehouse: Warehouse) -> DataFrame:
-    """Count the rows, keys and deletions of every published model."""
-    return stack(
-        model.describe(warehouse.read(model.layer, model.name), _KINDS[model.layer])
-        for model in MODELS
+def count_models(found: Iterable[tuple[Model, str, DataFrame]]) -> DataFrame:
+    """Count the rows, keys and deletions of each (model, kind, rows), all in one aggregation."""
+    parts, labels = [], []
+    for number, (model, kind, rows) in enumerate(found):
+        counted = named(number=F.lit(number), key=model.key, deleted=F.expr(model.deleted))
+        parts.append(rows.select(*counted, F.lit(True).alias("is_row")))
+        label = named(layer=F.lit(model.layer), model=F.lit(model.name), kind=F.lit(kind))
+        labels.append(F.struct(*label))
+    numbers = parts[0].sparkSession.range(0, len(parts), 1, 1).toDF("number")
+    counts = named(
+        row_count=F.count("is_row"),
+        key_count=F.count_distinct("key"),
+        deleted_count=F.count_if("deleted"),
     )
+    label = F.array(*labels)[F.col("number")]
+    described = stack([*parts, numbers]).groupBy("number").agg(*counts).withColumn("label", label)
+    return described.select("label.*", "row_count", "key_count", "deleted_count")
+
+
+def describe_models(warehouse: Warehouse) -> DataFrame:
+    """Count every model that was published in this session."""
+    return count_models((m, _KINDS[m.layer], warehouse.read(m.layer, m.name)) for m in MODELS)
 
 
 def check_models(warehouse: Warehouse, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:

@@ -9,7 +9,7 @@ from changeledger.feeds import DELETED_AT, EXTRACTED_AT, FEEDS, FEEDS_WITH_HISTO
 from changeledger.functions.clocks import instant
 from changeledger.operators.joins import stack
 from changeledger.plans import views
-from changeledger.plans.build import MODELS, Model, write_marts
+from changeledger.plans.build import MODELS, Model, count_models, write_marts
 from changeledger.plans.staging import for_each_feed
 from changeledger.runtime import materialize
 from changeledger.sources.tables import RawFeeds, read_verified_raw
@@ -56,12 +56,12 @@ def describe_catalog(warehouse: Warehouse) -> DataFrame:
     """The kind and the counts of every table and model, as a new session finds them right now."""
     session = warehouse.fresh_session()
 
-    def describe(model: Model) -> DataFrame:
+    def find(model: Model) -> tuple[Model, str, DataFrame]:
         name = warehouse.lasting_name(model.layer, model.name)
         kind = "view" if session.catalog.getTable(name).tableType == "VIEW" else "table"
-        return model.describe(session.table(name), kind)
+        return model, kind, session.table(name)
 
-    counts = materialize(stack(map(describe, [*RAW_TABLES, *MODELS])))
+    counts = materialize(count_models(map(find, [*RAW_TABLES, *MODELS])))
     return warehouse.spark.read.schema(counts.schema).parquet(*counts.inputFiles())
 
 

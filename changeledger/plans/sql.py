@@ -356,7 +356,8 @@ def _described(models: list[tuple]) -> str:
 
 def extracted_by(cutoff: str, statement: str) -> str:
     """`statement` over the rows that were extracted up to `cutoff`."""
-    feeds = (f"{f.table} AS (FROM main.{f.table} WHERE _sdc_extracted_at <= '{cutoff}')" for f in FEEDS)
+    is_early = f"_sdc_extracted_at <= '{cutoff}'"
+    feeds = (f"{feed.table} AS (FROM main.{feed.table} WHERE {is_early})" for feed in FEEDS)
     return f"WITH {', '.join(feeds)} FROM ({statement})"
 
 

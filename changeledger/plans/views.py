@@ -53,7 +53,8 @@ def _numbered(rows: str, key: str, extracted_at: str) -> str:
             PARTITION BY {key}, {day} ORDER BY {extracted_at}, {UPDATED_AT}, {LSN}
         ) AS version_number
         FROM {rows} own LEFT JOIN (
-            SELECT day_key, day, sum(size) OVER (PARTITION BY day_key ORDER BY day) - size AS earlier
+            SELECT day_key, day,
+                   sum(size) OVER (PARTITION BY day_key ORDER BY day) - size AS earlier
             FROM (SELECT {key} AS day_key, {day} AS day, count(*) AS size FROM {rows} GROUP BY ALL)
         ) ON day_key = {key} AND day = {day})"""
 

@@ -139,7 +139,7 @@ def unreconciled_totals(claims: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("line_total"))
     )
     return (
-        current(claims, "claim_id")
+        current(claims, "claim_id", joined_by_key=True)
         .where("NOT is_deleted")
         .join(line_totals, "claim_id", "left")
         .select("claim_id", "total_amount", or_zero("line_total").alias("line_total"))

@@ -302,7 +302,8 @@ FINANCE_SUMMARY = f"""
     SELECT report, item, state, count(*) AS claim_count, sum(total_amount)::DECIMAL(30,2) AS amount,
            count(*) FILTER (NOT is_deleted) AS live_claim_count,
            (sum(total_amount) FILTER (NOT is_deleted))::DECIMAL(30,2) AS live_amount
-    FROM (SELECT 'department_spend' AS report, employee_department AS item, latest_status AS state, *
+    FROM (SELECT 'department_spend' AS report, employee_department AS item,
+                 latest_status AS state, *
           FROM spend WHERE date_trunc('month', updated_at) = '2025-11-01'
           UNION ALL SELECT 'awaiting_payment', claim_id, 'awaiting', *
           FROM spend WHERE is_awaiting_payment

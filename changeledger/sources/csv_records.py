@@ -44,7 +44,7 @@ def read_lines(
 def split_records(lines: DataFrame, record_end: str = LINE_END) -> DataFrame:
     """Turn a batch of `read_lines`, as it was read, into `path`, `record_no` and `record_text`.
 
-    Any `record_end` but a line feed must occur nowhere else in the files. Nothing needs joining then.
+    Any `record_end` but a line feed must occur nowhere else in the files, so nothing is joined.
     """
     place = F.struct("block", F.monotonically_increasing_id()).alias("place")
     lines = materialize(lines.select("path", place, "line"))

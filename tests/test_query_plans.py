@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from changeledger.plans import audit, currency, intermediate
+from changeledger.operators.skew import HEAVY_KEY_ROWS
+from changeledger.plans import audit, build, currency, intermediate
+from changeledger.quality import findings
 from changeledger.reports import compliance, journeys, payables, spend
 from tests.comparison import initial_plan
 
@@ -41,6 +43,30 @@ def test_all_kinds_of_change_share_one_pass_per_feed(plan_of):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 4)
 
 
+def test_claims_are_shuffled_once_to_be_reconciled(plan_of):
+    assert plan_of(findings.run_unreconciled_totals).count("Exchange") == 3
+
+
+def test_all_models_are_counted_in_one_aggregation(plan_of):
+    assert plan_of(build.run_build_warehouse).count("Exchange") == 6
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        (spend.run_monthly_spend_rollup, 11),
+        (compliance.run_approval_exceptions, 5),
+        (intermediate.run_claim_employee_timeline, 8),
+    ],
+)
+def test_heavy_keys_do_not_repeat_the_steps_before_them(spark, hostile_dir, job, most):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HEAVY_KEY_ROWS, "30")
+    plan = initial_plan(job(session, hostile_dir))
+    assert "_slice" in plan and plan.count("Exchange hashpartitioning") <= most
+
+
 def test_current_state_is_reduced_before_the_shuffle(plan_of):
     below_shuffle = plan_of(intermediate.run_lines_current).split("Exchange")[1]
     assert re.search("WindowGroupLimit.*Partial", below_shuffle)
