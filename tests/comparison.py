@@ -1,8 +1,6 @@
 """Comparing Spark results with each other and with DuckDB SQL over the same tables."""
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -46,9 +44,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def initial_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def executed_plan(frame: DataFrame) -> str:

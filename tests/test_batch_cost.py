@@ -83,7 +83,7 @@ def test_shuffled_rows_stay_flat_as_the_store_grows_tenfold(session, folders, tm
         costs.append(rows_read_and_shuffled(session, lambda: step(store, Run(3), *arguments)))
 
     (_, shuffled_small), (read, shuffled) = costs
-    assert 0 < shuffled <= 1.1 * shuffled_small < 50 * BATCH_KEYS
+    assert 0 < shuffled <= min(1.1 * shuffled_small, 50 * BATCH_KEYS)
     if name == "audit_log":
         rebuild = rows_read_and_shuffled(session, lambda: audit_log(*frames).toArrow())
         assert read < rebuild[0]

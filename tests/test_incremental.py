@@ -139,9 +139,8 @@ def test_only_the_days_that_changed_are_looked_at_again(spark, store):
 
 @pytest.mark.concurrent
 @pytest.mark.parametrize("name", cli.STEPS)
-def test_late_tied_and_repeated_rows_are_applied_once(spark, tmp_path_factory, name):
+def test_late_tied_and_repeated_rows_are_applied_once(spark, tmp_path, name):
     step, feeds = cli.STEPS[name]
-    folder = tmp_path_factory.mktemp(name)
 
     def apply(store: Store, number: int, keys: dict[str, list[int]]) -> None:
         def rows(feed):
@@ -152,7 +151,7 @@ def test_late_tied_and_repeated_rows_are_applied_once(spark, tmp_path_factory, n
         step(store, Run(number), *frames, *([] if feeds else [CLAIMS]))
 
     everything = {"first": [5, 5], "tied": [5], "late": [1, 1], "fresh": [9]}
-    stepwise, at_once = Store(spark, f"{folder}/stepwise"), Store(spark, f"{folder}/at_once")
+    stepwise, at_once = Store(spark, f"{tmp_path}/stepwise"), Store(spark, f"{tmp_path}/at_once")
     for number, keys in enumerate([{"first": [5]}, everything, everything], start=1):
         apply(stepwise, number, keys)
     apply(at_once, 1, everything)

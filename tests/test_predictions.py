@@ -43,7 +43,7 @@ def test_rare_categories_and_any_number_of_them_are_learned(spark):
 def test_scores_move_smoothly_as_a_peer_group_grows(spark):
     sizes = {"28": 28, "29": 29, "30": 30, "31": 31, "modest": 400}
     claims = [
-        version(CLAIMS, f"{team} {i}", 0, employee_id=team, total_amount=Decimal(9 if n > 99 else 900))
+        version(CLAIMS, f"{team} {i}", 0, employee_id=team, total_amount=Decimal(900 * (n < 99)))
         for team, n in sizes.items()
         for i in range(n)
     ]

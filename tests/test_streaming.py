@@ -106,7 +106,8 @@ def test_a_large_file_gives_the_same_quarantine_by_stream_as_by_batch(spark, sto
     for place, text in zip((1, 9_999, 10_000, 10_001, 10_012, 24_999), broken):
         records[place] = text
     deliveries = {(LINES.table, "big.csv"): records, (LINES.table, "headless.csv"): [None, "L"]}
-    stored = read_landed_records(spark, write_tables(tmp_path, {"landed_records": landed(deliveries)}))
+    folder = write_tables(tmp_path, {"landed_records": landed(deliveries)})
+    stored = read_landed_records(spark, folder)
     load_files(store, stored, [LINES])
     assert store.read(QUARANTINE).count() == len(broken) + 1
 

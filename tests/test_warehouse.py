@@ -155,7 +155,12 @@ def test_a_job_takes_its_options_from_the_command_line(spark, hostile_dir, tmp_p
 
 @pytest.mark.parametrize(
     "job",
-    ["department_spend", "department_spend_in_month", "awaiting_payment", "supplier_category_spend"],
+    [
+        "department_spend",
+        "department_spend_in_month",
+        "awaiting_payment",
+        "supplier_category_spend",
+    ],
 )
 def test_reports_can_leave_out_deleted_claims(spark, tmp_path, job):
     deleted = version(CLAIMS, "c", 250, status="approved", deleted=True)

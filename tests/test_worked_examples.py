@@ -35,7 +35,7 @@ def supplier(key, written, **values):
     return SUPPLIERS, version(SUPPLIERS, key, written, **values)
 
 
-# The first scheduled run ends with day 122. It sees the approval last; the next sees an old version.
+# The first scheduled run ends with day 122 and sees the approval. The next sees an old version.
 LATE_SUBMISSION = [
     claim("c", 1, "draft"),
     claim("c", 122, "approved"),
@@ -48,7 +48,7 @@ LATE_SUBMISSION = [
 EXAMPLES = {
     "payment_aging": (
         [
-            *(claim(f"c{n}", REPORT_DAY - n + 0.9, "approved", n) for n in (-1, 30, 31, 60, 61, 91)),
+            *(claim(str(n), REPORT_DAY - n + 0.9, "approved", n) for n in (-1, 30, 31, 60, 61, 91)),
             claim("undated", None, "approved", seen=1),
             claim("reopened", 1, "paid"),
             claim("reopened", 2, "approved", 500),
@@ -79,7 +79,7 @@ EXAMPLES = {
             supplier("shut", 5, is_active=False),
             supplier("unsure", 0),
             claim("at once", 5, "approved", employee_id="e", supplier_id="shut"),
-            claim("just before", 5 - MICROSECOND, "approved", employee_id="e", supplier_id="unsure"),
+            claim("earlier", 5 - MICROSECOND, "approved", employee_id="e", supplier_id="unsure"),
             claim("paid first", 3, "paid", lsn=1),
             claim("paid first", 3, "approved", lsn=2),
             claim("in order", 3, "approved", lsn=1),
@@ -262,7 +262,11 @@ EXAMPLES = {
         ],
     ),
     "missing_values": (
-        [*[claim("c", 1, employee_id="")] * 2, line("l", None, seen=1), supplier("s", None, seen=1)],
+        [
+            *[claim("c", 1, employee_id="")] * 2,
+            line("l", None, seen=1),
+            supplier("s", None, seen=1),
+        ],
         "entity_id column_name",
         [("c", "supplier_id"), ("c", "supplier_id"), ("l", "claim_id"), ("l", "updated_at")],
     ),
@@ -352,8 +356,8 @@ EXAMPLES = {
 
 @pytest.mark.concurrent
 @pytest.mark.parametrize("job", EXAMPLES)
-def test_worked_example(spark, tmp_path_factory, job):
+def test_worked_example(spark, tmp_path, job):
     rows, columns, expected = EXAMPLES[job]
     tables = {feed.table: [row for own, row in rows if own == feed] for feed in FEEDS}
-    result = cli.jobs()[job](spark, write_tables(tmp_path_factory.mktemp(job), tables))
+    result = cli.jobs()[job](spark, write_tables(tmp_path, tables))
     assert_same_rows(result.select(columns.split()), expected)
