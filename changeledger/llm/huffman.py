@@ -1,4 +1,4 @@
-"""Canonical length-limited Huffman codes for token ids, coded in blocks that decode on their own."""
+"""Canonical length-limited Huffman codes for token ids, in blocks that decode on their own."""
 
 from functools import cached_property
 
@@ -83,6 +83,6 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For each value of the next `max_bits` bits: the id that they begin with, and its length."""
+        """For each value of the next `max_bits` bits: the id that they begin, and its length."""
         entries = np.repeat(self._ids << 5 | self.lengths[self._ids], self._spans)
         return np.pad(entries, (0, (1 << self.max_bits) - len(entries))).astype(np.int32)

@@ -43,9 +43,9 @@ def mix_sources(
     of weights is dealt to the sources by code point, null last, and repeats. In a table, a source
     without a positive weight gives nothing.
 
-    A null source is a source, and a null or wordless text has size 0 and no copies. The draw depends
-    only on id, text and `seed`, so reruns agree and repeated rows share their fate. Other columns
-    are ignored.
+    A null source is a source, and a null or wordless text has size 0 and no copies. The draw
+    depends only on id, text and `seed`, so reruns agree and repeated rows share their fate. Other
+    columns are ignored.
     """
     sized = materialize(docs.select("doc_id", *_measures(seed)))
     plan = _plan(sized, weights, share, max_repeats)
@@ -108,12 +108,9 @@ def _in_strata(sized: DataFrame) -> DataFrame:
 def _plan(sized: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
     """Per stratum: its source's target, the `certain` copies, and `nth`, the last rank taken."""
     sized = _in_strata(sized)
-    strata = materialize(
-        sized.groupBy("origin", "stratum").agg(
-            *named(documents=F.count("*"), words=F.sum("size")),
-            F.sum(F.col("size").cast("decimal(12)") * F.col("size")).cast("double").alias("squares"),
-        )
-    )
+    squares = F.sum(F.col("size").cast("decimal(12)") * F.col("size")).cast("double")
+    sums = named(documents=F.count("*"), words=F.sum("size"), squares=squares)
+    strata = materialize(sized.groupBy("origin", "stratum").agg(*sums))
     sources = strata.groupBy("origin").agg(F.sum("words").alias("source_size"))
     targets = source_targets(materialize(_weighted(sources, weights)), share, max_repeats)
     design = materialize(_sample_sizes(strata, targets))
@@ -160,7 +157,7 @@ def _sample_sizes(strata: DataFrame, targets: DataFrame) -> DataFrame:
         by_source.join(targets, "origin")
         .withColumns({"certain": F.floor(rate), "sampled": F.aggregate("s", start, allot).sizes})
         .select("source_size", "target", "certain", F.inline(F.arrays_zip("s", "sampled")))
-        .select("s.stratum", "s.documents", "s.words", "source_size", "target", "certain", "sampled")
+        .select("s.*", "source_size", "target", "certain", "sampled")
     )
 
 

@@ -81,7 +81,8 @@ def train_quality(
     and for null and repeated rows. Without any, every score is 0.5.
     """
     with scratch_scope():
-        examples = Examples.of(labelled_texts(docs, labels, [label], max_examples), quality_features)
+        texts = labelled_texts(docs, labels, [label], max_examples)
+        examples = Examples.of(texts, quality_features)
         (weights,) = fit(examples, learning, lambda _rows, marks, _draws: (marks.T, []))
     return QualityModel(docs.sparkSession.sparkContext.broadcast(weights))
 

@@ -5,8 +5,8 @@ documents and needs no other file. All its numbers are little-endian:
 
 | Part | Content |
 | --- | --- |
-| Header | `HUFFIDS1`; ids before this shard (8 bytes); documents, vocabulary, ids per block (4 each) |
-| Documents | Their ids and then their token counts (8 bytes each); then whether the id is null (1) |
+| Header | `HUFFIDS1`; ids before this shard (8 bytes); documents, vocabulary, block size (4 each) |
+| Documents | Their ids, then their token counts (8 bytes each), then whether the id is null (1) |
 | Code | The code length of every id of the vocabulary (1 byte each) |
 | Checkpoints | The bit of the payload at which each block begins (8 bytes each) |
 | Payload | The codes, highest bit first |

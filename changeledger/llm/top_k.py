@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, with vectors bucketed by length.
 
 The method is LEMP (Teflioudi, Gemulla and Mykytiuk, 2015). A query's k-th best score so far, over
-its length and the longest length in a bucket, is the cosine that a vector of that bucket must reach.
+its length and the longest length in a bucket, is the cosine that a vector in there must reach.
 Above 1, the bucket is skipped. Where it is high, a few coordinates rule out most directions.
 Where it is low, only lengths can prune. Whatever is left is verified by its exact product.
 
@@ -54,11 +54,11 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both sides have `vec_id` and the integer array `vector`; other columns are ignored. A query never
-    matches its own id, gets fewer rows if there are fewer vectors, and ties go to the smaller id.
-    Rows take no part if their id or vector is null, a component is null, or their squared length
-    reaches 9e18, where scores no longer fit a long. Of rows that share an id, the greatest vector
-    stands. A shorter vector counts as filled up with zeros. Block sizes do not change the result.
+    Both sides have `vec_id` and the integer array `vector`; other columns are ignored. A query
+    never matches its own id and gets fewer rows if there are fewer vectors. Ties go to the smaller
+    id. Rows take no part if their id or vector is null, a component is null, or their squared
+    length reaches 9e18, where scores no longer fit a long. Of rows that share an id, the greatest
+    vector stands. A shorter vector counts as filled up with zeros. Block sizes change no result.
     """
     vectors = materialize(_usable(vectors))
     queries = materialize(_with_thresholds(_usable(queries), vectors, k))
@@ -88,8 +88,8 @@ def top_k(
     )
 
     def search_block(some_queries: pa.Table, some_vectors: pa.Table) -> pa.Table:
-        ask = _Vectors.of(some_queries)
-        scores, ids = _search(ask, _Vectors.of(some_vectors), k, some_queries["threshold"].to_numpy())
+        ask, thresholds = _Vectors.of(some_queries), some_queries["threshold"].to_numpy()
+        scores, ids = _search(ask, _Vectors.of(some_vectors), k, thresholds)
         found = scores > _NO_SCORE
         query_ids = ask.ids[np.nonzero(found)[0]]
         return pa.table({"query_id": query_ids, "vec_id": ids[found], "score": scores[found]})

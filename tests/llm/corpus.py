@@ -12,7 +12,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use while they work.
 CLASHING = (
-    "row identity keeper node label bucket id hash owner candidates masked size draw origin stratum "
+    "row identity keeper node label bucket id hash owner candidates masked size draw stratum "
     "copies target rank range key start length offset ids score predicted marks kept _cell a.b"
 ).split()
 

@@ -11,6 +11,8 @@ from changeledger.llm.tables import uniform
 from tests.comparison import assert_same_rows, initial_plan
 from tests.llm.corpus import documents, odd_rows
 
+pytestmark = pytest.mark.concurrent
+
 
 def sized(*sources: tuple[str | None, list[int]]) -> list[tuple]:
     texts = [("w " * size, source) for source, sizes in sources for size in sizes]
@@ -47,7 +49,7 @@ def test_sample_sources_come_near_their_targets(spark, data_root):
     mix = run_source_mix(spark, f"{data_root}/sf0.01")
     sources = mix.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
     assert sum(row.target for row in sources) == pytest.approx(sum(row[0] for row in sources))
-    assert [row.taken for row in sources] == pytest.approx([row.target for row in sources], rel=0.05)
+    assert all(row.taken == pytest.approx(row.target, rel=0.05) for row in sources)
     assert mix.where("taken > 3 * size").isEmpty()
     assert "Python" not in initial_plan(mix)
 

@@ -13,6 +13,8 @@ from changeledger.llm.near_duplicates import drop_near_duplicates, near_duplicat
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_matches_sql, documents, odd_rows, prose, words
 
+pytestmark = pytest.mark.concurrent
+
 
 def shingles(text: str | None) -> set[tuple]:
     found = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())

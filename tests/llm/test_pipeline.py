@@ -8,6 +8,8 @@ from changeledger.llm.tables import read_table
 from tests.llm.corpus import documents, odd_rows
 from tests.llm.test_near_duplicates import by_all_pairs
 
+pytestmark = pytest.mark.concurrent
+
 
 def stage_results(spark, output):
     return [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES]

@@ -9,6 +9,8 @@ from changeledger.llm.top_k import quantize, top_k
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_matches_sql, with_clashing_columns
 
+pytestmark = pytest.mark.concurrent
+
 
 def table(spark, rows):
     frame = spark.createDataFrame(list(rows), "vec_id long, vector array<long>")
@@ -59,7 +61,7 @@ def test_sample_matches_sql(spark, data_root):
 
 def test_odd_vectors(spark):
     usable = [(1, [1, 2]), (2, [-3, -4, 9]), (3, []), (4, [0, 0]), (5, [7])]
-    unusable = [(6, None), (7, [1, None]), (None, [9, 9]), (8, [2**62, 1]), (1, [1, 2]), (5, [6, 9])]
+    unusable = [(6, None), (7, [1, None]), (None, [9]), (8, [2**62]), (1, [1, 2]), (5, [6, 9])]
     vectors = table(spark, usable + unusable)
     assert_same_rows(top_k(vectors, vectors, 5), by_all_products(usable, usable, 5))
 

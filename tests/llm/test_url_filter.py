@@ -1,12 +1,17 @@
 import random
 import re
 
+import pytest
+
 from changeledger.llm import sql
+from changeledger.llm.__main__ import main
 from changeledger.llm.jobs import URL_RULES, run_url_filter
 from changeledger.llm.url_filter import judge_urls
 from tests.comparison import assert_same_rows, initial_plan
 from tests.llm.corpus import assert_matches_sql, with_clashing_columns
 
+pytestmark = pytest.mark.concurrent
+
 
 def judged(spark, urls, rules, **options):
     pages = spark.createDataFrame([(url, "stale") for url in urls], "url string, Verdict string")
@@ -22,7 +27,7 @@ def test_sample_matches_sql(spark, data_root):
 def test_nested_rules_and_odd_urls(spark):
     expected = [
         ("https://A.Example.COM/en/x?q#f", "a.example.com", "/en/x", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "block"),
@@ -68,3 +73,12 @@ def test_many_rules_and_a_large_host_match_trying_every_rule(spark):
 def test_empty_tables(spark):
     assert judged(spark, [], URL_RULES).collect() == []
     assert_same_rows(judged(spark, ["http://a/"], []).select("rule", "verdict"), [(None, "allow")])
+
+
+def test_the_command_line_takes_a_table_of_rules(spark, data_root, tmp_path):
+    rules, saved = f"{tmp_path}/rules", f"{tmp_path}/saved"
+    spark.sql("SELECT 'block' AS verdict, 'ORG' AS host, '' AS path").write.parquet(rules)
+    job = ["url_filter", "--input", f"{data_root}/sf0.001"]
+    main([*job, "--set", f"rules={rules}", "--save", saved])
+    verdicts = spark.read.parquet(saved).selectExpr("endswith(host, '.org')", "verdict").distinct()
+    assert_same_rows(verdicts, [(True, "block"), (False, "allow")])
