@@ -117,6 +117,6 @@ class Warehouse:
 
 
 def through_view(layer: str, model: str, rows: DataFrame) -> DataFrame:
-    """Publish `rows` as the session view `<layer>_<model>` and read them back by that name."""
+    """Publish `rows` as the session view `latest_<layer>_<model>` and read them back by name."""
     with _PUBLISHING:
-        return Warehouse(rows.sparkSession).publish_view(layer, model, rows)
+        return Warehouse(rows.sparkSession, prefix="latest_").publish_view(layer, model, rows)

@@ -8,15 +8,36 @@ from changeledger.incremental import checked, warehouses
 from changeledger.incremental.runs import Run
 from changeledger.plans import catalog
 from changeledger.plans import sql as model_sql
+from changeledger.plans.marts import CLAIM_FACT
 from changeledger.reports.pack import write_report_pack
+from changeledger.sources.store import Store
 from changeledger.sources.tables import read_raw
 from changeledger.sources.warehouse import MARTS, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import day, feed_frame, version
 
+pytestmark = pytest.mark.concurrent
 
-@pytest.fixture
-def feeds(spark):
+
+def stop(*_):
+    raise InterruptedError
+
+
+class StopsBeforeTheFact(Store):
+    def apply(self, work, run=None):
+        def until_the_fact(tables):
+            upsert = tables.upsert
+            tables.upsert = lambda *args: stop() if args[0] == CLAIM_FACT else upsert(*args)
+            work(tables)
+
+        return super().apply(until_the_fact, run)
+
+
+class StopsBeforeTheCatalog(Store):
+    _announce = stop
+
+
+def two_days_of_feeds(spark):
     rows = {
         CLAIMS: [
             version(CLAIMS, "c", 1, status="submitted", employee_id="e"),
@@ -55,9 +76,8 @@ def test_a_table_of_several_parts_is_registered_without_its_superseded_rows(spar
 
 
 @pytest.mark.parametrize("apply", [warehouses.apply_log_run, warehouses.apply_snapshot_run])
-def test_a_stop_between_two_tables_shows_nothing_of_the_run(
-    spark, feeds, tmp_path, monkeypatch, apply
-):
+def test_a_stop_between_two_tables_shows_nothing_of_the_run(spark, tmp_path, apply):
+    feeds = two_days_of_feeds(spark)
     warehouse, reader = Warehouse(spark, str(tmp_path), f"{apply.__name__}_"), spark.newSession()
     store = warehouse.store("kept")
     models = [
@@ -71,25 +91,18 @@ def test_a_stop_between_two_tables_shows_nothing_of_the_run(
     def sizes() -> list[int]:
         return [reader.table(warehouse.prefix + model).count() for model in models]
 
-    def stop(*_):
-        raise InterruptedError
-
     apply(store, Run(1, day(1)), *feeds)
     warehouses.publish_models(warehouse, store)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouses, "update_fact", stop)
-        apply(store, Run(2), *feeds)
-    assert store.unused_folders() and sizes() == [1, 0, 0, 1, 18]
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "_announce", stop)
-        apply(store, Run(2), *feeds)
-    assert sizes() == [1, 0, 0, 1, 18]
+    for stopping in (StopsBeforeTheFact, StopsBeforeTheCatalog):
+        with pytest.raises(InterruptedError):
+            apply(stopping(spark, store.root), Run(2), *feeds)
+        assert store.unused_folders() and sizes() == [1, 0, 0, 1, 18]
     apply(store, Run(2), *feeds)
     assert sizes() == [3, 4, 1, 2, 36]
 
 
-def test_offenders_are_tracked_and_reports_come_from_the_published_fact(spark, feeds, tmp_path):
+def test_offenders_are_tracked_and_reports_come_from_the_published_fact(spark, tmp_path):
+    feeds = two_days_of_feeds(spark)
     warehouse = Warehouse(spark, str(tmp_path), "checked_")
     store, reports = warehouse.store("kept"), warehouse.store("reports")
     for run in (Run(1, day(1)), Run(2), Run(2), Run(3)):

@@ -1,10 +1,12 @@
 """Stored tables change all together or not at all, and once per run."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from changeledger import cli, runtime
+from changeledger.operators.skew import heavy_keys
 from changeledger.sources.store import MAX_PARTS, Store
 from tests.comparison import assert_same_rows
 
@@ -115,3 +117,12 @@ def test_a_run_removes_its_own_scratch_folders_and_no_others(spark, store):
     store.apply(lambda tables: inside.extend([make(), *runtime.in_parallel(spark, make)]))
     assert outside.exists()
     assert [folder.exists() for folder in inside] == [False, False]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_before_any_sampling(spark):
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    rows = SimpleNamespace(sparkSession=SimpleNamespace(conf={}, sparkContext=cluster))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        heavy_keys(rows, "key")
+    runtime.scratch_folder(spark, "test")
+    assert spark.sparkContext.getCheckpointDir() is None
