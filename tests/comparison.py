@@ -44,7 +44,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def initial_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+    """What `explain` prints, without redirecting the output that all threads share."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "simple")
 
 
 def executed_plan(frame: DataFrame) -> str:

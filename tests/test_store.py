@@ -119,10 +119,10 @@ def test_a_run_removes_its_own_scratch_folders_and_no_others(spark, store):
     assert [folder.exists() for folder in inside] == [False, False]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused_before_any_sampling(spark):
+def test_a_cluster_without_a_shared_folder_is_refused_before_any_sampling():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     rows = SimpleNamespace(sparkSession=SimpleNamespace(conf={}, sparkContext=cluster))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         heavy_keys(rows, "key")
-    runtime.scratch_folder(spark, "test")
-    assert spark.sparkContext.getCheckpointDir() is None
+    cluster.master = "local[2]"
+    assert runtime.shared_root(rows.sparkSession).startswith("file:")
