@@ -1,9 +1,11 @@
 """The corpus tables, and the conventions that all operators share for their columns."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from changeledger.functions.columns import ColumnLike
 
@@ -30,6 +32,11 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def constant_array(values: list, kind: DataType) -> Column:
+    """A literal that reaches Spark in one piece. `lit` would make a call for every element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(kind))
+
+
 def uniform(*columns: ColumnLike) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on `columns`."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)

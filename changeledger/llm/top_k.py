@@ -9,21 +9,22 @@ The longest vectors give each query a first threshold. Queries then travel, in b
 blocks of vectors that are long enough to beat it.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from changeledger.functions.columns import named
-from changeledger.runtime import materialize
+from changeledger.llm.tables import constant_array
+from changeledger.runtime import materialize, shuffle_partitions
 
-VECTORS_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 4_096
+# A task holds one block of queries and one of vectors, each of about this many components.
+BLOCK_COMPONENTS = 2 << 20
 
 _VECTORS_PER_BUCKET = 1_024
 _QUERIES_PER_STEP = 256
@@ -46,11 +47,7 @@ def quantize(embedding: Column, scale: int) -> Column:
 
 
 def top_k(
-    queries: DataFrame,
-    vectors: DataFrame,
-    k: int,
-    vectors_per_block: int = VECTORS_PER_BLOCK,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    queries: DataFrame, vectors: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -62,30 +59,7 @@ def top_k(
     """
     vectors = materialize(_usable(vectors))
     queries = materialize(_with_thresholds(_usable(queries), vectors, k))
-    query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
-
-    # Lengths run from 1 to 2 ** 32, so there are fewer than 240 classes.
-    vectors = vectors.withColumn("class", F.floor(F.log(_LENGTH_RATIO, F.col("length") + 1)))
-    classes = vectors.groupBy("class").agg(F.max("length"), F.count("*")).collect()
-    longest = {number: length for number, length, _ in classes}
-    blocks = {number: math.ceil(count / vectors_per_block) for number, _, count in classes}
-
-    def of_class(values: dict) -> Column:
-        table = [values.get(number) for number in range(max(values, default=0) + 1)]
-        return F.get(F.lit(table).cast("array<double>"), F.col("class").cast("int"))
-
-    stored = vectors.withColumns(
-        {
-            "block": F.pmod(F.xxhash64("vec_id"), of_class(blocks).cast("long")),
-            "query_block": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))),
-        }
-    )
-    asking = (
-        queries.withColumn("class", F.explode(F.lit(list(blocks)).cast("array<long>")))
-        .where(F.col("length") * of_class(longest) * (1 + _SLACK) >= F.col("threshold"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), of_class(blocks).cast("long") - 1)))
-        .withColumn("query_block", F.pmod(F.hash("vec_id"), query_blocks))
-    )
+    asking, stored = _in_tiles(queries, vectors, block_components)
 
     def search_block(some_queries: pa.Table, some_vectors: pa.Table) -> pa.Table:
         ask, thresholds = _Vectors.of(some_queries), some_queries["threshold"].to_numpy()
@@ -94,17 +68,51 @@ def top_k(
         query_ids = ask.ids[np.nonzero(found)[0]]
         return pa.table({"query_id": query_ids, "vec_id": ids[found], "score": scores[found]})
 
-    tile = ("class", "block", "query_block")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        asking.groupBy(*tile)
-        .cogroup(stored.groupBy(*tile))
+        asking.cogroup(stored)
         .applyInArrow(search_block, "query_id long, vec_id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
+def _in_tiles(
+    queries: DataFrame, vectors: DataFrame, block_components: int
+) -> tuple[GroupedData, GroupedData]:
+    """Group both sides by class of length, block of vectors within it, and block of queries."""
+    needed = F.ceil(F.count("*") * (F.max(F.size("vector")) + 1) / block_components)
+    query_blocks = queries.agg(needed).first()[0] or 1
+    # Smaller blocks are worth it while they hold several buckets and there are idle tasks.
+    spread = F.least(
+        F.ceil(F.count("*") / (4 * _VECTORS_PER_BUCKET)),
+        F.lit(shuffle_partitions(vectors.sparkSession) // query_blocks),
+    )
+
+    # Lengths stay below 2 ** 32, so there are fewer than 240 classes.
+    vectors = vectors.withColumn("class", F.log(_LENGTH_RATIO, F.col("length") + 1).cast("int"))
+    found = vectors.groupBy("class").agg(F.max("length"), F.greatest(needed, spread)).collect()
+    classes = [None] * (max((row[0] for row in found), default=0) + 1)
+    for number, longest, blocks in found:
+        classes[number] = {"class": number, "longest": longest, "blocks": blocks}
+    classes = constant_array(classes, DataType.fromDDL("class int, longest double, blocks int"))
+
+    stored = vectors.withColumns(
+        {
+            "block": F.pmod(F.hash("vec_id"), classes[F.col("class")].blocks),
+            "query_block": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))),
+        }
+    )
+    asking = (
+        queries.select("*", F.inline(F.array_compact(classes)))
+        .where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("threshold"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("query_block", F.pmod(F.hash("vec_id"), query_blocks))
+    )
+    tile = ("class", "block", "query_block")
+    return asking.groupBy(*tile), stored.groupBy(*tile)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return (

@@ -46,11 +46,12 @@ def beyond_doubles(rng):
 
 
 @pytest.mark.parametrize("draw", [varied_lengths, tight_clusters, many_ties, beyond_doubles])
-def test_pruning_loses_nothing(spark, draw):
+@pytest.mark.parametrize("block_components", [200, 100_000])
+def test_pruning_loses_nothing(spark, draw, block_components):
     rng = random.Random(6)
     vectors = [(i, draw(rng)) for i in rng.sample(range(-5000, 5000), 3000)]
     queries = vectors[:60]
-    found = top_k(table(spark, queries), table(spark, vectors), 5, 1300, 25)
+    found = top_k(table(spark, queries), table(spark, vectors), 5, block_components)
     assert_same_rows(found, by_all_products(queries, vectors, 5))
 
 
