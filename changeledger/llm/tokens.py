@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library."""
 
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -17,11 +18,13 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 40
-_WORDS_PER_CALL = 2_000
 
-# Text is cut between an ASCII letter and one of these, and before a space that a letter follows.
-_WORD_ENDS = " \n,.;:!?"
-_PROBE = "It's a  b\n\nc \n d, e. f!? g:\th; 12 3i j'll \u00a0 k\u0301 l\u00e9 m \u4e16 N\u03a3 o...p \r\n"
+# Text is cut between a letter and one of these. The signs of special tokens are not among them.
+_WORD_ENDS = " \t\r\n,.;:!?\"'()*#$%&@=+-"
+_PROBE = (
+    "It's a  b\n\nc \n d, e. f!? g:\th; 12 3i j'll camelCase Stra\u00dfe "
+    "\u00a0 k\u0301 l\u00e9 m \u4e16 N\u03a3 o...p \r\n"
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,6 +49,9 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         self.vocabulary_size: int = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        self._spelling = _spelling(self._tokenizer)
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
 
         specials = self._tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([_PROBE, *(f"a {token.content} b{token.content}." for token in specials)])
@@ -98,14 +104,17 @@ class Encoder:
         return pc.replace_with_mask(found, is_new, new_ids)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        ids, counts = [np.empty(0, self.dtype)], [np.empty(0, np.int64)]
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL].tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, self.dtype))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return to_binary(np.concatenate(ids), np.concatenate(counts))
+        tokenizer, model = self._tokenizer, self._tokenizer.model
+        ids, counts = [], []
+        for word in words.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            # A run of letters needs no splitting, which costs more than merging it does.
+            if self._cuts_words and self._plain_word.fullmatch(word):
+                own = [token.id for token in model.tokenize(word.translate(self._spelling))]
+            else:
+                own = tokenizer.encode(word, add_special_tokens=False).ids
+            ids += own
+            counts.append(len(own))
+        return to_binary(np.array(ids, self.dtype), np.array(counts, np.int64))
 
 
 class _WithCode:
@@ -118,11 +127,30 @@ class _WithCode:
         return cloudpickle.loads, (cloudpickle.dumps(self.value),)
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a leading space and the Latin letters reach the model, where they do so one by one."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if not tokenizer.pre_tokenizer or pieces("a") != ["a"]:
+        return {}
+    space = pieces(" a")[0].removesuffix("a")
+    spelled = {sign: "".join(pieces(sign)) for sign in map(chr, range(0x180)) if sign.isalpha()}
+    joins = {s: own for s, own in spelled.items() if pieces(f" a{s}a") == [f"{space}a{own}a"]}
+    return str.maketrans(joins | {" ": space})
+
+
 def _between_words(data: np.ndarray) -> np.ndarray:
     """For each two neighbouring bytes, whether the text can be cut between them."""
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # The letters of Latin-1 begin with the byte C3, as do only the signs for times and divide.
+    ends_letter = is_letter.copy()
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     ends_word = np.zeros(256, bool)
     ends_word[list(_WORD_ENDS.encode())] = True
-    cuts = is_letter[:-1] & ends_word.take(data[1:])
+    cuts = ends_letter[:-1] & ends_word.take(data[1:])
     cuts[:-1] |= (data[1:-1] == ord(" ")) & is_letter[2:]
+    cuts[1:] |= (data[:-2] - np.uint8(ord("!")) < 94) & (data[1:-1] == ord("\n")) & is_letter[2:]
     return cuts

@@ -24,7 +24,10 @@ from changeledger.llm.tokens import Encoder, tokenizer_path
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
-FRAGMENTS = [*"ab Z \n\t\r,.!?;:'1-|é́  \x1c\x85Σİ世😀", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [
+    *"aabZ  \n\n\t\r,.!?;:'\"(%1-|éÉß×÷Σİ世😀\u0301\u00a0\u2028\x1c\x85",
+    *("'s", "'ll", " word", "<|endoftext|>"),
+]
 
 
 @cache
@@ -95,7 +98,8 @@ def test_sequences_hold_every_id_once(spark):
         ids = plain_ids(PACKING_TOKENIZER, text, 0)
         for start in range(0, len(ids), 64):
             part = np.array(ids[start : start + 64], "<u4")
-            expected[doc_id, start, len(part), crc32(part), len(ids), bytes(part.astype("<u2"))] += 1
+            stored = bytes(part.astype("<u2"))
+            expected[doc_id, start, len(part), crc32(part), len(ids), stored] += 1
     assert Counter(piece[:6] for piece in placed) == expected
 
     sequences = defaultdict(bytes)
@@ -151,8 +155,9 @@ def test_files_hold_all_ids_in_document_order(spark, tmp_path):
 
     stored = read_token_files(spark, str(folder)).orderBy("start").collect()
     ids = [(row[0], np.array(plain_ids(FILE_TOKENIZER, row[1], 2), "<u4")) for row in rows]
-    assert Counter((row.doc_id, row.ids) for row in stored) == Counter((i, bytes(v)) for i, v in ids)
-    assert [row.doc_id for row in stored] == [None, None, *sorted(i for i, _ in ids if i is not None)]
+    assert Counter(row[::3] for row in stored) == Counter((i, bytes(own)) for i, own in ids)
+    in_order = [None, None, *sorted(i for i, _ in ids if i is not None)]
+    assert [row.doc_id for row in stored] == in_order
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
 
     files = [file.read_bytes() for file in sorted(folder.glob("part-*"))]
