@@ -72,6 +72,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
             is_cut[1:-1] = _between_words(data)
+            # A space that ends a text does not lead into the first word of the next.
+            is_cut[text_starts - 1] = False
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

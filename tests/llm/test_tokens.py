@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from changeledger.llm.huffman import HuffmanCode, code_lengths
 from changeledger.llm.jobs import FILE_TOKENIZER, PACKING_TOKENIZER, run_packing, run_token_files
@@ -61,6 +61,14 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     assert ids.tolist() == [*tokenizer.encode("one, two.three").ids, 0]
 
 
+def test_trailing_spaces_stay_together_before_the_next_text(tmp_path):
+    space = "\u0120"
+    tokenizer = Tokenizer(models.BPE({"a": 1, space: 2, 2 * space: 3}, [(space, space)]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(path := str(tmp_path / "spaces.json"))
+    assert Encoder(path).encode(pa.array(["a  ", "a"]), 0)[0].tolist() == [1, 3, 0, 1, 0]
+
+
 def test_special_tokens_can_be_read_as_plain_text():
     text, plain = pa.array(["a<|endoftext|>"]), Encoder(tokenizer_path(PACKING_TOKENIZER), True)
     assert 50256 in encoder(PACKING_TOKENIZER).encode(text, 0)[0]
