@@ -115,7 +115,8 @@ def _plan(sized: DataFrame, weights: Weights, share: float, max_repeats: int) ->
     targets = source_targets(materialize(_weighted(sources, weights)), share, max_repeats)
     design = materialize(_sample_sizes(strata, targets))
     drawn = lookup(sized, design.where("sampled > 0"), "stratum", "inner")
-    cutoffs = nth_smallest(drawn, "stratum", _pareto_rank(), "sampled")
+    of_all = F.col("documents") / max(sized.count(), 1)
+    cutoffs = nth_smallest(drawn, "stratum", of_all, _pareto_rank(), "sampled")
     return materialize(design.join(cutoffs, "stratum", "left"))
 
 

@@ -1,15 +1,14 @@
 """Global order and ranks without sending a table, or any one group of it, to a single task."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 from changeledger.functions.columns import ColumnLike, named
-from changeledger.llm.tables import computed_once
+from changeledger.llm.tables import computed_once, constant_array
 from changeledger.operators.joins import lookup
 from changeledger.runtime import materialize, shuffle_partitions
 
@@ -58,18 +57,19 @@ class Ranges:
 
     def last_key(self, number: Column) -> Column:
         """The key that a range ends with; null for the last range."""
-        return F.get(F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.key_type)), number)
+        return F.get(constant_array(self.cuts, self.key_type), number)
 
 
 def with_rank(
-    rows: DataFrame, group: str, quantile: Column, ties: Sequence[ColumnLike]
+    rows: DataFrame, group: str, share: Column, quantile: Column, ties: Sequence[ColumnLike]
 ) -> DataFrame:
     """Add `rank`: how many rows of the same `group` come before, by `quantile` and then `ties`.
 
     `quantile` lies in [0, 1) and should be spread evenly, for it cuts every group into cells that
-    are sorted apart. The group must not be null. `rows` are read twice.
+    are sorted apart: the more, the larger the group's `share` of all rows. The group must not be
+    null. `rows` are read twice.
     """
-    placed = _in_cells(rows, group, quantile)
+    placed = _in_cells(rows, group, share, quantile)
     in_cell = F.row_number().over(Window.partitionBy("_cell").orderBy("_quantile", *ties))
     return (
         placed.join(_cell_sizes(placed), "_cell")
@@ -78,12 +78,12 @@ def with_rank(
     )
 
 
-def nth_smallest(rows: DataFrame, group: str, quantile: Column, n: str) -> DataFrame:
+def nth_smallest(rows: DataFrame, group: str, share: Column, quantile: Column, n: str) -> DataFrame:
     """Per `group`, the n-th smallest `quantile` as `nth`; column `n` is the same within a group.
 
     As `with_rank`, but only the one cell that holds the answer is sorted.
     """
-    placed = _in_cells(rows, group, quantile)
+    placed = _in_cells(rows, group, share, quantile)
     cells = _cell_sizes(placed, _wanted=F.max(n))
     place = F.col("_wanted") - F.col("_before")
     decisive = cells.where(place.between(1, F.col("_size"))).select("_cell", place.alias("_place"))
@@ -96,8 +96,8 @@ def nth_smallest(rows: DataFrame, group: str, quantile: Column, n: str) -> DataF
     )
 
 
-def _in_cells(rows: DataFrame, group: str, quantile: Column) -> DataFrame:
-    cells = _CELLS_PER_TASK * shuffle_partitions(rows.sparkSession)
+def _in_cells(rows: DataFrame, group: str, share: Column, quantile: Column) -> DataFrame:
+    cells = F.ceil(share * _CELLS_PER_TASK * shuffle_partitions(rows.sparkSession))
     cell = F.struct(*named(owner=group, number=F.floor(F.col("_quantile") * cells)))
     return rows.withColumn("_quantile", quantile).withColumn("_cell", cell)
 

@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from changeledger.functions.columns import named
 from changeledger.llm.batches import bounded, offsets_of, places_in_runs, to_binary
 from changeledger.llm.ordering import with_rank
-from changeledger.llm.tables import boxed, uniform, whole_text
+from changeledger.llm.tables import boxed, constant_array, uniform, whole_text
 from changeledger.llm.tokens import Encoder
 from changeledger.runtime import materialize
 
@@ -83,10 +84,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = dict(stored.groupBy("length").count().collect())
     runs = np.array(list(_slots(shortest_pack_first(histogram, capacity))), np.int64)
     slots = spark.createDataFrame(pa.table(list(runs.reshape(-1, len(_SLOTS)).T), names=_SLOTS))
+    total = max(sum(histogram.values()), 1)
+    shares = [histogram.get(length, 0) / total for length in range(capacity + 1)]
+    share = constant_array(shares, DoubleType())[F.col("length")]
 
     # Each length adds at most three patterns, so the capacity alone bounds the slots.
     return (
-        with_rank(stored, "length", uniform("identity"), ["identity"])
+        with_rank(stored, "length", share, uniform("identity"), ["identity"])
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("place", F.col("rank") - F.col("first_rank"))

@@ -80,10 +80,11 @@ def test_ranks_in_cells_equal_ranks_in_one_sort(spark):
     rows = [(rng.choice("aaab"), rng.randrange(50) / 50, i, 40) for i in range(600)]
     table = spark.createDataFrame(rows, "team string, quantile double, id int, n int")
     teams = {team: sorted(row for row in rows if row[0] == team) for team in "ab"}
+    share = F.when(F.col("team") == "a", 0.75).otherwise(0.25)
     ranked = [(*row, rank) for own in teams.values() for rank, row in enumerate(own)]
-    assert_same_rows(with_rank(table, "team", F.col("quantile"), ["id"]), ranked)
+    assert_same_rows(with_rank(table, "team", share, F.col("quantile"), ["id"]), ranked)
     fortieth = [(team, own[39][1]) for team, own in teams.items()]
-    assert_same_rows(nth_smallest(table, "team", F.col("quantile"), "n"), fortieth)
+    assert_same_rows(nth_smallest(table, "team", share, F.col("quantile"), "n"), fortieth)
 
 
 def test_ranges_are_ordered_and_even_for_uneven_keys(spark):
