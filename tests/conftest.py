@@ -30,10 +30,12 @@ def pytest_pyfunc_call(pyfuncitem):
 @pytest.fixture(scope="session", autouse=True)
 def start_concurrent_tests(request):
     """Run the tests marked `concurrent` beside the others, as one Spark test leaves cores idle."""
-    pool, folders = ThreadPoolExecutor(5), request.getfixturevalue("tmp_path_factory")
+    pool, folders = ThreadPoolExecutor(6), request.getfixturevalue("tmp_path_factory")
     for item in filter(_is_concurrent, request.session.items):
         given = item.callspec.params if hasattr(item, "callspec") else {}
-        given = {**given, "tmp_path": folders.mktemp("concurrent")}
+        folder = folders.mktemp("concurrent")
+        store = Store(request.getfixturevalue("spark"), str(folder / "store"))
+        given = {**given, "tmp_path": folder, "store": store}
         arguments = {
             name: given[name] if name in given else request.getfixturevalue(name)
             for name in inspect.signature(item.function).parameters
