@@ -18,34 +18,30 @@ from tests.samples import day, feed_frame, version, write_tables
 pytestmark = pytest.mark.concurrent
 
 
-@pytest.fixture
-def shuffled_batches(spark, hostile, tmp_path):
+def shuffled_batches(spark, tables, folder, *feeds):
     """The feeds after each of three deliveries in no order of time, and a folder of the same."""
-
-    def deal(*feeds):
-        rng = random.Random(0)
-        dealt = {f: [(rng.randrange(3) + 1, row) for row in hostile[f.table]] for f in feeds}
-        for run in (1, 2, 3):
-            seen = {f.table: [row for n, row in dealt[f] if n <= run] for f in feeds}
-            frames = [feed_frame(spark, f, seen[f.table]) for f in feeds]
-            yield Run(run), frames, write_tables(tmp_path / f"seen{run}", seen)
-
-    return deal
+    rng = random.Random(0)
+    dealt = {f: [(rng.randrange(3) + 1, row) for row in tables[f.table]] for f in feeds}
+    for run in (1, 2, 3):
+        seen = {f.table: [row for n, row in dealt[f] if n <= run] for f in feeds}
+        frames = [feed_frame(spark, f, seen[f.table]) for f in feeds]
+        yield Run(run), frames, write_tables(folder / f"seen{run}", seen)
 
 
 def last_written(store, table):
     return store.spark.read.parquet(store.tables().locations(table)[-1])
 
 
-def test_the_audit_log_equals_a_rebuild_after_every_batch(store, shuffled_batches):
-    for run, batch, seen in shuffled_batches(CLAIMS, LINES):
+def test_the_audit_log_equals_a_rebuild_after_every_batch(spark, store, hostile, tmp_path):
+    for run, batch, seen in shuffled_batches(spark, hostile, tmp_path, CLAIMS, LINES):
         for _ in range(2):
             audit_repair.apply_audit_batch(store, run, *batch)
         assert_matches_sql(audit_repair.read_audit_log(store), model_sql.AUDIT_LOG, seen)
 
 
-def test_the_fact_equals_a_rebuild_after_every_batch(store, shuffled_batches):
-    for run, batch, seen in shuffled_batches(CLAIMS, EMPLOYEES, SUPPLIERS):
+def test_the_fact_equals_a_rebuild_after_every_batch(spark, store, hostile, tmp_path):
+    feeds = CLAIMS, EMPLOYEES, SUPPLIERS
+    for run, batch, seen in shuffled_batches(spark, hostile, tmp_path, *feeds):
         for _ in range(2):
             state.apply_fact_batch(store, run, *batch)
         fact = store.read(marts.CLAIM_FACT).drop("changed_run")
