@@ -181,7 +181,7 @@ def _resolve_blocks(candidates: DataFrame, minhash: MinHash) -> DataFrame:
             labelled = batch.append_column("label", batch["node"].take(np.concatenate(firsts)))
             yield labelled.filter(batch["block"].to_numpy() == batch["home"].to_numpy())
 
-    rows = candidates.select("*", "row.text", F.explode("blocks").alias("block"))
+    rows = candidates.select("*", *named(text=whole_text("row.text"), block=F.explode("blocks")))
     rows = (
         rows.repartition("block")
         .sortWithinPartitions("block", F.col("node") != F.col("centre"), "node")
