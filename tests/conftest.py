@@ -52,6 +52,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # Test jobs are over before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Cost tests read their stages' metrics after the background tests have added many more.
+        "spark.ui.retainedJobs": "10000",
+        "spark.ui.retainedStages": "10000",
         # A zone with daylight saving time exposes any result that depends on the zone.
         "spark.sql.session.timeZone": "Europe/London",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
