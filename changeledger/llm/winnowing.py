@@ -49,7 +49,7 @@ class Winnowing:
     def rolled(self, words: Column) -> Column:
         """The hash of each k-gram of the hashed `words`, as a cyclic polynomial.
 
-        Each follows from the one before: rotate it, take out the word that left, put in the new one.
+        Each follows from the one before: rotate it, take out the word that left, put in the next.
         """
         last = F.greatest(F.size(words) - self.k, F.lit(0))
 

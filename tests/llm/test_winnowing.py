@@ -14,6 +14,8 @@ from changeledger.llm.winnowing import (
 from tests.comparison import initial_plan
 from tests.llm.corpus import documents, odd_rows, prose
 
+pytestmark = pytest.mark.concurrent
+
 
 def gram_hashes(words: list[int], k: int) -> list[int]:
     """Each k-gram's cyclic polynomial from scratch, as a signed 64-bit number."""
@@ -41,7 +43,8 @@ def test_marks_match_hashing_and_choosing_from_scratch(spark, winnowing):
     hashed = F.expr("transform(regexp_extract_all(text, '[a-z]+', 0), word -> xxhash64(word))")
     marked = fingerprint_documents(documents(spark, list(enumerate(texts))), winnowing)
     for words, marks in marked.select(hashed, "marks").collect():
-        assert list(map(tuple, marks)) == winnowed(gram_hashes(words, winnowing.k), winnowing.window)
+        expected = winnowed(gram_hashes(words, winnowing.k), winnowing.window)
+        assert list(map(tuple, marks)) == expected
 
 
 def test_every_passage_of_the_guaranteed_length_is_found_in_place(spark):
@@ -61,7 +64,8 @@ def test_likeness_follows_the_shared_share(spark):
     rng, marks = random.Random(12), Winnowing().marks
     a, b, c = (prose(rng, 2000) for _ in range(3))
     han = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(3000))
-    pairs = [(a, a), (f"{a} {b}", f"{a} {c}"), (han[:2000], han[1000:]), (a, b), (a, ""), (None, "")]
+    halves = [(f"{a} {b}", f"{a} {c}"), (han[:2000], han[1000:])]
+    pairs = [(a, a), *halves, (a, b), (a, ""), (None, "")]
     table = spark.createDataFrame(pairs, "x string, y string")
     found = [row[0] for row in table.select(likeness(marks("x"), marks("y"))).collect()]
     assert found == pytest.approx([1, 1 / 3, 1 / 3, 0, 0, 1], abs=0.04)
