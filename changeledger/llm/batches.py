@@ -5,9 +5,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 TEXT_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the Arrow batches of the session, unless it has a limit of its own.
+
+    By default a batch is 10,000 documents, of which each task holds several copies off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * TEXT_BYTES)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins, followed by their total size."""
@@ -41,9 +53,14 @@ def slices_of(values: pa.Array, limit: int = TEXT_BYTES) -> Iterator[slice]:
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = TEXT_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches, which Spark sizes by rows, down to `limit` bytes of `column`."""
-    for batch in batches:
-        yield from (batch[part] for part in slices_of(batch[column], limit))
+    """Recut batches to `limit` bytes of `column`, in the same places however Spark sized them."""
+    rest = None
+    for batch in filter(len, batches):
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        *full, rest = (rows[part] for part in slices_of(rows[column], limit))
+        yield from full
+    if rest is not None:
+        yield rest
 
 
 def groups(

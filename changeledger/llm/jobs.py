@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeledger.functions.columns import named
+from changeledger.llm.batches import use_small_batches
 from changeledger.llm.mixing import mix_sources
 from changeledger.llm.near_duplicates import near_duplicates
 from changeledger.llm.packing import cut_documents, pack
@@ -32,6 +33,11 @@ URL_RULES = (
 )
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def is_held_out() -> Column:
     """Marks the fifth of all ids whose labels no model sees, so that it can be judged on them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
@@ -48,7 +54,7 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_documents(spark, data_dir))
 
 
 def run_url_filter(spark: SparkSession, data_dir: str, rules: str | None = None) -> DataFrame:
@@ -74,7 +80,7 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(matching).cast("long").alias(f"n_{value}")
 
     base = F.filter("secrets", lambda one: one.kind.isin(*BASE_PATTERNS))
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(counted("kind", kind) for kind in BASE_PATTERNS),
         *named(base_sha256=F.sha2(listed(base), 256), spans=listed(F.col("secrets"))),
@@ -84,7 +90,7 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, with the probability of that and of each category."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
     return scored.select(
         "doc_id",
@@ -104,7 +110,7 @@ def run_top_k(spark: SparkSession, data_dir: str, k: int = 5, query_every: int =
 
 def run_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1024 tokens."""
-    pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
     return pack(pieces.drop("ids"))
 
 
@@ -114,24 +120,24 @@ def run_token_files(
     """Write all token ids as Huffman-coded shards, and index the documents by reading them back."""
     path = output or f"{scratch_folder(spark, 'tokens')}/shards"
     encoder = Encoder(tokenizer_path(FILE_TOKENIZER, tokenizer_dir))
-    write_token_files(read_table(spark, data_dir, "documents"), path, encoder, FILE_END_ID)
+    write_token_files(read_documents(spark, data_dir), path, encoder, FILE_END_ID)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's winnowed fingerprint."""
-    marked = fingerprint_documents(read_table(spark, data_dir, "documents"))
+    marked = fingerprint_documents(read_documents(spark, data_dir))
     return marked.select("doc_id", as_text("marks").alias("fingerprint"))
 
 
 def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether that is enough to keep it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = score_quality(docs, train_quality(docs, training_labels(spark, data_dir)))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def run_source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
-    return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, seed=seed)
+    return mix_sources(read_documents(spark, data_dir), SOURCE_WEIGHTS, seed=seed)

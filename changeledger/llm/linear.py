@@ -80,23 +80,22 @@ class Ftrl:
 
     def train(self, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         """Learn from the rows in order and return a weight per feature. NaN labels are skipped."""
-        used, positions = np.unique(rows.features, return_inverse=True)
-        scale = np.ones(len(used), np.float32)
+        scale = np.ones(rows.features.max() + 1, np.float32)
         if self.min_evidence is not None:
-            evidence = _log_ratios(positions, np.repeat(labels, rows.sizes)) - self.min_evidence
-            scale[used < FEATURES] = np.maximum(evidence, 0)[used < FEATURES]
-        scaled, offsets = rows.values * scale[positions], offsets_of(rows.sizes).tolist()
+            ratios = _log_ratios(rows.features, np.repeat(labels.astype(np.float16), rows.sizes))
+            scale[:FEATURES] = np.maximum(ratios[:FEATURES] - self.min_evidence, 0)
 
-        z, norm = np.zeros((2, len(used)), np.float32)
+        (z, norm), offsets = np.zeros((2, len(scale)), np.float32), offsets_of(rows.sizes).tolist()
         for row in np.flatnonzero(~np.isnan(labels)).tolist() * self.passes:
             entries = slice(offsets[row], offsets[row + 1])
-            at, values = positions[entries], scaled[entries]
+            at = rows.features[entries].astype(np.intp)
+            values = rows.values[entries] * scale[at]
             old_z, old_norm = z[at], norm[at]
             weights = self._leader(old_z, old_norm)
             gradient = values * float(_sigmoid(weights @ values) - labels[row])
             norm[at] = new_norm = np.sqrt(old_norm * old_norm + gradient * gradient)
             z[at] = old_z + gradient - (new_norm - old_norm) / self.alpha * weights
-        return np.bincount(used, self._leader(z, norm) * scale)
+        return self._leader(z, norm) * scale
 
     def _leader(self, z: np.ndarray, norm: np.ndarray) -> np.ndarray:
         """The weights that would have done best on all gradients so far, penalties included."""
@@ -181,7 +180,7 @@ def fit(
     summed = (
         examples.rows.repartitionById(shards, F.pmod(F.hash("draw"), shards))
         .sortWithinPartitions("draw")
-        .mapInArrow(learn, "position long, weight double")
+        .mapInArrow(learn, "position long, weight float")
         .groupBy("position")
         .agg(*named(weight=F.sum("weight")))
         .toArrow()
