@@ -10,7 +10,7 @@ from changeledger.functions.columns import named
 from changeledger.incremental.audit_repair import audit_arrivals
 from changeledger.incremental.runs import Run, schedule
 from changeledger.incremental.state import batch_states, update_fact
-from changeledger.operators.checks import Check
+from changeledger.operators.checks import Check, find_offenders
 from changeledger.operators.joins import stack
 from changeledger.plans import marts
 from changeledger.plans.build import MODELS
@@ -37,17 +37,14 @@ def check_run(tables: Tables, run: Run, histories: Mapping[str, str] | None = No
     checks = [check for check in DECLARED_CHECKS if check.model in models]
     number = F.lit(run.number).alias("run_number")
 
-    failing = stack(
-        check.violations(models).select(*_labels(check), *_offender(check)) for check in checks
-    )
-    offenders = failing.groupBy(number, *failing.columns).agg(F.count("*").alias("failures"))
-    tables.append(CHECK_OFFENDERS, offenders)
+    offenders = find_offenders(models, checks, _offender)
+    tables.append(CHECK_OFFENDERS, offenders.select(number, "*"))
 
     is_now = F.col("run_number") == run.number
     compared = (
         tables.read(CHECK_OFFENDERS)
         .where(F.col("run_number") >= run.number - 1)
-        .groupBy(failing.columns)
+        .groupBy(offenders.drop("failures").columns)
         .agg(*named(now=F.sum(F.when(is_now, F.col("failures"))), before=F.bool_or(~is_now)))
     )
     every_check = tables.spark.range(1).select(
@@ -92,7 +89,7 @@ def _labels(check: Check) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in zip(_CHECK, values)]
 
 
-def _offender(check: Check) -> list[Column]:
-    if check.model == marts.AUDIT_LOG:
+def _offender(model: str) -> list[Column]:
+    if model == marts.AUDIT_LOG:
         return named(entity_type="entity_type", entity_id="entity_id")
-    return named(entity_type=F.lit(None).cast("string"), entity_id=_KEYS[check.model])
+    return named(entity_type=F.lit(None).cast("string"), entity_id=_KEYS[model])

@@ -1,15 +1,17 @@
 """Declared data checks, evaluated together into one report."""
 
+import operator
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.functions.columns import named
-from changeledger.operators.joins import orphans, stack
+from changeledger.operators.joins import lookup, orphans, stack
 
 Models = Mapping[str, DataFrame]
 
@@ -79,6 +81,54 @@ def run_checks(models: Models, checks: Iterable[Check]) -> DataFrame:
     return stack(results).withColumn("passed", F.col("failures") == 0)
 
 
+def find_offenders(
+    models: Models, checks: Sequence[Check], identify: Callable[[str], list[Column]]
+) -> DataFrame:
+    """One row per check and offender, with its number of `failures`.
+
+    `identify` gives the columns that name an offender in a model; where a column must be unique,
+    they may use only that one. All other checks of a model share a single pass over it.
+    """
+    passes, by_row = [], defaultdict(list)
+    for check in checks:
+        if isinstance(check, Unique):
+            passes.append((check.model, _key_offences(models[check.model], check, checks)))
+        elif isinstance(check, Relationship) or Unique(check.model, check.column) not in checks:
+            by_row[check.model].append(check)
+    passes += [(model, _row_offences(models, model, own)) for model, own in by_row.items()]
+    found = stack(rows.select("_offence.*", *identify(model)) for model, rows in passes)
+    return found.groupBy(found.drop("failures").columns).agg(*named(failures=F.sum("failures")))
+
+
+def _key_offences(rows: DataFrame, unique: Unique, wanted: Sequence[Check]) -> DataFrame:
+    is_null, size = F.isnull(unique.column), F.col("count")
+    tests = [(~is_null & (size > 1), _result(unique, F.lit(1)))]
+    if (filled := NotNull(unique.model, unique.column)) in wanted:
+        tests.append((is_null, _result(filled, size)))
+    return _offences(rows.groupBy(unique.column).count(), tests)
+
+
+def _row_offences(models: Models, model: str, checks: Sequence[Check]) -> DataFrame:
+    rows, tests = models[model], []
+    for number, check in enumerate(checks):
+        fails = F.isnull(check.column)
+        if isinstance(check, Relationship):
+            known = f"_known{number}"
+            parents = models[check.parent].select(check.column).distinct()
+            rows = lookup(rows, parents.withColumn(known, F.lit(True)), check.column)
+            fails = ~fails & F.isnull(known)
+        tests.append((fails, _result(check, F.lit(1))))
+    return _offences(rows, tests)
+
+
+def _offences(rows: DataFrame, tests: list[tuple[Column, Column]]) -> DataFrame:
+    """Give each row once per condition that it meets, with that one's result as `_offence`."""
+    # The filter changes no result, but lets scans skip the files without nulls.
+    failing = rows.where(reduce(operator.or_, (fails for fails, _ in tests)))
+    results = F.array_compact(F.array(*(F.when(fails, result) for fails, result in tests)))
+    return failing.withColumn("_offence", F.explode(results))
+
+
 def _check_key(rows: DataFrame, unique: Unique, wanted: list[Check]) -> DataFrame:
     is_null, size = F.isnull(unique.column), F.col("count")
     failures = {
