@@ -3,7 +3,9 @@
 import threading
 import uuid
 from functools import cached_property
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from changeledger.functions.text import sql_literal
@@ -69,7 +71,9 @@ class Warehouse:
         """A session that shares the catalog and the settings, but no view or cached listing."""
         session = self.spark.newSession()
         for key, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+            # `getOrCreate` also notes start-up settings in a running session, to no effect.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
         return session
 
     def lasting_name(self, layer: str, model: str) -> str:

@@ -10,6 +10,7 @@ from changeledger.plans import catalog
 from changeledger.plans import sql as model_sql
 from changeledger.plans.marts import CLAIM_FACT
 from changeledger.reports.pack import write_report_pack
+from changeledger.runtime import build_session
 from changeledger.sources.store import Store
 from changeledger.sources.tables import read_raw
 from changeledger.sources.warehouse import MARTS, Warehouse
@@ -120,3 +121,9 @@ def test_offenders_are_tracked_and_reports_come_from_the_published_fact(spark, t
     for include_deleted, waiting in ((True, [("c",), ("gone",)]), (False, [("c",)])):
         write_report_pack(reports, "checked_marts.fct_expense_claims", day(2), include_deleted)
         assert_same_rows(reports.read("awaiting_payment").select("claim_id"), waiting)
+
+
+def test_a_fresh_session_takes_over_only_the_settings_that_can_change(spark, tmp_path):
+    running = build_session(settings={"spark.buffer.pageSize": "2m", "spark.changeledger.x": "y"})
+    assert running.sparkContext is spark.sparkContext
+    assert Warehouse(running, str(tmp_path)).fresh_session().conf.get("spark.changeledger.x") == "y"
