@@ -35,6 +35,10 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         # Runs, batches and passes repeat the same plans. These two let them reuse compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Adaptive execution describes the whole plan after every stage, even with the UI off.
+        "spark.sql.ui.explainMode": "simple",
+        # Every sort and hash table takes a whole page, by default up to 64 MB, for its first row.
+        "spark.buffer.pageSize": "4m",
     }
     builder = SparkSession.builder.config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

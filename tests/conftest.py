@@ -11,6 +11,14 @@ from tests.samples import hostile_tables, write_tables
 
 _OUTCOME = pytest.StashKey[Future]()
 
+# Tests spend their time planning small jobs, which makes many classes and short-lived objects.
+_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xms6g",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 def _is_concurrent(item) -> bool:
     return item.get_closest_marker("concurrent") is not None
@@ -50,8 +58,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
-        # Test jobs are over before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "512k",
+        "spark.driver.extraJavaOptions": " ".join(_JAVA_OPTIONS),
         # Cost tests read their stages' metrics after the background tests have added many more.
         "spark.ui.retainedJobs": "10000",
         "spark.ui.retainedStages": "10000",
