@@ -44,7 +44,7 @@ SEED_WORDS = {
     "threat": ("hurt", "kill", "murder", "punch", "shoot", "stab", "strangle"),
 }
 
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (3, 5, 7)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 
 
