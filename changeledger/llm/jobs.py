@@ -69,7 +69,7 @@ def run_url_filter(spark: SparkSession, data_dir: str, rules: str | None = None)
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, counted by kind and by ownership."""
+    """Each document's whole matches as `kind:start:end`, counted by kind and by ownership."""
 
     def listed(secrets: Column) -> Column:
         spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
@@ -80,7 +80,7 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(matching).cast("long").alias(f"n_{value}")
 
     base = F.filter("secrets", lambda one: one.kind.isin(*BASE_PATTERNS))
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    return scan_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(counted("kind", kind) for kind in BASE_PATTERNS),
         *named(base_sha256=F.sha2(listed(base), 256), spans=listed(F.col("secrets"))),

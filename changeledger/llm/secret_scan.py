@@ -31,7 +31,7 @@ from changeledger.llm.tables import whole_text
 from changeledger.operators.joins import lookup
 from changeledger.runtime import materialize
 
-# Patterns that are always reported, each with the least length of its span, which is group 1.
+# Patterns that are always reported, each with the least length of its value, which is group 1.
 BASE_PATTERNS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -70,7 +70,10 @@ class Ownership:
 
 
 def scan_secrets(
-    docs: DataFrame, ownership: Ownership = Ownership(), keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    ownership: Ownership = Ownership(),
+    keep: Sequence[str] = ("doc_id",),
+    whole_matches: bool = False,
 ) -> DataFrame:
     """One row per row of `docs`: the columns `keep` and the array `secrets`.
 
@@ -80,10 +83,13 @@ def scan_secrets(
     An `opaque` word is added if it overlaps none and is `live`, or is `shared` and a base pattern
     found the same value somewhere.
 
+    An `assign` span is the assigned value; with `whole_matches` it begins at the keyword before it.
+    Status and overlap go by the value either way.
+
     A null or empty text has no secrets. Repeated rows give repeated results but count once towards
     ownership, and columns that are not named are ignored.
     """
-    clean, suspect = _split_by_candidates(docs, ownership, F.struct(*keep))
+    clean, suspect = _split_by_candidates(docs, ownership, F.struct(*keep), whole_matches)
     none = F.array().cast(suspect.schema["secrets"].dataType)
     return clean.withColumn("secrets", none).unionByName(suspect).select("row.*", "secrets")
 
@@ -118,24 +124,33 @@ def redact_secrets(
 
 def find_candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """The kind, start and end of everything in `text` that could be a credential."""
+    return ((kind, start, end) for kind, _, start, end in _matches(text))
+
+
+def _matches(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """Each candidate's kind, the start of its whole match, and the start and end of its value."""
     covered = bytearray(len(text))
     for kind, (pattern, shortest) in BASE_PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(1)
             if end - start >= shortest:
                 covered[start:end] = b"\1" * (end - start)
-                yield kind, start, end
+                yield kind, match.start(), start, end
     for match in re.finditer(_OPAQUE_PATTERN, text):
         if not any(covered[slice(*match.span())]) and _is_scrambled(match[0]):
-            yield OPAQUE, *match.span()
+            yield OPAQUE, match.start(), *match.span()
 
 
 def _split_by_candidates(
-    docs: DataFrame, ownership: Ownership, row: Column
+    docs: DataFrame, ownership: Ownership, row: Column, whole_matches: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The `row` of documents without candidates, and the `row` and `secrets` of the others."""
+
+    def search(texts: pa.Array) -> pa.Array:
+        return _candidates(texts, whole_matches)
+
     # The mark keeps the optimizer from scanning a text again for the filter.
-    candidates = F.arrow_udf(_candidates, _CANDIDATES).asNondeterministic()
+    candidates = F.arrow_udf(search, _CANDIDATES).asNondeterministic()
     scanned = docs.select(
         *named(row=row, candidates=candidates(whole_text())),
         *named(repository=F.xxhash64(ownership.repository), owner=F.xxhash64(ownership.owner)),
@@ -182,16 +197,17 @@ def _statuses(found: DataFrame, ownership: Ownership) -> DataFrame:
     return spread.select("hash", "repositories", "owners", *named(status=status, declared=declared))
 
 
-def _candidates(texts: pa.Array) -> pa.Array:
+def _candidates(texts: pa.Array, whole_matches: bool) -> pa.Array:
     # One linear-time pass in Arrow spares nearly all texts the slower search for positions.
     anything = "|".join([*(pattern for pattern, _ in BASE_PATTERNS.values()), _OPAQUE_PATTERN])
     found = [[] for _ in range(len(texts))]
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, anything)).to_pylist():
         text = texts[row].as_py()
-        for kind, start, end in find_candidates(text):
+        for kind, matched_at, start, end in _matches(text):
             value = text[start:end]
             digest = hashlib.sha256(value.encode()).digest()[:16]
-            found[row].append((start, KINDS.index(kind), end, digest, _looks_live(value)))
+            first = matched_at if whole_matches else start
+            found[row].append((first, KINDS.index(kind), end, digest, _looks_live(value)))
     return pa.array(found, pa.list_(_CANDIDATE))
 
 
