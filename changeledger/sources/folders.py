@@ -22,6 +22,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

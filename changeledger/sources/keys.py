@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.operators.joins import with_key_in
+from changeledger.operators.sieve import sift
 from changeledger.runtime import materialize
 
 LISTED_KEYS = 500
@@ -28,8 +29,13 @@ class Keys:
         else:
             self._stored = values if distinct else materialize(values.distinct())
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
+    def select(self, rows: DataFrame, sieved: bool = False) -> DataFrame:
+        """The rows that have one of the keys.
+
+        If they are `sieved` first, few others are shuffled when the keys are too many to broadcast.
+        """
         if self._stored is None:
             return rows.where(self._listed)
+        if sieved:
+            rows, _ = sift(rows, self._stored)
         return with_key_in(rows, self._stored, self.column)

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from changeledger.functions.columns import Key, key_names, prefixed, same_key
 from changeledger.functions.text import sql_literal, sql_name
+from changeledger.operators.sieve import sift, sift_sql
 from changeledger.runtime import scratch_folder, scratch_scope
 from changeledger.sources.folders import Folder
 from changeledger.sources.keys import Keys
@@ -30,6 +32,12 @@ MAX_PARTS = 16
 # Parts are sorted by key and have small pages, so that a search for a few keys skips most of them.
 _PAGE_ROWS = 2_000
 
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
+# The setting for the size from which a table is sieved before a join. Less is as soon shuffled.
+LARGE_TABLE_BYTES = "spark.changeledger.largeTableBytes"
+_DEFAULT_LARGE_TABLE_BYTES = 4 << 20
+
 _ANNOUNCED_IN = "announced_in"
 
 # Its rows also say whether they are data, whether they hide the rows of their key in earlier
@@ -78,12 +86,17 @@ class Tables:
             return or_empty_like.limit(0)
         table = self._tables[name]
         rows = self._scan(table, table.parts, keys)
-        if table.key and len(table.parts) > 1:
-            later = self._scan(table, table.parts[1:], keys).where("_supersedes")
-            newer = later.select(prefixed([*table.key, "_part"], "_later"))
-            superseded = same_key(table.key, "_later") & (F.col("_part") < F.col("_later_part"))
-            rows = rows.join(newer, superseded, "left_anti")
-        return self._visible(table, rows)
+        if not table.key or len(table.parts) == 1:
+            return self._visible(table, rows)
+        later = self._scan(table, table.parts[1:], keys).where("_supersedes")
+        newer = later.select(prefixed([*table.key, "_part"], "_later"))
+        superseded = same_key(table.key, "_later") & (F.col("_part") < F.col("_later_part"))
+        if keys is None and self._is_large(table.parts):
+            doubtful, rest = sift(rows, later.select(table.key))
+            standing = doubtful.join(newer, superseded, "left_anti").unionByName(rest)
+        else:
+            standing = rows.join(newer, superseded, "left_anti")
+        return self._visible(table, standing)
 
     def mentions(self, name: str, keys: Keys) -> DataFrame:
         """The rows that have one of `keys`, of whatever column. Some may be superseded."""
@@ -100,8 +113,13 @@ class Tables:
         if not table.key:
             return f"SELECT {columns} FROM {parts}"
         same = " AND ".join(f"own.{key} <=> later.{key}" for key in map(sql_name, table.key))
+        doubtful, rest = sift_sql(
+            parts, f"(SELECT * FROM {parts} WHERE _supersedes AND _part > 0)", table.key
+        )
         return f"""
-            SELECT {columns} FROM {parts} own
+            SELECT {columns} FROM {rest} WHERE _visible
+            UNION ALL
+            SELECT {columns} FROM {doubtful} own
             ANTI JOIN {parts} later
                 ON {same} AND later._supersedes AND later._part > own._part AND later._part > 0
             WHERE _visible"""
@@ -174,7 +192,7 @@ class Tables:
         if order := table.key or key_names(order):
             rows = rows.sortWithinPartitions(order)
         options = {"parquet.page.row.count.limit": _PAGE_ROWS} if order else {}
-        rows.write.options(**options).parquet(f"{self._root}/{part}")
+        rows.write.options(**_COMPRESSION, **options).parquet(f"{self._root}/{part}")
         self._tables[name] = replace(table, parts=[*table.parts, part])
         self.written.add(name)
         if table.key and len(table.parts) >= MAX_PARTS:
@@ -186,7 +204,12 @@ class Tables:
         if table.key:
             schema = StructType([*schema, *_MARKS])
         rows = self.spark.read.schema(schema).parquet(*(f"{self._root}/{part}" for part in parts))
-        return rows if keys is None else keys.select(rows)
+        return rows if keys is None else keys.select(rows, sieved=self._is_large(parts))
+
+    def _is_large(self, parts: list[str]) -> bool:
+        least = int(self.spark.conf.get(LARGE_TABLE_BYTES, str(_DEFAULT_LARGE_TABLE_BYTES)))
+        sizes = (Folder(self.spark, f"{self._root}/{part}").size() for part in parts)
+        return any(total >= least for total in accumulate(sizes))
 
     @staticmethod
     def _visible(table: _Table, rows: DataFrame) -> DataFrame:
