@@ -17,12 +17,13 @@ from changeledger.functions.columns import named
 from changeledger.incremental.runs import Arrivals, Run, schedule
 from changeledger.operators.joins import stack
 from changeledger.operators.merges import merge_rows
+from changeledger.operators.skew import heavy_keys
 from changeledger.operators.versions import narrow
 from changeledger.plans import audit
 from changeledger.plans.claims import first_approvals
 from changeledger.plans.marts import AUDIT_LOG
 from changeledger.plans.staging import for_each_feed
-from changeledger.runtime import materialize
+from changeledger.runtime import in_parallel, materialize
 from changeledger.sources.keys import Keys
 from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import RawFeeds, read_feeds
@@ -95,7 +96,12 @@ def repair_log(
         named_claims = stack(rows.select("claim_id") for rows in histories.values())
         approvals = tables.read(_APPROVALS, keys=Keys(named_claims, "claim_id"))
 
-    rows = audit.flag_changes(stack(for_each_feed(histories, changes)), approvals)
+    found, heavy_claims = in_parallel(
+        tables.spark,
+        lambda: stack(for_each_feed(histories, changes)),
+        lambda: heavy_keys(histories[LINES], "claim_id"),
+    )
+    rows = audit.flag_changes(found, approvals, heavy_claims)
     affected = stack(_sources(feed, rows) for feed, rows in histories.items()).distinct()
     tables.replace_keys(name, rows if keep is None else rows.where(keep), affected)
 

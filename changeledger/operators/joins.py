@@ -10,8 +10,8 @@ from changeledger.feeds import UPDATED_AT
 from changeledger.functions.clocks import SOURCE_CLOCK, is_dated
 from changeledger.functions.columns import ColumnLike, named
 from changeledger.operators.sequences import along, last_known, running_sum
-from changeledger.operators.skew import HeavyKeys, heavy_keys
-from changeledger.runtime import materialize
+from changeledger.operators.skew import HeavyKeys, heavy_keys, is_heavy
+from changeledger.runtime import materialize, shuffle_partitions
 
 _SPANS_PER_PAGE = 256
 
@@ -43,6 +43,27 @@ def lookup(
     )
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, key: str, heavy: HeavyKeys, by: str
+) -> DataFrame:
+    """Like a left `lookup`, with the rows of `heavy` keys dealt over all tasks `by` another column.
+
+    Spark itself splits a partition only when it has hundreds of compressed megabytes, which are
+    gigabytes to sort. The table's rows of these keys are repeated once per share.
+    """
+    if not heavy:
+        return lookup(rows, table, key)
+    shares = F.when(is_heavy(key, heavy), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    copies = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    keyed = copies.withColumn("_table_hash", F.xxhash64(key).bitwiseXOR(F.col("_share")))
+    matches = F.expr(f"_row_hash = _table_hash AND `{key}` = _table_key")
+    return (
+        rows.withColumn("_row_hash", F.xxhash64(key).bitwiseXOR(F.pmod(F.xxhash64(by), shares)))
+        .join(keyed.withColumnRenamed(key, "_table_key"), matches, "left")
+        .drop("_row_hash", "_table_hash", "_table_key", "_share")
+    )
+
+
 def with_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key occurs in `table`, which has one row per key."""
     return lookup(rows, table.select(key), key, "left_semi")

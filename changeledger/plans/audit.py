@@ -26,7 +26,7 @@ from changeledger.operators.changes import (
     was_restored,
     with_previous,
 )
-from changeledger.operators.joins import lookup, stack
+from changeledger.operators.joins import spread_lookup, stack
 from changeledger.operators.skew import HeavyKeys
 from changeledger.plans.claims import APPROVED, PAID, first_approvals
 from changeledger.plans.staging import UNSAMPLED, HeavyByFeed, for_each_feed, label_feed
@@ -112,11 +112,12 @@ def claim_and_line_changes(
     )
 
 
-def flag_changes(changes: DataFrame, approvals: DataFrame) -> DataFrame:
+def flag_changes(changes: DataFrame, approvals: DataFrame, heavy: HeavyKeys = ()) -> DataFrame:
     """Judge changes against `first_approved_at` in `approvals`, which has one row per claim.
 
     A flag is null where it cannot be decided: for an undated change to an approved claim, and for
-    a step from approved to no status or from no status to paid.
+    a step from approved to no status or from no status to paid. The changes of `heavy` claims are
+    shared among all tasks.
     """
     approved_at = F.col("first_approved_at")
     is_later = approved_at.isNotNull() & (F.col("valid_from") > approved_at)
@@ -125,7 +126,7 @@ def flag_changes(changes: DataFrame, approvals: DataFrame) -> DataFrame:
         & (F.col("previous_value") == APPROVED)
         & (F.col("current_value") == PAID)
     )
-    return lookup(changes, approvals, "claim_id").withColumns(
+    return spread_lookup(changes, approvals, "claim_id", heavy, by="source_id").withColumns(
         {"changed_after_first_approval": is_later, "is_approved_to_paid": is_payment}
     )
 

@@ -4,10 +4,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeledger.feeds import CLAIMS, LINES
+from changeledger.operators.skew import HEAVY_KEY_ROWS
 from changeledger.sources.keys import Keys
 from changeledger.sources.store import LARGE_TABLE_BYTES, Store
 from changeledger.sources.warehouse import Warehouse
+from changeledger.streaming import alerts
+from changeledger.streaming.files import replay_feeds
 from tests.comparison import assert_same_rows
+from tests.samples import version, write_tables
 from tests.test_batch_cost import rows_read_and_shuffled
 
 STORED, CHANGED = 40_000, 1_000
@@ -54,3 +59,21 @@ def test_reading_a_table_shuffles_only_the_keys_that_changed(session, updated, t
     assert 0 < shuffled(rows) < STORED / 4
     new, old = numbered(session, 0, CHANGED, "new"), numbered(session, CHANGED, STORED, "old")
     assert_same_rows(rows, new.union(old))
+
+
+def test_the_alerts_of_a_claim_with_many_lines_come_from_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set(HEAVY_KEY_ROWS, "30")
+    claims = [version(CLAIMS, key, 1, status="approved") for key in ("card", "small")]
+    lines = [version(LINES, f"l{n}", 2, claim_id="card" if n else "small") for n in range(400)]
+    folder = write_tables(tmp_path / "feeds", {CLAIMS.table: claims, LINES.table: lines})
+    store = Store(session, str(tmp_path / "store"))
+    streams = replay_feeds(session, folder, CLAIMS, LINES, batches=1)
+    raised = alerts.keep_post_approval_alerts(store, *streams).select("claim_id", "entity_id")
+    assert_same_rows(raised, [(line["claim_id"], line["line_item_id"]) for line in lines])
+    written = session.read.parquet(*store.tables().locations(alerts.ALERTS))
+    per_task = written.groupBy("_metadata.file_path").count()
+    assert per_task.agg(F.max("count")).first()[0] < len(lines) / 2
