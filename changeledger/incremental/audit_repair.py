@@ -76,6 +76,11 @@ def repair_log(
     """
     approvals = first_approvals(stored.as_feed_rows(new[CLAIMS]), stored.clock)
     moved = merge_rows(tables, _APPROVALS, approvals, "claim_id", earliest=["first_approved_at"])
+    tracked = {CLAIMS: audit.CLAIM_CHANGES, LINES: line_changes}
+
+    def compared(feed: Feed, rows: DataFrame) -> DataFrame:
+        fields = (field for field in tracked[feed] if field in feed.fields)
+        return narrow(stored.as_feed_rows(rows), feed.key, "claim_id", *fields)
 
     def affected_versions(feed: Feed, rows: DataFrame) -> DataFrame:
         if feed == LINES and not (claims := Keys(moved, "claim_id", distinct=True)).is_empty:
@@ -84,13 +89,12 @@ def repair_log(
             keys = Keys(rows, feed.key, distinct=True)
         else:
             keys = Keys(rows, feed.key)
-        return materialize(tables.read(stored.table(feed), keys=keys))
+        return materialize(compared(feed, tables.read(stored.table(feed), keys=keys)), "zstd")
 
     def changes(feed: Feed, versions: DataFrame) -> DataFrame:
-        tracked = audit.CLAIM_CHANGES if feed == CLAIMS else line_changes
-        return audit.entity_changes(stored.as_feed_rows(versions), feed, tracked, stored.clock)
+        return audit.entity_changes(versions, feed, tracked[feed], stored.clock)
 
-    histories, approvals = {feed: new[feed] for feed in _AUDITED}, moved
+    histories, approvals = {feed: compared(feed, new[feed]) for feed in _AUDITED}, moved
     if name in tables:
         histories = dict(zip(histories, for_each_feed(histories, affected_versions)))
         named_claims = stack(rows.select("claim_id") for rows in histories.values())

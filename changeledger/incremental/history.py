@@ -11,6 +11,7 @@ from changeledger.feeds import CLAIMS, DELETED_AT, EXTRACTED_AT, LINES, LSN, UPD
 from changeledger.functions.clocks import EXTRACTION_CLOCK, is_tombstone
 from changeledger.incremental.audit_repair import StoredVersions, read_audit_log, repair_log
 from changeledger.incremental.runs import Arrivals, Run, schedule
+from changeledger.operators.sieve import without_copies
 from changeledger.plans import views
 from changeledger.plans.marts import AUDIT_LOG
 from changeledger.plans.staging import for_each_feed
@@ -36,10 +37,11 @@ def as_history_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def append_versions(tables: Tables, run: Run, feed: Feed, arrivals: Arrivals) -> DataFrame:
     """Append the versions that the stored history lacks, once each, and return them."""
-    name, versions = history_name(feed), as_history_rows(arrivals.batch, feed).distinct()
+    name, identity = history_name(feed), [feed.key, "valid_from", LSN]
+    versions = without_copies(as_history_rows(arrivals.batch, feed), identity)
     if arrivals.reopened_days:
         stored = arrivals.reopened(tables.read(name, or_empty_like=versions), "valid_from")
-        unseen = versions.join(stored, [feed.key, "valid_from", LSN], "left_anti")
+        unseen = versions.join(stored, identity, "left_anti")
         versions = unseen.select(versions.columns)
     return tables.append(name, versions.withColumn("run_number", F.lit(run.number)), feed.key)
 

@@ -41,6 +41,17 @@ def sift_sql(rows: str, keys: str, columns: Sequence[str]) -> tuple[str, str]:
     return f"({probed} WHERE {_is_caught(hashed)})", f"({probed} WHERE NOT {_is_caught(hashed)})"
 
 
+def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """`rows.distinct()`, for wide rows that are cheap to read again and seldom share an `identity`.
+
+    Only a hash of every row is shuffled, and then the rows whose hash may occur twice.
+    """
+    hashed = hash_of(identity)
+    repeated = rows.groupBy(F.expr(hashed).alias("hash")).count().where("count > 1")
+    doubtful, single = _sift(rows, hashed, repeated, "`hash`")
+    return single.unionByName(doubtful.distinct())
+
+
 def _sift(
     rows: DataFrame, row_hash: str, keys: DataFrame, key_hash: str
 ) -> tuple[DataFrame, DataFrame]:

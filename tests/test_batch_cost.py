@@ -33,7 +33,7 @@ def land(spark: SparkSession, folder: str, feed: Feed, keys: int, written: int)
     spark.range(0, keys, 1, 1).select(*columns).write.parquet(feed_path(folder, feed), "append")
 
 
-def rows_read_and_shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -49,6 +49,11 @@ def rows_read_and_shuffled(spark: SparkSession, action: Callable[[], object]) ->
         # Spark soon forgets the stages that it skipped.
         with suppress(Py4JJavaError):
             stages.append(metrics.lastStageAttempt(number))
+    return stages
+
+
+def rows_read_and_shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    stages = stages_of(spark, action)
     return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
 
 

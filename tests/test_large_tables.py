@@ -1,10 +1,14 @@
 """What is shuffled and sorted when tables are too large to broadcast. All rows are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeledger.feeds import CLAIMS, LINES
+from changeledger.incremental import history
+from changeledger.incremental.runs import Run
 from changeledger.operators.skew import HEAVY_KEY_ROWS
 from changeledger.sources.keys import Keys
 from changeledger.sources.store import LARGE_TABLE_BYTES, Store
@@ -12,8 +16,8 @@ from changeledger.sources.warehouse import Warehouse
 from changeledger.streaming import alerts
 from changeledger.streaming.files import replay_feeds
 from tests.comparison import assert_same_rows
-from tests.samples import version, write_tables
-from tests.test_batch_cost import rows_read_and_shuffled
+from tests.samples import feed_frame, version, write_tables
+from tests.test_batch_cost import rows_read_and_shuffled, stages_of
 
 STORED, CHANGED = 40_000, 1_000
 
@@ -77,3 +81,15 @@ def test_the_alerts_of_a_claim_with_many_lines_come_from_several_tasks(spark, tm
     written = session.read.parquet(*store.tables().locations(alerts.ALERTS))
     per_task = written.groupBy("_metadata.file_path").count()
     assert per_task.agg(F.max("count")).first()[0] < len(lines) / 2
+
+
+def test_a_history_drops_repeats_without_shuffling_whole_versions(session, tmp_path):
+    rng, store = random.Random(0), Store(session, str(tmp_path))
+    lines = [version(LINES, f"l{n}", 1, description=rng.randbytes(500).hex()) for n in range(2_000)]
+    feed = feed_frame(session, LINES, lines + lines[:20] + lines[:5])
+    stages = stages_of(session, lambda: history.append_history(store, Run(1), feed, LINES))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 200 * len(lines)
+    assert_same_rows(
+        store.read(history.history_name(LINES)).select("line_item_id", "description"),
+        [(line["line_item_id"], line["description"]) for line in lines],
+    )
