@@ -35,9 +35,14 @@ def differs(left: ColumnLike, right: ColumnLike) -> Column:
 
 
 def same_key(key: Key, prefix: str) -> Column:
-    """A join condition: each key column equals its namesake under `prefix`, null included."""
-    matches = (F.col(name).eqNullSafe(F.col(prefix + name)) for name in key_names(key))
-    return reduce(operator.and_, matches)
+    """A join condition: each key column equals its namesake under `prefix`, null included.
+
+    Both need the same type. The hashes are compared first, as they sort far faster than ids do.
+    """
+    names = key_names(key)
+    same_hash = F.xxhash64(*names) == F.xxhash64(*(prefix + name for name in names))
+    matches = (F.col(name).eqNullSafe(F.col(prefix + name)) for name in names)
+    return reduce(operator.and_, matches, same_hash)
 
 
 def prefixed(key: Key, prefix: str) -> list[Column]:

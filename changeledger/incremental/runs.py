@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.feeds import EXTRACTED_AT, TIME, Feed
 from changeledger.functions.clocks import day_of, instant
+from changeledger.functions.columns import named
 from changeledger.plans.staging import for_each_feed
 from changeledger.sources.store import Tables
 from changeledger.sources.tables import RawFeeds
@@ -23,6 +24,9 @@ CATCH_UP_CUTOFFS = (datetime(2025, 7, 1), datetime(2025, 11, 1), datetime(2025,
 
 _UNDATED = "undated"
 
+# A day's hashes are summed in three pieces of this size, which need no slow decimal arithmetic.
+_PIECE_BITS = 22
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -84,19 +88,22 @@ class Run:
         """
         visible = self.visible(rows, time)
         seen = tables.notes.get(feed.table, {"until": None, "days": {}})
-        day = F.coalesce(day_of(time).cast("string"), F.lit(_UNDATED))
+        day = F.coalesce(F.col("day").cast("string"), F.lit(_UNDATED))
         is_known = F.isnull(time) | (F.col(time) <= F.lit(seen["until"]).cast(TIME))
-        checksum = F.sum(F.xxhash64(*feed.identity).cast("decimal(28,0)"))
-        tallies = visible.groupBy(day, is_known).agg(
-            F.count("*"), checksum, F.max(time).cast("string")
+        sums = F.array(*map(F.sum, _pieces(F.xxhash64(*feed.identity))))
+        tallies = (
+            visible.groupBy(*named(day=day_of(time), known=is_known))
+            .agg(*named(count=F.count("*"), sums=sums, last=F.max(time).cast("string")))
+            .withColumn("day", day)
         )
 
         days, reopened, latest = {}, [], seen["until"]
-        for name, known, count, total, last in tallies.collect():
-            if known and seen["days"].get(name) != [count, int(total)]:
+        for name, known, count, pieces, last in tallies.collect():
+            total = sum(piece << (place * _PIECE_BITS) for place, piece in enumerate(pieces))
+            if known and seen["days"].get(name) != [count, total]:
                 reopened.append(name)
             so_far = days.get(name, [0, 0])
-            days[name] = [so_far[0] + count, so_far[1] + int(total)]
+            days[name] = [so_far[0] + count, so_far[1] + total]
             latest = max(filter(None, [latest, last]), default=None)
         tables.notes[feed.table] = {"until": latest, "days": days}
         return Arrivals(visible, time, seen["until"], reopened)
@@ -113,3 +120,10 @@ class Run:
 def schedule(cutoffs: Sequence[datetime] = CATCH_UP_CUTOFFS) -> list[Run]:
     """One run per cutoff, and a last one for everything after."""
     return [Run(number, until) for number, until in enumerate([*cutoffs, None], start=1)]
+
+
+def _pieces(number: Column) -> list[Column]:
+    """A bigint's digits to the base 2 ** `_PIECE_BITS`, lowest first; the last has the sign."""
+    low, middle, high = (F.shiftright(number, place * _PIECE_BITS) for place in range(3))
+    mask = (1 << _PIECE_BITS) - 1
+    return [low.bitwiseAND(mask), middle.bitwiseAND(mask), high]

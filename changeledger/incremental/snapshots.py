@@ -35,13 +35,16 @@ def capture(tables: Tables, run: Run, feed: Feed, arrivals: Arrivals) -> DataFra
     return take_snapshot(tables, snapshot_name(feed), rows, feed.key, run.number)
 
 
-def capture_all_and_audit(tables: Tables, run: Run, arrivals: dict[Feed, Arrivals]) -> RawFeeds:
-    """Snapshot each feed, extend the log of claims and lines, and return the rows opened."""
+def capture_all(tables: Tables, run: Run, arrivals: dict[Feed, Arrivals]) -> RawFeeds:
+    """Snapshot each feed and return the rows opened."""
     raw = {feed: found.visible for feed, found in arrivals.items()}
     opened = for_each_feed(raw, lambda feed, _: capture(tables, run, feed, arrivals[feed]))
-    captured = dict(zip(raw, opened))
+    return dict(zip(raw, opened))
+
+
+def audit_captured(tables: Tables, captured: RawFeeds) -> None:
+    """Extend the log by the claim and line rows that a run has opened."""
     repair_log(tables, AUDIT_LOG, captured, StoredVersions(snapshot_name))
-    return captured
 
 
 def snapshot_feed(store: Store, run: Run, rows: DataFrame, feed: Feed) -> None:
@@ -57,7 +60,8 @@ def snapshot_and_audit(store: Store, run: Run, claims: DataFrame, lines: DataFra
     """Snapshot claims and lines, and extend the audit log by what was captured, in one commit."""
 
     def work(tables: Tables) -> None:
-        capture_all_and_audit(tables, run, run.take_in_all(tables, {CLAIMS: claims, LINES: lines}))
+        new = run.take_in_all(tables, {CLAIMS: claims, LINES: lines})
+        audit_captured(tables, capture_all(tables, run, new))
 
     store.apply(work, run.number)
 

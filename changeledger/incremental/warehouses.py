@@ -76,10 +76,14 @@ def apply_snapshot_run(store: Store, run: Run, *feeds: DataFrame) -> None:
     def work(tables: Tables) -> None:
         new = run.take_in_all(tables, dict(zip(FEEDS, feeds, strict=True)))
         versioned = {feed: new[feed] for feed in FEEDS_WITH_HISTORY}
-        reached = milestones(snapshots.capture_all_and_audit(tables, run, versioned)[CLAIMS])
+        captured = snapshots.capture_all(tables, run, versioned)
         states = batch_states(new[CLAIMS].batch, *marts.FACT_FIELDS).drop("approved_at", "paid_at")
-        states = states.join(reached, "claim_id", "left")
-        update_fact(tables, run, states, new[EMPLOYEES].batch, new[SUPPLIERS].batch)
+        states = states.join(milestones(captured[CLAIMS]), "claim_id", "left")
+        in_parallel(
+            tables.spark,
+            lambda: snapshots.audit_captured(tables, captured),
+            lambda: update_fact(tables, run, states, new[EMPLOYEES].batch, new[SUPPLIERS].batch),
+        )
         check_run(tables, run, _histories(snapshots.snapshot_name))
 
     store.apply(work, run.number)

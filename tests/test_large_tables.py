@@ -1,13 +1,14 @@
 """What is shuffled and sorted when tables are too large to broadcast. All rows are made up."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.feeds import CLAIMS, LINES
-from changeledger.incremental import history
+from changeledger.feeds import CLAIMS, FEEDS, LINES
+from changeledger.incremental import history, snapshots, warehouses
 from changeledger.incremental.runs import Run
 from changeledger.operators.skew import HEAVY_KEY_ROWS
 from changeledger.sources.keys import Keys
@@ -93,3 +94,32 @@ def test_a_history_drops_repeats_without_shuffling_whole_versions(session, tmp_p
         store.read(history.history_name(LINES)).select("line_item_id", "description"),
         [(line["line_item_id"], line["description"]) for line in lines],
     )
+
+
+def test_a_snapshot_run_keeps_log_and_fact_side_by_side(spark, store, monkeypatch):
+    both_begun = threading.Barrier(2, timeout=120)
+
+    def wait_in(module, name):
+        step = getattr(module, name)
+
+        def waiting(tables, *arguments):
+            if "watched" in tables.notes:
+                both_begun.wait()
+            return step(tables, *arguments)
+
+        monkeypatch.setattr(module, name, waiting)
+
+    store.apply(lambda tables: tables.notes.update(watched=True))
+    wait_in(snapshots, "repair_log")
+    wait_in(warehouses, "update_fact")
+    feeds = [feed_frame(spark, feed, [version(feed, "only", 1)]) for feed in FEEDS]
+    warehouses.apply_snapshot_run(store, Run(1), *feeds)
+    assert store.last_run == 1
+
+
+def test_a_days_checksum_is_the_exact_sum_of_its_hashes(spark, store):
+    claims = feed_frame(spark, CLAIMS, [version(CLAIMS, f"c{n}", 1) for n in range(200)])
+    tables = store.tables()
+    Run(1).take_in(tables, CLAIMS, claims)
+    hashes = [value for (value,) in claims.select(F.xxhash64(*CLAIMS.identity)).collect()]
+    assert list(tables.notes[CLAIMS.table]["days"].values()) == [[200, sum(hashes)]]
