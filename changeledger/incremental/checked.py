@@ -1,6 +1,8 @@
 """The declared checks on kept marts, run with every batch, with new and cleared failures."""
 
+import operator
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,12 @@ from changeledger.functions.columns import named
 from changeledger.incremental.audit_repair import audit_arrivals
 from changeledger.incremental.runs import Run, schedule
 from changeledger.incremental.state import batch_states, update_fact
-from changeledger.operators.checks import Check, find_offenders
+from changeledger.operators.checks import Check, NotNull, Relationship, find_offenders
 from changeledger.operators.joins import stack
 from changeledger.plans import marts
 from changeledger.plans.build import MODELS
 from changeledger.plans.declared_checks import DECLARED_CHECKS, announce_failures
-from changeledger.runtime import in_parallel
+from changeledger.runtime import in_parallel, materialize
 from changeledger.sources.store import Store, Tables
 from changeledger.sources.tables import read_verified_raw
 
@@ -33,8 +35,9 @@ def check_run(tables: Tables, run: Run, histories: Mapping[str, str] | None = No
     nothing and remove no row. An offender is a key, or in the audit log an entity.
     """
     stored_as = {name: name for name in marts.CORE_MARTS} | dict(histories or {})
-    models = {name: tables.read(table) for name, table in stored_as.items()}
-    checks = [check for check in DECLARED_CHECKS if check.model in models]
+    checks = [check for check in DECLARED_CHECKS if check.model in stored_as]
+    readers = (partial(_checked_rows, tables, *pair, checks) for pair in stored_as.items())
+    models = dict(zip(stored_as, in_parallel(tables.spark, *readers)))
     number = F.lit(run.number).alias("run_number")
 
     offenders = find_offenders(models, checks, _offender)
@@ -84,6 +87,20 @@ def run_checked_marts(spark: SparkSession, data_dir: str, output: str | None = N
     return store.read(CHECK_REPORTS)
 
 
+def _checked_rows(tables: Tables, model: str, table: str, checks: list[Check]) -> DataFrame:
+    """What `checks` need of a model, with its stored parts merged once for all of them."""
+    own = [
+        check
+        for check in checks
+        if check.model == model or (isinstance(check, Relationship) and check.parent == model)
+    ]
+    columns = [check.column for check in own]
+    if all(isinstance(check, NotNull) for check in own):
+        return tables.read(table, few=reduce(operator.or_, map(F.isnull, columns), F.lit(False)))
+    rows = tables.read(table).select(*dict.fromkeys([_KEYS[model], *columns]))
+    return materialize(rows) if len(tables.locations(table)) > 1 else rows
+
+
 def _labels(check: Check) -> list[Column]:
     values = (check.model, check.column, check.name)
     return [F.lit(value).alias(name) for name, value in zip(_CHECK, values)]

@@ -16,7 +16,7 @@ from changeledger.feeds import (
 from changeledger.functions.clocks import EXTRACTION_CLOCK, SOURCE_CLOCK, Clock
 from changeledger.incremental.runs import Run, schedule
 from changeledger.operators.joins import stack
-from changeledger.operators.merges import merge_rows
+from changeledger.operators.merges import changed_rows, merge_rows
 from changeledger.operators.versions import current
 from changeledger.plans import marts
 from changeledger.plans.claims import claim_states, is_awaiting_payment
@@ -111,7 +111,7 @@ def update_fact(
             lambda: tables.read(marts.DIM_SUPPLIERS, keys=Keys(claims, "supplier_id")),
         )
         before = tables.read(marts.CLAIM_FACT, keys=affected).drop("changed_run")
-        updates = fact(claims, *dimensions).subtract(before)
+        updates = changed_rows(fact(claims, *dimensions), before, "claim_id")
     else:
         updates = fact(*changed)
     stamped = updates.withColumn("changed_run", F.lit(run.number))

@@ -4,7 +4,7 @@ import operator
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changeledger.functions.columns import named
 from changeledger.operators.joins import lookup, orphans, stack
+from changeledger.runtime import in_parallel, materialize
 
 Models = Mapping[str, DataFrame]
 
@@ -54,6 +55,12 @@ class Relationship:
         filled = models[self.model].where(F.isnotnull(self.column))
         return orphans(filled, models[self.parent], self.column)
 
+    def unknown_values(self, models: Models) -> DataFrame:
+        """The values that the parent lacks, written out so that Spark sees how few they are."""
+        values = models[self.model].select(self.column).where(F.isnotnull(self.column)).distinct()
+        parents = models[self.parent].select(self.column).distinct()
+        return materialize(values.join(parents, self.column, "left_anti"))
+
 
 Check = NotNull | Unique | Relationship
 
@@ -110,13 +117,15 @@ def _key_offences(rows: DataFrame, unique: Unique, wanted: Sequence[Check]) -> D
 
 def _row_offences(models: Models, model: str, checks: Sequence[Check]) -> DataFrame:
     rows, tests = models[model], []
+    references = [check for check in checks if isinstance(check, Relationship)]
+    searches = (partial(check.unknown_values, models) for check in references)
+    unknown = dict(zip(references, in_parallel(rows.sparkSession, *searches)))
     for number, check in enumerate(checks):
         fails = F.isnull(check.column)
         if isinstance(check, Relationship):
-            known = f"_known{number}"
-            parents = models[check.parent].select(check.column).distinct()
-            rows = lookup(rows, parents.withColumn(known, F.lit(True)), check.column)
-            fails = ~fails & F.isnull(known)
+            mark = f"_unknown{number}"
+            rows = lookup(rows, unknown[check].withColumn(mark, F.lit(True)), check.column)
+            fails = F.isnotnull(mark)
         tests.append((fails, _result(check, F.lit(1))))
     return _offences(rows, tests)
 

@@ -62,6 +62,14 @@ def merge_rows(
     return tables.upsert(name, changed.withColumns(merged).drop("_stored"), key)
 
 
+def changed_rows(rows: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
+    """The `rows` that are new or differ from the `stored` one. Both have one row per key."""
+    key = key_names(key)
+    values = [column for column in rows.columns if column not in key]
+    compared = _beside_stored(rows, stored, key, values)
+    return compared.where(differs(F.struct(*values), "_stored")).drop("_stored")
+
+
 def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int) -> DataFrame:
     """Merge the current version of each key in `rows` into a snapshot; return the rows opened.
 

@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field, replace
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,22 +76,28 @@ class Tables:
         return iter(self._tables)
 
     def read(
-        self, name: str, or_empty_like: DataFrame | None = None, keys: Keys | None = None
+        self,
+        name: str,
+        or_empty_like: DataFrame | None = None,
+        keys: Keys | None = None,
+        few: Column | None = None,
     ) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned rows.
 
         With `keys`, which must be of a key column if there is one, every part is first cut to them.
+        `few` keeps the rows that meet a rare condition, which are not worth sieving.
         """
         if name not in self and or_empty_like is not None:
             return or_empty_like.limit(0)
         table = self._tables[name]
         rows = self._scan(table, table.parts, keys)
+        rows = rows if few is None else rows.where(few)
         if not table.key or len(table.parts) == 1:
             return self._visible(table, rows)
         later = self._scan(table, table.parts[1:], keys).where("_supersedes")
         newer = later.select(prefixed([*table.key, "_part"], "_later"))
         superseded = same_key(table.key, "_later") & (F.col("_part") < F.col("_later_part"))
-        if keys is None and self._is_large(table.parts):
+        if keys is None and few is None and self._is_large(table.parts):
             doubtful, rest = sift(rows, later.select(table.key))
             standing = doubtful.join(newer, superseded, "left_anti").unionByName(rest)
         else:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changeledger.feeds import CLAIMS, FEEDS, LINES
 from changeledger.incremental import history, snapshots, warehouses
 from changeledger.incremental.runs import Run
+from changeledger.operators.checks import Relationship, find_offenders
 from changeledger.operators.skew import HEAVY_KEY_ROWS
 from changeledger.sources.keys import Keys
 from changeledger.sources.store import LARGE_TABLE_BYTES, Store
@@ -123,3 +124,21 @@ def test_a_days_checksum_is_the_exact_sum_of_its_hashes(spark, store):
     Run(1).take_in(tables, CLAIMS, claims)
     hashes = [value for (value,) in claims.select(F.xxhash64(*CLAIMS.identity)).collect()]
     assert list(tables.notes[CLAIMS.table]["days"].values()) == [[200, sum(hashes)]]
+
+
+def test_references_are_checked_without_shuffling_the_model(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    parent_id = F.when(F.col("id") == 7, -1).when(F.col("id") != 8, F.col("id") % 2_000)
+    models = {
+        "child": session.range(0, STORED, 1, 1).withColumn("parent_id", parent_id),
+        "parent": session.range(0, 4_000, 1, 2).select(F.expr("id DIV 2").alias("parent_id")),
+    }
+    check, found = Relationship("child", "parent_id", "parent"), []
+
+    def search():
+        offenders = find_offenders(models, [check], lambda _: [F.col("id")])
+        found.extend(offenders.select("id", "failures").collect())
+
+    assert rows_read_and_shuffled(session, search)[1] < STORED / 4
+    assert found == [(7, 1)]
