@@ -29,7 +29,7 @@ from changeledger.sources.keys import Keys
 # A table with a key is rewritten in one piece when it has more parts than this.
 MAX_PARTS = 16
 
-# Parts are sorted by key and have small pages, so that a search for a few keys skips most of them.
+# Parts that are sorted by key have small pages, so that a search for a few keys skips most of them.
 _PAGE_ROWS = 2_000
 
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
@@ -156,12 +156,13 @@ class Tables:
         Null is an ordinary key value.
         """
         table = self._table_for(name, rows, key_names(key))
-        return self._write(name, table, _mark(rows, visible=True, supersedes=True))
+        return self._write(name, table, _mark(rows, visible=True, supersedes=True), key)
 
     def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Remove all stored rows of `keys`, which are distinct, and add `rows` in their place.
 
-        Each of the keys may get any number of rows, or none.
+        Each of the keys may get any number of rows, or none. They are written as they come, as
+        sorting them would make every task hold all that it produces.
         """
         added = _mark(rows, visible=True, supersedes=False)
         removals = _mark(keys, visible=False, supersedes=True)
@@ -173,7 +174,7 @@ class Tables:
         table, rows = self._tables[name], self.read(name)
         if len(table.parts) > 1:
             marked = _mark(rows, visible=True, supersedes=False) if table.key else rows
-            self._write(name, replace(table, parts=[]), marked)
+            self._write(name, replace(table, parts=[]), marked, table.key)
 
     def forget(self, name: str) -> None:
         """Leave a table out from now on. Its files stay for readers of earlier commits."""
@@ -195,7 +196,7 @@ class Tables:
         part = f"{name}/store_part={len(table.parts):06d}-{uuid.uuid4().hex}"
         if table.key:
             rows = rows.withColumn("_part", F.lit(len(table.parts)))
-        if order := table.key or key_names(order):
+        if order := key_names(order):
             rows = rows.sortWithinPartitions(order)
         options = {"parquet.page.row.count.limit": _PAGE_ROWS} if order else {}
         rows.write.options(**_COMPRESSION, **options).parquet(f"{self._root}/{part}")

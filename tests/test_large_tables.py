@@ -142,3 +142,13 @@ def test_references_are_checked_without_shuffling_the_model(spark):
 
     assert rows_read_and_shuffled(session, search)[1] < STORED / 4
     assert found == [(7, 1)]
+
+
+def test_replacing_keys_does_not_hold_the_new_rows_in_memory(session, tmp_path):
+    store, rows = Store(session, str(tmp_path)), numbered(session, 0, STORED, "x" * 200)
+
+    def replace():
+        store.apply(lambda tables: tables.replace_keys("t", rows, rows.select("key")))
+
+    assert max(stage.peakExecutionMemory() for stage in stages_of(session, replace)) < 20 * STORED
+    assert store.read("t").count() == STORED
