Stop rescanning whole feeds for a run's batch

Symptom: incremental_warehouse read a whole feed up to five times in every run, however few rows were new.
Evidence: Spark passes no filter on zone-less times to Parquet, so every use of a batch was a full scan; the job read 1,075,459 rows at sf0.01.
Fix: The daily tally also finds the batch's range of log positions, by which scans skip files, and the log design writes a small batch out once for all its readers.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2979 -> 3002 s, shuffle 7.12 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 11.15 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 10658 -> 10714 s, shuffle 52.92 -> 52.65 GB, spill 0.07 -> 0.10 GB, read 115.50 -> 66.03 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1343 -> 1343 MB; with hot keys, at 1 GB of input CPU 2557 -> 2907 s, shuffle 6.92 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 11.08 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -6,16 +6,17 @@ tying with a cutoff, and none is applied twice because a run was started again o
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from changeledger.feeds import EXTRACTED_AT, TIME, Feed
+from changeledger.feeds import EXTRACTED_AT, LSN, TIME, Feed
 from changeledger.functions.clocks import day_of, instant
 from changeledger.functions.columns import named
 from changeledger.plans.staging import for_each_feed
+from changeledger.runtime import materialize
 from changeledger.sources.store import Tables
 from changeledger.sources.tables import RawFeeds
 
@@ -27,6 +28,9 @@ _UNDATED = "undated"
 # A day's hashes are summed in three pieces of this size, which need no slow decimal arithmetic.
 _PIECE_BITS = 22
 
+# Writing a row costs several times as much as reading it, so only a small batch is worth a copy.
+_SMALL_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -37,13 +41,20 @@ class Arrivals:
     seen_until: str | None
     reopened_days: Sequence[str]
     """The days whose rows up to `seen_until` are no longer the ones that the last run saw."""
+    fresh_span: Column
+    """A condition on the log position that all fresh rows meet, for scans to skip files by."""
+    reopened_span: Column
+    """The same for the feed's rows on the reopened days."""
+    is_small: bool
+    """Whether the batch is a small share of the visible rows."""
 
     @property
     def fresh(self) -> DataFrame:
         """The rows that are certainly new."""
+        rows = self.visible.where(self.fresh_span)
         if self.seen_until is None:
-            return self.visible.where(F.isnotnull(self.time))
-        return self.visible.where(F.col(self.time) > F.lit(self.seen_until).cast(TIME))
+            return rows.where(F.isnotnull(self.time))
+        return rows.where(F.col(self.time) > F.lit(self.seen_until).cast(TIME))
 
     @property
     def batch(self) -> DataFrame:
@@ -53,7 +64,7 @@ class Arrivals:
         return self.fresh.unionByName(self.reopened(self.visible))
 
     def reopened(self, rows: DataFrame, time: str | None = None) -> DataFrame:
-        """Those of `rows` that lie on the reopened days and are not fresh."""
+        """Those of `rows` that lie on the reopened days, within their span, and are not fresh."""
         time = F.col(time or self.time)
         wanted = time.isNull() if _UNDATED in self.reopened_days else F.lit(False)
         if days := sorted(set(self.reopened_days) - {_UNDATED}):
@@ -61,7 +72,11 @@ class Arrivals:
             # The range adds nothing to the list of days, except that scans can skip files by it.
             in_range = time.between(F.lit(days[0]).cast(TIME), F.lit(last).cast(TIME))
             wanted |= in_range & day_of(time).cast("string").isin(days)
-        return rows.where(wanted)
+        return rows.where(wanted & self.reopened_span)
+
+    def set_aside(self) -> "Arrivals":
+        """Write a small batch out once, for steps that all read it and no other row of the feed."""
+        return replace(self, visible=materialize(self.batch)) if self.is_small else self
 
 
 @dataclass(frozen=True)
@@ -91,22 +106,34 @@ class Run:
         day = F.coalesce(F.col("day").cast("string"), F.lit(_UNDATED))
         is_known = F.isnull(time) | (F.col(time) <= F.lit(seen["until"]).cast(TIME))
         sums = F.array(*map(F.sum, _pieces(F.xxhash64(*feed.identity))))
+        extremes = named(last=F.max(time).cast("string"), lowest=F.min(LSN), highest=F.max(LSN))
         tallies = (
             visible.groupBy(*named(day=day_of(time), known=is_known))
-            .agg(*named(count=F.count("*"), sums=sums, last=F.max(time).cast("string")))
+            .agg(*named(size=F.count("*"), sums=sums), *extremes)
             .withColumn("day", day)
+            .collect()
         )
 
-        days, reopened, latest = {}, [], seen["until"]
-        for name, known, count, pieces, last in tallies.collect():
-            total = sum(piece << (place * _PIECE_BITS) for place, piece in enumerate(pieces))
-            if known and seen["days"].get(name) != [count, total]:
-                reopened.append(name)
-            so_far = days.get(name, [0, 0])
-            days[name] = [so_far[0] + count, so_far[1] + total]
-            latest = max(filter(None, [latest, last]), default=None)
+        days, fresh, reopened, latest = {}, [], [], seen["until"]
+        for tally in tallies:
+            total = sum(piece << (place * _PIECE_BITS) for place, piece in enumerate(tally.sums))
+            if not tally.known:
+                fresh.append(tally)
+            elif seen["days"].get(tally.day) != [tally.size, total]:
+                reopened.append(tally)
+            so_far = days.get(tally.day, [0, 0])
+            days[tally.day] = [so_far[0] + tally.size, so_far[1] + total]
+            latest = max(filter(None, [latest, tally.last]), default=None)
         tables.notes[feed.table] = {"until": latest, "days": days}
-        return Arrivals(visible, time, seen["until"], reopened)
+        return Arrivals(
+            visible,
+            time,
+            seen_until=seen["until"],
+            reopened_days=[tally.day for tally in reopened],
+            fresh_span=_log_span(fresh),
+            reopened_span=_log_span(reopened),
+            is_small=_size(fresh + reopened) < _SMALL_SHARE * _size(tallies),
+        )
 
     def take_in_all(self, tables: Tables, raw: RawFeeds) -> dict[Feed, Arrivals]:
         found = for_each_feed(raw, lambda feed, rows: self.take_in(tables, feed, rows))
@@ -122,6 +149,19 @@ def schedule(cutoffs: Sequence[datetime] = CATCH_UP_CUTOFFS) -> list[Run]:
     return [Run(number, until) for number, until in enumerate([*cutoffs, None], start=1)]
 
 
+def _size(tallies: list[Row]) -> int:
+    return sum(tally.size for tally in tallies)
+
+
+def _log_span(tallies: list[Row]) -> Column:
+    """A range of log positions that holds all tallied rows, in whatever order they came.
+
+    Spark checks it against Parquet's statistics, which it does not do for zone-less times.
+    """
+    ends = [end for tally in tallies for end in (tally.lowest, tally.highest) if end is not None]
+    return F.isnull(LSN) | F.col(LSN).between(min(ends), max(ends)) if ends else F.isnull(LSN)
+
+
 def _pieces(number: Column) -> list[Column]:
     """A bigint's digits to the base 2 ** `_PIECE_BITS`, lowest first; the last has the sign."""
     low, middle, high = (F.shiftright(number, place * _PIECE_BITS) for place in range(3))

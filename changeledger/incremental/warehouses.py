@@ -55,7 +55,9 @@ def apply_log_run(store: Store, run: Run, *feeds: DataFrame, full_rebuild: bool
             for feed in FEEDS:
                 run.forget(tables, feed)
         new = run.take_in_all(tables, dict(zip(FEEDS, feeds, strict=True)))
-        versioned = {feed: new[feed] for feed in FEEDS_WITH_HISTORY}
+        batches = in_parallel(tables.spark, *(new[feed].set_aside for feed in FEEDS_WITH_HISTORY))
+        versioned = dict(zip(FEEDS_WITH_HISTORY, batches))
+        new |= versioned
         states = batch_states(new[CLAIMS].batch, *marts.FACT_FIELDS, clock=EXTRACTION_CLOCK)
         in_parallel(
             tables.spark,
