@@ -120,13 +120,15 @@ class Tables:
             return f"SELECT {columns} FROM {parts}"
         same = " AND ".join(f"own.{key} <=> later.{key}" for key in map(sql_name, table.key))
         doubtful, rest = sift_sql(
-            parts, f"(SELECT * FROM {parts} WHERE _supersedes AND _part > 0)", table.key
+            "_parts", "(SELECT * FROM _parts WHERE _supersedes AND _part > 0)", table.key
         )
+        # Spark lists the folder and runs a job to find its schema wherever the path is spelled out.
         return f"""
+            WITH _parts AS {parts}
             SELECT {columns} FROM {rest} WHERE _visible
             UNION ALL
             SELECT {columns} FROM {doubtful} own
-            ANTI JOIN {parts} later
+            ANTI JOIN _parts later
                 ON {same} AND later._supersedes AND later._part > own._part AND later._part > 0
             WHERE _visible"""
 

@@ -67,6 +67,27 @@ def test_reading_a_table_shuffles_only_the_keys_that_changed(session, updated, t
     assert_same_rows(rows, new.union(old))
 
 
+def test_a_view_opens_the_folder_of_its_table_once(session, updated, tmp_path):
+    (view,) = Warehouse(session, str(tmp_path), prefix="once_").follow(updated, "t")
+    assert len(stages_of(session, lambda: session.table(view).schema)) == 1
+
+
+def test_a_view_follows_empty_parts_null_keys_and_repeated_rows(session, tmp_path):
+    warehouse = Warehouse(session, str(tmp_path), prefix="odd_")
+    store = warehouse.store("kept")
+
+    def replace(rows: DataFrame, keys: int) -> None:
+        replaced = numbered(session, 0, keys, "").select("key")
+        store.apply(lambda tables: tables.replace_keys("t", rows.union(rows), replaced))
+
+    replace(numbered(session, 0, 0, ""), keys=0)
+    (view,) = warehouse.follow(store, "t")
+    assert_same_rows(session.table(view), [])
+    replace(numbered(session, 0, 3, "old"), keys=3)
+    replace(numbered(session, 0, 1, "new"), keys=2)
+    assert_same_rows(session.table(view), [(None, "new"), ("000000002", "old")] * 2)
+
+
 def test_the_alerts_of_a_claim_with_many_lines_come_from_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
