@@ -98,7 +98,9 @@ def _checked_rows(tables: Tables, model: str, table: str, checks: list[Check]) -
     if all(isinstance(check, NotNull) for check in own):
         return tables.read(table, few=reduce(operator.or_, map(F.isnull, columns), F.lit(False)))
     rows = tables.read(table).select(*dict.fromkeys([_KEYS[model], *columns]))
-    return materialize(rows) if len(tables.locations(table)) > 1 else rows
+    # A key and the references to it are checked in one pass; only other columns take more.
+    is_read_again = len(rows.columns) > 1
+    return materialize(rows) if is_read_again and len(tables.locations(table)) > 1 else rows
 
 
 def _labels(check: Check) -> list[Column]:

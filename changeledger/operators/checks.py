@@ -55,11 +55,18 @@ class Relationship:
         filled = models[self.model].where(F.isnotnull(self.column))
         return orphans(filled, models[self.parent], self.column)
 
-    def unknown_values(self, models: Models) -> DataFrame:
-        """The values that the parent lacks, written out so that Spark sees how few they are."""
-        values = models[self.model].select(self.column).where(F.isnotnull(self.column)).distinct()
-        parents = models[self.parent].select(self.column).distinct()
-        return materialize(values.join(parents, self.column, "left_anti"))
+    def unknown_values(self, models: Models, with_broken_keys: bool = False) -> DataFrame:
+        """The values that the parent lacks, written out so that Spark sees how few they are.
+
+        `count` is a value's number of rows in the parent, so 0 for these. `with_broken_keys` adds
+        the parent's own null and repeated values, which the same pass has counted.
+        """
+        value, size = F.col(self.column), F.col("count")
+        values = models[self.model].where(value.isNotNull()).select(value, *named(count=F.lit(0)))
+        parents = models[self.parent].select(value, *named(count=F.lit(1)))
+        counts = stack([values, parents]).groupBy(value).agg(*named(count=F.sum(size)))
+        wanted = (size != 1) | value.isNull() if with_broken_keys else size == 0
+        return materialize(counts.where(wanted))
 
 
 Check = NotNull | Unique | Relationship
@@ -94,37 +101,43 @@ def find_offenders(
     """One row per check and offender, with its number of `failures`.
 
     `identify` gives the columns that name an offender in a model; where a column must be unique,
-    they may use only that one. All other checks of a model share a single pass over it.
+    they may use only that one. All other checks of a model share a single pass over it, and a key
+    that is referred to is checked in the pass that looks for unknown references.
     """
+    keys = {c: Unique(c.parent, c.column) for c in checks if isinstance(c, Relationship)}
+    searches = (partial(check.unknown_values, models, key in checks) for check, key in keys.items())
+    unknown = dict(zip(keys, in_parallel(models[checks[0].model].sparkSession, *searches)))
+    counted = {key: unknown[check] for check, key in keys.items()}
+
     passes, by_row = [], defaultdict(list)
     for check in checks:
         if isinstance(check, Unique):
-            passes.append((check.model, _key_offences(models[check.model], check, checks)))
+            counts = counted.get(check, models[check.model].groupBy(check.column).count())
+            passes.append((check.model, _key_offences(counts, check, checks)))
         elif isinstance(check, Relationship) or Unique(check.model, check.column) not in checks:
             by_row[check.model].append(check)
-    passes += [(model, _row_offences(models, model, own)) for model, own in by_row.items()]
+    passes += [(name, _row_offences(models[name], own, unknown)) for name, own in by_row.items()]
     found = stack(rows.select("_offence.*", *identify(model)) for model, rows in passes)
     return found.groupBy(found.drop("failures").columns).agg(*named(failures=F.sum("failures")))
 
 
-def _key_offences(rows: DataFrame, unique: Unique, wanted: Sequence[Check]) -> DataFrame:
+def _key_offences(counts: DataFrame, unique: Unique, wanted: Sequence[Check]) -> DataFrame:
     is_null, size = F.isnull(unique.column), F.col("count")
     tests = [(~is_null & (size > 1), _result(unique, F.lit(1)))]
     if (filled := NotNull(unique.model, unique.column)) in wanted:
         tests.append((is_null, _result(filled, size)))
-    return _offences(rows.groupBy(unique.column).count(), tests)
+    return _offences(counts, tests)
 
 
-def _row_offences(models: Models, model: str, checks: Sequence[Check]) -> DataFrame:
-    rows, tests = models[model], []
-    references = [check for check in checks if isinstance(check, Relationship)]
-    searches = (partial(check.unknown_values, models) for check in references)
-    unknown = dict(zip(references, in_parallel(rows.sparkSession, *searches)))
+def _row_offences(
+    rows: DataFrame, checks: Sequence[Check], unknown: Mapping[Relationship, DataFrame]
+) -> DataFrame:
+    tests = []
     for number, check in enumerate(checks):
         fails = F.isnull(check.column)
         if isinstance(check, Relationship):
-            mark = f"_unknown{number}"
-            rows = lookup(rows, unknown[check].withColumn(mark, F.lit(True)), check.column)
+            mark, values = f"_unknown{number}", unknown[check].where("count = 0").drop("count")
+            rows = lookup(rows, values.withColumn(mark, F.lit(True)), check.column)
             fails = F.isnotnull(mark)
         tests.append((fails, _result(check, F.lit(1))))
     return _offences(rows, tests)

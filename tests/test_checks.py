@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changeledger.operators.checks import NotNull, Relationship, find_offenders, primary_key
 from tests.comparison import assert_same_rows, initial_plan
+from tests.test_batch_cost import rows_read_and_shuffled
 
 pytestmark = pytest.mark.concurrent
 
@@ -22,7 +23,7 @@ def test_offenders_are_counted_in_one_pass_over_rows_and_one_over_keys(spark):
         Relationship("claims", "owner", parent="owners"),
     ]
     found = find_offenders(models, checks, lambda _: [F.col("id")])
-    assert initial_plan(found).count("Scan ExistingRDD") == 3
+    assert initial_plan(found).count("Scan ExistingRDD") == 2
     assert_same_rows(
         found.drop("model"),
         [
@@ -35,3 +36,43 @@ def test_offenders_are_counted_in_one_pass_over_rows_and_one_over_keys(spark):
             ("owner", "relationships", None, 2),
         ],
     )
+
+
+def test_a_parent_is_read_once_for_its_key_and_the_references_to_it(spark, tmp_path):
+    spark.range(10_000).write.parquet(f"{tmp_path}/owners")
+    models = {"claims": spark.range(-1, 5), "owners": spark.read.parquet(f"{tmp_path}/owners")}
+    checks, found = [*primary_key("owners", "id"), Relationship("claims", "id", "owners")], []
+
+    def search():
+        found.extend(find_offenders(models, checks, lambda _: [F.col("id")]).collect())
+
+    assert rows_read_and_shuffled(spark, search)[0] < 10_100
+    assert found == [("claims", "id", "relationships", -1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("claims", "owners", "offences"),
+    [
+        (
+            ["once", "twice", "unknown", "unknown", "", None],
+            ["once", "twice", "twice", "unused", None],
+            [
+                ("unique", "twice", 1),
+                ("not_null", None, 1),
+                ("relationships", "unknown", 2),
+                ("relationships", "", 1),
+            ],
+        ),
+        ([], ["", "", None, None], [("unique", "", 1), ("not_null", None, 2)]),
+        (["unknown", None], [], [("relationships", "unknown", 1)]),
+        ([], [], []),
+    ],
+)
+def test_broken_keys_and_unknown_references_are_told_apart(spark, claims, owners, offences):
+    models = {
+        name: spark.createDataFrame([(value,) for value in values], "id string")
+        for name, values in (("claims", claims), ("owners", owners))
+    }
+    checks = [*primary_key("owners", "id"), Relationship("claims", "id", "owners")]
+    found = find_offenders(models, checks, lambda _: [F.col("id")])
+    assert_same_rows(found.select("check_name", "id", "failures"), offences)
