Let null checks skip the pages that hold no nulls

Symptom: Every run of incremental_warehouse read all three histories and the audit log in full to look for a few nulls.
Evidence: The test on valid_from, a zone-less time, is not passed to Parquet and kept the test on the key back as well; the job read 955,728 rows at sf0.01.
Fix: Histories, snapshots and logs store a hidden flag for undated rows, which Parquet's statistics cover, and sorted parts put those rows last. Older parts without the flag are still read in full.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2979 -> 3002 s, shuffle 7.12 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 11.15 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 10658 -> 10714 s, shuffle 52.92 -> 52.65 GB, spill 0.07 -> 0.10 GB, read 115.50 -> 66.03 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1343 -> 1343 MB; with hot keys, at 1 GB of input CPU 2557 -> 2907 s, shuffle 6.92 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 11.08 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -107,7 +107,8 @@ def repair_log(
     )
     rows = audit.flag_changes(found, approvals, heavy_claims)
     affected = stack(_sources(feed, rows) for feed, rows in histories.items()).distinct()
-    tables.replace_keys(name, rows if keep is None else rows.where(keep), affected)
+    kept = rows if keep is None else rows.where(keep)
+    tables.replace_keys(name, kept, affected, dated_by="valid_from")
 
 
 def audit_arrivals(tables: Tables, arrivals: dict[Feed, Arrivals]) -> None:

@@ -96,7 +96,8 @@ def _checked_rows(tables: Tables, model: str, table: str, checks: list[Check]) -
     ]
     columns = [check.column for check in own]
     if all(isinstance(check, NotNull) for check in own):
-        return tables.read(table, few=reduce(operator.or_, map(F.isnull, columns), F.lit(False)))
+        nulls = (tables.is_null(table, column) for column in columns)
+        return tables.read(table, few=reduce(operator.or_, nulls, F.lit(False)))
     rows = tables.read(table).select(*dict.fromkeys([_KEYS[model], *columns]))
     # A key and the references to it are checked in one pass; only other columns take more.
     is_read_again = len(rows.columns) > 1

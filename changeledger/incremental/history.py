@@ -43,7 +43,8 @@ def append_versions(tables: Tables, run: Run, feed: Feed, arrivals: Arrivals) ->
         stored = arrivals.reopened(tables.read(name, or_empty_like=versions), "valid_from")
         unseen = versions.join(stored, identity, "left_anti")
         versions = unseen.select(versions.columns)
-    return tables.append(name, versions.withColumn("run_number", F.lit(run.number)), feed.key)
+    stamped = versions.withColumn("run_number", F.lit(run.number))
+    return tables.append(name, stamped, feed.key, dated_by="valid_from")
 
 
 def append_all_and_audit(tables: Tables, run: Run, arrivals: dict[Feed, Arrivals]) -> None:

@@ -77,6 +77,10 @@ def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int
     open row, which it then closes. A snapshot row is the version plus `is_deleted`, `valid_from`,
     `valid_to` and the `run_number` that opened it.
     """
+
+    def write(changes: DataFrame) -> DataFrame:
+        return tables.upsert(name, changes, [key, "run_number"], "valid_from")
+
     taken = current(rows, key).withColumns(
         {
             "valid_from": F.col(UPDATED_AT),
@@ -85,7 +89,7 @@ def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int
         }
     )
     if name not in tables:
-        return tables.upsert(name, taken, [key, "run_number"])
+        return write(taken)
 
     taken = materialize(taken)
     open_rows = tables.read(name, keys=Keys(taken, key, distinct=True)).where(F.isnull("valid_to"))
@@ -95,7 +99,7 @@ def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int
     )
     closed = F.col("_stored").withField("valid_to", F.col("valid_from"))
     changes = emit(captured, [closed, F.struct(*taken.columns)])
-    return tables.upsert(name, changes, [key, "run_number"]).where(F.col("run_number") == run)
+    return write(changes).where(F.col("run_number") == run)
 
 
 def _beside_stored(

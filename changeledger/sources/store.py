@@ -46,12 +46,17 @@ _MARKS = (
     StructType().add("_visible", "boolean").add("_supersedes", "boolean").add("_part", "integer")
 )
 
+# Spark checks no condition on a zone-less time against Parquet's statistics. So the rows of a table
+# that is `dated_by` such a time also say whether they lack it, and those that do are sorted last.
+_UNDATED = "_undated"
+
 
 @dataclass(frozen=True)
 class _Table:
     schema: dict
     key: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
+    dated_by: str | None = None
 
 
 class Tables:
@@ -104,6 +109,13 @@ class Tables:
             standing = rows.join(newer, superseded, "left_anti")
         return self._visible(table, standing)
 
+    def is_null(self, name: str, column: str) -> Column:
+        """A condition for `few`, by which the scan skips the pages where `column` has no null."""
+        if column != self._tables[name].dated_by:
+            return F.isnull(column)
+        # Parts that were written without `dated_by` have no mark, and are read in full.
+        return F.isnull(column) & (F.col(_UNDATED) | F.isnull(_UNDATED))
+
     def mentions(self, name: str, keys: Keys) -> DataFrame:
         """The rows that have one of `keys`, of whatever column. Some may be superseded."""
         table = self._tables[name]
@@ -133,7 +145,7 @@ class Tables:
             WHERE _visible"""
 
     def is_plain_folder(self, name: str) -> bool:
-        """Whether any Parquet reader would find exactly the table in its one folder."""
+        """Whether any Parquet reader would find exactly the table's rows in its one folder."""
         table = self._tables[name]
         return len(table.parts) == 1 and not table.key
 
@@ -148,19 +160,25 @@ class Tables:
         """Make `rows` the whole table."""
         return self._write(name, _Table(rows.schema.jsonValue()), rows)
 
-    def append(self, name: str, rows: DataFrame, order: Key = ()) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, order: Key = (), dated_by: str | None = None
+    ) -> DataFrame:
         """Add `rows`, leaving the stored ones untouched. `order` is what they will be sought by."""
-        return self._write(name, self._table_for(name, rows, []), rows, order)
+        return self._write(name, self._table_for(name, rows, [], dated_by), rows, order)
 
-    def upsert(self, name: str, rows: DataFrame, key: Key) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Key, dated_by: str | None = None
+    ) -> DataFrame:
         """Put `rows`, one per key, in place of the stored rows with the same keys.
 
         Null is an ordinary key value.
         """
-        table = self._table_for(name, rows, key_names(key))
+        table = self._table_for(name, rows, key_names(key), dated_by)
         return self._write(name, table, _mark(rows, visible=True, supersedes=True), key)
 
-    def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    def replace_keys(
+        self, name: str, rows: DataFrame, keys: DataFrame, dated_by: str | None = None
+    ) -> DataFrame:
         """Remove all stored rows of `keys`, which are distinct, and add `rows` in their place.
 
         Each of the keys may get any number of rows, or none. They are written as they come, as
@@ -169,7 +187,7 @@ class Tables:
         added = _mark(rows, visible=True, supersedes=False)
         removals = _mark(keys, visible=False, supersedes=True)
         marked = added.unionByName(removals, allowMissingColumns=True) if name in self else added
-        return self._write(name, self._table_for(name, rows, keys.columns), marked)
+        return self._write(name, self._table_for(name, rows, keys.columns, dated_by), marked)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as a single part with the same rows."""
@@ -186,20 +204,25 @@ class Tables:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return {"notes": self.notes, "tables": tables}
 
-    def _table_for(self, name: str, rows: DataFrame, key: list[str]) -> _Table:
+    def _table_for(
+        self, name: str, rows: DataFrame, key: list[str], dated_by: str | None
+    ) -> _Table:
         table = self._tables.get(name, _Table(rows.schema.jsonValue(), key))
         stored = (StructType.fromJson(table.schema).simpleString(), table.key)
         given = (rows.schema.simpleString(), key)
         if stored != given:
             raise ValueError(f"{name} has the schema and key {stored}, not {given}")
-        return table
+        return replace(table, dated_by=dated_by or table.dated_by)
 
     def _write(self, name: str, table: _Table, rows: DataFrame, order: Key = ()) -> DataFrame:
         part = f"{name}/store_part={len(table.parts):06d}-{uuid.uuid4().hex}"
         if table.key:
             rows = rows.withColumn("_part", F.lit(len(table.parts)))
+        undated = {_UNDATED: F.isnull(table.dated_by)} if table.dated_by else {}
         if order := key_names(order):
-            rows = rows.sortWithinPartitions(order)
+            rows = rows.sortWithinPartitions(*undated.values(), *order)
+        if undated:
+            rows = rows.withColumns(undated)
         options = {"parquet.page.row.count.limit": _PAGE_ROWS} if order else {}
         rows.write.options(**_COMPRESSION, **options).parquet(f"{self._root}/{part}")
         self._tables[name] = replace(table, parts=[*table.parts, part])
@@ -212,6 +235,8 @@ class Tables:
         schema = StructType.fromJson(table.schema)
         if table.key:
             schema = StructType([*schema, *_MARKS])
+        if table.dated_by:
+            schema = schema.add(_UNDATED, "boolean")
         rows = self.spark.read.schema(schema).parquet(*(f"{self._root}/{part}" for part in parts))
         return rows if keys is None else keys.select(rows, sieved=self._is_large(parts))
 
@@ -222,6 +247,7 @@ class Tables:
 
     @staticmethod
     def _visible(table: _Table, rows: DataFrame) -> DataFrame:
+        rows = rows.drop(_UNDATED) if table.dated_by else rows
         return rows.where("_visible").drop(*_MARKS.fieldNames()) if table.key else rows
 
 
