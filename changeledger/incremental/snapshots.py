@@ -10,14 +10,14 @@ from changeledger.feeds import CLAIMS, EMPLOYEES, EXTRACTED_AT, LINES, LSN, UPDA
 from changeledger.functions.clocks import is_tombstone
 from changeledger.incremental.audit_repair import StoredVersions, read_audit_log, repair_log
 from changeledger.incremental.runs import Arrivals, Run, schedule
-from changeledger.operators.merges import take_snapshot
+from changeledger.operators.merges import Capture, take_snapshot
 from changeledger.operators.versions import first_deliveries
 from changeledger.plans import views
 from changeledger.plans.marts import AUDIT_LOG
 from changeledger.plans.staging import for_each_feed
 from changeledger.sources.keys import Keys
 from changeledger.sources.store import Store, Tables
-from changeledger.sources.tables import RawFeeds, read_feed, read_feeds
+from changeledger.sources.tables import read_feed, read_feeds
 from changeledger.sources.warehouse import INTERMEDIATE, Warehouse
 
 
@@ -25,8 +25,8 @@ def snapshot_name(feed: Feed) -> str:
     return f"snap_{feed.entity}"
 
 
-def capture(tables: Tables, run: Run, feed: Feed, arrivals: Arrivals) -> DataFrame:
-    """Merge the current version of every key that has new rows; return the rows opened."""
+def capture(tables: Tables, run: Run, feed: Feed, arrivals: Arrivals) -> Capture:
+    """Merge the current version of every key that has new rows."""
     rows = arrivals.fresh
     if arrivals.reopened_days:
         # Whether a row that landed late is the current one depends on the key's other rows.
@@ -35,16 +35,17 @@ def capture(tables: Tables, run: Run, feed: Feed, arrivals: Arrivals) -> DataFra
     return take_snapshot(tables, snapshot_name(feed), rows, feed.key, run.number)
 
 
-def capture_all(tables: Tables, run: Run, arrivals: dict[Feed, Arrivals]) -> RawFeeds:
-    """Snapshot each feed and return the rows opened."""
+def capture_all(tables: Tables, run: Run, arrivals: dict[Feed, Arrivals]) -> dict[Feed, Capture]:
+    """Snapshot each feed."""
     raw = {feed: found.visible for feed, found in arrivals.items()}
-    opened = for_each_feed(raw, lambda feed, _: capture(tables, run, feed, arrivals[feed]))
-    return dict(zip(raw, opened))
+    captured = for_each_feed(raw, lambda feed, _: capture(tables, run, feed, arrivals[feed]))
+    return dict(zip(raw, captured))
 
 
-def audit_captured(tables: Tables, captured: RawFeeds) -> None:
+def audit_captured(tables: Tables, captured: dict[Feed, Capture]) -> None:
     """Extend the log by the claim and line rows that a run has opened."""
-    repair_log(tables, AUDIT_LOG, captured, StoredVersions(snapshot_name))
+    opened = {feed: found.opened for feed, found in captured.items()}
+    repair_log(tables, AUDIT_LOG, opened, StoredVersions(snapshot_name))
 
 
 def snapshot_feed(store: Store, run: Run, rows: DataFrame, feed: Feed) -> None:

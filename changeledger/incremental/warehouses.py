@@ -79,12 +79,17 @@ def apply_snapshot_run(store: Store, run: Run, *feeds: DataFrame) -> None:
         new = run.take_in_all(tables, dict(zip(FEEDS, feeds, strict=True)))
         versioned = {feed: new[feed] for feed in FEEDS_WITH_HISTORY}
         captured = snapshots.capture_all(tables, run, versioned)
-        states = batch_states(new[CLAIMS].batch, *marts.FACT_FIELDS).drop("approved_at", "paid_at")
-        states = states.join(milestones(captured[CLAIMS]), "claim_id", "left")
+        # With late rows, a snapshot chooses among other rows than those of the batch.
+        claims, employees = (
+            new[feed].batch if new[feed].reopened_days else captured[feed].latest
+            for feed in (CLAIMS, EMPLOYEES)
+        )
+        states = batch_states(claims, *marts.FACT_FIELDS).drop("approved_at", "paid_at")
+        states = states.join(milestones(captured[CLAIMS].opened), "claim_id", "left")
         in_parallel(
             tables.spark,
             lambda: snapshots.audit_captured(tables, captured),
-            lambda: update_fact(tables, run, states, new[EMPLOYEES].batch, new[SUPPLIERS].batch),
+            lambda: update_fact(tables, run, states, employees, new[SUPPLIERS].batch),
         )
         check_run(tables, run, _histories(snapshots.snapshot_name))
 

@@ -5,6 +5,7 @@ the second time, and a following step can limit itself to the returned keys.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,15 @@ from changeledger.sources.keys import Keys
 from changeledger.sources.store import Tables
 
 
+@dataclass(frozen=True)
+class Capture:
+    """What taking a snapshot has written, and so can be read again without being recomputed."""
+
+    latest: DataFrame
+    """The current version of each key among the given rows, whether or not it opened a row."""
+    opened: DataFrame
+
+
 def merge_rows(
     tables: Tables,
     name: str,
@@ -70,8 +80,8 @@ def changed_rows(rows: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
     return compared.where(differs(F.struct(*values), "_stored")).drop("_stored")
 
 
-def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int) -> DataFrame:
-    """Merge the current version of each key in `rows` into a snapshot; return the rows opened.
+def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int) -> Capture:
+    """Merge the current version of each key in `rows` into a snapshot.
 
     A version opens a row if its key is new or its source time is later than that of the key's
     open row, which it then closes. A snapshot row is the version plus `is_deleted`, `valid_from`,
@@ -89,7 +99,8 @@ def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int
         }
     )
     if name not in tables:
-        return write(taken)
+        written = write(taken)
+        return Capture(latest=written, opened=written)
 
     taken = materialize(taken)
     open_rows = tables.read(name, keys=Keys(taken, key, distinct=True)).where(F.isnull("valid_to"))
@@ -99,7 +110,7 @@ def take_snapshot(tables: Tables, name: str, rows: DataFrame, key: str, run: int
     )
     closed = F.col("_stored").withField("valid_to", F.col("valid_from"))
     changes = emit(captured, [closed, F.struct(*taken.columns)])
-    return write(changes).where(F.col("run_number") == run)
+    return Capture(latest=taken, opened=write(changes).where(F.col("run_number") == run))
 
 
 def _beside_stored(
