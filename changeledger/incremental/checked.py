@@ -68,6 +68,7 @@ def apply_checked_batch(store: Store, run: Run, *feeds: DataFrame) -> None:
 
     def work(tables: Tables) -> None:
         new = run.take_in_all(tables, dict(zip(FEEDS, feeds, strict=True)))
+        new[CLAIMS] = new[CLAIMS].set_aside()
         states = batch_states(new[CLAIMS].batch, *marts.FACT_FIELDS)
         in_parallel(
             tables.spark,

@@ -3,8 +3,11 @@
 import pytest
 
 from changeledger.feeds import CLAIMS, FEEDS, LINES
-from changeledger.incremental import history, warehouses
+from changeledger.incremental import checked, history, warehouses
+from changeledger.incremental.audit_repair import read_audit_log
 from changeledger.incremental.runs import Run
+from changeledger.plans.audit import audit_log
+from changeledger.plans.marts import CLAIM_FACT
 from changeledger.sources.tables import read_feed, read_feeds
 from tests.comparison import assert_same_rows
 from tests.samples import day, version, write_tables
@@ -37,6 +40,38 @@ def test_a_log_run_searches_a_feed_of_one_file_once_for_its_batch(spark, store,
     assert_same_rows(store.read(history.history_name(LINES)).select("line_item_id"), [("new",)])
 
 
+def test_a_checked_run_searches_the_claims_once_for_log_and_fact(spark, store, tmp_path):
+    old = [version(CLAIMS, f"c{n}", 1) for n in range(5_000)]
+    folder = write_tables(tmp_path / "feeds", {CLAIMS.table: [*old, version(CLAIMS, "new", 2)]})
+    claims = read_feed(spark, folder, CLAIMS)
+    store.apply(lambda tables: Run(1, day(1)).take_in(tables, CLAIMS, claims), 1)
+
+    def run():
+        checked.apply_checked_batch(store, Run(2), *read_feeds(spark, folder, *FEEDS))
+
+    assert rows_read_and_shuffled(spark, run)[0] < 2.1 * len(old)
+    assert_same_rows(store.read(CLAIM_FACT).select("claim_id"), [("new",)])
+
+
+def test_a_small_checked_batch_keeps_late_repeated_and_keyless_rows(spark, store, tmp_path):
+    old = [version(CLAIMS, f"c{n}", 2, status="draft") for n in range(200)]
+    new = [
+        version(CLAIMS, "c0", 3, status="approved"),
+        version(CLAIMS, "c1", 1, status="approved"),
+        version(CLAIMS, "", 3, status="", _sdc_extracted_at=None),
+        version(CLAIMS, None, 3, status=None),
+    ]
+    for number, rows in enumerate([old, old + new * 2], start=1):
+        folder = write_tables(tmp_path / f"feeds{number}", {CLAIMS.table: rows})
+        checked.apply_checked_batch(store, Run(number), *read_feeds(spark, folder, *FEEDS))
+
+    assert_same_rows(read_audit_log(store), audit_log(*read_feeds(spark, folder, CLAIMS, LINES)))
+    assert_same_rows(
+        store.read(CLAIM_FACT).select("claim_id", "latest_status"),
+        [("c0", "approved"), ("", ""), *((f"c{n}", "draft") for n in range(1, 200))],
+    )
+
+
 @pytest.mark.parametrize("positions", [[None, 0, -7, 1_000, 2**63 - 1], [None], [0], []])
 def test_a_batch_is_whole_whatever_its_log_positions(spark, store, tmp_path, positions):
     def take_in(number: int, rows: list[dict]):
